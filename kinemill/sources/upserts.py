@@ -1,0 +1,75 @@
+"""A stored table in which the rows of a key can be replaced."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from kinemill.functions.sql import columns
+from kinemill.operators.joins import Lookup
+from kinemill.sources.storage import Versions
+from kinemill.sources.tables import small_table
+
+_SNAPSHOT, _CHANGE = "snapshot", "change"
+
+
+class KeyedTable:
+    """Parquet rows under a key, kept as a snapshot and the changes since.
+
+    An upsert writes only the new rows and the keys they replace, so its cost follows the change
+    and not the table. After `max_changes` of them the next writes a fresh snapshot, and older
+    folders are no longer read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, key: str, max_changes: int = 32
+    ) -> None:
+        self._spark = spark
+        self._versions = Versions(spark, root)
+        self._schema = schema
+        self._key = key
+        self._max_changes = max_changes
+
+    def last_version(self) -> int:
+        """The number of the newest upsert, or -1 before the first."""
+        return self._versions.last_number()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from just before a version."""
+        folders = self._folders(before)
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, _version bigint")
+        rows = reader.parquet(*(f"{folder}/rows" for folder in folders))
+        if len(folders) > 1:
+            keys = reader.parquet(*(f"{folder}/keys" for folder in folders[1:]))
+            replaced = keys.groupBy(self._key).agg(*columns(_current="max(_version)"))
+            rows = Lookup(replaced, [self._key]).join(rows, "left")
+            rows = rows.where("_current IS NULL OR _version = _current")
+        return rows.drop("_version", "_current")
+
+    def upsert(self, version: int, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace all rows of `keys`, which must cover those of `rows`, atomically.
+
+        Versions must rise. One that has been reached already is skipped, so retrying is safe.
+        """
+        if version <= self.last_version():
+            return
+        rows = rows.selectExpr(*StructType.fromDDL(self._schema).names)
+        keys = keys.select(self._key)
+        stamp = f"{version}L AS _version"
+        layers = len(self._folders(version))
+        if layers > self._max_changes:
+            untouched = Lookup(keys.distinct(), [self._key]).join(self.read(), "left_anti")
+            rows = rows.unionByName(untouched)
+        kind = _CHANGE if 0 < layers <= self._max_changes else _SNAPSHOT
+        with self._versions.writing(version, kind) as folder:
+            rows.selectExpr("*", stamp).write.parquet(f"{folder}/rows")
+            if kind == _CHANGE:
+                keys.selectExpr("*", stamp).write.parquet(f"{folder}/keys")
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The last snapshot and the changes after it."""
+        folders: list[str] = []
+        for version, folder in self._versions.finished().items():
+            if before is None or version < before:
+                folders = [folder] if folder.endswith(_SNAPSHOT) else [*folders, folder]
+        return folders
