@@ -34,18 +34,18 @@ def custom_features(
     of the shuffle. An output replaces the metadata column of the same name, and is null where the
     calculation leaves it out.
     """
+    inputs = list(inputs or (name for name in samples.columns if name in SAMPLE_COLUMNS))
 
     @F.arrow_udf("array<double>")
     def calculated(windows: pa.Array) -> pa.Array:
-        ticks = pa.Table.from_struct_array(windows.flatten()).to_pandas().set_index("tick_no")
+        ticks = pa.Table.from_struct_array(windows.flatten()).select(inputs).to_pandas()
         results = (
-            calculate(ticks.iloc[start:end].copy(), sampling_hz)
+            calculate(ticks.iloc[start:end].reset_index(drop=True), sampling_hz)
             for start, end in pairwise(offsets_of(lengths_of(windows)))
         )
         values = [[result.get(name) for name in outputs] for result in results]
         return pa.array(values, pa.list_(pa.float64()))
 
-    inputs = inputs or [name for name in samples.columns if name in SAMPLE_COLUMNS]
     windows = cut_windows(samples, shape).pack(inputs).withColumn("ticks", calculated("ticks"))
     named = {name: f"ticks[{place}]" for place, name in enumerate(outputs)}
     return with_expressions(windows, named).drop("ticks")

@@ -18,6 +18,8 @@ HAS_ORIENTATION = " AND ".join(f"count({angle}) > 0" for angle in ANGLES)
 FROM_SPECTRUM = None
 
 _GYRO_CORRELATION = correlation("gyro_up_mag", "gyro_low_mag")
+# The jerk of a window's first tick is a step from outside the window.
+_INNER_JERK = {f"jerk_{sensor}": f"IF(tick_no > 0, jerk_{sensor}, NULL)" for sensor in SENSORS}
 _NO_ANGLES = dict.fromkeys(ANGLES, "double(NULL)")
 _ORIENTATION_STATISTICS = {
     "pitch_up": ("mean",),
@@ -60,7 +62,7 @@ class FeatureSet:
 
 def _described(gaps: GapRule, statistics: Mapping[str, tuple[str, ...]]) -> dict[str, str]:
     return {
-        f"{signal}_{name}": gaps.statistic(name, signal)
+        f"{signal}_{name}": gaps.statistic(name, _INNER_JERK.get(signal, signal))
         for signal, names in statistics.items()
         for name in names
     }
@@ -113,8 +115,8 @@ DEGRADATION = FeatureSet(
             "gyro_low_var": BRIDGE_GAPS.statistic("var", "gyro_low_mag"),
             "gyro_up_rms": BRIDGE_GAPS.statistic("rms", "gyro_up_mag"),
             "gyro_low_rms": BRIDGE_GAPS.statistic("rms", "gyro_low_mag"),
-            "jerk_up_mean_abs": BRIDGE_GAPS.statistic("mean", "jerk_up"),
-            "jerk_low_mean_abs": BRIDGE_GAPS.statistic("mean", "jerk_low"),
+            "jerk_up_mean_abs": BRIDGE_GAPS.statistic("mean", _INNER_JERK["jerk_up"]),
+            "jerk_low_mean_abs": BRIDGE_GAPS.statistic("mean", _INNER_JERK["jerk_low"]),
             "spine_flexion_std": BRIDGE_GAPS.statistic("std", "spine_flexion"),
             "spine_flexion_max": BRIDGE_GAPS.statistic("max", "spine_flexion"),
             "roll_delta_std": BRIDGE_GAPS.statistic("std", "spine_roll_delta"),
@@ -140,7 +142,7 @@ VIBRATION = FeatureSet(
         "gyro_up_var": EXPOSE_GAPS.statistic("var", "gyro_up_mag"),
         "gyro_up_rms": EXPOSE_GAPS.statistic("rms", "gyro_up_mag"),
         "acc_up_var": EXPOSE_GAPS.statistic("var", "acc_up_mag"),
-        "jerk_up_mean_abs": EXPOSE_GAPS.statistic("mean", "jerk_up"),
+        "jerk_up_mean_abs": EXPOSE_GAPS.statistic("mean", _INNER_JERK["jerk_up"]),
         "fft_energy_4_8": FROM_SPECTRUM,
         "fft_energy_8_12": FROM_SPECTRUM,
         "fft_band_ratio_8_12": FROM_SPECTRUM,

@@ -31,10 +31,15 @@ def window_features(
     if recipe.prefilter:
         return packed_features(cut_windows(samples, shape, timeline).pack(), recipe, settings)
 
-    previous = {f"_previous_{sensor}": magnitude(f"acc_{sensor}", gaps) for sensor in SENSORS}
-    windows = cut_windows(samples, shape, timeline, previous).derive(_signals(gaps, settings))
     if not recipe.is_spectral:
-        return windows.aggregate(recipe.aggregates)
+        # These recipes use every raw channel too, so the signals are derived after the shuffle.
+        previous = {f"_previous_{sensor}": magnitude(f"acc_{sensor}", gaps) for sensor in SENSORS}
+        windows = cut_windows(samples, shape, timeline, previous).derive(_signals(gaps))
+        return windows.derive(_jerks(gaps, settings)).aggregate(recipe.aggregates)
+
+    previous = {f"_previous_{sensor}": f"acc_{sensor}_mag" for sensor in SENSORS}
+    signals = with_expressions(samples, _signals(gaps))
+    windows = cut_windows(signals, shape, timeline, previous).derive(_jerks(gaps, settings))
     spectra = with_spectrum(windows.pack(["gyro_up_mag"], recipe.aggregates)).drop("ticks")
     table = with_spectral_features(spectra, settings.sampling_hz, gaps)
     return _features_last(table if keep_spectrum else table.drop("power", "tick_count"), recipe)
@@ -57,15 +62,14 @@ def packed_features(
 
     keys = list(map(identifier, carried))
     previous = {
-        f"_previous_{sensor}": f"IF(_at > 0, {magnitude(f'_pair.acc_{sensor}', recipe.gaps)}, NULL)"
+        f"_previous_{sensor}": magnitude(f"_earlier.acc_{sensor}", recipe.gaps)
         for sensor in SENSORS
     }
-    ticks = (
-        _with_predecessors(windows, keys)
-        .selectExpr(*keys, "_at", "_pair.ticks AS _tick", "_pair.earlier AS _pair")
-        .selectExpr(*keys, *(f"_tick.{name}" for name in READINGS), *aliased(previous))
+    ticks = _with_predecessors(windows, keys).selectExpr(
+        *keys, "tick_no", *(f"_tick.{name}" for name in READINGS), *aliased(previous)
     )
-    signals = with_expressions(ticks, _signals(recipe.gaps, settings))
+    signals = with_expressions(ticks, _signals(recipe.gaps))
+    signals = with_expressions(signals, _jerks(recipe.gaps, settings))
     return _features_last(signals.groupBy(*keys).agg(*columns(recipe.aggregates)), recipe)
 
 
@@ -74,23 +78,16 @@ def jerk_steps(windows: DataFrame, key: str, sampling_hz: float) -> DataFrame:
 
     A window of fewer than two ticks has a single step without jerk.
     """
-    jerks = {
-        f"jerk_{sensor}": jerk(
-            magnitude(f"_pair.ticks.acc_{sensor}"),
-            magnitude(f"_pair.earlier.acc_{sensor}"),
-            sampling_hz,
-        )
-        for sensor in SENSORS
-    }
+
+    def step(sensor: str) -> str:
+        now, before = (magnitude(f"{tick}.acc_{sensor}") for tick in ("_tick", "_earlier"))
+        return f"IF(moves, {jerk(now, before, sampling_hz)}, 0D) AS jerk_{sensor}"
+
     counted = windows.selectExpr(key, "ticks", f"{TICK_COUNT} >= 2 AS moves")
     return (
         _with_predecessors(counted, [key, "moves"], "posexplode_outer")
-        .where("_at > 0 OR NOT moves")
-        .selectExpr(
-            key,
-            "IF(moves, _at - 1, 0) AS step_no",
-            *(f"IF(moves, {value}, 0D) AS {name}" for name, value in jerks.items()),
-        )
+        .where("tick_no > 0 OR NOT moves")
+        .selectExpr(key, "IF(moves, tick_no - 1, 0) AS step_no", *map(step, SENSORS))
     )
 
 
@@ -109,22 +106,27 @@ def _with_all_readings(samples: DataFrame, recipe: FeatureSet) -> DataFrame:
     return with_expressions(samples, absent) if absent else samples
 
 
-def _signals(gaps: GapRule, settings: Settings) -> dict[str, str]:
-    """Everything that features aggregate, from a tick's readings and its predecessor's."""
-    signals = {name: gaps.value(name) for name in READINGS} | derived_signals(gaps)
-    for sensor in SENSORS:
-        change = jerk(signals[f"acc_{sensor}_mag"], f"_previous_{sensor}", settings.sampling_hz)
-        signals[f"jerk_{sensor}"] = gaps.value(f"abs({change})")
-    return signals
+def _signals(gaps: GapRule) -> dict[str, str]:
+    return {name: gaps.value(name) for name in READINGS} | derived_signals(gaps)
+
+
+def _jerks(gaps: GapRule, settings: Settings) -> dict[str, str]:
+    changes = {
+        sensor: jerk(f"acc_{sensor}_mag", f"_previous_{sensor}", settings.sampling_hz)
+        for sensor in SENSORS
+    }
+    return {f"jerk_{sensor}": gaps.value(f"abs({change})") for sensor, change in changes.items()}
 
 
 def _with_predecessors(
     windows: DataFrame, keys: Sequence[str], generator: str = "posexplode"
 ) -> DataFrame:
-    """One row per tick: its position `_at`, and `_pair`, the tick and the one `earlier`."""
+    """One row per tick: `tick_no`, `_tick`, and the `_earlier` one. The first precedes itself."""
     shifted = "slice(array_prepend(ticks, get(ticks, 0)), 1, size(ticks))"
-    return windows.selectExpr(*keys, "ticks", f"{shifted} AS earlier").selectExpr(
-        *keys, f"{generator}(arrays_zip(ticks, earlier)) AS (_at, _pair)"
+    return (
+        windows.selectExpr(*keys, "ticks", f"{shifted} AS earlier")
+        .selectExpr(*keys, f"{generator}(arrays_zip(ticks, earlier)) AS (tick_no, pair)")
+        .selectExpr(*keys, "tick_no", "pair.ticks AS _tick", "pair.earlier AS _earlier")
     )
 
 

@@ -58,7 +58,7 @@ def number_in_blocks(
     if blocks is None:
         blocks = with_expressions(rows, _WHOLE_GROUP)
     in_block = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
-    return blocks.selectExpr(
+    return blocks.repartition(*partition).selectExpr(
         "*",
         f"block_start + row_number() {in_block} - 1 AS {name}",
         *(f"lag({value}) {in_block} AS {alias}" for alias, value in (previous or {}).items()),

@@ -68,33 +68,33 @@ def in_time_order(samples: DataFrame, timeline: Timeline = RECORDED) -> DataFram
 
 @dataclass(frozen=True)
 class Windows:
-    """Samples that have been assigned to windows, and wait to be aggregated or packed."""
+    """The numbered samples of `cut_windows`, waiting to be aggregated or packed."""
 
-    # One row per sample and window, with `window_start_idx` and `tick_no`. The first sample of
-    # a window comes a second time, as its `_cover`.
-    _ticks: DataFrame
-    _shape: WindowShape
-    _timeline: Timeline
+    samples: DataFrame
+    shape: WindowShape
+    timeline: Timeline
 
     def derive(self, expressions: Mapping[str, str]) -> "Windows":
-        """The same windows, with further or changed columns in each tick."""
-        return replace(self, _ticks=with_expressions(self._ticks, expressions))
+        """Add or change columns of the samples, after their shuffle and before they repeat."""
+        return replace(self, samples=with_expressions(self.samples, expressions))
 
     def aggregate(self, aggregates: Mapping[str, str] | None = None) -> DataFrame:
         """One row per full window: key, metadata, and the given numeric SQL aggregates.
 
-        An aggregate replaces the metadata column of the same name.
+        These may use `tick_no`, a sample's position from 0 in the window. An aggregate replaces
+        the metadata column of the same name.
         """
         # Text in an aggregation buffer would make Spark sort all ticks again. The annotations
         # travel as the grouping key of the cover instead, and meet their window afterwards.
         measured = self._measures() | dict(aggregates or {})
         in_window = f"OVER (PARTITION BY {', '.join(_WINDOW_IN_BLOCK)})"
         windows = (
-            self._ticks.groupBy(*_WINDOW_IN_BLOCK, *columns(_first="IF(_cover, _labels, NULL)"))
+            self._ticks(with_covers=True)
+            .groupBy(*_WINDOW_IN_BLOCK, *columns(_first="IF(_cover, _labels, NULL)"))
             .agg(*columns(measured, _rows="count_if(NOT _cover)"))
             .withColumn("_first", F.expr(f"first(_first, true) {in_window}"))
         )
-        return self._lay_out(windows.where(f"_rows = {self._shape.size}"), measured)
+        return _lay_out(windows.where(f"_rows = {self.shape.size}"), measured)
 
     def pack(
         self,
@@ -103,33 +103,55 @@ class Windows:
         keep_unfinished: bool = False,
     ) -> DataFrame:
         """Like `aggregate`, with `ticks` besides. `keep_unfinished` adds the trials' tails."""
-        tick = f"struct(tick_no, {', '.join(map(identifier, fields))})"
+        tick = f"struct(sample_idx, {', '.join(map(identifier, fields))})"
         measured = self._measures() | dict(aggregates or {})
-        measured["ticks"] = f"sort_array(collect_list({tick}))"
+        measured["ticks"] = "sort_array(collect_list(_tick))"
         windows = (
-            self._ticks.where("NOT _cover")
+            self.derive({"_tick": tick})
+            ._ticks(with_covers=False)
             .withColumn("_labels", F.expr("IF(tick_no = 0, _labels, NULL)"))
             .groupBy(*_WINDOW_IN_BLOCK)
             .agg(*columns(measured, _first="first(_labels, true)", _rows="count(*)"))
         )
         if not keep_unfinished:
-            windows = windows.where(f"_rows = {self._shape.size}")
-        return self._lay_out(windows, measured)
+            windows = windows.where(f"_rows = {self.shape.size}")
+        return _lay_out(windows, measured)
+
+    def _ticks(self, with_covers: bool) -> DataFrame:
+        """One row per sample and window. A *cover* is a second copy of a window's first sample."""
+        size, stride = self.shape.size, self.shape.stride
+        # A sample lies in the window that started last, 0 strides back, and in a few before it.
+        strides_back = f"sequence({-1 if with_covers else 0}, {(size - 1) // stride})"
+        tick_no = f"_offset + greatest(_back, 0) * {stride}"
+        return (
+            self.samples.selectExpr("*", f"int(sample_idx % {stride}) AS _offset")
+            .selectExpr("*", f"explode({strides_back}) AS _back")
+            .selectExpr(
+                "*",
+                "_back < 0 AS _cover",
+                f"{tick_no} AS tick_no",
+                f"sample_idx - ({tick_no}) AS window_start_idx",
+            )
+            .where(
+                f"""tick_no < IF(_cover, 1, {size})
+                    AND window_start_idx >= block_start AND window_start_idx < block_end"""
+            )
+        )
 
     def _measures(self) -> dict[str, str]:
         """The metadata that is aggregated over a window, not taken from its first sample."""
-        clock, last = self._timeline.clock, self._shape.size - 1
-        phase = main_phase("_phase", "tick_no") if "_phase" in self._ticks.columns else {}
+        clock, last = self.timeline.clock, self.shape.size - 1
+        phase = main_phase("_phase", "tick_no") if "_phase" in self.samples.columns else {}
         return phase | {
-            self._timeline.start: f"max(IF(tick_no = 0, {clock}, NULL))",
-            self._timeline.end: f"max(IF(tick_no = {last}, {clock}, NULL))",
+            self.timeline.start: f"max(IF(tick_no = 0, {clock}, NULL))",
+            self.timeline.end: f"max(IF(tick_no = {last}, {clock}, NULL))",
         }
 
-    @staticmethod
-    def _lay_out(windows: DataFrame, measured: Mapping[str, str]) -> DataFrame:
-        inherited = {name: f"_first.{name}" for name in windows.schema["_first"].dataType.names}
-        layout = inherited | {name: identifier(name) for name in measured}
-        return windows.selectExpr(*WINDOW_KEY, *layout.values())
+
+def _lay_out(windows: DataFrame, measured: Mapping[str, str]) -> DataFrame:
+    inherited = {name: f"_first.{name}" for name in windows.schema["_first"].dataType.names}
+    layout = inherited | {name: identifier(name) for name in measured}
+    return windows.selectExpr(*WINDOW_KEY, *layout.values())
 
 
 def cut_windows(
@@ -138,9 +160,10 @@ def cut_windows(
     timeline: Timeline = RECORDED,
     previous: Mapping[str, str] | None = None,
 ) -> Windows:
-    """Assign the samples of each trial, in time order, to windows. Time gaps are ignored.
+    """Cut each trial, in time order, into windows. Time gaps are ignored.
 
-    `previous` names expressions that each tick gets from the tick before it in its window.
+    `previous` names expressions that each sample gets from the one before it. They mean nothing
+    at tick 0, whose predecessor lies outside the window.
     """
     annotations = [name for name in ANNOTATIONS if name in samples.columns]
     compact = {"_labels": f"struct({', '.join(annotations)})"}
@@ -154,26 +177,7 @@ def cut_windows(
         lookahead=shape.size - 1,
         previous=previous,
     )
-    # A sample lies in the window that started last, 0 strides back, and in a few before it.
-    strides_back = f"sequence(-1, {(shape.size - 1) // shape.stride})"
-    tick_no = f"int(sample_idx % {shape.stride}) + greatest(_back, 0) * {shape.stride}"
-    ticks = (
-        numbered.selectExpr("*", f"explode({strides_back}) AS _back")
-        .selectExpr(
-            "*",
-            "_back < 0 AS _cover",
-            f"{tick_no} AS tick_no",
-            f"sample_idx - ({tick_no}) AS window_start_idx",
-        )
-        .where(
-            f"""tick_no < IF(_cover, 1, {shape.size})
-                AND window_start_idx >= block_start AND window_start_idx < block_end"""
-        )
-    )
-    windows = Windows(ticks, shape, timeline)
-    if previous:
-        return windows.derive({name: f"IF(tick_no > 0, {name}, NULL)" for name in previous})
-    return windows
+    return Windows(numbered, shape, timeline)
 
 
 def unpack(windows: DataFrame, keys: Sequence[str], fields: Sequence[str] = READINGS) -> DataFrame:

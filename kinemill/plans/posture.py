@@ -100,7 +100,7 @@ class Training:
             "split_name string, window_count bigint, accuracy double, macro_f1 double, "
             "log_loss double",
         ).coalesce(1)
-        write_csv(metrics, f"{self.folder}/posture_metrics")
+        write_csv(metrics, f"{self.folder}/train_posture_classifier")
         return metrics
 
 

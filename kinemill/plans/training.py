@@ -109,12 +109,13 @@ def _degradation_outputs(samples: DataFrame, settings: Settings, folder: str) ->
     write_csv(features, f"{folder}/degradation_features")
     scores = degradation.fit_and_score(features, DEGRADATION, settings, folder)
     distribution = degradation.distribution_of(scores)
+    parameters = BaselineModel.load(spark, folder).as_table(spark).coalesce(1)
     return {
         "phase_spectrum": saved_phase_spectrum(spectra, settings, folder),
         "band_profile": saved(tremor_bands(spectra, settings.sampling_hz), folder, "band_profile"),
         "degradation_features": features,
         "feature_correlation": saved_correlations(features, folder),
-        "baseline_gaussian": BaselineModel.load(spark, folder).as_table(spark),
+        "baseline_gaussian": saved(parameters, folder, "baseline_gaussian"),
         "degradation_scores": scores,
         "score_distribution": saved(distribution, folder, "score_distribution"),
     }

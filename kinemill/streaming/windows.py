@@ -29,8 +29,8 @@ _TICK_FIELDS = ("reading_id", "subject_id", "event_time", *READINGS)
 _WINDOW_SCHEMA = f"""
     trial_id string, window_start_idx bigint, subject_id string,
     window_start timestamp, window_end timestamp,
-    ticks array<struct<tick_no int, reading_id bigint, subject_id string, event_time timestamp,
-                       {doubles(READINGS)}>>"""
+    ticks array<struct<sample_idx bigint, reading_id bigint, subject_id string,
+                       event_time timestamp, {doubles(READINGS)}>>"""
 
 
 class WindowStream:
@@ -93,7 +93,7 @@ class WindowStream:
         carried = trials.join(still_open, "left_semi").selectExpr(
             "trial_id", f"inline(slice(ticks, 1, {self._shape.stride}))"
         )
-        readings = on_time.selectExpr("trial_id", *_TICK_FIELDS).union(carried.drop("tick_no"))
+        readings = on_time.selectExpr("trial_id", *_TICK_FIELDS).union(carried.drop("sample_idx"))
         cut = cut_windows(readings, self._shape, LIVE).pack(_TICK_FIELDS, keep_unfinished=True)
         placed = {"window_start_idx": "window_start_idx + resume_at"}
         windows = with_expressions(trials.join(cut), placed).drop("resume_at")
