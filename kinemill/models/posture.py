@@ -30,7 +30,7 @@ _FOLDER = "posture_model"
 # Every partition sends a histogram for every open tree node, so small partitions cost more in
 # traffic than they gain in parallelism.
 _ROWS_PER_PARTITION = 250_000
-_MIN_ROWS_PER_PARTITION = 2_500
+_MIN_ROWS_PER_PARTITION = 1_500
 _MIN_PARTITIONS = 8
 
 
@@ -87,6 +87,8 @@ class PostureModel:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(isqrt(len(features))),
             seed=settings.seed,
+            # Rows remember their nodes, so the growing trees needn't be sent with every task.
+            cacheNodeIds=True,
         ).fit(materialize(examples))
         return cls(forest, recipe.name, features, classes, settings)
 

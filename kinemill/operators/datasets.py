@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from kinemill.errors import NotEnoughDataError
 from kinemill.functions.labels import IS_TRUSTED, train_class
 from kinemill.functions.numbers import finite, is_finite, zero_filled
 from kinemill.functions.sql import array_of, identifier, with_expressions
@@ -30,6 +31,13 @@ def feature_names(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     ]
 
 
+def require_windows(windows: DataFrame) -> DataFrame:
+    """A materialized table of windows, unless it is empty, which is an error."""
+    if windows.isEmpty():
+        raise NotEnoughDataError("No trial is long enough for a window")
+    return windows
+
+
 def trusted(windows: DataFrame) -> DataFrame:
     """The windows whose labels were marked as clean."""
     return windows.where(IS_TRUSTED)

@@ -14,7 +14,7 @@ a retried task sends every row where it sent it before.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinemill.functions.sql import columns, with_expressions
@@ -26,6 +26,9 @@ _BLOCK_ROWS = 65_536
 _CELLS_PER_BLOCK = 8
 # Cells grow once there would be more than this. It bounds both broadcasts at any table size.
 _MAX_CELLS = 250_000
+# Where the session's shuffle partitions would get more rows than this, more are used.
+_ROWS_PER_TASK = 2_000_000
+_MAX_TASKS = 200_000
 _WHOLE_GROUP = {"block_start": "0L", "block_end": f"{2**63 - 1}L"}
 
 
@@ -53,12 +56,31 @@ def number_in_blocks(
     `block_start` up to `block_end`, and also holds copies of at least the `lookahead` rows after
     them. `previous` names expressions to evaluate on the preceding row of the block.
     """
-    blocks = _divide_large_groups(rows, keys, order, lookahead)
-    partition = keys if blocks is None else [*keys, "block_start"]
-    if blocks is None:
-        blocks = with_expressions(rows, _WHOLE_GROUP)
+    conf = rows.sparkSession.conf
+    block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+    census = (
+        rows.groupBy(*keys)
+        .count()
+        .selectExpr(
+            "coalesce(sum(count), 0) AS all_rows",
+            f"sum(count) FILTER (WHERE count > {block_rows}) AS large_rows",
+            "max(count) AS largest",
+        )
+        .first()
+    )
+    if census.large_rows:
+        blocks = _divide_large_groups(rows, keys, order, lookahead, block_rows, census)
+        partition = [*keys, "block_start"]
+    else:
+        blocks, partition = with_expressions(rows, _WHOLE_GROUP), keys
+
+    tasks = min(census.all_rows // _ROWS_PER_TASK, _MAX_TASKS)
+    if tasks > int(conf.get("spark.sql.shuffle.partitions")):
+        blocks = blocks.repartition(tasks, *partition)
+    else:
+        blocks = blocks.repartition(*partition)
     in_block = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
-    return blocks.repartition(*partition).selectExpr(
+    return blocks.selectExpr(
         "*",
         f"block_start + row_number() {in_block} - 1 AS {name}",
         *(f"lag({value}) {in_block} AS {alias}" for alias, value in (previous or {}).items()),
@@ -66,16 +88,15 @@ def number_in_blocks(
 
 
 def _divide_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookahead: int
-) -> DataFrame | None:
-    """The rows, once for each block that needs them, or None if no group is large."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
-    large = rows.groupBy(*keys).count().where(f"count > {block_rows}")
-    large_rows, largest = large.selectExpr("sum(count)", "max(count)").first()
-    if large_rows is None:
-        return None
-
-    cell_rows = max(block_rows // _CELLS_PER_BLOCK, large_rows // _MAX_CELLS + 1)
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lookahead: int,
+    block_rows: int,
+    census: Row,
+) -> DataFrame:
+    """The rows, once for each block that needs them."""
+    cell_rows = max(block_rows // _CELLS_PER_BLOCK, census.large_rows // _MAX_CELLS + 1)
     block_rows = max(block_rows, cell_rows * _CELLS_PER_BLOCK)
     sort_key = f"struct({', '.join(order)})"
     is_cut = f"pmod(xxhash64({', '.join(order)}), {cell_rows}) = 0"
@@ -88,7 +109,7 @@ def _divide_large_groups(
         .selectExpr(*keys, "_cuts", "monotonically_increasing_id() AS _group")
     )
     placed = _find_cells(
-        join_on(rows, F.broadcast(cuts), keys, "left"), sort_key, largest // cell_rows
+        join_on(rows, F.broadcast(cuts), keys, "left"), sort_key, census.largest // cell_rows
     )
     routes = materialize(_blocks_of_cells(placed, block_rows, lookahead))
     whole_group = ", ".join(f"{value} AS {name}" for name, value in _WHOLE_GROUP.items())

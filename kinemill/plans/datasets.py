@@ -5,10 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinemill.errors import NotEnoughDataError
 from kinemill.functions.sql import columns
 from kinemill.operators import augmentation, splitting
-from kinemill.operators.datasets import gaps_dropped, gaps_filled, learnable
+from kinemill.operators.datasets import gaps_dropped, gaps_filled, learnable, require_windows
 from kinemill.operators.feature_sets import POSTURE, POSTURE_LEAN
 from kinemill.operators.features import features_as_map, window_features
 from kinemill.operators.windows import cut_windows
@@ -23,13 +22,7 @@ _NOBODY_HELD_OUT = "string(NULL) AS split_name"
 
 def training_set(features: DataFrame) -> DataFrame:
     """The trusted windows with a class, without gaps, of a materialized posture feature table."""
-    return gaps_filled(learnable(_not_empty(features)))
-
-
-def _not_empty(windows: DataFrame) -> DataFrame:
-    if windows.isEmpty():
-        raise NotEnoughDataError("No trial is long enough for a posture window")
-    return windows
+    return gaps_filled(learnable(require_windows(features)))
 
 
 def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -40,7 +33,7 @@ def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
 def _dataset_without_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     samples = recordings(spark, data_dir, ["subject_id", "label", "label_quality"])
     windows = cut_windows(samples, settings.posture_window()).aggregate()
-    return learnable(_not_empty(materialize(windows)))
+    return learnable(require_windows(materialize(windows)))
 
 
 def _assigned(dataset: DataFrame, split: splitting.Split | None) -> DataFrame:

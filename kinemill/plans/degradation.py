@@ -9,7 +9,7 @@ from kinemill.functions.labels import exertion_band
 from kinemill.functions.sql import columns
 from kinemill.models.baseline import MIN_BASELINE_WINDOWS, BaselineModel
 from kinemill.operators import scores
-from kinemill.operators.datasets import gaps_dropped, trusted
+from kinemill.operators.datasets import gaps_dropped, gaps_filled, require_windows, trusted
 from kinemill.operators.distributions import box_plots, summarize
 from kinemill.operators.feature_sets import (
     DEGRADATION,
@@ -125,6 +125,14 @@ def stored_baseline(
     return _store_and_load(spark, data_dir, None, settings)
 
 
+def degradation_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the trusted degradation windows of any activity, with feature gaps as 0."""
+    features = materialize(window_features(recordings(spark, data_dir), DEGRADATION, settings))
+    return gaps_filled(trusted(require_windows(features)))
+
+
 def baseline_cohorts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -22,7 +22,7 @@ _IS_WORKING = "session_phase IN ('fresh_baseline', 'repeated_task', 'fatigue_lik
 _OVER_BASELINE = f"FILTER ({_IS_FRESH}) OVER ()"
 _EXERTION = """CASE WHEN rpe IS NULL OR NOT isfinite(rpe) THEN 'unknown' WHEN rpe <= 3 THEN 'fresh'
     WHEN rpe <= 6 THEN 'medium_fatigue' ELSE 'fatigue_like' END"""
-_CLEAN_FEATURES = f"FROM ({DEGRADATION_FEATURES}) WHERE label_quality = 'clean'"
+TRUSTED_FEATURES = f"FROM ({DEGRADATION_FEATURES}) WHERE label_quality = 'clean'"
 
 
 def _with_distance(windows: str, features: Sequence[str]) -> str:
@@ -43,7 +43,7 @@ def _with_distance(windows: str, features: Sequence[str]) -> str:
 
 def scores_of_new(ticks: str) -> str:
     """The score of each further window against the baseline of the recordings."""
-    both = f"({_CLEAN_FEATURES}) UNION ALL BY NAME ({degradation_columns(ticks)})"
+    both = f"({TRUSTED_FEATURES}) UNION ALL BY NAME ({degradation_columns(ticks)})"
     return f"""
     SELECT trial_id, window_start_idx, score FROM ({_with_distance(both, DEGRADATION.features)})
     WHERE label_quality IS NULL"""
@@ -64,13 +64,13 @@ _STANDARDIZED = ", ".join(
 )
 STANDARDIZED_FEATURES = f"""
     SELECT trial_id, window_start_idx, session_phase, {_STANDARDIZED}
-    FROM ({_CLEAN_FEATURES}) WHERE {_IS_WORKING}"""
+    FROM ({TRUSTED_FEATURES}) WHERE {_IS_WORKING}"""
 
 DEGRADATION_SCORES = f"""
     SELECT trial_id, window_start_idx, subject_id, session_phase, rpe, label, motion_phase,
         {_EXERTION} AS rpe_weak_label, score AS movement_degradation_score,
         score AS fatigue_proxy_score, score > 12 AS fatigue_anomaly
-    FROM ({_with_distance(_CLEAN_FEATURES, DEGRADATION.features)}) WHERE {_IS_WORKING}"""
+    FROM ({_with_distance(TRUSTED_FEATURES, DEGRADATION.features)}) WHERE {_IS_WORKING}"""
 
 _COMPLETE_VIBRATION = f"""
     FROM ({VIBRATION_FEATURES}) WHERE label_quality = 'clean' AND {HAS_ALL_METADATA}

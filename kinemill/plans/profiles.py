@@ -63,8 +63,7 @@ def trial_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> Data
 
 def channel_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """Bin all readings of every channel, to reveal saturation, offsets and dead sensors."""
-    table = histograms(recordings(spark, data_dir), CHANNELS, bins)
-    return table.withColumnsRenamed({"measure": "channel", "value_count": "sample_count"})
+    return _channel_histograms(recordings(spark, data_dir), bins)
 
 
 def channel_value_sample(
@@ -74,6 +73,20 @@ def channel_value_sample(
     return profiling.sample_readings(recordings(spark, data_dir), size, settings.seed)
 
 
+def sampled_channel_histograms(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, bins: int = 40
+) -> DataFrame:
+    """Bin each channel's `channel_value_sample`, whose range rare knocks stretch far less."""
+    sample = channel_value_sample(spark, data_dir, settings)
+    spread = sample.selectExpr(*(f"IF(channel = '{name}', reading, NULL) {name}" for name in CHANNELS))
+    return _channel_histograms(spread, bins)
+
+
+def _channel_histograms(samples: DataFrame, bins: int) -> DataFrame:
+    table = histograms(samples, CHANNELS, bins)
+    return table.withColumnsRenamed({"measure": "channel", "value_count": "sample_count"})
+
+
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 30 most frequent labels, phases and quality marks, and the 40 largest subjects."""
     limits = dict.fromkeys(("label", "session_phase", "motion_phase", "label_quality"), 30)

@@ -15,6 +15,8 @@ _SQL_DEFAULTS = {
     "spark.sql.codegen.maxFields": "400",
     # Split a hot join key even where the step after the join would reuse its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sample takes about 13 bytes of Parquet, so a few megabytes are already worth dividing.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 _STARTUP_DEFAULTS = {

@@ -5,7 +5,8 @@ writers can't name files. Here tasks open the files themselves, through Arrow's
 They only find and cut lines; parsing is left to Spark.
 """
 
-import os
+import posixpath
+import shutil
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from kinemill.functions.sql import columns
 from kinemill.sources.storage import materialize, qualified
 from kinemill.sources.tables import small_table
 
@@ -31,6 +33,8 @@ _FAN_OUT = 4_096
 _FILES_PER_TASK = 256
 _LINES_PER_ROW = 2_000
 _ROWS_PER_BATCH = 32
+_PIECES_PER_PART = 16_384
+_BUFFER_BYTES = 2**18
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 Batches = Iterator[pa.RecordBatch]
@@ -116,31 +120,69 @@ def read_lines(listing: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write each `path` below a folder as its pieces of `text`, in the order of `position`.
+def write_files(pieces: DataFrame, folder: str, header: str = "") -> None:
+    """Fill a new folder: each `path` gets the header, then its `text` in the order of `position`.
 
-    Text is streamed, and a file appears under its name only when it is complete, so a retried
-    task is harmless.
+    A long file is written in parts by many tasks, and only the joining of their bytes falls to
+    one. A file appears under its name when it is complete, so a retried task is harmless.
     """
-    address = qualified(pieces.sparkSession, folder)
+    address, opening = qualified(pieces.sparkSession, folder), header.encode()
+    files, root = _open_folder(address)
+    if files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+        raise FileExistsError(f"The folder {folder} is not empty")
 
-    def write(batches: Batches) -> Batches:
+    def write_parts(batches: Batches) -> Batches:
         files, root = _open_folder(address)
-        for path, rows in groupby(_rows(batches), key=itemgetter(0)):
+
+        def written(path: str, part: int, rows: Iterator[tuple]) -> tuple[str, int, str]:
             if not {"", ".", ".."}.isdisjoint(path.split("/")):
                 raise ValueError(f"{path!r} is not a plain relative path")
-            parent = os.path.dirname(f"{root}/{path}")
-            unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+            parent = posixpath.dirname(f"{root}/{path}")
+            part_path = f"{parent}/.{uuid.uuid4().hex}.part"
             files.create_dir(parent)
-            with files.open_output_stream(unfinished, None, buffer_size=2**20) as stream:
-                for _, text in rows:
-                    stream.write(text.encode())
-            files.move(unfinished, f"{root}/{path}")
+            with files.open_output_stream(part_path, None, _BUFFER_BYTES) as stream:
+                stream.write(opening)
+                stream.writelines(text.encode() for _, _, text in rows)
+            return path, part, part_path
+
+        parts = groupby(_rows(batches), key=itemgetter(0, 1))
+        yield from _batches(written(*key, rows) for key, rows in parts)
+
+    def join_parts(batches: Batches) -> Batches:
+        files, root = _open_folder(address)
+        for path, parts in _rows(batches):
+            if not files.get_file_info(f"{root}/{path}").is_file:
+                _join_parts(files, parts, f"{root}/{path}", len(opening))
         yield from ()
 
-    ordered = pieces.repartition("path").sortWithinPartitions("path", "position")
-    written = ordered.select("path", "text").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    parts = (
+        pieces.selectExpr("*", f"position DIV {_PIECES_PER_PART} AS part")
+        .repartition("path", "part")
+        .sortWithinPartitions("path", "position")
+        .select("path", "part", "text")
+        .mapInArrow(write_parts, "path string, part bigint, part_path string")
+        .groupBy("path")
+        .agg(*columns(parts="sort_array(collect_list(struct(part, part_path))).part_path"))
+    )
+    # Once parts are being consumed, a lost executor must not lead to their being written again.
+    joined = materialize(parts).mapInArrow(join_parts, "path string")
+    joined.write.format("noop").mode("append").save()
+
+
+def _join_parts(files: fs.FileSystem, parts: list[str], path: str, header_bytes: int) -> None:
+    """Turn the parts of a file, each of which starts with the header, into the file."""
+    if len(parts) == 1:
+        files.move(parts[0], path)
+        return
+    whole = f"{parts[0]}.{uuid.uuid4().hex}.part"
+    with files.open_output_stream(whole, None) as target:
+        for part in parts:
+            with files.open_input_file(part) as source:
+                source.seek(0 if part == parts[0] else header_bytes)
+                shutil.copyfileobj(source, target, _BUFFER_BYTES)
+    files.move(whole, path)
+    for part in parts:
+        files.delete_file(part)
 
 
 def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
@@ -160,7 +202,7 @@ def _files_at(files: fs.FileSystem, path: str) -> list[fs.FileInfo]:
 
 def _lines(files: fs.FileSystem, path: str, start: int, end: int) -> Iterator[str]:
     """The non-empty lines that begin in a range of bytes, without their line ends."""
-    with BufferedReader(files.open_input_file(path), 2**18) as stream:
+    with BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
         position = 0
         if start:
             stream.seek(start - 1)

@@ -47,7 +47,8 @@ class UploadIngest:
             entries = uploads.selectExpr("* EXCEPT (content, header)", f"{batch_no}L AS batch_no")
             with self._log.writing(batch_no, "uploads") as folder:
                 entries.write.parquet(folder)
-        history = self.upload_log().join(uploads, "source_file", "left_semi")
+        paths = uploads.select("source_file").distinct()
+        history = self.upload_log().join(paths, "source_file", "left_semi")
         newest = latest(history, "upload_id", "batch_no")
         superseding = materialize(newest.where(f"batch_no = {batch_no}"))
         usable = uploads.where("accepted").join(superseding, "upload_id", "left_semi")

@@ -75,6 +75,16 @@ def test_the_sample_is_uniform_and_without_replacement(spark, supplied):
         assert np.abs(shares[0] - shares[1]).max() < 0.04
 
 
+def test_sampled_histograms_bin_the_sample(spark, awkward):
+    drawn = profiles.channel_value_sample(spark, awkward).toPandas()
+    bins = profiles.sampled_channel_histograms(spark, awkward).toPandas().sort_values("bin_no")
+    for name in CHANNELS:
+        values = drawn.loc[(drawn["channel"] == name) & np.isfinite(drawn["reading"]), "reading"]
+        places = (40 * (values - values.min()) / np.ptp(values)).astype(int).clip(upper=39)
+        counts = bins.loc[bins["channel"] == name, "sample_count"]
+        assert counts.tolist() == np.bincount(places).tolist()
+
+
 def test_the_sample_depends_on_neither_storage_nor_headroom(spark, awkward):
     samples = recordings(spark, awkward)
     tight = sample_readings(samples.repartition(5), 50, seed=1, headroom=0.6)

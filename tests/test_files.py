@@ -94,6 +94,15 @@ def test_samples_survive_the_loggers_layout(spark, awkward, tmp_path):
     assert_same_rows(loaded, clean(recordings(spark, awkward)), tolerance=0)
 
 
+def test_a_long_file_is_joined_from_parts_and_never_replaced(spark, tmp_path):
+    pieces = spark.range(40_000).selectExpr("'long.csv' path", "id position", "id || '\\n' text")
+    write_files(pieces, str(tmp_path), header="number\n")
+    with pytest.raises(FileExistsError):
+        write_files(pieces, str(tmp_path))
+    (path,) = tmp_path.iterdir()
+    assert path.read_text().split() == ["number", *map(str, range(40_000))]
+
+
 @pytest.mark.parametrize("path", ["../outside.csv", "/absolute.csv"])
 def test_paths_cannot_leave_their_folder(spark, tmp_path, path):
     pieces = spark.sql(f"SELECT '{path}' AS path, 0 AS position, 'x' AS text")
