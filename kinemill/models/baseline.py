@@ -14,7 +14,7 @@ from kinemill.operators.datasets import feature_array
 from kinemill.operators.feature_sets import FEATURE_SETS, FeatureSet
 from kinemill.operators.features import packed_features
 from kinemill.operators.scores import SCORE
-from kinemill.settings import DEFAULTS, Settings
+from kinemill.settings import DEFAULTS, Settings, WindowShape
 from kinemill.sources.storage import read_document, write_document
 from kinemill.sources.tables import small_table
 
@@ -76,6 +76,11 @@ class BaselineModel:
         """How the features that the model expects are computed."""
         return FEATURE_SETS[self.feature_set]
 
+    @property
+    def window(self) -> WindowShape:
+        """The windows that the model was fitted to."""
+        return self.recipe.window(self.settings)
+
     def whitening(self) -> np.ndarray:
         """W, one row per direction in which the baseline varies; W'W is the pseudo-inverse.
 

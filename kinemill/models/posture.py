@@ -23,7 +23,7 @@ from kinemill.operators.datasets import feature_array, feature_names
 from kinemill.operators.feature_sets import FEATURE_SETS, FeatureSet
 from kinemill.operators.features import packed_features
 from kinemill.operators.joins import Lookup
-from kinemill.settings import DEFAULTS, Settings
+from kinemill.settings import DEFAULTS, Settings, WindowShape
 from kinemill.sources.storage import materialize, read_document, write_document
 
 _FOLDER = "posture_model"
@@ -115,6 +115,11 @@ class PostureModel:
         """How the features that the model expects are computed."""
         return FEATURE_SETS[self.feature_set]
 
+    @property
+    def window(self) -> WindowShape:
+        """The windows that the model was fitted to."""
+        return self.recipe.window(self.settings)
+
     def with_probabilities(self, table: DataFrame) -> DataFrame:
         """Add `classes`, their `probabilities` and the `predicted_class` to a feature table."""
         scored = self.forest.transform(self._with_vector(table))

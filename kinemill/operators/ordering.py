@@ -22,7 +22,9 @@ from kinemill.operators.joins import join_on
 from kinemill.sources.storage import materialize
 
 BLOCK_ROWS_SETTING = "spark.kinemill.blockRows"
-_BLOCK_ROWS = 65_536
+_BLOCK_ROWS = 16_384
+# Dividing takes two more narrow scans, which only pays once some group exceeds this many blocks.
+_TOLERATED_BLOCKS = 4
 _CELLS_PER_BLOCK = 8
 # Cells grow once there would be more than this. It bounds both broadcasts at any table size.
 _MAX_CELLS = 250_000
@@ -35,10 +37,13 @@ _WHOLE_GROUP = {"block_start": "0L", "block_end": f"{2**63 - 1}L"}
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add `name`: each row's position from 0 in its group. `order` must leave no ties.
 
-    Without `keys` the whole table is one group.
+    Without `keys` the whole table is one group. The key and order columns are read up to four
+    times, so rows that are costly to compute should be materialized first.
     """
     if not keys:
-        return number_rows(rows.selectExpr("*", "0 AS _all"), ["_all"], order, name).drop("_all")
+        # Always 0. A plain constant would be folded away, leaving the joins below without a key.
+        one_group = rows.selectExpr("*", f"hash({order[0]}) % 1 AS _all")
+        return number_rows(one_group, ["_all"], order, name).drop("_all")
     return number_in_blocks(rows, keys, order, name).drop(*_WHOLE_GROUP)
 
 
@@ -64,11 +69,11 @@ def number_in_blocks(
         .selectExpr(
             "coalesce(sum(count), 0) AS all_rows",
             f"sum(count) FILTER (WHERE count > {block_rows}) AS large_rows",
-            "max(count) AS largest",
+            "coalesce(max(count), 0) AS largest",
         )
         .first()
     )
-    if census.large_rows:
+    if census.largest > _TOLERATED_BLOCKS * block_rows:
         blocks = _divide_large_groups(rows, keys, order, lookahead, block_rows, census)
         partition = [*keys, "block_start"]
     else:

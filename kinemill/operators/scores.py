@@ -36,13 +36,14 @@ def flagged_by_threshold(scores: DataFrame, thresholds: Sequence[float]) -> Data
     """How many windows of each phase and exertion every candidate threshold would flag."""
     candidates = array_of(sorted(set(thresholds)))
     exceeded = f"size(filter({candidates}, threshold -> value > threshold))"
+    counts = columns(window_count="sum(count)", flagged_count="sum(IF(place < exceeded, count, 0))")
     return (
         by_phase_and_exertion(scores)
         .groupBy(*GROUPING, *columns(exceeded=exceeded))
         .count()
         .selectExpr("*", f"posexplode({candidates}) AS (place, threshold)")
         .groupBy("threshold", *GROUPING)
-        .agg(*columns(window_count="sum(count)", flagged_count="sum(IF(place < exceeded, count, 0))"))
+        .agg(*counts)
         .selectExpr("*", "flagged_count / window_count AS flagged_share")
     )
 

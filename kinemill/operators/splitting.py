@@ -134,7 +134,7 @@ def _draw_windows(
         stratum, quotas = F.col("train_class"), proportional_quotas(sizes, total)
     else:
         warn(f"The {purpose} windows can't be stratified: that takes two classes of two windows")
-        stratum, quotas = F.lit(""), {"": total}
+        stratum, quotas = F.expr("left(train_class, 0)"), {"": total}
 
     draw = F.expr(ticket(seed, f"'{purpose}'", *WINDOW_KEY))
     draws = windows.select(stratum.alias("stratum"), draw.alias("draw"))

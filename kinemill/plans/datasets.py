@@ -75,8 +75,8 @@ def ordered_subject_split(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Assign the lean training set to splits, holding out the last two subjects by name."""
-    labels = _lean_dataset(spark, data_dir, settings).select(*WINDOW_KEY, "subject_id", "train_class")
-    dataset = materialize(labels)
+    windows = _lean_dataset(spark, data_dir, settings)
+    dataset = materialize(windows.select(*WINDOW_KEY, "subject_id", "train_class"))
     return _assigned(dataset, splitting.last_subjects(dataset))
 
 

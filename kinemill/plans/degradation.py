@@ -46,7 +46,7 @@ def _scored(features: DataFrame, model: BaselineModel) -> DataFrame:
 def fit_and_score(
     features: DataFrame, recipe: FeatureSet, settings: Settings, folder: str
 ) -> DataFrame:
-    """Fit the baseline to a materialized feature table; store it and the working windows' scores."""
+    """Fit the baseline to materialized features; store it and the working windows' scores."""
     model = _fit(features, recipe, settings)
     model.save(features.sparkSession, folder)
     table = _scored(features, model).select(

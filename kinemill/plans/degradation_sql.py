@@ -35,9 +35,8 @@ def _with_distance(windows: str, features: Sequence[str]) -> str:
                 / {variance}, 0) AS {later}"""
             for later in features[done + 1 :]
         ]
-        steps.append(
-            f"step{done + 1} AS MATERIALIZED (SELECT * REPLACE ({', '.join(changes)}) FROM step{done})"
-        )
+        step = f"SELECT * REPLACE ({', '.join(changes)}) FROM step{done}"
+        steps.append(f"step{done + 1} AS MATERIALIZED ({step})")
     return f"WITH {', '.join(steps)} FROM step{len(features)}"
 
 
@@ -82,14 +81,16 @@ VIBRATION_SCORES = f"""
     WHERE {_IS_WORKING} OR session_phase = 'recovery'"""
 
 POSTED_WINDOW_SCORES = f"""
-    SELECT window_id, subject_id, len(ticks)::INT AS tick_count, score AS movement_degradation_score,
-        score AS fatigue_proxy_score, score > 12 AS fatigue_anomaly, 12e0 AS threshold
+    SELECT window_id, subject_id, len(ticks)::INT AS tick_count,
+        score AS movement_degradation_score, score AS fatigue_proxy_score,
+        score > 12 AS fatigue_anomaly, 12e0 AS threshold
     FROM ready_windows JOIN ({scores_of_new(POSTED_TICKS)}) ON window_id = window_start_idx
     WHERE request = 'degradation'"""
 
 _GROUPED_SCORES = f"""
     SELECT grouped_by, group_name, movement_degradation_score AS x
-    FROM ({DEGRADATION_SCORES}) UNPIVOT (group_name FOR grouped_by IN (session_phase, rpe_weak_label))"""
+    FROM ({DEGRADATION_SCORES})
+        UNPIVOT (group_name FOR grouped_by IN (session_phase, rpe_weak_label))"""
 
 SCORE_DISTRIBUTION = f"""
     SELECT grouped_by, group_name, count(*) AS window_count, avg(x) AS mean_score,
@@ -101,6 +102,7 @@ SCORE_BOX_STATS = box_plots(_GROUPED_SCORES, "grouped_by, group_name")
 
 THRESHOLD_SWEEP = f"""
     SELECT threshold, grouped_by, group_name, count(*) AS window_count,
-        count(*) FILTER (x > threshold) AS flagged_count, flagged_count / window_count AS flagged_share
+        count(*) FILTER (x > threshold) AS flagged_count,
+        flagged_count / window_count AS flagged_share
     FROM (SELECT *, unnest(range(1, 101))::INT AS threshold FROM ({_GROUPED_SCORES}))
     GROUP BY threshold, grouped_by, group_name"""

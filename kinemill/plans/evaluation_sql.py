@@ -1,6 +1,7 @@
 """The reports on logged predictions, restated in DuckDB SQL as a check on the jobs."""
 
-_JUDGED = "FROM logged_predictions JOIN model_versions USING (model_id) WHERE true_class IS NOT NULL"
+_JUDGED = """
+    FROM logged_predictions JOIN model_versions USING (model_id) WHERE true_class IS NOT NULL"""
 
 
 def _classes(keys: str) -> str:
@@ -62,7 +63,8 @@ SPLIT_METRICS = f"""
         SELECT model_id, split_name, avg(f1_score) AS macro_f1
         FROM ({_per_class("model_id, split_name")}) WHERE support + predicted > 0 GROUP BY ALL)
     JOIN (
-        SELECT model_id, split_name, count(*) AS support, count(*) FILTER (isfinite(p)) AS scored_rows,
+        SELECT model_id, split_name, count(*) AS support,
+            count(*) FILTER (isfinite(p)) AS scored_rows,
             avg(-ln(least(greatest(p, 1e-15), 1))) FILTER (isfinite(p)) AS log_loss
         FROM (SELECT *, probabilities[list_position(classes, true_class)] AS p {_JUDGED})
         GROUP BY ALL) USING (model_id, split_name)"""

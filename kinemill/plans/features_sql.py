@@ -93,7 +93,8 @@ def degradation_columns(ticks: str) -> str:
         {over("var_pop", "gyro_up_mag")} AS gyro_up_var,
         {over("var_pop", "gyro_low_mag")} AS gyro_low_var,
         sqrt(avg(gyro_up_mag ** 2)) AS gyro_up_rms, sqrt(avg(gyro_low_mag ** 2)) AS gyro_low_rms,
-        {over("avg", "jerk_up")} AS jerk_up_mean_abs, {over("avg", "jerk_low")} AS jerk_low_mean_abs,
+        {over("avg", "jerk_up")} AS jerk_up_mean_abs,
+        {over("avg", "jerk_low")} AS jerk_low_mean_abs,
         if({_ORIENTED}, {over("stddev_pop", "spine_flexion")}, 0) AS spine_flexion_std,
         if({_ORIENTED}, {over("max", "spine_flexion")}, 0) AS spine_flexion_max,
         if({_ORIENTED}, {over("stddev_pop", "spine_roll_delta")}, 0) AS roll_delta_std,
@@ -139,7 +140,8 @@ VIBRATION_FEATURES = side_by_side(
 
 BENDING_FEATURES = f"""
     FROM ({POSTURE_FEATURES})
-    WHERE motion_phase IN ('prepare_descend', 'lift_up', 'place_down') AND motion_phase_purity >= 0.8"""
+    WHERE motion_phase IN ('prepare_descend', 'lift_up', 'place_down')
+        AND motion_phase_purity >= 0.8"""
 
 _LIFT_RHYTHM = f"""
     SELECT trial_id, window_start_idx, median({norm("acc_up")}) AS acc_up_mag_median,
@@ -164,7 +166,10 @@ FEATURE_CORRELATION = f"""
 
 ALIGNED_FEATURES = f"""
     SELECT model.model_id, trial_id, window_start_idx,
-        list_transform(model.feature_cols, lambda name: coalesce(features[name], 0)) AS feature_vector,
-        len(list_filter(model.feature_cols, lambda name: features[name] IS NULL))::INT AS filled_count
+        list_transform(model.feature_cols, lambda name: coalesce(features[name], 0))
+            AS feature_vector,
+        len(list_filter(model.feature_cols, lambda name: features[name] IS NULL))::INT
+            AS filled_count
     FROM (
-        SELECT *, unnest((SELECT list(m) FROM model_versions m)) AS model FROM ({POSTURE_FEATURES}))"""
+        SELECT *, unnest((SELECT list(m) FROM model_versions m)) AS model
+        FROM ({POSTURE_FEATURES}))"""

@@ -84,7 +84,7 @@ def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 
 def optional_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the optional columns that each usable file lacks, and so which features it can't give."""
+    """List the optional columns that each usable file lacks, and with them some features."""
     usable = accepted(_latest_csv_uploads(spark, data_dir, "header"))
     return absent_optional_columns(usable).withColumnRenamed("source_file", "file_path")
 

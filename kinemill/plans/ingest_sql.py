@@ -42,12 +42,14 @@ SUBJECT_TOTALS = f"""
 def _fields(line: str) -> str:
     return rf"""list_transform(
         regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
-        lambda f: if(f[1] = '"', replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), f))"""
+        lambda f: if(f[1] = '"',
+            replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), f))"""
 
 
 _FILES = rf"""
     SELECT file_path, lines, coalesce({_fields("lines[1]")}, []) AS header,
-        list_filter({list(REQUIRED_COLUMNS)}, lambda name: NOT list_contains(header, name)) AS absent
+        list_filter({list(REQUIRED_COLUMNS)}, lambda name: NOT list_contains(header, name))
+            AS absent
     FROM (
         SELECT file_path,
             list_filter(
@@ -76,7 +78,8 @@ OPTIONAL_COLUMNS_AUDIT = f"""
 _DATA_LINES = f"""
     SELECT file_path, header, absent, line_no,
         list_transform({_fields("line")}, lambda f:
-            if(f IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan'), NULL, f)) AS fields
+            if(f IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan'), NULL, f))
+            AS fields
     FROM (
         SELECT file_path, header, absent,
             unnest(lines[2:]) AS line, unnest(range(1, len(lines))) AS line_no
@@ -85,7 +88,8 @@ _DATA_LINES = f"""
 
 def _number(field: str) -> str:
     pattern = r"(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity) *"
-    return f"if(regexp_full_match({field}, '{pattern}'), try_cast(ltrim({field}, ' +') AS DOUBLE), NULL)"
+    value = f"try_cast(ltrim({field}, ' +') AS DOUBLE)"
+    return f"if(regexp_full_match({field}, '{pattern}'), {value}, NULL)"
 
 
 def _typed(name: str) -> str:
@@ -105,7 +109,8 @@ _UNKNOWN_IF_NEVER_LOGGED = ", ".join(
 )
 LENIENTLY_INGESTED_SAMPLES = f"""
     WITH logged AS (SELECT unnest(header) FROM ({_FILES}))
-    SELECT * REPLACE ({_UNKNOWN_IF_NEVER_LOGGED}, coalesce(label_quality, 'unknown') AS label_quality)
+    SELECT * REPLACE (
+        {_UNKNOWN_IF_NEVER_LOGGED}, coalesce(label_quality, 'unknown') AS label_quality)
     FROM ({_PARSED})"""
 
 NUMERIC_COERCION_AUDIT = f"""

@@ -32,6 +32,7 @@ TRIAL_HEALTH = f"""
             AS incomplete_count,
         min(event_time) AS first_event, max(event_time) AS last_event,
         if(reading_count > 1,
-            greatest((epoch_us(last_event) - epoch_us(first_event)) / 1e6, 1e-9), NULL) AS duration_s,
+            greatest((epoch_us(last_event) - epoch_us(first_event)) / 1e6, 1e-9),
+            NULL) AS duration_s,
         (reading_count - 1) / duration_s AS approx_hz
     FROM (SELECT DISTINCT * FROM live_samples) GROUP BY trial_id"""

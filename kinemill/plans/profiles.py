@@ -36,7 +36,8 @@ def profile_recordings(
 
 def missingness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the columns by how many values they lack."""
-    return delivered(profiling.missing_values(recordings(spark, data_dir)), output_dir, "missingness")
+    table = profiling.missing_values(recordings(spark, data_dir))
+    return delivered(table, output_dir, "missingness")
 
 
 def trial_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,8 +79,8 @@ def sampled_channel_histograms(
 ) -> DataFrame:
     """Bin each channel's `channel_value_sample`, whose range rare knocks stretch far less."""
     sample = channel_value_sample(spark, data_dir, settings)
-    spread = sample.selectExpr(*(f"IF(channel = '{name}', reading, NULL) {name}" for name in CHANNELS))
-    return _channel_histograms(spread, bins)
+    channels = (f"IF(channel = '{name}', reading, NULL) AS {name}" for name in CHANNELS)
+    return _channel_histograms(sample.selectExpr(*channels), bins)
 
 
 def _channel_histograms(samples: DataFrame, bins: int) -> DataFrame:

@@ -33,7 +33,8 @@ RECORDING_PROFILE = f"""
     FROM imu_samples
     UNION ALL ({_frequencies("label, risk_label, session_phase, motion_phase, label_quality")})
     UNION ALL
-    SELECT 'missing_rate', column_name, null_pct / 100 FROM ({MISSINGNESS}) WHERE missing_rank <= 30"""
+    SELECT 'missing_rate', column_name, null_pct / 100
+    FROM ({MISSINGNESS}) WHERE missing_rank <= 30"""
 
 TOP_CATEGORIES = f"""
     SELECT *, row_number() OVER (

@@ -53,7 +53,8 @@ def window_metadata(ticks: str) -> str:
         first(timestamp_ms ORDER BY tick_no) AS window_start_ms,
         last(timestamp_ms ORDER BY tick_no) AS window_end_ms
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY trial_id, window_start_idx, motion_phase) AS phase_rows
+        SELECT *,
+            count(*) OVER (PARTITION BY trial_id, window_start_idx, motion_phase) AS phase_rows
         FROM ({ticks}))
     GROUP BY trial_id, window_start_idx"""
 

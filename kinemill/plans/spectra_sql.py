@@ -84,4 +84,5 @@ BAND_BOX_STATS = box_plots(
 SPECTRAL_MEASURES = f"""
     SELECT window_id, coalesce(len(ticks), 0)::INT AS tick_count,
         coalesce(COLUMNS('^(fft|spectral)_.*'), 0) AS '\\0'
-    FROM ready_windows LEFT JOIN ({spectral_features(POSTED_TICKS)}) ON window_id = window_start_idx"""
+    FROM ready_windows
+    LEFT JOIN ({spectral_features(POSTED_TICKS)}) ON window_id = window_start_idx"""

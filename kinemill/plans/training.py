@@ -42,7 +42,10 @@ _EXPERIMENT_SCHEMA = """
 
 
 def train_from_folder(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Profile a folder of recordings, build both feature tables, and train both models.
 
@@ -122,7 +125,10 @@ def _degradation_outputs(samples: DataFrame, settings: Settings, folder: str) ->
 
 
 def train_lean_from_folder(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train both models on the complete windows of a folder whose headers aren't validated.
 
@@ -170,7 +176,10 @@ def train_lean_from_folder(
 
 
 def compare_filters_from_folder(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train both models on raw and on filtered windows, and report them side by side.
 

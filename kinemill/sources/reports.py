@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.functions.csv_text import escaped
-from kinemill.functions.sql import columns
+from kinemill.functions.sql import columns, literal
 from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA
 
 # RFC 4180 quoting, with white space kept as it is.
@@ -58,13 +58,12 @@ def write_matrices(
         return f"concat_ws(',', {escaped(first)}, transform(cells, cell -> {text}))"
 
     folders = [f"{_folder_name(f'string({key})')} AS {key}" for key in keys]
+    # Every row brings the header along, at a null place, which sorts first.
+    header_and_row = f"stack(2, NULL, {line(literal(row), column)}, {row}, {line(row, value)})"
     lines = (
         cells.groupBy(*keys, row)
         .agg(*columns(cells=f"sort_array(collect_list(struct({column}, {value})))"))
-        .selectExpr(
-            *folders,
-            f"stack(2, NULL, {line(repr(row), column)}, {row}, {line(row, value)}) AS (place, line)",
-        )
+        .selectExpr(*folders, f"{header_and_row} AS (place, line)")
     )
     gathered = lines.repartition(*keys) if keys else lines.repartition(1)
     ordered = gathered.distinct().sortWithinPartitions(*keys, "place").drop("place")
@@ -107,4 +106,8 @@ def write_class_reports(scores: DataFrame, keys: Sequence[str], folder: str) ->
 def _folder_name(text: str) -> str:
     """A distinct name for every text and for null that is valid on any file system."""
     tamed = f"left(regexp_replace({text}, '[^A-Za-z0-9_-]', '_'), 64)"
-    return f"coalesce(IF({tamed} = {text} AND {text} != '', {text}, {tamed} || '~' || md5({text})), '~')"
+    return f"""CASE
+        WHEN {text} IS NULL THEN '~null'
+        WHEN {text} = {tamed} AND {text} != '' THEN {text}
+        ELSE {tamed} || '~' || md5({text})
+    END"""

@@ -1,17 +1,22 @@
 """Where streams come from: a folder that fills with Parquet files, or a replayed archive."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from kinemill.functions.sql import array_of
 from kinemill.session import tune
 from kinemill.sources.storage import scratch_folder, staged
 
 REPLAY_BATCHES = 3
 _BATCH_BYTES = 64 * 2**30
+# The rows of a replayed batch that one partition of stream state has to remember.
+_STATE_ROWS = 1_000_000
+_starting = threading.Lock()
 
 
 def read_feed(
@@ -51,13 +56,35 @@ def replay(
     similar size, and the job resumes from its checkpoint for each.
     """
     spark = archive.sparkSession
-    shares = ", ".join(f"{part / batches}D" for part in range(batches + 1))
-    (quantiles,) = archive.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()
+    shares = array_of(part / batches for part in range(batches + 1))
+    rows, edges = archive.selectExpr("count(*)", f"percentile_approx({arrival}, {shares})").first()
+    partitions = max(spark.sparkContext.defaultParallelism, rows // batches // _STATE_ROWS)
+    options = {
+        # Unlike other shuffles, stream state keeps the partition count that it starts with.
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Such a batch would only drop expired state, which the next delivery does anyway.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     feed = scratch_folder(spark)
-    for after, upto in pairwise([None, *sorted(set((quantiles or [])[1:-1])), None]):
+    for after, upto in pairwise([None, *sorted(set((edges or [])[1:-1])), None]):
         delivery = archive if after is None else archive.where(f"{arrival} > {after}")
         delivery = delivery if upto is None else delivery.where(f"{arrival} <= {upto}")
         delivery.write.mode("append").parquet(feed)
         # The files of one delivery are in no order, so they have to make up a single batch.
-        stream = read_feed(spark, feed, archive.schema, batch_bytes=2**63 - 1)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+        writer = job(read_feed(spark, feed, archive.schema, batch_bytes=2**63 - 1))
+        _start_with(spark, writer.trigger(availableNow=True), options).awaitTermination()
+
+
+def _start_with(
+    spark: SparkSession, writer: DataStreamWriter, options: Mapping[str, str]
+) -> StreamingQuery:
+    """Start a query, which copies the session's settings, with some of them changed for it."""
+    with _starting:
+        usual = {key: spark.conf.get(key) for key in options}
+        try:
+            for key, value in options.items():
+                spark.conf.set(key, value)
+            return writer.start()
+        finally:
+            for key, value in usual.items():
+                spark.conf.set(key, value)

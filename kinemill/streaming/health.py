@@ -22,7 +22,7 @@ def trial_health(readings: DataFrame) -> DataFrame:
     flagged = readings.selectExpr(
         "reading_id", "trial_id", "event_time", "received_at", f"{has_gap} AS has_gap"
     )
-    seconds = "(unix_micros(last_event) - unix_micros(first_event)) / 1e6"
+    seconds = f"greatest((unix_micros(last_event) - unix_micros(first_event)) / 1e6, {SHORTEST_S})"
     return (
         without_repeats(flagged)
         .groupBy("trial_id")
@@ -35,7 +35,7 @@ def trial_health(readings: DataFrame) -> DataFrame:
                 last_event="max(event_time)",
             )
         )
-        .selectExpr("*", f"IF(reading_count > 1, greatest({seconds}, {SHORTEST_S}), NULL) duration_s")
+        .selectExpr("*", f"IF(reading_count > 1, {seconds}, NULL) AS duration_s")
         .selectExpr("*", "(reading_count - 1) / duration_s AS approx_hz")
     )
 

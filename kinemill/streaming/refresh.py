@@ -19,7 +19,7 @@ class FeatureStore:
     """All samples so far, by file, and their feature table, by trial.
 
     A new file can hold earlier timestamps and shift every window of a trial, so the trials that a
-    load touches are redone as a whole. No other trial is shuffled or rewritten.
+    load touches are redone as a whole. No other trial is recomputed or rewritten.
     """
 
     def __init__(

@@ -143,7 +143,7 @@ def _spoiled(rows: list[dict], chance: np.random.Generator) -> list[dict]:
 
 
 def _awkward_samples() -> list[dict]:
-    phases = (" Lift_Up\t", " IDLE ", "", None, "jump", "place_down\n")
+    phases = (" Lift_Up\t", "\u00a0IDLE\u2003", "", None, "jump", "place_down\n")
     clocks = (None, NAN, INF, -INF, -0.0, 0.0, 40.0)
     still = dict.fromkeys(CHANNELS, 0.1)
     nothing = dict.fromkeys(LOGGED_COLUMNS[1:])
@@ -155,7 +155,7 @@ def _awkward_samples() -> list[dict]:
         *trial("stuck", 420, timestamp_ms=5.0, load_level=' "7,5" kg \\ très ', **still),
         *trial("stuck ", 210, label="Walk", label_quality="Clean", session_phase=None),
         *trial("\U0001f600", 100, source_file="\U0001f600.csv", timestamp_ms=None),
-        *trial("\U0001f600", ticks(130, 2), source_file="～.csv", timestamp_ms=None),
+        *trial("\U0001f600", ticks(130, 2), source_file="\uff5e.csv", timestamp_ms=None),
         *trial("late angle", 330, pitch_low=lambda at: 3.0 if at > 250 else None, rpe=3.0),
         *trial("no angles", 240, rpe=6.0, **dict.fromkeys(ANGLES)),
         *trial("nothing", 205, **nothing),
@@ -172,7 +172,7 @@ def _awkward_uploads() -> list[dict]:
     lines += [HEADER, " ", csv_line() + ",surplus", csv_line()[:30]]
     backwards = ",".join(f'"{name}"' for name in reversed(LOGGED_COLUMNS))
     uploads = [
-        ("a/odd values.csv", 0, f"﻿\r\n{HEADER}\r\n\r\n" + "\r\n".join(lines)),
+        ("a/odd values.csv", 0, f"\ufeff\r\n{HEADER}\r\n\r\n" + "\r\n".join(lines)),
         ("a/倉庫/_hidden.csv", 0, f"{backwards}\n{','.join(map(str, range(31)))}\n"),
         ("_b/extra.csv", 0, f"{HEADER},RPE,rpe,motion_phase\n{csv_line()},8,9, Idle \n"),
         ("b/100%.csv", 0, HEADER.replace(",label,", ", label,") + f"\n{csv_line()}"),
@@ -195,8 +195,8 @@ def _awkward_uploads() -> list[dict]:
 
 
 def _awkward_readings(chance: np.random.Generator) -> list[dict]:
-    readings = live("steady", 900, 0) + live(None, 420, 1_000, 1.0) + live("brief", 230, 2_000, 0.02)
-    readings += live("tied", 90, 3_000, 0.0)
+    readings = live("steady", 900, 0) + live(None, 420, 1_000, 1.0)
+    readings += live("brief", 230, 2_000, 0.02) + live("tied", 90, 3_000, 0.0)
     delays = (-30, 20, 59.999999, 60, 60.000001, 900)
     for reading in readings:
         if chance.random() < 0.1:
@@ -238,6 +238,6 @@ def _awkward_models() -> list[dict]:
     wanted = ["pitch_up_mean", "gone", "acc_up_x_max", None, "rpe", "acc_up_x_max", "JERK_UP_MAX"]
     described = [(["a", "b", "z"], wanted), (["b", None, "a", "b"], []), ([], wanted[:1])]
     return [
-        dict(model_id=at + 1, variant="raw", n_estimators=10, classes=classes, feature_cols=features)
-        for at, (classes, features) in enumerate(described)
+        dict(model_id=at + 1, variant="raw", n_estimators=10, classes=classes, feature_cols=names)
+        for at, (classes, names) in enumerate(described)
     ]

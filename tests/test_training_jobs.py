@@ -9,6 +9,7 @@ from kinemill.errors import DataWarning, MissingColumnsError
 from kinemill.models.baseline import BaselineModel
 from kinemill.models.posture import PostureModel
 from kinemill.plans import training
+from kinemill.schema import WORKING_PHASES
 from kinemill.sources.storage import latest_run
 from tests import made_up
 from tests.made_up import HEADER, SMALL_FOREST, csv_line
@@ -81,7 +82,7 @@ def test_an_invalid_file_stops_full_training_before_any_output(spark, tmp_path):
 def test_the_filter_experiment(spark, study, tmp_path):
     rows = training.filter_experiment(spark, study, str(tmp_path), SMALL_FOREST).collect()
     cohorts = [("posture", "validation", 112), ("posture", "test", 112)]
-    cohorts += [("degradation", at, 50) for at in ("fresh_baseline", "repeated_task", "fatigue_like")]
+    cohorts += [("degradation", phase, 50) for phase in WORKING_PHASES]
     assert sorted(row[:4] for row in rows) == sorted(
         (kind, variant, *cohort) for kind, *cohort in cohorts for variant in ("raw", "filtered")
     )
@@ -106,9 +107,8 @@ def test_the_command_line_runs_a_job_with_other_settings(spark, study, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "arguments",
-    [["no_such_job", "x"], ["trial_stats", "x", "--set", "a=1"], ["trial_stats", "x", "--model-dir=y"]],
+    "arguments", ["no_such_job x", "trial_stats x --set a=1", "trial_stats x --model-dir y"]
 )
 def test_the_command_line_refuses_what_it_cannot_honour(arguments):
     with pytest.raises(SystemExit):
-        cli.main(arguments)
+        cli.main(arguments.split())

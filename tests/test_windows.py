@@ -42,7 +42,8 @@ def test_window_sizes_follow_the_settings():
 
 
 @pytest.mark.parametrize(
-    "change", [{"posture_overlap": 1}, {"posture_seconds": 0}, {"tree_counts": ()}, {"max_depth": 0}]
+    "change",
+    [{"posture_overlap": 1}, {"posture_seconds": 0}, {"tree_counts": ()}, {"max_depth": 0}],
 )
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
