@@ -1,9 +1,9 @@
 """The loggers' CSV dialect, as expressions on lines and fields."""
 
-from kinemill.functions.sql import literal
+from collections.abc import Sequence
 
-# What loggers and spreadsheets write in place of a value.
-NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
+from kinemill.functions.sql import literal
+from kinemill.schema import NULL_TEXTS
 
 # Stricter than a cast, which also takes `1d`, `2f` and hexadecimal floats.
 _NUMBER = r"\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:infinity|inf)) *+\z"
@@ -34,9 +34,9 @@ def fields(line: str) -> str:
         split({line}, ','))"""
 
 
-def text(field: str) -> str:
+def text(field: str, null_texts: Sequence[str] = NULL_TEXTS) -> str:
     """A field's text, or null if it stands for no value."""
-    return f"IF({field} IN ({', '.join(map(literal, NULL_TEXTS))}), NULL, {field})"
+    return f"IF({field} IN ({', '.join(map(literal, null_texts))}), NULL, {field})"
 
 
 def number(field: str) -> str:

@@ -1,5 +1,6 @@
 """From a folder of logger files to both trained models and their reports."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from kinemill.plans.features import saved_correlations
 from kinemill.plans.ingest import store_samples
 from kinemill.plans.profiles import saved_overview
 from kinemill.plans.spectra import saved_phase_spectrum
-from kinemill.schema import ORIENTATION
+from kinemill.schema import NULL_TEXTS, ORIENTATION
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.recordings import RecordingFolder, write_recording_folder
@@ -36,6 +37,8 @@ from kinemill.sources.tables import read_table, small_table
 
 Outputs = dict[str, DataFrame]
 
+# Stands for null in restored files, so that empty text and a subject called NA stay what they are.
+_NO_TEXT = r"\N"
 _EXPERIMENT_SCHEMA = """
     model_kind string, variant string, cohort string, window_count bigint, macro_f1 double,
     log_loss double, mean_score double, median_score double, std_score double"""
@@ -46,12 +49,13 @@ def train_from_folder(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    null_texts: Sequence[str] = NULL_TEXTS,
 ) -> DataFrame:
     """Profile a folder of recordings, build both feature tables, and train both models.
 
     Returns the row count of each output, with the mean score and the test macro F1.
     """
-    samples = _load_strictly(spark, input_dir)
+    samples = _load_strictly(spark, input_dir, null_texts)
     with new_run(spark, output_dir) as folder:
         parts = concurrently(
             spark,
@@ -74,9 +78,9 @@ def train_from_folder(
     return reduce(DataFrame.union, summaries)
 
 
-def _load_strictly(spark: SparkSession, input_dir: str) -> DataFrame:
+def _load_strictly(spark: SparkSession, input_dir: str, null_texts: Sequence[str]) -> DataFrame:
     """Parse the files once. Each later step then reads only its own columns, from Parquet."""
-    samples = RecordingFolder(spark, input_dir).load(strict=True)
+    samples = RecordingFolder(spark, input_dir, null_texts).load(strict=True)
     return store_samples(samples.drop("extra_columns"), scratch_folder(spark))
 
 
@@ -129,13 +133,14 @@ def train_lean_from_folder(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    null_texts: Sequence[str] = NULL_TEXTS,
 ) -> DataFrame:
     """Train both models on the complete windows of a folder whose headers aren't validated.
 
     The last two subjects are held out. Returns the row counts of the tables and of the splits,
     with the macro F1 of those held out.
     """
-    source = RecordingFolder(spark, input_dir)
+    source = RecordingFolder(spark, input_dir, null_texts)
     loaded = store_samples(source.load_leniently().drop("extra_columns"), scratch_folder(spark))
     samples = identified_trials(loaded)
     # If no logger records orientation, lacking it must not disqualify every window.
@@ -180,12 +185,13 @@ def compare_filters_from_folder(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    null_texts: Sequence[str] = NULL_TEXTS,
 ) -> DataFrame:
     """Train both models on raw and on filtered windows, and report them side by side.
 
     A baseline that is too small only costs the degradation half, with a warning.
     """
-    samples = _load_strictly(spark, input_dir)
+    samples = _load_strictly(spark, input_dir, null_texts)
     no_rows = small_table(spark, [], _EXPERIMENT_SCHEMA)
 
     def posture_half() -> DataFrame:
@@ -212,7 +218,7 @@ def compare_filters_from_folder(
 
 def _as_logger_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark)
-    write_recording_folder(read_table(spark, data_dir, "imu_samples"), folder)
+    write_recording_folder(read_table(spark, data_dir, "imu_samples"), folder, _NO_TEXT)
     return folder
 
 
@@ -220,14 +226,16 @@ def train_models_full(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Restore the logger files from the sample table, and run `train_from_folder` on them."""
-    return train_from_folder(spark, _as_logger_files(spark, data_dir), output_dir, settings)
+    input_dir = _as_logger_files(spark, data_dir)
+    return train_from_folder(spark, input_dir, output_dir, settings, [_NO_TEXT])
 
 
 def train_models_lean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Restore the logger files from the sample table, and run `train_lean_from_folder` on them."""
-    return train_lean_from_folder(spark, _as_logger_files(spark, data_dir), output_dir, settings)
+    input_dir = _as_logger_files(spark, data_dir)
+    return train_lean_from_folder(spark, input_dir, output_dir, settings, [_NO_TEXT])
 
 
 def filter_experiment(
@@ -235,4 +243,4 @@ def filter_experiment(
 ) -> DataFrame:
     """Restore the logger files from the sample table, and run `compare_filters_from_folder`."""
     input_dir = _as_logger_files(spark, data_dir)
-    return compare_filters_from_folder(spark, input_dir, output_dir, settings)
+    return compare_filters_from_folder(spark, input_dir, output_dir, settings, [_NO_TEXT])

@@ -64,7 +64,8 @@ def list_files(spark: SparkSession, folder: str, suffix: str, fan_out: int = _FA
         entries = (entry for (path,) in _rows(batches) for entry in _files_at(files, path))
         yield from _batches(described(entry) for entry in entries if entry.path.endswith(suffix))
 
-    tasks = len(unopened) + ceil(len(found) / _FILES_PER_TASK) or 1
+    useful_tasks = len(unopened) + len(found) // _FILES_PER_TASK + 1
+    tasks = min(useful_tasks, 2 * spark.sparkContext.defaultParallelism)
     paths = small_table(spark, zip([*unopened, *found]), "path string").repartition(tasks, "path")
     return materialize(paths.mapInArrow(describe, "source_file string, size bigint, header string"))
 

@@ -105,9 +105,9 @@ def write_class_reports(scores: DataFrame, keys: Sequence[str], folder: str) ->
 
 def _folder_name(text: str) -> str:
     """A distinct name for every text and for null that is valid on any file system."""
-    tamed = f"left(regexp_replace({text}, '[^A-Za-z0-9_-]', '_'), 64)"
-    return f"""CASE
+    tamed = rf"left(regexp_replace({text}, r'[^\w-]', '_'), 64)"
+    return rf"""CASE
         WHEN {text} IS NULL THEN '~null'
-        WHEN {text} = {tamed} AND {text} != '' THEN {text}
+        WHEN {text} RLIKE r'\A[\w-]{{1,64}}\z' THEN {text}
         ELSE {tamed} || '~' || md5({text})
     END"""

@@ -9,6 +9,7 @@ through the batch operators, which spread even one dominant trial over many task
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,6 +39,10 @@ class WindowStream:
 
     Micro-batch n is step 2n, and closing the input after it is step 2n + 1. A step delivers its
     windows and then records what is still open. Both are skipped if a retry finds them done.
+
+    By default a trial's unfinished tail is kept for good, as the trial may go on after any pause.
+    With `idle_limit` it is dropped once it is that old, and the trial would resume with a new
+    window. That bounds the readings which a job that runs for months has to keep.
     """
 
     def __init__(
@@ -46,11 +51,13 @@ class WindowStream:
         folder: str,
         shape: WindowShape,
         finish: Callable[[DataFrame], DataFrame] = one_array_per_reading,
+        idle_limit: timedelta | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._shape = shape
         self._finish = finish
+        self._idle_limit = idle_limit
         self._is_full = f"{TICK_COUNT} = {shape.size}"
         self._open = KeyedTable(spark, f"{folder}/open", _WINDOW_SCHEMA, "trial_id")
         self._delivered = Versions(spark, f"{folder}/delivered")
@@ -68,7 +75,8 @@ class WindowStream:
             raise RuntimeError("The last micro-batch is unfinished; resume the stream first")
         windows = self._open.read()
         waiting = Lookup(windows.where(self._is_full).select("trial_id").distinct(), ["trial_id"])
-        self._commit(last_step + 1, waiting.join(windows), waiting.table, settled="true")
+        tails = self._deliver(last_step + 1, waiting.join(windows), settled="true")
+        self._open.upsert(last_step + 1, tails, waiting.table)
 
     def results(self) -> DataFrame:
         """Everything that has been delivered so far."""
@@ -99,7 +107,13 @@ class WindowStream:
         windows = with_expressions(trials.join(cut), placed).drop("resume_at")
         with staged(self._spark, windows) as stored:
             settled = f"unix_micros(window_end) < {clock - MAX_DELAY_US}"
-            self._commit(step, stored, trials.table, settled)
+            remaining, changed = self._deliver(step, stored, settled), trials.table
+            if self._idle_limit is not None:
+                untouched = trials.join(still_open, "left_anti")
+                idle = self._places_of_idle(_together(remaining, untouched), clock)
+                remaining = _together(idle.join(remaining, "left_anti"), idle.table)
+                changed = _together(changed, idle.table)
+            self._open.upsert(step, remaining, changed)
 
     def _trials_to_cut(self, readings: DataFrame, still_open: DataFrame) -> Lookup:
         """The trials with new readings or a waiting window, and where their open windows begin."""
@@ -113,17 +127,30 @@ class WindowStream:
         )
         return Lookup(trials.where("is_due").drop("is_due"), ["trial_id"])
 
-    def _commit(self, step: int, windows: DataFrame, trials: DataFrame, settled: str) -> None:
+    def _deliver(self, step: int, windows: DataFrame, settled: str) -> DataFrame:
+        """Store the full and settled windows, and return those that stay open."""
         is_done = f"({self._is_full} AND {settled})"
         if step > self._delivered.last_number():
             with self._delivered.writing(step, "windows") as folder:
                 self._finish(windows.where(is_done)).write.parquet(folder)
-        still_open = windows.where(f"NOT {is_done}")
-        if self._shape.stride == self._shape.size:
-            # Without overlap a trial may have no tail. A window without ticks holds its place.
-            following = f"max(window_start_idx) + {self._shape.stride}"
-            places = windows.where(is_done).groupBy("trial_id")
-            still_open = still_open.unionByName(
-                places.agg(*columns(window_start_idx=following)), allowMissingColumns=True
-            )
-        self._open.upsert(step, still_open, trials)
+        remaining = windows.where(f"NOT {is_done}")
+        if self._shape.stride < self._shape.size:
+            return remaining
+        # Without overlap, a trial may have no tail to tell where it has got to.
+        return _together(remaining, self._places_after(windows.where(is_done)))
+
+    def _places_after(self, windows: DataFrame) -> DataFrame:
+        """For each trial, the window that follows the given ones, as yet without ticks."""
+        following = f"max(window_start_idx) + {self._shape.stride}"
+        last_tick = "try_element_at(ticks, -1)"
+        figures = columns(window_start_idx=following, last_seen=f"max({last_tick}.event_time)")
+        return windows.groupBy("trial_id").agg(*figures)
+
+    def _places_of_idle(self, windows: DataFrame, clock: int) -> Lookup:
+        oldest_kept = clock - MAX_DELAY_US - self._idle_limit // timedelta(microseconds=1)
+        idle = self._places_after(windows).where(f"unix_micros(last_seen) < {oldest_kept}")
+        return Lookup(idle, ["trial_id"])
+
+
+def _together(windows: DataFrame, places: DataFrame) -> DataFrame:
+    return windows.unionByName(places, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from kinemill.operators.cleaning import clean
 from kinemill.plans import evaluation, features, ingest, ingest_sql, profiles, spectra
 from kinemill.plans.common import recordings
 from kinemill.sources.folders import SLICE_BYTES_SETTING, list_files, write_files
-from kinemill.sources.recordings import write_recording_folder
+from kinemill.sources.recordings import RecordingFolder, write_recording_folder
 from kinemill.sources.reports import read_export
 from kinemill.sources.storage import latest_run
 from kinemill.sources.tables import read_table
@@ -94,6 +94,14 @@ def test_samples_survive_the_loggers_layout(spark, awkward, tmp_path):
     assert_same_rows(loaded, clean(recordings(spark, awkward)), tolerance=0)
 
 
+def test_other_null_texts_keep_what_would_read_as_null(spark, tables, tmp_path):
+    names = ["NA", "", None]
+    rows = trial("t", 3, subject_id=names.__getitem__, source_file="no suffix")
+    write_recording_folder(recordings(spark, tables(imu_samples=rows)), str(tmp_path), "-")
+    loaded = RecordingFolder(spark, str(tmp_path), null_texts=["-"]).load()
+    assert [row.subject_id for row in loaded.orderBy("line_no").collect()] == names
+
+
 def test_a_long_file_is_joined_from_parts_and_never_replaced(spark, tmp_path):
     pieces = spark.range(40_000).selectExpr("'long.csv' path", "id position", "id || '\\n' text")
     write_files(pieces, str(tmp_path), header="number\n")

@@ -1,6 +1,7 @@
 """Streams and incremental loads that are stopped at the worst moment, and then resumed."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -98,6 +99,22 @@ def test_settled_windows_come_at_once_and_a_trial_without_tail_keeps_its_place(
     assert sorted(row.window_start_idx for row in job.results().collect()) == [0, 5, 10, 15]
 
 
+@pytest.mark.parametrize(
+    ("idle_limit", "starts"), [(None, [0, 4, 8, 12]), (timedelta(seconds=30), [0, 12])]
+)
+def test_the_tail_of_an_idle_trial_is_dropped_only_on_request(
+    spark, tables, tmp_path, idle_limit, starts
+):
+    before, after = made_up.live("paused", 10, 0), made_up.live("paused", 400, 2_000, 1.0)[-10:]
+    meanwhile = made_up.live(None, 200, 1_000, 1.0)[-10:]
+    others = [row | {"trial_id": str(row["reading_id"])} for row in meanwhile]
+    archive = read_table(spark, tables(live_samples=before + others + after), "live_samples")
+    job = WindowStream(spark, str(tmp_path), WindowShape(8, 4), idle_limit=idle_limit)
+    replay(archive, ARRIVAL, job.writer)
+    job.close()
+    assert sorted(row.window_start_idx for row in job.results().collect()) == starts
+
+
 def test_no_reading_is_counted_twice(spark, awkward, tmp_path):
     job = run_with_a_stop(
         lambda: HealthMonitor(spark, str(tmp_path / "job")),
