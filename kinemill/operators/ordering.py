@@ -130,13 +130,17 @@ def _find_cells(rows: DataFrame, sort_key: str, expected_cuts: int) -> DataFrame
 
     The binary search is unrolled into projections, which fuse with the join before them, so the
     cut points are read in place. Cut points beyond its reach would only enlarge the last cell.
+
+    The search stands between two one-row generators. The first gives it a generated method of its
+    own, small enough for the JVM to compile. The second stops the optimizer from tracing `_cell`
+    back through the projections, which would triple the expression at every step.
     """
-    rows = rows.selectExpr("*", f"{sort_key} AS _key", "0 AS _cell")
+    rows = rows.selectExpr("*", f"{sort_key} AS _key").selectExpr("*", "explode(array(0)) AS _cell")
     for power in reversed(range(expected_cuts.bit_length() + 1)):
         step = 2**power
         advanced = f"IF(get(_cuts, _cell + {step - 1}) <= _key, _cell + {step}, _cell)"
         rows = rows.withColumn("_cell", F.expr(advanced))
-    return rows.drop("_cuts", "_key")
+    return rows.selectExpr("* EXCEPT (_cuts, _key, _cell)", "explode(array(_cell)) AS _cell")
 
 
 def _blocks_of_cells(placed: DataFrame, block_rows: int, lookahead: int) -> DataFrame:

@@ -77,6 +77,12 @@ def test_a_whole_table_can_be_numbered(spark, configure):
     assert [row["id"] + row["place"] for row in numbered] == [1_999] * 2_000
 
 
+def test_as_many_cut_points_as_the_largest_tables_have(spark, configure):
+    configure(BLOCK_ROWS_SETTING, 8)
+    numbered = number_rows(spark.range(240_000), [], ["id"], "place")
+    assert numbered.where("place = id").count() == 240_000
+
+
 @pytest.mark.parametrize(
     ("job", "expected", "block_rows"),
     [
