@@ -29,8 +29,9 @@ class Lookup:
         self._keys = keys
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
         (size,) = self.table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-        self._strategy = "broadcast" if (size or 0) <= limit else "merge"
+        self.is_small = (size or 0) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the lookup table on its keys, nulls matching."""
-        return join_on(rows, self.table.hint(self._strategy), self._keys, how)
+        strategy = "broadcast" if self.is_small else "merge"
+        return join_on(rows, self.table.hint(strategy), self._keys, how)

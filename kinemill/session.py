@@ -17,6 +17,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A sample takes about 13 bytes of Parquet, so a few megabytes are already worth dividing.
     "spark.sql.files.openCostInBytes": "512k",
+    # A Python worker needs many times the size of a batch, and that memory lies outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _STARTUP_DEFAULTS = {

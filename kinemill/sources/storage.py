@@ -54,6 +54,16 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def rename_new_files(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
+    """Change the suffix that Spark's writer has just given to the files of a folder."""
+    files, location = _locate(spark, folder)
+    for entry in files.listStatus(location):
+        if (name := entry.getPath().getName()).endswith(suffix):
+            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(suffix)}{new_suffix}")
+            if not files.rename(entry.getPath(), renamed):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`."""
     context = spark.sparkContext
@@ -87,6 +97,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def stage(table: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later steps read only the columns they use."""
+    spark = table.sparkSession
+    folder = f"{scratch_folder(spark)}/table"
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 @contextmanager
 def staged(spark: SparkSession, table: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy of a table in shared storage, read by `spark`, for the length of a block."""
