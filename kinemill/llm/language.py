@@ -92,9 +92,9 @@ class LanguageModel:
             words, marginals = self._label(chunk)
             sums = texts.segment_sums(marginals.T.astype(float), words.bounds)
             shares = np.pad(sums / np.maximum(np.diff(words.bounds), 1)[:, None], [(0, 0), (1, 0)])
-            return texts.record(
-                lang=names.take(shares.argmax(axis=1)), score=np.minimum(shares.max(axis=1), 1)
-            )
+            # The digits beyond these depend on which texts share the chunk.
+            shares = shares.round(4)
+            return texts.record(lang=names.take(shares.argmax(axis=1)), score=shares.max(axis=1))
 
         return texts.map_texts(text, compute, "lang string, score double")
 

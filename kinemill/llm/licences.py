@@ -4,7 +4,7 @@ A multinomial logistic regression reads which of the notices' words and word pai
 has. It learns the families from varied copies of their templates, and an `unknown` class from
 look-alike sentences and a bounded sample of the corpus. A temperature and a bias of the unknown
 class are then fitted to examples that training didn't see. A predicted family is *confirmed* if
-the paragraph also holds most of one of that family's templates, in order.
+the paragraph also holds most of one of that family's templates, and no `not` leads up to it.
 
 Documents have `doc_id` and `text`. Odd input has these results:
 
@@ -31,6 +31,7 @@ UNKNOWN = "unknown"
 
 _IN_WORD = texts.byte_set(texts.ALPHANUMERIC)
 _SPELLINGS = {b"licence": b"license", b"licenced": b"licensed"}
+_DENIAL = b"not"
 # Word ids below those of the vocabulary. All numbers are alike, so that versions don't matter.
 _OTHER_WORD, _NUMBER = 0, 1
 _HELD_OUT_SHARE = 0.25
@@ -58,9 +59,10 @@ class LicenceClassifier:
     def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
         self.classes = [UNKNOWN, *templates]
         wording = pa.array([*chain(*templates.values()), *LOOK_ALIKES], pa.large_string())
-        known = sorted(set(_words(wording).values.to_pylist()))
+        known = sorted({_DENIAL, *_words(wording).values.to_pylist()})
         id_of = {word: number for number, word in enumerate(known, _NUMBER + 1)}
         id_of |= {variant: id_of[word] for variant, word in _SPELLINGS.items() if word in id_of}
+        self._denial = id_of[_DENIAL]
         self._vocabulary = pa.array(id_of, pa.large_binary())
         self._ids = np.array([*id_of.values(), _OTHER_WORD])
         self._templates = [[], *(self._encode_each(some) for some in templates.values())]
@@ -149,10 +151,11 @@ class LicenceClassifier:
         return texts.segment_sums(self._weights.take(features, axis=0), bounds) + self._bias
 
     def _similarity(self, ids: np.ndarray, label: int) -> float:
-        """The largest share of a template's word pairs that a paragraph holds."""
+        """The largest share of a template's word pairs that a paragraph holds and doesn't deny."""
         present = set(pairwise(ids.tolist()))
-        wanted = (set(pairwise(template.tolist())) for template in self._templates[label])
-        return max(len(pairs & present) / max(len(pairs), 1) for pairs in wanted)
+        undenied = (t for t in self._templates[label] if (self._denial, t[0]) not in present)
+        wanted = (set(pairwise(template.tolist())) for template in undenied)
+        return max((len(pairs & present) / max(len(pairs), 1) for pairs in wanted), default=0.0)
 
     def _examples(
         self, excerpts: pa.Array, per_family: int, chance: np.random.Generator

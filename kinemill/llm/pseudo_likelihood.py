@@ -35,7 +35,7 @@ _RARE = 0
 _KIND = (~texts.byte_set(texts.WHITE_SPACE)).astype(np.uint8) + texts.byte_set(texts.ALPHANUMERIC)
 # No token holds a space, so that byte can stand for the end of a spelling.
 _END_OF_TOKEN = ord(" ")
-_WARM_UP_BATCH, _BATCH = 2**12, 2**14
+_WARM_UP_BATCH, _BATCH = 2**12, 2**15
 _WARM_UP_RATE, _RATE = 0.02, 0.005
 # The changes are summed in slices of so many weights, and from so many tasks at a time.
 _SLICE_WEIGHTS = 2**13
@@ -134,7 +134,7 @@ class MaskedModel:
     def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How one pass over a partition changes the weights, in slices."""
         before = self.network.weights
-        network = WindowNetwork(Weights(*map(np.copy, before)), self.network.class_bounds)
+        network = WindowNetwork(Weights(*map(np.copy, before)), self.network.levels)
         optimizer, seen = Adam(network.weights), 0
         for chunk in (chunk for batch in batches for chunk in texts.chunks(batch["text"])):
             contexts, targets = self._windows(_tokens(chunk))

@@ -120,7 +120,7 @@ def calibrate(docs: DataFrame, labels: DataFrame, control: RiskControl) -> DataF
     @F.arrow_udf(_CHOICE)
     def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([_choose(t, control, error_per_stratum) for t in batch.to_pylist()])
+            yield pa.array([choose_level(t, control, error_per_stratum) for t in batch.to_pylist()])
 
     pooled = F.col("stratum_good").isNull()
     choices = (
@@ -156,7 +156,8 @@ def upper_bound(events: int, trials: int, error: float) -> float:
     return high
 
 
-def _choose(tally: list[dict], control: RiskControl, error: float) -> dict:
+def choose_level(tally: list[dict], control: RiskControl, error: float) -> dict:
+    """The best certified level, given how many `good` and `bad` texts each level first rejects."""
     counts = np.zeros((control.levels + 2, 2), np.int64)
     for entry in tally:
         counts[entry["fails_from"]] = entry["good"], entry["bad"]

@@ -1,17 +1,16 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder.
+
+documents   doc_id, text, lang, source, n_chars
+labels      doc_id, quality, toxic
+pages       page_id, url, html
+embeddings  vec_id, embedding
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.session import tune
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, which has at least the columns of `SCHEMAS` that a job uses."""
+    """`<data_dir>/<name>.parquet`, with whatever further columns it has."""
     return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")

@@ -1,8 +1,8 @@
 """A small neural network that predicts a masked token from its neighbours on both sides.
 
-The neighbours' embeddings are concatenated and pass through one rectified layer. The output is
-factored: one softmax picks a class of tokens, and another a token within that class. This is an
-exactly normalized distribution at about the square root of the cost of a flat one.
+The neighbours' embeddings are concatenated and pass through one rectified layer. The output is a
+tree of softmaxes, which pick a class of tokens, a subclass and then the token. That is an exactly
+normalized distribution at about the cube root of the cost of a flat one.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from kinemill.llm.fitting import softmax
+from kinemill.llm.texts import owners
 
 _TINY = np.finfo(np.float32).tiny
 
@@ -22,19 +23,18 @@ class Weights(NamedTuple):
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
-    # One row per token, followed by one per class.
+    # One row per class, then per subclass, then per token.
     output: np.ndarray
     output_bias: np.ndarray
 
 
 class WindowNetwork:
-    """Weights, and the bounds that divide the token ids into classes."""
+    """Weights, and for each level of the output tree the bounds of its nodes among the token ids."""
 
-    def __init__(self, weights: Weights, class_bounds: np.ndarray) -> None:
+    def __init__(self, weights: Weights, levels: list[np.ndarray]) -> None:
         self.weights = weights
-        self.class_bounds = class_bounds
-        classes = np.arange(len(class_bounds) - 1, dtype=np.uint16)
-        self._class_of = np.repeat(classes, np.diff(class_bounds))
+        self.levels = levels
+        self._node_of = [owners(bounds) for bounds in levels]
 
     @classmethod
     def from_counts(
@@ -45,51 +45,60 @@ class WindowNetwork:
         The id after the last token's stands for a neighbour beyond the edge of the text.
         """
         counts = counts + 1.0
-        # Classes of equal root frequency: common tokens get small ones, and so are cheap.
-        classes = np.ceil(np.sqrt(len(counts)) / 2)
-        mass = np.cumsum(np.sqrt(counts))
-        cuts = np.searchsorted(mass, np.arange(classes) * mass[-1] / classes)
-        bounds = np.union1d(cuts, [1, len(counts)])
+        # Nodes of equal root frequency give the fewest choices per token on average.
+        mass = np.cumsum(np.sqrt(counts / counts.sum()))
+        fan_out = round(mass[-1] ** (2 / 3))
+        cuts = np.searchsorted(mass, np.arange(fan_out**2) * mass[-1] / fan_out**2)
+        starts = cuts[::fan_out], cuts, np.arange(len(counts))
+        levels = [np.union1d(some, [1, len(counts)]) for some in starts]
+        totals = np.concatenate([np.add.reduceat(counts, bounds[:-1]) for bounds in levels])
         chance = np.random.default_rng(seed)
         arrays = (
             chance.normal(0, 0.3, (len(counts) + 1, width)),
             chance.normal(0, (neighbours * width) ** -0.5, (units, neighbours * width)),
             np.full(units, 0.1),
-            np.zeros((len(counts) + len(bounds) - 1, units)),
-            np.log(np.concatenate([counts, np.add.reduceat(counts, bounds[:-1])])),
+            np.zeros((len(totals), units)),
+            np.log(totals),
         )
-        return cls(Weights(*(array.astype(np.float32) for array in arrays)), bounds)
+        return cls(Weights(*(array.astype(np.float32) for array in arrays)), levels)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target, given the neighbours in its row of `contexts`."""
-        order = np.argsort(self._class_of[targets], kind="stable")
+        order = self._tree_order(targets)
         _, hidden = self._forward(contexts.take(order, axis=0))
-        logs = np.zeros(len(targets))
+        along_path, logs = np.ones(len(targets)), np.empty(len(targets))
         for columns, _, chances, truth in self._choices(hidden, targets[order]):
-            logs[order[columns]] += np.log(np.maximum(chances[truth], _TINY))
+            along_path[columns] *= chances.take(truth)
+        logs[order] = np.log(np.maximum(along_path, _TINY))
         return logs
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean negative log-probability."""
-        order = np.argsort(self._class_of[targets], kind="stable")
+        order = self._tree_order(targets)
         contexts, weights = contexts.take(order, axis=0), self.weights
         inputs, hidden = self._forward(contexts)
         output, output_bias = np.zeros_like(weights.output), np.zeros_like(weights.output_bias)
         at_hidden = np.zeros_like(hidden)
         for columns, rows, errors, truth in self._choices(hidden, targets[order]):
-            errors[truth] -= 1
+            errors.ravel()[truth] -= 1
             output[rows], output_bias[rows] = errors @ hidden[columns], errors.sum(axis=1)
             at_hidden[columns] += errors.T @ weights.output[rows]
         at_hidden *= hidden > 0
 
         tokens, width = weights.embeddings.shape
-        by_component = weights.hidden.reshape(len(weights.hidden), -1, width).T
-        at_inputs = (by_component.reshape(-1, len(weights.hidden)) @ at_hidden.T).reshape(width, -1)
-        neighbours = contexts.T.ravel().astype(np.intp)
+        units = len(weights.hidden)
+        by_component = weights.hidden.reshape(units, -1, width).T.reshape(-1, units)
+        at_inputs = (by_component @ at_hidden.T).reshape(width, -1)
+        neighbours = contexts.T.astype(np.intp, order="C").ravel()
         embeddings = np.stack([np.bincount(neighbours, row, tokens) for row in at_inputs], axis=1)
-        sums = embeddings, at_hidden.T @ inputs, at_hidden.sum(axis=0), output, output_bias
+        hidden_bias = np.ones(len(targets), hidden.dtype) @ at_hidden
+        sums = embeddings, at_hidden.T @ inputs, hidden_bias, output, output_bias
         return Weights(*(array.astype(hidden.dtype, copy=False) / len(targets) for array in sums))
 
+    def _tree_order(self, targets: np.ndarray) -> np.ndarray:
+        """An order in which the targets of every node lie together."""
+        return np.argsort(self._node_of[-2].astype(np.uint16)[targets], kind="stable")
+
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.weights.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = inputs @ self.weights.hidden.T
@@ -97,19 +106,20 @@ class WindowNetwork:
         return inputs, np.maximum(hidden, 0, out=hidden)
 
     def _choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Each softmax that targets in order of class pass through.
+        """Each softmax that targets in tree order pass through.
 
         Given are the targets it serves, its rows of the output weights, its probabilities by row
-        and target, and the index of the true choices among those.
+        and target, and the flat index of the true choices among those.
         """
-        classes, bounds = self._class_of[targets], self.class_bounds
-        spans = pairwise(np.searchsorted(classes, np.arange(len(bounds))))
-        steps = [(slice(None), slice(bounds[-1], None), classes)] + [
-            (slice(start, end), slice(first, last), targets[start:end] - first)
-            for (start, end), (first, last) in zip(spans, pairwise(bounds), strict=True)
-            if end > start and last - first > 1
-        ]
-        for columns, rows, chosen in steps:
-            scores = self.weights.output[rows] @ hidden[columns].T
-            scores += self.weights.output_bias[rows, None]
-            yield columns, rows, softmax(scores, axis=0), (chosen, np.arange(len(chosen)))
+        parents, first_row = self.levels[0][[0, -1]], 0
+        for bounds, node_of in zip(self.levels, self._node_of, strict=True):
+            nodes, children = node_of[targets], np.searchsorted(bounds, parents)
+            spans = pairwise(np.searchsorted(nodes, children).tolist())
+            for (start, end), (first, last) in zip(spans, pairwise(children.tolist()), strict=True):
+                if end > start and last - first > 1:
+                    columns, rows = slice(start, end), slice(first_row + first, first_row + last)
+                    scores = self.weights.output[rows] @ hidden[columns].T
+                    scores += self.weights.output_bias[rows, None]
+                    truth = (nodes[columns] - first) * (end - start) + np.arange(end - start)
+                    yield columns, rows, softmax(scores, axis=0), truth
+            parents, first_row = bounds, first_row + len(bounds) - 1
