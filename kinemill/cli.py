@@ -9,6 +9,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame
 
 from kinemill.plans import (
+    both_models,
     datasets,
     degradation,
     evaluation,
@@ -34,6 +35,7 @@ _JOB_MODULES = (
     datasets,
     posture,
     degradation,
+    both_models,
     evaluation,
     live,
 )

@@ -2,11 +2,21 @@
 
 import warnings
 
+from pyspark.sql import DataFrame
+
 
 class MissingColumnsError(ValueError):
     """A file or table lacks a column that the job requires."""
 
 
+class RejectedFilesError(MissingColumnsError):
+    """Some files lack required columns. The message names a few, and `files` lists them all."""
+
+    def __init__(self, message: str, files: DataFrame) -> None:
+        super().__init__(message)
+        self.files = files
+
+
 class NotEnoughDataError(ValueError):
     """Too few usable windows remain to build a training set or fit a model."""
 

@@ -69,23 +69,27 @@ def filtered_ticks(
     The fields named in `untouched` are copied; all others are dropped.
     """
     fields = [*filters, *untouched]
-    channels_of = {
-        design: [channel for channel in filters if filters[channel] == design]
-        for design in filters.values()
-    }
 
     @F.arrow_udf(f"array<struct<{doubles(fields)}>>")
     def zero_phase(windows: pa.Array) -> pa.Array:
-        lengths, flat = lengths_of(windows), windows.flatten()
-        arrays = dict(zip(flat.type.names, flat.flatten()))
-        for design, channels in channels_of.items():
-            values = np.stack([arrays[name].to_numpy(zero_copy_only=False) for name in channels])
-            values[~np.isfinite(values)] = 0.0
-            for _, cells in equally_long(lengths, shortest=1):
-                signals = values[:, cells].reshape(-1, cells.shape[1])
-                values[:, cells] = design.both_ways(signals).reshape(-1, *cells.shape)
-            arrays.update(zip(channels, map(pa.array, values)))
+        flat = windows.flatten()
+        arrays = dict(zip(flat.type.names, flat.flatten())) | filter_channels(windows, filters)
         structs = pa.StructArray.from_arrays([arrays[name] for name in fields], fields)
-        return pa.ListArray.from_arrays(offsets_of(lengths), structs)
+        return pa.ListArray.from_arrays(offsets_of(lengths_of(windows)), structs)
 
     return zero_phase(ticks)
+
+
+def filter_channels(windows: pa.Array, filters: Mapping[str, Butterworth]) -> dict[str, np.ndarray]:
+    """Each channel in `filters`, filtered window by window, over the flattened ticks of a batch."""
+    lengths, flat = lengths_of(windows), windows.flatten()
+    arrays, filtered = dict(zip(flat.type.names, flat.flatten())), {}
+    for design in set(filters.values()):
+        channels = [channel for channel in filters if filters[channel] == design]
+        values = np.stack([arrays[name].to_numpy(zero_copy_only=False) for name in channels])
+        values[~np.isfinite(values)] = 0.0
+        for _, cells in equally_long(lengths, shortest=1):
+            signals = values[:, cells].reshape(-1, cells.shape[1])
+            values[:, cells] = design.both_ways(signals).reshape(-1, *cells.shape)
+        filtered.update(zip(channels, values))
+    return filtered

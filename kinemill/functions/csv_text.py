@@ -13,7 +13,10 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 def lines(content: str) -> str:
     """The non-empty lines of a whole file, without byte-order mark or line ends."""
     line_ends = literal(r"\A\x{FEFF}|\r*+\n|\r++\z")
-    return f"array_remove(split({content}, {line_ends}), '')"
+    # Most files need no pattern, and splitting at a plain character is several times as fast.
+    is_plain = rf"NOT (contains({content}, '\r') OR startswith({content}, '\uFEFF'))"
+    parts = rf"IF({is_plain}, split({content}, '\n'), split({content}, {line_ends}))"
+    return f"array_remove({parts}, '')"
 
 
 def first_line(content: str) -> str:

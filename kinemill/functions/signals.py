@@ -4,7 +4,7 @@ from kinemill.functions.numbers import BRIDGE_GAPS, GapRule
 from kinemill.schema import SENSORS, axes
 
 # How far the upper back differs from the lower. Angles are not wrapped.
-_DIFFERENCES = {
+DIFFERENCES = {
     "twist_rate_proxy": ("gyro_up_z", "gyro_low_z"),
     "spine_flexion": ("pitch_up", "pitch_low"),
     "spine_roll_delta": ("roll_up", "roll_low"),
@@ -26,6 +26,6 @@ def derived_signals(gaps: GapRule = BRIDGE_GAPS) -> dict[str, str]:
     """The four magnitudes, the trunk's twist rate, and its forward and sideways bend."""
     triads = (f"{kind}_{sensor}" for kind in ("acc", "gyro") for sensor in SENSORS)
     signals = {f"{triad}_mag": magnitude(triad, gaps) for triad in triads}
-    for name, (upper, lower) in _DIFFERENCES.items():
+    for name, (upper, lower) in DIFFERENCES.items():
         signals[name] = gaps.value(f"abs({upper} - {lower})")
     return signals

@@ -11,7 +11,7 @@ from kinemill.errors import NotEnoughDataError
 from kinemill.functions.sql import array_of, literal, with_expressions
 from kinemill.operators.covariance import pairwise_moments
 from kinemill.operators.datasets import feature_array
-from kinemill.operators.feature_sets import FEATURE_SETS, FeatureSet
+from kinemill.operators.feature_sets import FeatureSet, Recipe, built_in
 from kinemill.operators.features import packed_features
 from kinemill.operators.scores import SCORE
 from kinemill.settings import DEFAULTS, Settings, WindowShape
@@ -35,9 +35,7 @@ class BaselineModel:
     settings: Settings
 
     @classmethod
-    def fit(
-        cls, fresh: DataFrame, recipe: FeatureSet, settings: Settings = DEFAULTS
-    ) -> BaselineModel:
+    def fit(cls, fresh: DataFrame, recipe: Recipe, settings: Settings = DEFAULTS) -> BaselineModel:
         """Fit to a feature table. Only one row per pair of features leaves the cluster."""
         moments = pairwise_moments(fresh, recipe.features).collect()
         count = moments[0].row_count if moments else 0
@@ -74,7 +72,7 @@ class BaselineModel:
     @property
     def recipe(self) -> FeatureSet:
         """How the features that the model expects are computed."""
-        return FEATURE_SETS[self.feature_set]
+        return built_in(self.feature_set)
 
     @property
     def window(self) -> WindowShape:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 from math import ceil, isqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinemill.errors import NotEnoughDataError
-from kinemill.functions.sql import array_of, columns
+from kinemill.functions.sql import array_of
 from kinemill.operators.augmentation import (
     balancing_weights,
     class_sizes,
@@ -20,9 +23,9 @@ from kinemill.operators.augmentation import (
     topped_up_sizes,
 )
 from kinemill.operators.datasets import feature_array, feature_names
-from kinemill.operators.feature_sets import FEATURE_SETS, FeatureSet
+from kinemill.operators.feature_sets import FeatureSet, Recipe, built_in
 from kinemill.operators.features import packed_features
-from kinemill.operators.joins import Lookup
+from kinemill.operators.splitting import thinned
 from kinemill.settings import DEFAULTS, Settings, WindowShape
 from kinemill.sources.storage import materialize, read_document, write_document
 
@@ -48,7 +51,7 @@ class PostureModel:
     def fit(
         cls,
         training: DataFrame,
-        recipe: FeatureSet,
+        recipe: Recipe,
         settings: Settings = DEFAULTS,
         trial_suffix: str = "",
     ) -> PostureModel:
@@ -56,6 +59,9 @@ class PostureModel:
         sizes = class_sizes(training)
         if not sizes:
             raise NotEnoughDataError("The posture model has no windows to be trained on")
+        if (most := settings.max_class_rows) and max(sizes.values()) > most:
+            training = materialize(thinned(training, sizes, most, settings.seed))
+            sizes = class_sizes(training)
         features, classes = feature_names(training), list(sizes)
         final_sizes = topped_up_sizes(sizes, settings.class_target)
         weights = array_of(balancing_weights(final_sizes).values())
@@ -113,7 +119,7 @@ class PostureModel:
     @property
     def recipe(self) -> FeatureSet:
         """How the features that the model expects are computed."""
-        return FEATURE_SETS[self.feature_set]
+        return built_in(self.feature_set)
 
     @property
     def window(self) -> WindowShape:
@@ -146,31 +152,29 @@ class PostureModel:
         """Like `with_probabilities`, for a forest of each size in `n_estimators`.
 
         Trees are grown independently, so the first k of them are a forest of k trees, and no
-        further forest has to be fitted. The leaves' votes are read from the model as stored in
-        `folder`. Only `keys`, which must identify a row, are kept.
+        further forest has to be fitted. The leaves' votes, a part of the model as stored in
+        `folder`, are summed where each row lies, without a shuffle. Only `keys` are kept.
         """
-        nodes = table.sparkSession.read.parquet(f"{folder}/{_FOLDER}/forest/data")
-        weight = "aggregate(nodeData.impurityStats, 0D, (sum, part) -> sum + part)"
-        places = range(len(self.classes))
-        leaves = nodes.where("nodeData.leftChild < 0").selectExpr(
-            "treeID AS tree",
-            "row_number() OVER (PARTITION BY treeID ORDER BY nodeData.id) - 1 AS leaf",
-            *(f"nodeData.impurityStats[{place}] / {weight} AS vote_{place}" for place in places),
-        )
-        reached = (
+        votes, first_leaves = _leaf_votes(table.sparkSession, f"{folder}/{_FOLDER}/forest")
+        sizes = self.settings.tree_counts
+
+        @F.arrow_udf("array<array<double>>")
+        def tally(leaves: pa.Array) -> pa.Array:
+            reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(first_leaves))
+            sums = accumulate(votes[leaf] for leaf in (reached + first_leaves).T)
+            means = [total / size for size, total in enumerate(sums, 1) if size in sizes]
+            flat = pa.array(np.stack(means, axis=1).ravel())
+            by_size = pa.FixedSizeListArray.from_arrays(flat, votes.shape[1])
+            nested = pa.FixedSizeListArray.from_arrays(by_size, len(sizes))
+            return nested.cast(pa.list_(pa.list_(pa.float64())))
+
+        tallied = (
             self.forest.transform(self._with_vector(table), {self.forest.leafCol: "_leaves"})
-            .select(*keys, F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
-            .withColumn("leaf", F.col("leaf").cast("int"))
+            .select(*keys, tally(vector_to_array("_leaves")).alias("forests"))
+            .selectExpr(*keys, "posexplode_outer(forests) AS (place, probabilities)")
+            .selectExpr(*keys, f"{array_of(sizes)}[place] AS n_estimators", "probabilities")
         )
-
-        def forest_of(size: int) -> str:
-            means = ", ".join(f"sum(IF(tree < {size}, vote_{at}, 0D)) / {size}" for at in places)
-            return f"struct({size} AS n_estimators, array({means}) AS probabilities)"
-
-        forests = f"array({', '.join(map(forest_of, self.settings.tree_counts))})"
-        votes = Lookup(leaves, ["tree", "leaf"]).join(reached)
-        tallied = votes.groupBy(*keys).agg(*columns(forests=forests))
-        return self._decided(tallied.selectExpr(*keys, "inline_outer(forests)"))
+        return self._decided(tallied)
 
     def _with_vector(self, table: DataFrame) -> DataFrame:
         values = F.expr(feature_array(table, self.features))
@@ -188,6 +192,19 @@ class PostureModel:
         )
 
 
+def _leaf_votes(spark: SparkSession, stored_forest: str) -> tuple[np.ndarray, np.ndarray]:
+    """The class shares in every leaf, tree by tree, and where each tree's leaves begin.
+
+    MLlib tells which leaf a row reaches, but shows what a leaf holds only in its saved form.
+    """
+    nodes = spark.read.parquet(f"{stored_forest}/data").selectExpr("treeID", "nodeData.*")
+    leaves = nodes.where("leftChild < 0").select("treeID", "id", "impurityStats").toArrow()
+    leaves = leaves.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    weights = leaves["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(leaves), -1)
+    _, first_leaves = np.unique(leaves["treeID"].to_numpy(), return_index=True)
+    return weights / weights.sum(axis=1, keepdims=True), first_leaves
+
+
 def _partitions_for(rows: int) -> int:
     while_small = min(ceil(rows / _MIN_ROWS_PER_PARTITION), _MIN_PARTITIONS)
     return max(while_small, ceil(rows / _ROWS_PER_PARTITION))

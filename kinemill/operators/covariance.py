@@ -22,22 +22,23 @@ def pairwise_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
         noise = f"{_ROUNDING} * greatest(1D, abs(avg({value})))"
         return f"IF(stddev_pop({value}) > {noise}, stddev_pop({value}), 0D)"
 
+    partners = ", ".join(f"covar_pop(x, vector[{b}])" for b in range(len(features)))
+    moments = columns(
+        row_count="count(*)",
+        mean_a="avg(x)",
+        std_a=deviation("x"),
+        covariances=f"array({partners})",
+    )
     return (
         table.selectExpr(f"{feature_array(table, features)} AS vector")
-        # The outer forms keep Spark from inferring a filter that would recompute every feature.
+        # The outer form keeps Spark from inferring a filter that would recompute every feature.
         .selectExpr("vector", "posexplode_outer(vector) AS (a, x)")
-        .selectExpr("a", "x", "posexplode_outer(vector) AS (b, y)")
+        # One aggregate per row of the matrix stays narrow enough for generated code.
+        .groupBy("a")
+        .agg(*moments)
+        .selectExpr("* EXCEPT (covariances)", "posexplode_outer(covariances) AS (b, covariance)")
+        .selectExpr("*", "max(IF(a = b, std_a, NULL)) OVER (PARTITION BY b) AS std_b")
         .where("a <= b")
-        .groupBy("a", "b")
-        .agg(
-            *columns(
-                row_count="count(*)",
-                mean_a="avg(x)",
-                std_a=deviation("x"),
-                std_b=deviation("y"),
-                covariance="covar_pop(x, y)",
-            )
-        )
     )
 
 

@@ -4,6 +4,7 @@ Where a feature can be written as an SQL aggregate, `cut_windows(...).aggregate(
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import pandas as pd
@@ -13,13 +14,36 @@ from pyspark.sql import functions as F
 
 from kinemill.functions.ragged import lengths_of, offsets_of
 from kinemill.functions.sql import with_expressions
-from kinemill.operators.windows import cut_windows
-from kinemill.schema import SAMPLE_COLUMNS
+from kinemill.operators.windows import RECORDED, Timeline, cut_windows
+from kinemill.schema import SAMPLE_COLUMNS, WINDOW_METADATA
 from kinemill.settings import WindowShape
 
 Calculation = Callable[[pd.DataFrame, float], Mapping[str, float]]
 
 
+@dataclass(frozen=True)
+class CustomRecipe:
+    """A user's calculation, the names it returns, and optionally the columns it reads."""
+
+    name: str
+    calculate: Calculation
+    outputs: Sequence[str]
+    inputs: Sequence[str] | None = None
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The outputs that a model learns from: those that don't replace metadata."""
+        return tuple(name for name in self.outputs if name not in WINDOW_METADATA)
+
+    def table(
+        self, samples: DataFrame, shape: WindowShape, hertz: float, timeline: Timeline = RECORDED
+    ) -> DataFrame:
+        """The feature table of some samples."""
+        return custom_features(
+            samples, self.calculate, self.outputs, shape, hertz, self.inputs, timeline
+        )
+
+
 def custom_features(
     samples: DataFrame,
     calculate: Calculation,
@@ -27,6 +51,7 @@ def custom_features(
     shape: WindowShape,
     sampling_hz: float,
     inputs: Sequence[str] | None = None,
+    timeline: Timeline = RECORDED,
 ) -> DataFrame:
     """One row per window: its metadata and the `outputs` of `calculate(rows, sampling_hz)`.
 
@@ -46,6 +71,7 @@ def custom_features(
         values = [[result.get(name) for name in outputs] for result in results]
         return pa.array(values, pa.list_(pa.float64()))
 
-    windows = cut_windows(samples, shape).pack(inputs).withColumn("ticks", calculated("ticks"))
+    windows = cut_windows(samples, shape, timeline).pack(inputs)
+    windows = windows.withColumn("ticks", calculated("ticks"))
     named = {name: f"ticks[{place}]" for place, name in enumerate(outputs)}
     return with_expressions(windows, named).drop("ticks")

@@ -1,6 +1,7 @@
 """Turning feature tables into what models are fitted to or applied to."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -9,16 +10,8 @@ from kinemill.errors import NotEnoughDataError
 from kinemill.functions.labels import IS_TRUSTED, train_class
 from kinemill.functions.numbers import finite, is_finite, zero_filled
 from kinemill.functions.sql import array_of, identifier, with_expressions
-from kinemill.operators.joins import Lookup
-from kinemill.schema import WINDOW_KEY
-
-_NUMERIC_METADATA = (
-    "window_start_idx",
-    "rpe",
-    "motion_phase_purity",
-    "window_start_ms",
-    "window_end_ms",
-)
+from kinemill.schema import WINDOW_KEY, WINDOW_METADATA
+from kinemill.sources.storage import stage
 
 
 def feature_names(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -27,7 +20,7 @@ def feature_names(table: DataFrame, exclude: Collection[str] = ()) -> list[str]:
         field.name
         for field in table.schema
         if isinstance(field.dataType, NumericType)
-        and field.name not in (*_NUMERIC_METADATA, *exclude)
+        and field.name not in (*WINDOW_METADATA, *exclude)
     ]
 
 
@@ -75,25 +68,28 @@ def feature_array(table: DataFrame, features: Sequence[str]) -> str:
     return f"transform(array({values}), value -> {zero_filled('value')})"
 
 
-def aligned_to_models(table: DataFrame, features: Sequence[str], models: DataFrame) -> DataFrame:
+def aligned_to_models(
+    table: DataFrame, features: Sequence[str], models: DataFrame, entries_at_once: int = 1_000_000
+) -> DataFrame:
     """Each window's features in the order of each model's `feature_cols`, absent ones as 0.
 
-    Every lane gets a copy of the models' layouts and a share of the windows. The join is thus
-    even and parallel also if the layouts are too many to broadcast.
+    Every task gets the layouts and repeats its windows where they lie, so nothing is shuffled. The
+    layouts are measured first, and sent in several parts if they are too many for one.
     """
-    lanes = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = f"transform(feature_cols, name -> int(array_position({array_of(features)}, name)) - 1)"
-    layouts = models.selectExpr(
-        "model_id", f"{places} AS places", f"explode(sequence(0, {lanes - 1})) AS lane"
-    )
-    windows = table.selectExpr(
-        *WINDOW_KEY,
-        f"pmod(hash({', '.join(WINDOW_KEY)}), {lanes}) AS lane",
-        f"transform(array({', '.join(features)}), value -> {finite('value')}) AS known",
-    )
+    (entries,) = models.selectExpr("sum(size(feature_cols) + 1)").first()
+    parts = (entries or 0) // entries_at_once + 1
+    known = f"transform(array({', '.join(features)}), value -> {finite('value')}) AS known"
+    windows = table.selectExpr(*WINDOW_KEY, known)
+    windows = stage(windows) if parts > 1 else windows
+
+    def laid_out(part: int) -> DataFrame:
+        some = models.where(f"pmod(xxhash64(model_id), {parts}) = {part}")
+        layouts = some.selectExpr(f"collect_list(struct(model_id, {places} AS places))").scalar()
+        return windows.withColumn("layouts", layouts).selectExpr("*", "inline(layouts)")
+
     return (
-        Lookup(layouts, ["lane"])
-        .join(windows)
+        reduce(DataFrame.union, map(laid_out, range(parts)))
         .selectExpr("*", "transform(places, place -> get(known, place)) AS picked")
         .selectExpr(
             "model_id",

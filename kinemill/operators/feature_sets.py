@@ -1,25 +1,22 @@
-"""What the features are. Each is defined once, as an SQL aggregate over a window's ticks."""
+"""What the features are. Each is defined once, as a statistic of a window's signals."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 from math import floor
+from typing import Protocol
 
-from pyspark.sql import DataFrame
-
-from kinemill.functions.numbers import BRIDGE_GAPS, EXPOSE_GAPS, GapRule, correlation
-from kinemill.operators.filtering import highpass, lowpass
+from kinemill.functions.butterworth import Butterworth
+from kinemill.functions.numbers import BRIDGE_GAPS, EXPOSE_GAPS, GapRule
+from kinemill.functions.window_statistics import Feature
+from kinemill.operators.filtering import highpass_filters, lowpass_filters
 from kinemill.schema import ANGLES, CHANNELS, SENSORS, axes
 from kinemill.settings import Settings, WindowShape
 
-# Aggregate: each angle was measured at some time in the window.
-HAS_ORIENTATION = " AND ".join(f"count({angle}) > 0" for angle in ANGLES)
-# Stands in for the aggregate of a feature that is taken from the window's spectrum.
+# Stands in for the statistic of a feature that is taken from the window's spectrum.
 FROM_SPECTRUM = None
 
-_GYRO_CORRELATION = correlation("gyro_up_mag", "gyro_low_mag")
-# The jerk of a window's first tick is a step from outside the window.
-_INNER_JERK = {f"jerk_{sensor}": f"IF(tick_no > 0, jerk_{sensor}, NULL)" for sensor in SENSORS}
+_GYRO_CORRELATION = Feature("gyro_up_mag", partner="gyro_low_mag")
 _NO_ANGLES = dict.fromkeys(ANGLES, "double(NULL)")
 _ORIENTATION_STATISTICS = {
     "pitch_up": ("mean",),
@@ -32,6 +29,13 @@ ORIENTATION_FEATURES = tuple(
 )
 
 
+class Recipe(Protocol):
+    """All that fitting a model needs to know of its features, be they built in or a user's own."""
+
+    name: str
+    features: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """A recipe for a feature table. Models store its name, and score new windows by it."""
@@ -39,10 +43,10 @@ class FeatureSet:
     name: str
     window: Callable[[Settings], WindowShape]
     gaps: GapRule
-    definitions: Mapping[str, str | None]
+    definitions: Mapping[str, Feature | None]
     # What stands in for the readings that a sample table need not have.
     optional_readings: Mapping[str, str]
-    prefilter: Callable[[DataFrame, Settings], DataFrame] | None = None
+    prefilter: Callable[[Settings], Mapping[str, Butterworth]] | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -50,9 +54,14 @@ class FeatureSet:
         return tuple(self.definitions)
 
     @property
-    def aggregates(self) -> dict[str, str]:
+    def statistics(self) -> dict[str, Feature]:
         """The features that need no spectrum."""
-        return {name: sql for name, sql in self.definitions.items() if sql is not FROM_SPECTRUM}
+        return {name: how for name, how in self.definitions.items() if how is not FROM_SPECTRUM}
+
+    @property
+    def aggregates(self) -> dict[str, str]:
+        """The `statistics` in SQL."""
+        return {name: feature.aggregate(self.gaps) for name, feature in self.statistics.items()}
 
     @property
     def is_spectral(self) -> bool:
@@ -60,89 +69,80 @@ class FeatureSet:
         return FROM_SPECTRUM in self.definitions.values()
 
 
-def _described(gaps: GapRule, statistics: Mapping[str, tuple[str, ...]]) -> dict[str, str]:
+def _described(statistics: Mapping[str, tuple[str, ...]], **options: bool) -> dict[str, Feature]:
     return {
-        f"{signal}_{name}": gaps.statistic(name, _INNER_JERK.get(signal, signal))
+        f"{signal}_{name}": Feature(signal, name, **options)
         for signal, names in statistics.items()
         for name in names
     }
 
 
-def _posture(gaps: GapRule) -> dict[str, str]:
-    features = _described(gaps, dict.fromkeys(CHANNELS, ("mean", "std", "min", "max")))
+def _posture(needs_orientation: bool) -> dict[str, Feature]:
+    features = _described(dict.fromkeys(CHANNELS, ("mean", "std", "min", "max")))
     for sensor in SENSORS:
         intensity = {
             f"acc_{sensor}_mag": ("mean", "std"),
             f"jerk_{sensor}": ("max", "mean"),
             f"gyro_{sensor}_mag": ("mean", "std"),
         }
-        features |= _described(gaps, intensity)
-        features[f"gyro_{sensor}_energy"] = gaps.statistic("energy", f"gyro_{sensor}_mag")
-    trunk = {"twist_rate_proxy": ("mean", "max", "energy"), **_ORIENTATION_STATISTICS}
-    return features | _described(gaps, trunk) | {"upper_lower_gyro_corr": _GYRO_CORRELATION}
-
-
-def _needing_orientation(
-    definitions: Mapping[str, str | None], names: tuple[str, ...], otherwise: str
-) -> dict[str, str | None]:
-    gated = {name: f"IF({HAS_ORIENTATION}, {definitions[name]}, {otherwise})" for name in names}
-    return {**definitions, **gated}
+        features |= _described(intensity)
+        features[f"gyro_{sensor}_energy"] = Feature(f"gyro_{sensor}_mag", "energy")
+    features |= _described({"twist_rate_proxy": ("mean", "max", "energy")})
+    features |= _described(_ORIENTATION_STATISTICS, needs_orientation=needs_orientation)
+    return features | {"upper_lower_gyro_corr": _GYRO_CORRELATION}
 
 
 POSTURE = FeatureSet(
     name="posture",
     window=Settings.posture_window,
     gaps=BRIDGE_GAPS,
-    definitions=_needing_orientation(_posture(BRIDGE_GAPS), ORIENTATION_FEATURES, "NULL"),
+    definitions=_posture(needs_orientation=True),
     optional_readings=_NO_ANGLES,
 )
-POSTURE_FILTERED = replace(POSTURE, name="posture_filtered", prefilter=lowpass)
+POSTURE_FILTERED = replace(POSTURE, name="posture_filtered", prefilter=lowpass_filters)
 POSTURE_LEAN = FeatureSet(
     name="posture_lean",
     window=partial(Settings.posture_window, to_rows=floor),
     gaps=EXPOSE_GAPS,
-    definitions=_posture(EXPOSE_GAPS),
+    definitions=_posture(needs_orientation=False),
     optional_readings=_NO_ANGLES,
 )
 
+_of_trunk = partial(Feature, needs_orientation=True, stand_in=0.0)
 DEGRADATION = FeatureSet(
     name="degradation",
     window=Settings.degradation_window,
     gaps=BRIDGE_GAPS,
-    definitions=_needing_orientation(
-        {
-            "gyro_up_var": BRIDGE_GAPS.statistic("var", "gyro_up_mag"),
-            "gyro_low_var": BRIDGE_GAPS.statistic("var", "gyro_low_mag"),
-            "gyro_up_rms": BRIDGE_GAPS.statistic("rms", "gyro_up_mag"),
-            "gyro_low_rms": BRIDGE_GAPS.statistic("rms", "gyro_low_mag"),
-            "jerk_up_mean_abs": BRIDGE_GAPS.statistic("mean", _INNER_JERK["jerk_up"]),
-            "jerk_low_mean_abs": BRIDGE_GAPS.statistic("mean", _INNER_JERK["jerk_low"]),
-            "spine_flexion_std": BRIDGE_GAPS.statistic("std", "spine_flexion"),
-            "spine_flexion_max": BRIDGE_GAPS.statistic("max", "spine_flexion"),
-            "roll_delta_std": BRIDGE_GAPS.statistic("std", "spine_roll_delta"),
-            "twist_rate_proxy_energy": BRIDGE_GAPS.statistic("energy", "twist_rate_proxy"),
-            "spectral_entropy": FROM_SPECTRUM,
-            "upper_lower_gyro_corr": _GYRO_CORRELATION,
-            "fft_energy_4_8": FROM_SPECTRUM,
-            "fft_energy_8_12": FROM_SPECTRUM,
-            "fft_band_ratio_8_12": FROM_SPECTRUM,
-        },
-        ("spine_flexion_std", "spine_flexion_max", "roll_delta_std"),
-        otherwise="0D",
-    ),
+    definitions={
+        "gyro_up_var": Feature("gyro_up_mag", "var"),
+        "gyro_low_var": Feature("gyro_low_mag", "var"),
+        "gyro_up_rms": Feature("gyro_up_mag", "rms"),
+        "gyro_low_rms": Feature("gyro_low_mag", "rms"),
+        "jerk_up_mean_abs": Feature("jerk_up", "mean"),
+        "jerk_low_mean_abs": Feature("jerk_low", "mean"),
+        "spine_flexion_std": _of_trunk("spine_flexion", "std"),
+        "spine_flexion_max": _of_trunk("spine_flexion", "max"),
+        "roll_delta_std": _of_trunk("spine_roll_delta", "std"),
+        "twist_rate_proxy_energy": Feature("twist_rate_proxy", "energy"),
+        "spectral_entropy": FROM_SPECTRUM,
+        "upper_lower_gyro_corr": _GYRO_CORRELATION,
+        "fft_energy_4_8": FROM_SPECTRUM,
+        "fft_energy_8_12": FROM_SPECTRUM,
+        "fft_band_ratio_8_12": FROM_SPECTRUM,
+    },
     optional_readings=_NO_ANGLES,
 )
-DEGRADATION_FILTERED = replace(DEGRADATION, name="degradation_filtered", prefilter=highpass)
+DEGRADATION_FILTERED = replace(DEGRADATION, name="degradation_filtered", prefilter=highpass_filters)
 
 VIBRATION = FeatureSet(
     name="vibration",
     window=partial(Settings.degradation_window, to_rows=floor),
     gaps=EXPOSE_GAPS,
     definitions={
-        "gyro_up_var": EXPOSE_GAPS.statistic("var", "gyro_up_mag"),
-        "gyro_up_rms": EXPOSE_GAPS.statistic("rms", "gyro_up_mag"),
-        "acc_up_var": EXPOSE_GAPS.statistic("var", "acc_up_mag"),
-        "jerk_up_mean_abs": EXPOSE_GAPS.statistic("mean", _INNER_JERK["jerk_up"]),
+        "gyro_up_var": Feature("gyro_up_mag", "var"),
+        "gyro_up_rms": Feature("gyro_up_mag", "rms"),
+        "acc_up_var": Feature("acc_up_mag", "var"),
+        "jerk_up_mean_abs": Feature("jerk_up", "mean"),
         "fft_energy_4_8": FROM_SPECTRUM,
         "fft_energy_8_12": FROM_SPECTRUM,
         "fft_band_ratio_8_12": FROM_SPECTRUM,
@@ -163,3 +163,10 @@ FEATURE_SETS = {
         VIBRATION,
     )
 }
+
+
+def built_in(name: str) -> FeatureSet:
+    """The recipe that a stored model names."""
+    if name not in FEATURE_SETS:
+        raise ValueError(f"The features {name!r} are a user's own; give the model a table of them")
+    return FEATURE_SETS[name]

@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kinemill.functions.numbers import GapRule
+from kinemill.functions.butterworth import filter_channels
+from kinemill.functions.numbers import GapRule, nan_as_null
+from kinemill.functions.ragged import equally_long, lengths_of, offsets_of
 from kinemill.functions.signals import derived_signals, jerk, magnitude
 from kinemill.functions.sql import aliased, array_of, columns, identifier, with_expressions
+from kinemill.functions.window_statistics import measure
 from kinemill.operators.cleaning import require_columns
 from kinemill.operators.feature_sets import FeatureSet
 from kinemill.operators.spectra import with_spectral_features, with_spectrum
 from kinemill.operators.windows import RECORDED, TICK_COUNT, Timeline, cut_windows
-from kinemill.schema import READINGS, SENSORS
+from kinemill.schema import ANGLES, READINGS, SENSORS, axes
 from kinemill.settings import DEFAULTS, Settings
 
 
@@ -29,7 +36,7 @@ def window_features(
     samples = _with_all_readings(samples, recipe)
     shape, gaps = recipe.window(settings), recipe.gaps
     if recipe.prefilter:
-        return packed_features(cut_windows(samples, shape, timeline).pack(), recipe, settings)
+        return _filtered_features(cut_windows(samples, shape, timeline).pack(), recipe, settings)
 
     if not recipe.is_spectral:
         # These recipes use every raw channel too, so the signals are derived after the shuffle.
@@ -52,9 +59,9 @@ def packed_features(
 
     The other columns must identify the window. Windows without ticks give no row.
     """
-    carried = [name for name in windows.columns if name != "ticks"]
     if recipe.prefilter:
-        windows = recipe.prefilter(windows, settings)
+        return _filtered_features(windows.where(f"{TICK_COUNT} > 0"), recipe, settings)
+    carried = [name for name in windows.columns if name != "ticks"]
     if recipe.is_spectral:
         spectra = with_spectrum(windows, recipe.gaps)
         windows = with_spectral_features(spectra, settings.sampling_hz, recipe.gaps)
@@ -73,6 +80,32 @@ def packed_features(
     return _features_last(signals.groupBy(*keys).agg(*columns(recipe.aggregates)), recipe)
 
 
+def _filtered_features(windows: DataFrame, recipe: FeatureSet, settings: Settings) -> DataFrame:
+    """Filter packed windows and measure them in the same step, so their ticks needn't come back."""
+    filters, features, hertz = recipe.prefilter(settings), recipe.statistics, settings.sampling_hz
+
+    @F.arrow_udf("values array<double>, ticks array<struct<gyro_up_mag: double>>")
+    def measured(packed: pa.Array) -> pa.Array:
+        lengths, flat = lengths_of(packed), packed.flatten()
+        readings = {name: np.asarray(pc.struct_field(flat, name)) for name in ANGLES}
+        readings |= filter_channels(packed, filters)
+        values = np.empty((len(packed), len(features)))
+        for members, cells in equally_long(lengths, shortest=1):
+            some = {name: reading[cells] for name, reading in readings.items()}
+            values[members] = measure(some, list(features.values()), hertz)
+        rotation = np.linalg.norm([readings[axis] for axis in axes("gyro_up")], axis=0)
+        rotation = pa.StructArray.from_arrays([rotation], ["gyro_up_mag"])
+        ticks = pa.ListArray.from_arrays(offsets_of(lengths), rotation)
+        return pa.StructArray.from_arrays([list(values), ticks], ["values", "ticks"])
+
+    named = {name: nan_as_null(f"_measured.values[{at}]") for at, name in enumerate(features)}
+    table = windows.withColumn("_measured", measured("ticks"))
+    table = with_expressions(table, named | {"ticks": "_measured.ticks"})
+    if recipe.is_spectral:
+        table = with_spectral_features(with_spectrum(table), hertz, recipe.gaps)
+    return table.select(*(name for name in windows.columns if name != "ticks"), *recipe.features)
+
+
 def jerk_steps(windows: DataFrame, key: str, sampling_hz: float) -> DataFrame:
     """Both sensors' signed jerk between adjacent ticks of packed windows.
 

@@ -7,7 +7,8 @@ from kinemill.schema import ANGLES, CHANNELS
 from kinemill.settings import DEFAULTS, Settings
 
 
-def _lowpass_filters(settings: Settings) -> dict[str, Butterworth]:
+def lowpass_filters(settings: Settings) -> dict[str, Butterworth]:
+    """The low-pass filter of each channel."""
     cutoffs = {"acc": settings.acc_lowpass_hz, "gyro": settings.gyro_lowpass_hz}
     return {
         name: Butterworth(cutoffs[name.split("_")[0]], settings.sampling_hz, settings.filter_order)
@@ -15,7 +16,8 @@ def _lowpass_filters(settings: Settings) -> dict[str, Butterworth]:
     }
 
 
-def _highpass_filters(settings: Settings) -> dict[str, Butterworth]:
+def highpass_filters(settings: Settings) -> dict[str, Butterworth]:
+    """The high-pass filter of each channel."""
     design = Butterworth(
         settings.highpass_hz, settings.sampling_hz, settings.filter_order, highpass=True
     )
@@ -24,12 +26,12 @@ def _highpass_filters(settings: Settings) -> dict[str, Butterworth]:
 
 def lowpass(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Suppress sensor noise."""
-    return windows.withColumn("ticks", filtered_ticks("ticks", _lowpass_filters(settings), ANGLES))
+    return windows.withColumn("ticks", filtered_ticks("ticks", lowpass_filters(settings), ANGLES))
 
 
 def highpass(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Remove gravity and slow drift."""
-    return windows.withColumn("ticks", filtered_ticks("ticks", _highpass_filters(settings), ANGLES))
+    return windows.withColumn("ticks", filtered_ticks("ticks", highpass_filters(settings), ANGLES))
 
 
 def both_filters(windows: DataFrame, key: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,8 +43,8 @@ def both_filters(windows: DataFrame, key: str, settings: Settings = DEFAULTS) ->
     return (
         windows.select(
             key,
-            filtered_ticks("ticks", _lowpass_filters(settings)).alias("low"),
-            filtered_ticks("ticks", _highpass_filters(settings)).alias("high"),
+            filtered_ticks("ticks", lowpass_filters(settings)).alias("low"),
+            filtered_ticks("ticks", highpass_filters(settings)).alias("high"),
         )
         .selectExpr(key, "posexplode(arrays_zip(low, high)) AS (tick_no, tick)")
         .selectExpr(key, "tick_no", f"inline(array({per_channel}))")

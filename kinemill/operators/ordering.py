@@ -14,7 +14,7 @@ a retried task sends every row where it sent it before.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinemill.functions.sql import columns, with_expressions
@@ -61,68 +61,86 @@ def number_in_blocks(
     `block_start` up to `block_end`, and also holds copies of at least the `lookahead` rows after
     them. `previous` names expressions to evaluate on the preceding row of the block.
     """
-    conf = rows.sparkSession.conf
-    block_rows = int(conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
-    census = (
-        rows.groupBy(*keys)
-        .count()
-        .selectExpr(
-            "coalesce(sum(count), 0) AS all_rows",
-            f"sum(count) FILTER (WHERE count > {block_rows}) AS large_rows",
-            "coalesce(max(count), 0) AS largest",
+    return Division(rows, keys, order, lookahead).number(rows, name, previous)
+
+
+class Division:
+    """Where the groups of a table are divided into blocks.
+
+    Finding that out takes up to three narrow scans. It then serves any number of tables that have
+    the same rows, whatever their other columns.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookahead: int
+    ) -> None:
+        self.lookahead = lookahead
+        self._keys, self._order = keys, ", ".join(order)
+        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+        self._census = (
+            rows.groupBy(*keys)
+            .count()
+            .selectExpr(
+                "coalesce(sum(count), 0) AS all_rows",
+                f"sum(count) FILTER (WHERE count > {block_rows}) AS large_rows",
+                "coalesce(max(count), 0) AS largest",
+            )
+            .first()
+        )
+        self._is_needed = self._census.largest > _TOLERATED_BLOCKS * block_rows
+        if self._is_needed:
+            fewest = self._census.large_rows // _MAX_CELLS + 1
+            self._cell_rows = max(block_rows // _CELLS_PER_BLOCK, fewest)
+            block_rows = max(block_rows, self._cell_rows * _CELLS_PER_BLOCK)
+            self._cuts = materialize(self._cut_points(rows, block_rows))
+            self._routes = materialize(_blocks_of_cells(self._placed(rows), block_rows, lookahead))
+
+    def number(
+        self, rows: DataFrame, name: str, previous: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """What `number_in_blocks` gives."""
+        if self._is_needed:
+            blocks, partition = self._in_blocks(rows), [*self._keys, "block_start"]
+        else:
+            blocks, partition = with_expressions(rows, _WHOLE_GROUP), self._keys
+
+        tasks = min(self._census.all_rows // _ROWS_PER_TASK, _MAX_TASKS)
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            blocks = blocks.repartition(tasks, *partition)
+        else:
+            blocks = blocks.repartition(*partition)
+        in_block = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {self._order})"
+        return blocks.selectExpr(
+            "*",
+            f"block_start + row_number() {in_block} - 1 AS {name}",
+            *(f"lag({value}) {in_block} AS {alias}" for alias, value in (previous or {}).items()),
         )
-        .first()
-    )
-    if census.largest > _TOLERATED_BLOCKS * block_rows:
-        blocks = _divide_large_groups(rows, keys, order, lookahead, block_rows, census)
-        partition = [*keys, "block_start"]
-    else:
-        blocks, partition = with_expressions(rows, _WHOLE_GROUP), keys
-
-    tasks = min(census.all_rows // _ROWS_PER_TASK, _MAX_TASKS)
-    if tasks > int(conf.get("spark.sql.shuffle.partitions")):
-        blocks = blocks.repartition(tasks, *partition)
-    else:
-        blocks = blocks.repartition(*partition)
-    in_block = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
-    return blocks.selectExpr(
-        "*",
-        f"block_start + row_number() {in_block} - 1 AS {name}",
-        *(f"lag({value}) {in_block} AS {alias}" for alias, value in (previous or {}).items()),
-    )
 
+    def _cut_points(self, rows: DataFrame, block_rows: int) -> DataFrame:
+        is_cut = f"pmod(xxhash64({self._order}), {self._cell_rows}) = 0"
+        return (
+            rows.groupBy(*self._keys, *columns(_cut=f"IF({is_cut}, struct({self._order}), NULL)"))
+            .count()
+            .groupBy(*self._keys)
+            .agg(*columns(_rows="sum(count)", _cuts="sort_array(collect_list(_cut))"))
+            .where(f"_rows > {block_rows}")
+            .selectExpr(*self._keys, "_cuts", "monotonically_increasing_id() AS _group")
+        )
 
-def _divide_large_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    lookahead: int,
-    block_rows: int,
-    census: Row,
-) -> DataFrame:
-    """The rows, once for each block that needs them."""
-    cell_rows = max(block_rows // _CELLS_PER_BLOCK, census.large_rows // _MAX_CELLS + 1)
-    block_rows = max(block_rows, cell_rows * _CELLS_PER_BLOCK)
-    sort_key = f"struct({', '.join(order)})"
-    is_cut = f"pmod(xxhash64({', '.join(order)}), {cell_rows}) = 0"
-    cuts = materialize(
-        rows.groupBy(*keys, *columns(_cut=f"IF({is_cut}, {sort_key}, NULL)"))
-        .count()
-        .groupBy(*keys)
-        .agg(*columns(_rows="sum(count)", _cuts="sort_array(collect_list(_cut))"))
-        .where(f"_rows > {block_rows}")
-        .selectExpr(*keys, "_cuts", "monotonically_increasing_id() AS _group")
-    )
-    placed = _find_cells(
-        join_on(rows, F.broadcast(cuts), keys, "left"), sort_key, census.largest // cell_rows
-    )
-    routes = materialize(_blocks_of_cells(placed, block_rows, lookahead))
-    whole_group = ", ".join(f"{value} AS {name}" for name, value in _WHOLE_GROUP.items())
-    return (
-        placed.join(F.broadcast(routes), ["_group", "_cell"], "left")
-        .selectExpr("*", f"inline(coalesce(_blocks, array(struct({whole_group}))))")
-        .drop("_group", "_cell", "_blocks")
-    )
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        with_cuts = join_on(rows, F.broadcast(self._cuts), self._keys, "left")
+        expected_cuts = self._census.largest // self._cell_rows
+        return _find_cells(with_cuts, f"struct({self._order})", expected_cuts)
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """The rows, once for each block that needs them."""
+        whole_group = ", ".join(f"{value} AS {name}" for name, value in _WHOLE_GROUP.items())
+        return (
+            self._placed(rows)
+            .join(F.broadcast(self._routes), ["_group", "_cell"], "left")
+            .selectExpr("*", f"inline(coalesce(_blocks, array(struct({whole_group}))))")
+            .drop("_group", "_cell", "_blocks")
+        )
 
 
 def _find_cells(rows: DataFrame, sort_key: str, expected_cuts: int) -> DataFrame:

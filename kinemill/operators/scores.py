@@ -1,13 +1,16 @@
 """Studying degradation scores: who is scored, how scores are distributed, what gets flagged."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import floor
 
 from pyspark.sql import DataFrame
 
 from kinemill.functions.labels import exertion_band
-from kinemill.functions.sql import array_of, columns
+from kinemill.functions.sql import array_of, columns, literal
 from kinemill.operators.distributions import summarize
-from kinemill.schema import BASELINE_PHASE, WORKING_PHASES
+from kinemill.operators.ordering import number_rows
+from kinemill.schema import BASELINE_PHASE, WINDOW_KEY, WORKING_PHASES
 
 SCORE = "movement_degradation_score"
 GROUPING = ("grouped_by", "group_name")
@@ -26,10 +29,10 @@ def cohorts(windows: DataFrame) -> DataFrame:
     )
 
 
-def by_phase_and_exertion(scores: DataFrame) -> DataFrame:
+def by_phase_and_exertion(scores: DataFrame, *kept: str) -> DataFrame:
     """Each score, as `value`, once under its session phase and once under its exertion."""
     values = scores.withColumnRenamed(SCORE, "value")
-    return values.unpivot("value", ["session_phase", "rpe_weak_label"], *GROUPING)
+    return values.unpivot([*kept, "value"], ["session_phase", "rpe_weak_label"], *GROUPING)
 
 
 def flagged_by_threshold(scores: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -48,6 +51,26 @@ def flagged_by_threshold(scores: DataFrame, thresholds: Sequence[float]) -> Data
     )
 
 
+def lowest_threshold(scores: DataFrame, share: float) -> float | None:
+    """The smallest of the windows' scores that at most a share of them exceed; None for none."""
+    allowed = floor(Fraction(str(share)) * scores.count())
+    descending = scores.selectExpr(*WINDOW_KEY, SCORE, f"-{SCORE} AS negated")
+    ranked = number_rows(descending, [], ["negated", *WINDOW_KEY], "place")
+    found = ranked.where(f"place = {allowed}").collect()
+    return found[0][SCORE] if found else None
+
+
+def flagged_by_split(scores: DataFrame, threshold: float) -> DataFrame:
+    """The share of each split's windows over a threshold, by session phase and by exertion."""
+    flagged = f"count_if(value > {literal(threshold)})"
+    return (
+        by_phase_and_exertion(scores, "split_name")
+        .groupBy("split_name", *GROUPING)
+        .agg(*columns(window_count="count(*)", flagged_count=flagged))
+        .selectExpr("*", "flagged_count / window_count AS flagged_share")
+    )
+
+
 def summary_by_variant(scores: DataFrame) -> DataFrame:
     """Count, mean, median and deviation of the score for each `variant` and session phase."""
     keys = ["variant", "session_phase"]

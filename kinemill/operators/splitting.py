@@ -78,6 +78,12 @@ def subjects_else_windows(dataset: DataFrame, seed: int) -> Split:
     return random_subjects(dataset, seed) or random_windows(dataset, seed)
 
 
+def thinned(dataset: DataFrame, sizes: Mapping[str, int], most: int, seed: int) -> DataFrame:
+    """At most so many windows of each class, drawn at random. `sizes` are the classes' sizes."""
+    quotas = {name: min(size, most) for name, size in sizes.items()}
+    return dataset.where(_fill_quotas(dataset, F.col("train_class"), quotas, seed, "fitting"))
+
+
 def class_coverage(assigned: DataFrame) -> DataFrame:
     """How the windows of each class fell across the splits."""
     per_split = {f"{name}_windows": f"count_if(split_name = '{name}')" for name in SPLITS}
@@ -135,7 +141,13 @@ def _draw_windows(
     else:
         warn(f"The {purpose} windows can't be stratified: that takes two classes of two windows")
         stratum, quotas = F.expr("left(train_class, 0)"), {"": total}
+    return _fill_quotas(windows, stratum, quotas, seed, purpose), stratified
+
 
+def _fill_quotas(
+    windows: DataFrame, stratum: Column, quotas: Mapping[str, int], seed: int, purpose: str
+) -> Column:
+    """A predicate that picks, at random, so many windows of each stratum."""
     draw = F.expr(ticket(seed, f"'{purpose}'", *WINDOW_KEY))
     draws = windows.select(stratum.alias("stratum"), draw.alias("draw"))
     quota = F.create_map(*(F.lit(part) for entry in quotas.items() for part in entry))
@@ -143,4 +155,4 @@ def _draw_windows(
     picked = F.lit(False)
     for last in ranked.where(F.col("place") + 1 == quota[F.col("stratum")]).collect():
         picked |= (stratum == last.stratum) & (draw <= last.draw)
-    return picked, stratified
+    return picked

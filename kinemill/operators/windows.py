@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinemill.functions.labels import main_phase, phase_code
 from kinemill.functions.sql import columns, identifier, with_expressions
-from kinemill.operators.ordering import number_in_blocks, number_rows
+from kinemill.operators.ordering import Division, number_rows
 from kinemill.schema import ANNOTATIONS, READINGS, WINDOW_KEY
 from kinemill.settings import WindowShape
 
@@ -32,6 +32,7 @@ class Timeline:
     tie_breakers: tuple[str, ...]
     start: str
     end: str
+    division: Division | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -42,6 +43,17 @@ class Timeline:
         """Add the clock in the form in which it is sorted."""
         return samples.selectExpr("*", f"{self.instant} AS _instant")
 
+    def divided(self, samples: DataFrame, *shapes: WindowShape) -> "Timeline":
+        """The timeline of just these samples, along which all the shapes can be cut.
+
+        The long trials are divided now, once, and not again for every table of windows.
+        """
+        lookahead = max(shape.size for shape in shapes) - 1
+        if self.division and self.division.lookahead >= lookahead:
+            return self
+        division = Division(self.with_instant(samples), ["trial_id"], self.order, lookahead)
+        return replace(self, division=division)
+
 
 # NaN sorts after every number, which puts samples without a timestamp last.
 RECORDED = Timeline(
@@ -169,14 +181,9 @@ def cut_windows(
     compact = {"_labels": f"struct({', '.join(annotations)})"}
     if "motion_phase" in samples.columns:
         compact["_phase"] = phase_code("motion_phase")
-    numbered = number_in_blocks(
-        with_expressions(timeline.with_instant(samples), compact),
-        ["trial_id"],
-        timeline.order,
-        "sample_idx",
-        lookahead=shape.size - 1,
-        previous=previous,
-    )
+    division = timeline.divided(samples, shape).division
+    rows = with_expressions(timeline.with_instant(samples), compact)
+    numbered = division.number(rows, "sample_idx", previous)
     return Windows(numbered, shape, timeline)
 
 

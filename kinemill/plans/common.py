@@ -5,11 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.operators.cleaning import clean, clean_lightly, identified_trials
-from kinemill.operators.windows import TICK_COUNT
+from kinemill.operators.windows import RECORDED, TICK_COUNT, Timeline
 from kinemill.schema import ANNOTATIONS
+from kinemill.settings import Settings
 from kinemill.sources.reports import write_csv
-from kinemill.sources.storage import materialize, new_run
-from kinemill.sources.tables import read_table
+from kinemill.sources.storage import identity_of, new_run, stage
+from kinemill.sources.tables import read_table, table_files
 
 ALL_LABELS = (*ANNOTATIONS, "motion_phase")
 
@@ -31,6 +32,11 @@ def lean_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified_trials(clean_lightly(read_table(spark, data_dir, "imu_samples")))
 
 
+def shared_timeline(samples: DataFrame, settings: Settings) -> Timeline:
+    """The samples' timeline, divided once for both the short and the long windows."""
+    return RECORDED.divided(samples, settings.posture_window(), settings.degradation_window())
+
+
 def requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The posted windows that ask for one kind of score and have something to be scored."""
     posted = read_table(spark, data_dir, "ready_windows")
@@ -39,9 +45,14 @@ def requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     )
 
 
+def run_identity(spark: SparkSession, data_dir: str, *setup: object) -> str:
+    """A name that two runs share if they have the same labelled samples and the same setup."""
+    return identity_of(table_files(spark, data_dir, "imu_samples").fingerprint, *setup)
+
+
 def saved(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Compute a table once, write it as CSV into a run's folder, and return it for further use."""
-    table = materialize(table)
+    table = stage(table)
     write_csv(table, f"{folder}/{name}")
     return table
 

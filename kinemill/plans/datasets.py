@@ -10,11 +10,11 @@ from kinemill.operators import augmentation, splitting
 from kinemill.operators.datasets import gaps_dropped, gaps_filled, learnable, require_windows
 from kinemill.operators.feature_sets import POSTURE, POSTURE_LEAN
 from kinemill.operators.features import features_as_map, window_features
-from kinemill.operators.windows import cut_windows
+from kinemill.operators.windows import Timeline, cut_windows
 from kinemill.plans.common import lean_recordings, recordings
 from kinemill.schema import WINDOW_KEY
 from kinemill.settings import DEFAULTS, Settings
-from kinemill.sources.storage import materialize, new_run
+from kinemill.sources.storage import materialize, new_run, stage
 from kinemill.sources.tables import small_table
 
 _NOBODY_HELD_OUT = "string(NULL) AS split_name"
@@ -27,7 +27,7 @@ def training_set(features: DataFrame) -> DataFrame:
 
 def _dataset(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     features = window_features(recordings(spark, data_dir), POSTURE, settings)
-    return training_set(materialize(features))
+    return training_set(stage(features))
 
 
 def _dataset_without_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -36,6 +36,13 @@ def _dataset_without_features(spark: SparkSession, data_dir: str, settings: Sett
     return learnable(require_windows(materialize(windows)))
 
 
+def splits_of_subjects(samples: DataFrame, settings: Settings, timeline: Timeline) -> DataFrame:
+    """Each `subject_id` that `subject_split` assigns, with its `split_name`."""
+    windows = cut_windows(samples, settings.posture_window(), timeline).aggregate()
+    subjects = materialize(learnable(windows).select("subject_id").distinct())
+    return _assigned(subjects, splitting.random_subjects(subjects, settings.seed))
+
+
 def _assigned(dataset: DataFrame, split: splitting.Split | None) -> DataFrame:
     """The windows that are in a split; none if there were too few people to hold any out."""
     assigned = split.assign(dataset) if split else dataset.selectExpr("*", _NOBODY_HELD_OUT)

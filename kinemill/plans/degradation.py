@@ -1,12 +1,14 @@
 """Scoring how far movement departs from a fresh baseline. A proxy, not a medical diagnosis."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinemill.errors import warn
 from kinemill.functions.labels import exertion_band
-from kinemill.functions.sql import columns
+from kinemill.functions.sql import columns, literal
 from kinemill.models.baseline import MIN_BASELINE_WINDOWS, BaselineModel
 from kinemill.operators import scores
 from kinemill.operators.datasets import gaps_dropped, gaps_filled, require_windows, trusted
@@ -16,14 +18,27 @@ from kinemill.operators.feature_sets import (
     DEGRADATION_FILTERED,
     VIBRATION,
     FeatureSet,
+    Recipe,
 )
 from kinemill.operators.features import window_features
-from kinemill.operators.windows import cut_windows
-from kinemill.plans.common import lean_recordings, recordings, requests, saved
+from kinemill.operators.joins import Lookup
+from kinemill.operators.scores import SCORE
+from kinemill.operators.splitting import TRAIN, VALIDATION
+from kinemill.operators.windows import RECORDED, Timeline, cut_windows
+from kinemill.plans.common import (
+    lean_recordings,
+    recordings,
+    requests,
+    run_identity,
+    saved,
+    shared_timeline,
+)
+from kinemill.plans.datasets import splits_of_subjects
 from kinemill.schema import BASELINE_PHASE, SESSION_PHASES, WINDOW_KEY, WORKING_PHASES
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
-from kinemill.sources.storage import latest_run, materialize, new_run
+from kinemill.sources.reports import write_csv
+from kinemill.sources.storage import latest_run, materialize, new_run, run_once, stage
 
 _COHORT_LABELS = ("session_phase", "label_quality")
 _SCORE_LABELS = ("subject_id", "session_phase", "rpe", "label")
@@ -34,7 +49,7 @@ def _in_phases(features: DataFrame, *phases: str) -> DataFrame:
     return trusted(features).where(F.col("session_phase").isin(*phases))
 
 
-def _fit(features: DataFrame, recipe: FeatureSet, settings: Settings) -> BaselineModel:
+def _fit(features: DataFrame, recipe: Recipe, settings: Settings) -> BaselineModel:
     return BaselineModel.fit(_in_phases(features, BASELINE_PHASE), recipe, settings)
 
 
@@ -44,17 +59,16 @@ def _scored(features: DataFrame, model: BaselineModel) -> DataFrame:
 
 
 def fit_and_score(
-    features: DataFrame, recipe: FeatureSet, settings: Settings, folder: str
+    features: DataFrame, recipe: Recipe, settings: Settings, folder: str
 ) -> DataFrame:
-    """Fit the baseline to materialized features; store it and the working windows' scores."""
-    model = _fit(features, recipe, settings)
-    model.save(features.sparkSession, folder)
-    table = _scored(features, model).select(
+    """Fit the baseline to materialized features, store it, and write the stored copy's scores."""
+    _fit(features, recipe, settings).save(features.sparkSession, folder)
+    table = _scored(features, BaselineModel.load(features.sparkSession, folder)).select(
         *WINDOW_KEY,
         *_SCORE_LABELS,
         "motion_phase",
         "rpe_weak_label",
-        scores.SCORE,
+        SCORE,
         "fatigue_proxy_score",
         "fatigue_anomaly",
     )
@@ -79,12 +93,16 @@ def distribution_of(scored: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed(names | {"value_count": "window_count"})
 
 
-def saved_comparison(samples: DataFrame, settings: Settings, folder: str) -> DataFrame:
+def saved_comparison(
+    samples: DataFrame, settings: Settings, folder: str, timeline: Timeline = RECORDED
+) -> DataFrame:
     """Fit and score raw and high-passed windows, each in a subfolder, and summarize both."""
+    timeline = timeline.divided(samples, settings.degradation_window())
 
     def judge(variant: str, recipe: FeatureSet) -> DataFrame:
         own = f"{folder}/{variant}"
-        features = saved(window_features(samples, recipe, settings), own, "degradation_features")
+        features = window_features(samples, recipe, settings, timeline)
+        features = saved(features, own, "degradation_features")
         return fit_and_score(features, recipe, settings, own).withColumn("variant", F.lit(variant))
 
     jobs = (partial(judge, *variant) for variant in _VARIANTS.items())
@@ -96,7 +114,7 @@ def _working_features(
     spark: SparkSession, data_dir: str, settings: Settings, recipe: FeatureSet = DEGRADATION
 ) -> DataFrame:
     samples = recordings(spark, data_dir, (*_COHORT_LABELS, "rpe"))
-    return materialize(_in_phases(window_features(samples, recipe, settings), *WORKING_PHASES))
+    return stage(_in_phases(window_features(samples, recipe, settings), *WORKING_PHASES))
 
 
 def _scores(
@@ -104,32 +122,39 @@ def _scores(
 ) -> DataFrame:
     features = _working_features(spark, data_dir, settings, recipe)
     scored = _scored(features, _fit(features, recipe, settings))
-    return scored.select("session_phase", "rpe_weak_label", scores.SCORE)
+    return scored.select("session_phase", "rpe_weak_label", SCORE)
 
 
 def _store_and_load(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> BaselineModel:
-    features = window_features(recordings(spark, data_dir, _COHORT_LABELS), DEGRADATION, settings)
-    with new_run(spark, output_dir) as folder:
+    def fit(folder: str) -> None:
+        samples = recordings(spark, data_dir, _COHORT_LABELS)
+        features = window_features(samples, DEGRADATION, settings)
         _fit(features, DEGRADATION, settings).save(spark, folder)
-    return BaselineModel.load(spark, folder)
+
+    identity = run_identity(spark, data_dir, DEGRADATION.name, settings)
+    return BaselineModel.load(spark, run_once(spark, output_dir, identity, fit))
 
 
 def stored_baseline(
-    spark: SparkSession, data_dir: str, model_dir: str | None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> BaselineModel:
     """Load the baseline of the last run below `model_dir`; without one, fit and store it first."""
     if model_dir:
         return BaselineModel.load(spark, latest_run(spark, model_dir))
-    return _store_and_load(spark, data_dir, None, settings)
+    return _store_and_load(spark, data_dir, output_dir, settings)
 
 
 def degradation_dataset(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the trusted degradation windows of any activity, with feature gaps as 0."""
-    features = materialize(window_features(recordings(spark, data_dir), DEGRADATION, settings))
+    features = stage(window_features(recordings(spark, data_dir), DEGRADATION, settings))
     return gaps_filled(trusted(require_windows(features)))
 
 
@@ -165,7 +190,7 @@ def degradation_scores(
 ) -> DataFrame:
     """Fit a Gaussian to fresh movement, and score every clean working window against it."""
     samples = recordings(spark, data_dir, (*_COHORT_LABELS, *_SCORE_LABELS, "motion_phase"))
-    features = materialize(trusted(window_features(samples, DEGRADATION, settings)))
+    features = stage(trusted(window_features(samples, DEGRADATION, settings)))
     with new_run(spark, output_dir) as folder:
         return fit_and_score(features, DEGRADATION, settings, folder)
 
@@ -176,7 +201,7 @@ def vibration_scores(
     """Fit a Gaussian to nine vibration features, and score all four session phases."""
     features = window_features(lean_recordings(spark, data_dir), VIBRATION, settings)
     with new_run(spark, output_dir) as folder:
-        return fit_and_score_vibration(materialize(trusted(features)), settings, folder)
+        return fit_and_score_vibration(stage(trusted(features)), settings, folder)
 
 
 def score_ready_windows(
@@ -207,6 +232,43 @@ def threshold_sweep(
     return scores.flagged_by_threshold(_scores(spark, data_dir, settings), range(1, highest + 1))
 
 
+def calibrate_threshold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tune the anomaly threshold to few false alarms on validation people, and store it.
+
+    The baseline is fitted to the training people alone, so the test people show what to expect of
+    new ones. Returns, per person and session phase, the windows that the tuned threshold flags and
+    those that the threshold of `settings` would.
+    """
+    samples = recordings(spark, data_dir, (*_COHORT_LABELS, *_SCORE_LABELS))
+    timeline = shared_timeline(samples, settings)
+    splits = Lookup(splits_of_subjects(samples, settings, timeline), ["subject_id"])
+    features = window_features(samples, DEGRADATION, settings, timeline)
+    features = stage(splits.join(_in_phases(features, *WORKING_PHASES), "left"))
+    model = _fit(features.where(f"split_name = '{TRAIN}'"), DEGRADATION, settings)
+    groups = ("subject_id", "session_phase", "split_name")
+    scored = stage(_scored(features, model).select(*WINDOW_KEY, *groups, "rpe_weak_label", SCORE))
+
+    fresh = scored.where(f"split_name = '{VALIDATION}' AND session_phase = '{BASELINE_PHASE}'")
+    untuned = settings.anomaly_threshold
+    tuned = scores.lowest_threshold(fresh, settings.false_alarm_share)
+    if tuned is None:
+        warn(f"The validation people have no fresh window, so the threshold stays at {untuned:g}")
+        tuned = untuned
+    with new_run(spark, output_dir) as folder:
+        replace(model, settings=replace(settings, anomaly_threshold=tuned)).save(spark, folder)
+        write_csv(scores.flagged_by_split(scored, tuned), f"{folder}/flagged_shares")
+    figures = columns(
+        window_count="count(*)",
+        mean_score=f"avg({SCORE})",
+        threshold=literal(float(tuned)),
+        flagged_count=f"count_if({SCORE} > {literal(tuned)})",
+        default_flagged_count=f"count_if({SCORE} > {literal(untuned)})",
+    )
+    return scored.groupBy(*groups).agg(*figures)
+
+
 def compare_degradation_filtering(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -225,7 +287,7 @@ def phase_scores_by_variant(
 
     jobs = (partial(scored, *variant) for variant in _VARIANTS.items())
     means = {
-        f"{variant}_mean": f"avg({scores.SCORE}) FILTER (WHERE variant = '{variant}')"
+        f"{variant}_mean": f"avg({SCORE}) FILTER (WHERE variant = '{variant}')"
         for variant in _VARIANTS
     }
     by_phase = DataFrame.union(*concurrently(spark, *jobs)).groupBy("session_phase")

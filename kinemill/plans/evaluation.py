@@ -14,12 +14,13 @@ from kinemill.sources.tables import read_table
 _BY_SPLIT = ("model_id", "split_name")
 
 
-def write_confusion(counted: DataFrame, keys: Sequence[str], folder: str) -> None:
-    """Write a square confusion table for each group of outcomes into a run's folder."""
+def write_confusion(counted: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """Write each group's square confusion table into a run's folder, and return the cells."""
     cells = evaluation.confusion(counted, keys)
     write_matrices(
         cells, "true_class", "predicted_class", "window_count", f"{folder}/confusion_counts", keys
     )
+    return cells
 
 
 def _outcomes(spark: SparkSession, data_dir: str, keys: Sequence[str] = _BY_SPLIT) -> DataFrame:
@@ -42,8 +43,7 @@ def confusion_counts(
     """Count which classes each model mistakes for which, as a full square per split."""
     counted = materialize(_outcomes(spark, data_dir).drop("scored", "loss"))
     with new_run(spark, output_dir) as folder:
-        write_confusion(counted, _BY_SPLIT, folder)
-    return evaluation.confusion(counted, _BY_SPLIT)
+        return write_confusion(counted, _BY_SPLIT, folder)
 
 
 def metrics_by_phase(

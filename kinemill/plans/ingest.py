@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinemill.errors import RejectedFilesError
 from kinemill.functions.numbers import is_finite
 from kinemill.functions.sql import columns
-from kinemill.plans.common import recordings
+from kinemill.plans.common import recordings, run_identity
 from kinemill.schema import CHANNELS, SAMPLE_SCHEMA
 from kinemill.sources import uploads
 from kinemill.sources.recordings import (
@@ -16,7 +17,7 @@ from kinemill.sources.recordings import (
     stop_on_rejected,
 )
 from kinemill.sources.reports import export_by_subject, read_export, write_csv
-from kinemill.sources.storage import new_run, scratch_folder
+from kinemill.sources.storage import new_run, run_once, scratch_folder
 from kinemill.sources.tables import read_table
 
 
@@ -32,10 +33,16 @@ def ingest_folder(
 ) -> DataFrame:
     """Load a nested folder of CSV files into one sample table, and list the rejected files.
 
-    With `strict`, a file that lacks a required column stops the job.
+    With `strict`, a file that lacks a required column stops the job. All such files are then
+    listed below `stopped` in the output folder.
     """
     source = RecordingFolder(spark, input_dir)
-    samples = source.load(strict)
+    try:
+        samples = source.load(strict)
+    except RejectedFilesError as error:
+        with new_run(spark, output_dir and f"{output_dir}/stopped") as folder:
+            write_csv(error.files, f"{folder}/rejected_files")
+        raise
     with new_run(spark, output_dir) as folder:
         write_csv(source.rejected_files(), f"{folder}/rejected_files")
         return store_samples(samples, folder)
@@ -56,9 +63,8 @@ def _inbox(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _latest_csv_uploads(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    csv_uploads = uploads.csv_uploads(read_table(spark, data_dir, "recording_files"))
-    return uploads.latest(csv_uploads, *kept)
+def _latest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.csv_uploads(uploads.latest(read_table(spark, data_dir, "recording_files")))
 
 
 def ingest_csv_folder(
@@ -77,7 +83,7 @@ def ingest_csv_lenient(
 
 def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Name the required columns that each uploaded file lacks; with `strict`, stop on any."""
-    checked = check_headers(_latest_csv_uploads(spark, data_dir, "header"))
+    checked = check_headers(_latest_csv_uploads(spark, data_dir).select("source_file", "header"))
     if strict:
         stop_on_rejected(checked)
     return checked.drop("header").withColumnRenamed("source_file", "file_path")
@@ -85,13 +91,13 @@ def required_columns_check(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def optional_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the optional columns that each usable file lacks, and with them some features."""
-    usable = accepted(_latest_csv_uploads(spark, data_dir, "header"))
+    usable = accepted(_latest_csv_uploads(spark, data_dir))
     return absent_optional_columns(usable).withColumnRenamed("source_file", "file_path")
 
 
 def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per numeric column, the raw fields that became numbers and those that were lost."""
-    usable = accepted(_latest_csv_uploads(spark, data_dir, "header", "content"))
+    usable = accepted(_latest_csv_uploads(spark, data_dir))
     return coercion_counts(uploads.as_text(usable))
 
 
@@ -103,10 +109,16 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_subject_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the recordings as CSV per subject, and report what reading the export back finds."""
-    with new_run(spark, output_dir) as folder:
+    """Export the recordings as CSV per subject, and report what reading the export back finds.
+
+    Unchanged recordings are exported once. An export of changed ones supersedes the one before.
+    """
+
+    def export(folder: str) -> None:
         export_by_subject(recordings(spark, data_dir), f"{folder}/subjects")
 
+    folder = run_once(spark, output_dir, run_identity(spark, data_dir, "export"), export)
+
     def cells(condition: str) -> str:
         return " + ".join(f"count_if({condition.format(name)})" for name in CHANNELS)
 

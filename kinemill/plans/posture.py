@@ -1,7 +1,7 @@
 """Training, judging and applying the posture classifier."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,20 +9,29 @@ from kinemill.errors import NotEnoughDataError, warn
 from kinemill.functions.labels import IS_TRUSTED
 from kinemill.models.posture import PostureModel
 from kinemill.operators import evaluation, splitting
-from kinemill.operators.datasets import with_train_class
-from kinemill.operators.feature_sets import POSTURE, POSTURE_FILTERED, FeatureSet
+from kinemill.operators.datasets import gaps_dropped, learnable, with_train_class
+from kinemill.operators.feature_sets import (
+    POSTURE,
+    POSTURE_FILTERED,
+    POSTURE_LEAN,
+    FeatureSet,
+    Recipe,
+)
 from kinemill.operators.features import window_features
-from kinemill.plans.common import recordings, requests, saved
+from kinemill.operators.windows import RECORDED, Timeline
+from kinemill.plans.common import recordings, requests, run_identity, saved
 from kinemill.plans.datasets import training_set
 from kinemill.plans.evaluation import write_confusion
 from kinemill.schema import UNKNOWN, WINDOW_KEY
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.reports import write_class_reports, write_csv
-from kinemill.sources.storage import latest_run, materialize, new_run
+from kinemill.sources.storage import latest_run, materialize, new_run, run_once, stage
 from kinemill.sources.tables import small_table
 
 _LABELS = ("subject_id", "label", "label_quality", "motion_phase")
+_BY_SPLIT = ("split_name",)
+_BY_PHASE = (*_BY_SPLIT, "motion_phase")
 _VARIANTS = {"raw": POSTURE, "filtered": POSTURE_FILTERED}
 
 
@@ -40,38 +49,34 @@ class Training:
 
         Without `absent_classes`, class reports leave out the classes that a split doesn't show.
         """
-        spark, folder, by_split = self.windows.sparkSession, self.folder, ["split_name"]
-        held_out = self._labelled(*splitting.HELD_OUT)
-        if "motion_phase" not in held_out.columns:
-            held_out = held_out.selectExpr("*", f"'{UNKNOWN}' AS motion_phase")
-        by_phase = [*by_split, "motion_phase"]
-        # Splits, phases and classes are closed sets, so the outcomes are a few hundred rows.
-        counted = materialize(
-            evaluation.outcomes(self.model.with_probabilities(held_out), by_phase)
-        ).coalesce(1)
-        listed = counted
+        listed = self._outcomes
         if not absent_classes:
-            listed = counted.selectExpr("* EXCEPT (classes)", "array(true_class) AS classes")
+            listed = listed.selectExpr("* EXCEPT (classes)", "array(true_class) AS classes")
+        class_scores = evaluation.class_scores(listed, _BY_SPLIT)
         metrics, *_ = concurrently(
-            spark,
-            lambda: self._metrics(counted),
-            lambda: write_class_reports(
-                evaluation.class_scores(listed, by_split), by_split, f"{folder}/class_report"
-            ),
-            lambda: write_confusion(counted, by_split, folder),
-            lambda: write_csv(
-                evaluation.scores_over_all_classes(counted, by_phase).orderBy(*by_phase),
-                f"{folder}/metrics_by_phase",
-            ),
+            self.windows.sparkSession,
+            self._metrics,
+            self.confusion,
+            self.phase_metrics,
+            lambda: write_class_reports(class_scores, _BY_SPLIT, f"{self.folder}/class_report"),
         )
         return metrics
 
+    def confusion(self) -> DataFrame:
+        """Write a square table of true by predicted class per held-out split; return the cells."""
+        return write_confusion(self._outcomes, _BY_SPLIT, self.folder)
+
+    def phase_metrics(self) -> DataFrame:
+        """Write a table of metrics by motion phase per held-out split; return them together."""
+        metrics = evaluation.scores_over_all_classes(self._outcomes, _BY_PHASE)
+        ordered = metrics.coalesce(1).sortWithinPartitions(*_BY_PHASE)
+        write_csv(ordered, f"{self.folder}/metrics_by_phase", _BY_SPLIT)
+        return metrics
+
     def curve(self) -> DataFrame:
         """Write and return the validation metrics for each forest size."""
         validation = self._labelled(splitting.VALIDATION)
-        predictions = self.model.with_probabilities_by_size(
-            validation, [*WINDOW_KEY, "true_class"], self.folder
-        )
+        predictions = self.model.with_probabilities_by_size(validation, ["true_class"], self.folder)
         by_size = ["n_estimators"]
         scores = evaluation.headline_scores(evaluation.outcomes(predictions, by_size), by_size)
         curve = scores.selectExpr(
@@ -89,13 +94,24 @@ class Training:
         chosen = self.windows.where(self.windows["split_name"].isin(*splits))
         return chosen.withColumnRenamed("train_class", "true_class")
 
-    def _metrics(self, counted: DataFrame) -> DataFrame:
-        scores = evaluation.headline_scores(counted, ["split_name"]).drop("scored_rows")
-        found = {row.split_name: row for row in scores.collect()}
-        for name in sorted(set(splitting.HELD_OUT) - set(found)):
+    @cached_property
+    def _outcomes(self) -> DataFrame:
+        held_out = self._labelled(*splitting.HELD_OUT)
+        if "motion_phase" not in held_out.columns:
+            held_out = held_out.selectExpr("*", f"'{UNKNOWN}' AS motion_phase")
+        # Splits, phases and classes are closed sets, so the outcomes are a few hundred rows.
+        counted = evaluation.outcomes(self.model.with_probabilities(held_out), _BY_PHASE)
+        counted = materialize(counted).coalesce(1)
+        found = {row.split_name for row in counted.select("split_name").collect()}
+        for name in sorted(set(splitting.HELD_OUT) - found):
             warn(f"The {name} split is empty, so the model can't be judged on it")
+        return counted
+
+    def _metrics(self) -> DataFrame:
+        scores = evaluation.headline_scores(self._outcomes, _BY_SPLIT).drop("scored_rows")
+        found = {row.split_name: row for row in scores.collect()}
         metrics = small_table(
-            counted.sparkSession,
+            scores.sparkSession,
             (found.get(name, (name, 0, None, None, None)) for name in splitting.HELD_OUT),
             "split_name string, window_count bigint, accuracy double, macro_f1 double, "
             "log_loss double",
@@ -106,7 +122,7 @@ class Training:
 
 def train(
     dataset: DataFrame,
-    recipe: FeatureSet,
+    recipe: Recipe,
     settings: Settings,
     folder: str,
     split: splitting.Split | None = None,
@@ -124,15 +140,26 @@ def train(
     return Training(model, split, windows, folder)
 
 
-def metrics_by_variant(samples: DataFrame, settings: Settings, folder: str) -> DataFrame:
+def train_lean(features: DataFrame, settings: Settings, folder: str) -> Training:
+    """Train on the lean windows that have no gap, holding out the last two subjects by name."""
+    dataset = stage(gaps_dropped(learnable(features)))
+    split = splitting.last_subjects(dataset) or splitting.random_windows(dataset, settings.seed)
+    return train(dataset, POSTURE_LEAN, settings, folder, split, "__aug")
+
+
+def metrics_by_variant(
+    samples: DataFrame, settings: Settings, folder: str, timeline: Timeline = RECORDED
+) -> DataFrame:
     """Train on raw and on low-passed windows, each in a subfolder, and return both metrics.
 
     A split depends only on the windows' keys and labels, so both hold out the same windows.
     """
+    timeline = timeline.divided(samples, settings.posture_window())
 
     def judge(variant: str, recipe: FeatureSet) -> DataFrame:
         own = f"{folder}/{variant}"
-        features = saved(window_features(samples, recipe, settings), own, "posture_features")
+        features = window_features(samples, recipe, settings, timeline)
+        features = saved(features, own, "posture_features")
         metrics = train(training_set(features), recipe, settings, own).report()
         return metrics.selectExpr(f"'{variant}' AS variant", "*")
 
@@ -153,18 +180,25 @@ def saved_comparison(metrics: DataFrame, folder: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return materialize(window_features(recordings(spark, data_dir, _LABELS), POSTURE, settings))
+    return stage(window_features(recordings(spark, data_dir, _LABELS), POSTURE, settings))
 
 
 def stored_posture_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> PostureModel:
     """Load the model of the last run below `model_dir`; without one, train and store it first."""
+
+    def fit(folder: str) -> None:
+        train(training_set(_features(spark, data_dir, settings)), POSTURE, settings, folder)
+
     if model_dir:
         return PostureModel.load(spark, latest_run(spark, model_dir))
-    with new_run(spark, None) as folder:
-        train(training_set(_features(spark, data_dir, settings)), POSTURE, settings, folder)
-    return PostureModel.load(spark, folder)
+    identity = run_identity(spark, data_dir, POSTURE.name, settings)
+    return PostureModel.load(spark, run_once(spark, output_dir, identity, fit))
 
 
 def train_posture_classifier(
@@ -176,6 +210,24 @@ def train_posture_classifier(
         return train(dataset, POSTURE, settings, folder).report()
 
 
+def held_out_confusion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count which classes a freshly trained classifier mistakes for which, per held-out split."""
+    dataset = training_set(_features(spark, data_dir, settings))
+    with new_run(spark, output_dir) as folder:
+        return train(dataset, POSTURE, settings, folder).confusion()
+
+
+def held_out_phase_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show in which stage of a movement a freshly trained classifier goes wrong, per split."""
+    dataset = training_set(_features(spark, data_dir, settings))
+    with new_run(spark, output_dir) as folder:
+        return train(dataset, POSTURE, settings, folder).phase_metrics()
+
+
 def tree_count_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

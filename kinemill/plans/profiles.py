@@ -1,25 +1,41 @@
 """Getting to know a set of recordings before training on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.operators import profiling, trials
+from kinemill.operators.cleaning import clean_lightly, identified_trials
 from kinemill.operators.distributions import describe, histograms
 from kinemill.operators.windows import cut_windows
-from kinemill.plans.common import delivered, lean_recordings, recordings
+from kinemill.plans.common import delivered, lean_recordings, recordings, saved
 from kinemill.schema import CHANNELS
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.reports import write_csv, write_overview
 from kinemill.sources.storage import materialize, new_run
+from kinemill.sources.tables import read_table
 
 
-def saved_overview(samples: DataFrame, folder: str) -> DataFrame:
+def saved_overview(
+    samples: DataFrame, folder: str, categories: Sequence[str] = profiling.CATEGORY_COLUMNS
+) -> DataFrame:
     """Profile samples, and write the profile into a run's folder as one JSON document."""
-    overview = materialize(profiling.overview(samples))
-    write_overview(overview, profiling.CATEGORY_COLUMNS, f"{folder}/profile_recordings")
+    overview = materialize(profiling.overview(samples, categories))
+    write_overview(overview, categories, f"{folder}/profile_recordings")
     return overview
 
 
+def saved_lean_profile(samples: DataFrame, folder: str) -> list[DataFrame]:
+    """Write and return the lean jobs' profile of lightly cleaned samples, and their trial table."""
+    table = trials.lean_trial_table(identified_trials(samples))
+    return concurrently(
+        samples.sparkSession,
+        lambda: saved_overview(samples, folder, profiling.LEAN_CATEGORY_COLUMNS),
+        lambda: saved(table, folder, "trial_stats_lean"),
+    )
+
+
 def profile_recordings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -34,6 +50,16 @@ def profile_recordings(
     return overview
 
 
+def profile_recordings_lean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Summarize the recordings with null labels left null; write that and the lean trial table."""
+    samples = clean_lightly(read_table(spark, data_dir, "imu_samples"))
+    with new_run(spark, output_dir) as folder:
+        overview, _ = saved_lean_profile(samples, folder)
+    return overview
+
+
 def missingness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the columns by how many values they lack."""
     table = profiling.missing_values(recordings(spark, data_dir))

@@ -20,22 +20,34 @@ MISSINGNESS = f"""
         FROM ({_NULL_COUNTS}))"""
 
 
-def _frequencies(names: str) -> str:
+def _frequencies(names: str, samples: str = CLEAN_SAMPLES) -> str:
     return f"""
     SELECT column_name, category, count(*) AS row_count
-    FROM ({CLEAN_SAMPLES}) UNPIVOT INCLUDE NULLS (category FOR column_name IN ({names}))
+    FROM ({samples}) UNPIVOT INCLUDE NULLS (category FOR column_name IN ({names}))
     GROUP BY ALL"""
 
 
-RECORDING_PROFILE = f"""
+_TOTALS = """
     SELECT 'totals' AS section, unnest(['num_rows', 'num_trials', 'num_subjects']) AS item,
         unnest([count(*), count(DISTINCT trial_id), count(DISTINCT subject_id)])::DOUBLE AS amount
-    FROM imu_samples
+    FROM imu_samples"""
+RECORDING_PROFILE = f"""{_TOTALS}
     UNION ALL ({_frequencies("label, risk_label, session_phase, motion_phase, label_quality")})
     UNION ALL
     SELECT 'missing_rate', column_name, null_pct / 100
     FROM ({MISSINGNESS}) WHERE missing_rank <= 30"""
 
+_NO_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in NUMERIC_COLUMNS)
+_LIGHTLY_CLEANED = f"""
+    SELECT * REPLACE (coalesce(label_quality, 'unknown') AS label_quality, {_NO_NAN})
+    FROM imu_samples"""
+LEAN_RECORDING_PROFILE = f"""
+    WITH samples AS ({_LIGHTLY_CLEANED}) {_TOTALS}
+    UNION ALL ({_frequencies("label, risk_label, session_phase, label_quality", "FROM samples")})
+    UNION ALL (
+        SELECT 'missing_rate', column_name, null_pct / 100
+        FROM ({_NULL_COUNTS}) ORDER BY null_count DESC, column_name LIMIT 30)"""
+
 TOP_CATEGORIES = f"""
     SELECT *, row_number() OVER (
         PARTITION BY column_name ORDER BY row_count DESC, category)::INT AS category_rank

@@ -1,6 +1,10 @@
-"""From a folder of logger files to both trained models and their reports."""
+"""From a folder of logger files to both trained models and their reports.
 
-from collections.abc import Sequence
+A run is named after its input and settings. Running it again returns the stored result, and a run
+that was stopped leaves nothing in the output folder, so that holds each output once and complete.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +13,6 @@ from kinemill.errors import NotEnoughDataError, warn
 from kinemill.models.baseline import BaselineModel
 from kinemill.operators import profiling, splitting, trials
 from kinemill.operators.cleaning import identified_trials
-from kinemill.operators.datasets import gaps_dropped, learnable
 from kinemill.operators.feature_sets import (
     DEGRADATION,
     ORIENTATION_FEATURES,
@@ -20,25 +23,25 @@ from kinemill.operators.feature_sets import (
 from kinemill.operators.features import window_features
 from kinemill.operators.scores import SCORE
 from kinemill.operators.spectra import tremor_bands
+from kinemill.operators.windows import Timeline
 from kinemill.plans import degradation, posture
-from kinemill.plans.common import saved
+from kinemill.plans.common import run_identity, saved, shared_timeline
 from kinemill.plans.datasets import training_set
 from kinemill.plans.features import saved_correlations
-from kinemill.plans.ingest import store_samples
-from kinemill.plans.profiles import saved_overview
+from kinemill.plans.profiles import saved_lean_profile, saved_overview
 from kinemill.plans.spectra import saved_phase_spectrum
 from kinemill.schema import NULL_TEXTS, ORIENTATION
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.recordings import RecordingFolder, write_recording_folder
 from kinemill.sources.reports import write_csv
-from kinemill.sources.storage import materialize, new_run, scratch_folder
+from kinemill.sources.storage import identity_of, run_once, scratch_folder, stage
 from kinemill.sources.tables import read_table, small_table
 
 Outputs = dict[str, DataFrame]
+# Writes a run's outputs into a folder, and returns a summary of them.
+Work = Callable[[RecordingFolder, Settings, str], DataFrame]
 
-# Stands for null in restored files, so that empty text and a subject called NA stay what they are.
-_NO_TEXT = r"\N"
 _EXPERIMENT_SCHEMA = """
     model_kind string, variant string, cohort string, window_count bigint, macro_f1 double,
     log_loss double, mean_score double, median_score double, std_score double"""
@@ -55,14 +58,107 @@ def train_from_folder(
 
     Returns the row count of each output, with the mean score and the test macro F1.
     """
-    samples = _load_strictly(spark, input_dir, null_texts)
-    with new_run(spark, output_dir) as folder:
-        parts = concurrently(
-            spark,
-            lambda: _profile_outputs(samples, folder),
-            lambda: _posture_outputs(samples, settings, folder),
-            lambda: _degradation_outputs(samples, settings, folder),
-        )
+    return _on_folder(spark, _train_fully, input_dir, output_dir, settings, null_texts)
+
+
+def train_lean_from_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    null_texts: Sequence[str] = NULL_TEXTS,
+) -> DataFrame:
+    """Train both models on the complete windows of a folder whose headers aren't validated.
+
+    The last two subjects are held out. Returns the row counts of the tables and of the splits,
+    with the macro F1 of those held out.
+    """
+    return _on_folder(spark, _train_lean, input_dir, output_dir, settings, null_texts)
+
+
+def compare_filters_from_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    null_texts: Sequence[str] = NULL_TEXTS,
+) -> DataFrame:
+    """Train both models on raw and on filtered windows, and report them side by side.
+
+    A baseline that is too small only costs the degradation half, with a warning.
+    """
+    return _on_folder(spark, _compare_filters, input_dir, output_dir, settings, null_texts)
+
+
+def train_models_full(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Restore the logger files from the sample table, and run `train_from_folder` on them."""
+    return _on_table(spark, _train_fully, data_dir, output_dir, settings)
+
+
+def train_models_lean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Restore the logger files from the sample table, and run `train_lean_from_folder` on them."""
+    return _on_table(spark, _train_lean, data_dir, output_dir, settings)
+
+
+def filter_experiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Restore the logger files from the sample table, and run `compare_filters_from_folder`."""
+    return _on_table(spark, _compare_filters, data_dir, output_dir, settings)
+
+
+def _on_folder(
+    spark: SparkSession,
+    work: Work,
+    input_dir: str,
+    output_dir: str | None,
+    settings: Settings,
+    null_texts: Sequence[str],
+) -> DataFrame:
+    source = RecordingFolder(spark, input_dir, null_texts)
+    identity = identity_of(source.fingerprint(), work.__name__, settings)
+    return _summary(spark, output_dir, identity, lambda folder: work(source, settings, folder))
+
+
+def _on_table(
+    spark: SparkSession, work: Work, data_dir: str, output_dir: str | None, settings: Settings
+) -> DataFrame:
+    def restore_and_work(folder: str) -> DataFrame:
+        input_dir = scratch_folder(spark)
+        write_recording_folder(read_table(spark, data_dir, "imu_samples"), input_dir)
+        return work(RecordingFolder(spark, input_dir), settings, folder)
+
+    identity = run_identity(spark, data_dir, work.__name__, settings)
+    return _summary(spark, output_dir, identity, restore_and_work)
+
+
+def _summary(
+    spark: SparkSession, output_dir: str | None, identity: str, run: Callable[[str], DataFrame]
+) -> DataFrame:
+    def produce(folder: str) -> None:
+        run(folder).repartition(1).write.parquet(f"{folder}/summary")
+
+    return spark.read.parquet(f"{run_once(spark, output_dir, identity, produce)}/summary")
+
+
+def _load_strictly(source: RecordingFolder) -> DataFrame:
+    """Parse the files once. Each later step then reads only its own columns, from Parquet."""
+    return stage(source.load(strict=True).drop("extra_columns"))
+
+
+def _train_fully(source: RecordingFolder, settings: Settings, folder: str) -> DataFrame:
+    samples = _load_strictly(source)
+    timeline = shared_timeline(samples, settings)
+    parts = concurrently(
+        samples.sparkSession,
+        lambda: _profile_outputs(samples, folder),
+        lambda: _posture_outputs(samples, timeline, settings, folder),
+        lambda: _degradation_outputs(samples, timeline, settings, folder),
+    )
     outputs = {name: table for part in parts for name, table in part.items()}
     mean_score = {"degradation_scores": f"avg({SCORE})"}
     test_f1 = {"train_posture_classifier": "max(macro_f1) FILTER (WHERE split_name = 'test')"}
@@ -78,12 +174,6 @@ def train_from_folder(
     return reduce(DataFrame.union, summaries)
 
 
-def _load_strictly(spark: SparkSession, input_dir: str, null_texts: Sequence[str]) -> DataFrame:
-    """Parse the files once. Each later step then reads only its own columns, from Parquet."""
-    samples = RecordingFolder(spark, input_dir, null_texts).load(strict=True)
-    return store_samples(samples.drop("extra_columns"), scratch_folder(spark))
-
-
 def _profile_outputs(samples: DataFrame, folder: str) -> Outputs:
     return {
         "profile_recordings": saved_overview(samples, folder),
@@ -92,8 +182,11 @@ def _profile_outputs(samples: DataFrame, folder: str) -> Outputs:
     }
 
 
-def _posture_outputs(samples: DataFrame, settings: Settings, folder: str) -> Outputs:
-    features = saved(window_features(samples, POSTURE, settings), folder, "posture_features")
+def _posture_outputs(
+    samples: DataFrame, timeline: Timeline, settings: Settings, folder: str
+) -> Outputs:
+    features = window_features(samples, POSTURE, settings, timeline)
+    features = saved(features, folder, "posture_features")
     training = posture.train(training_set(features), POSTURE, settings, folder)
     metrics, curve, balance = concurrently(
         samples.sparkSession,
@@ -109,9 +202,11 @@ def _posture_outputs(samples: DataFrame, settings: Settings, folder: str) -> Out
     }
 
 
-def _degradation_outputs(samples: DataFrame, settings: Settings, folder: str) -> Outputs:
+def _degradation_outputs(
+    samples: DataFrame, timeline: Timeline, settings: Settings, folder: str
+) -> Outputs:
     spark = samples.sparkSession
-    spectra = materialize(window_features(samples, DEGRADATION, settings, keep_spectrum=True))
+    spectra = stage(window_features(samples, DEGRADATION, settings, timeline, keep_spectrum=True))
     features = spectra.drop("power", "tick_count")
     write_csv(features, f"{folder}/degradation_features")
     scores = degradation.fit_and_score(features, DEGRADATION, settings, folder)
@@ -128,49 +223,34 @@ def _degradation_outputs(samples: DataFrame, settings: Settings, folder: str) ->
     }
 
 
-def train_lean_from_folder(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    null_texts: Sequence[str] = NULL_TEXTS,
-) -> DataFrame:
-    """Train both models on the complete windows of a folder whose headers aren't validated.
-
-    The last two subjects are held out. Returns the row counts of the tables and of the splits,
-    with the macro F1 of those held out.
-    """
-    source = RecordingFolder(spark, input_dir, null_texts)
-    loaded = store_samples(source.load_leniently().drop("extra_columns"), scratch_folder(spark))
+def _train_lean(source: RecordingFolder, settings: Settings, folder: str) -> DataFrame:
+    loaded = stage(source.load_leniently().drop("extra_columns"))
     samples = identified_trials(loaded)
+    timeline = shared_timeline(samples, settings)
     # If no logger records orientation, lacking it must not disqualify every window.
     unavailable = () if source.logged_columns().issuperset(ORIENTATION) else ORIENTATION_FEATURES
 
     def profile() -> Outputs:
-        saved_overview(loaded, folder)
-        table = saved(trials.lean_trial_table(samples), folder, "trial_stats_lean")
+        _, table = saved_lean_profile(loaded, folder)
         return {"trial_stats_lean": table}
 
     def baseline() -> Outputs:
-        features = window_features(samples, VIBRATION, settings)
+        features = window_features(samples, VIBRATION, settings, timeline)
         features = saved(features, folder, "vibration_features")
         scores = degradation.fit_and_score_vibration(features, settings, folder)
         return {"vibration_features": features, "vibration_scores": scores}
 
     def classifier() -> Outputs:
-        features = window_features(samples, POSTURE_LEAN, settings).drop(*unavailable)
+        features = window_features(samples, POSTURE_LEAN, settings, timeline).drop(*unavailable)
         features = saved(features, folder, "posture_features_lean")
-        dataset = materialize(gaps_dropped(learnable(features)))
-        split = splitting.last_subjects(dataset) or splitting.random_windows(dataset, settings.seed)
-        training = posture.train(dataset, POSTURE_LEAN, settings, folder, split, "__aug")
+        training = posture.train_lean(features, settings, folder)
         return {
             "posture_features_lean": features,
             splitting.TRAIN: training.windows.where(f"split_name = '{splitting.TRAIN}'"),
             "metrics": training.report(absent_classes=False),
         }
 
-    with new_run(spark, output_dir) as folder:
-        parts = concurrently(spark, profile, baseline, classifier)
+    parts = concurrently(samples.sparkSession, profile, baseline, classifier)
     outputs = {name: table for part in parts for name, table in part.items()}
     held_out = outputs.pop("metrics").select("split_name", "window_count", "macro_f1")
     counts = (
@@ -180,30 +260,22 @@ def train_lean_from_folder(
     return reduce(DataFrame.union, [*counts, held_out])
 
 
-def compare_filters_from_folder(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    null_texts: Sequence[str] = NULL_TEXTS,
-) -> DataFrame:
-    """Train both models on raw and on filtered windows, and report them side by side.
-
-    A baseline that is too small only costs the degradation half, with a warning.
-    """
-    samples = _load_strictly(spark, input_dir, null_texts)
-    no_rows = small_table(spark, [], _EXPERIMENT_SCHEMA)
+def _compare_filters(source: RecordingFolder, settings: Settings, folder: str) -> DataFrame:
+    samples = _load_strictly(source)
+    timeline = shared_timeline(samples, settings)
+    no_rows = small_table(samples.sparkSession, [], _EXPERIMENT_SCHEMA)
 
     def posture_half() -> DataFrame:
-        metrics = posture.metrics_by_variant(samples, settings, f"{folder}/posture")
+        metrics = posture.metrics_by_variant(samples, settings, f"{folder}/posture", timeline)
         posture.saved_comparison(metrics, f"{folder}/posture")
         return metrics.selectExpr(
             "'posture' AS model_kind", "split_name AS cohort", "* EXCEPT (split_name, accuracy)"
         )
 
     def degradation_half() -> DataFrame:
+        own = f"{folder}/degradation"
         try:
-            summary = degradation.saved_comparison(samples, settings, f"{folder}/degradation")
+            summary = degradation.saved_comparison(samples, settings, own, timeline)
         except NotEnoughDataError as shortage:
             warn(f"Leaving out the degradation comparison. {shortage}")
             return no_rows
@@ -211,36 +283,5 @@ def compare_filters_from_folder(
             "'degradation' AS model_kind", "session_phase AS cohort", "* EXCEPT (session_phase)"
         )
 
-    with new_run(spark, output_dir) as folder:
-        halves = concurrently(spark, posture_half, degradation_half)
+    halves = concurrently(samples.sparkSession, posture_half, degradation_half)
     return reduce(lambda rows, half: rows.unionByName(half, True), halves, no_rows)
-
-
-def _as_logger_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark)
-    write_recording_folder(read_table(spark, data_dir, "imu_samples"), folder, _NO_TEXT)
-    return folder
-
-
-def train_models_full(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Restore the logger files from the sample table, and run `train_from_folder` on them."""
-    input_dir = _as_logger_files(spark, data_dir)
-    return train_from_folder(spark, input_dir, output_dir, settings, [_NO_TEXT])
-
-
-def train_models_lean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Restore the logger files from the sample table, and run `train_lean_from_folder` on them."""
-    input_dir = _as_logger_files(spark, data_dir)
-    return train_lean_from_folder(spark, input_dir, output_dir, settings, [_NO_TEXT])
-
-
-def filter_experiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Restore the logger files from the sample table, and run `compare_filters_from_folder`."""
-    input_dir = _as_logger_files(spark, data_dir)
-    return compare_filters_from_folder(spark, input_dir, output_dir, settings, [_NO_TEXT])

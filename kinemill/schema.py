@@ -47,6 +47,15 @@ SAMPLE_COLUMNS = (*LOGGED_COLUMNS, "source_file", "line_no")
 WINDOW_KEY = ("trial_id", "window_start_idx")
 # What a window inherits from its first sample.
 ANNOTATIONS = tuple(column for column in METADATA if column not in ("trial_id", "timestamp_ms"))
+# The columns of a feature table that are not features.
+WINDOW_METADATA = (
+    *WINDOW_KEY,
+    *ANNOTATIONS,
+    "motion_phase",
+    "motion_phase_purity",
+    "window_start_ms",
+    "window_end_ms",
+)
 
 # What loggers and spreadsheets write in place of a value.
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")

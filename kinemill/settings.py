@@ -56,9 +56,14 @@ class Settings:
     tree_counts: tuple[int, ...] = (10, 25, 50, 100, 200)
     max_depth: int = 12
     min_leaf_rows: int = 2
+    # If set, the forest is fitted to a seeded sample of at most so many windows of each class.
+    # Every window is still evaluated and scored.
+    max_class_rows: int | None = None
 
     # Windows are flagged above this squared Mahalanobis distance from fresh movement.
     anomaly_threshold: float = 12.0
+    # Calibration picks the lowest threshold that flags at most this share of fresh windows.
+    false_alarm_share: float = 0.05
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "tree_counts", tuple(sorted(set(self.tree_counts))))
@@ -67,6 +72,10 @@ class Settings:
                 raise ValueError(f"{name} must be positive, got {getattr(self, name)}")
         if not self.tree_counts or self.tree_counts[0] < 1:
             raise ValueError(f"tree_counts must hold positive numbers, got {self.tree_counts}")
+        if self.max_class_rows is not None and self.max_class_rows < max(self.class_target, 1):
+            raise ValueError(f"max_class_rows must reach class_target, got {self.max_class_rows}")
+        if not 0 <= self.false_alarm_share < 1:
+            raise ValueError(f"false_alarm_share must be in [0, 1), got {self.false_alarm_share}")
 
     def posture_window(self, to_rows: Callable[[float], int] = round) -> WindowShape:
         """The short windows from which posture is classified."""

@@ -1,16 +1,17 @@
 """Reading and writing folders of text files that keep their own names and line numbers.
 
-Spark's file sources skip names that start with an underscore and can't number lines, and its
-writers can't name files. Here tasks open the files themselves, through Arrow's file systems.
-They only find and cut lines; parsing is left to Spark.
+Files are read by Spark's text source. It can't see names that start with an underscore or a dot,
+though, nor open those with a colon, and Spark's writers can't name files. So tasks use Arrow's file
+systems to list a folder, to read the few files with such names, and to write.
 """
 
 import posixpath
+import re
 import shutil
 import uuid
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import reduce
 from io import BufferedReader
 from itertools import batched, groupby
 from math import ceil
@@ -21,104 +22,160 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from kinemill.functions import csv_text
 from kinemill.functions.sql import columns
-from kinemill.sources.storage import materialize, qualified
+from kinemill.operators.joins import Lookup
+from kinemill.sources.storage import materialize, qualified, stage, without_wildcards
 from kinemill.sources.tables import small_table
 
-SLICE_BYTES_SETTING = "spark.kinemill.sliceBytes"
-_SLICE_BYTES = 8 * 2**20
-_TASK_BYTES = 128 * 2**20
-# The top of the tree is listed directly until it has fanned out this far. Tasks list the rest.
-_FAN_OUT = 4_096
-_FILES_PER_TASK = 256
+WHOLE_FILE_BYTES_SETTING = "spark.kinemill.wholeFileBytes"
+_WHOLE_FILE_BYTES = 8 * 2**20
+_ENTRIES_PER_TASK = 4_096
 _LINES_PER_ROW = 2_000
 _ROWS_PER_BATCH = 32
 _PIECES_PER_PART = 16_384
-_BUFFER_BYTES = 2**18
+_BUFFER_BYTES = 2**16
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_HAS_ODD_NAME = r"source_file RLIKE r'(\A|/)[_.]|:|\._COPYING_/'"
 
 Batches = Iterator[pa.RecordBatch]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str, fan_out: int = _FAN_OUT) -> DataFrame:
-    """`source_file` (the relative path), `size` and `header` of the files below a folder.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`source_file` (the relative path), `size` and `modified` of the files below a folder.
 
-    The header is the first non-empty line, or empty text.
+    Tasks list the tree level by level, and each level stays in shared storage.
     """
     address = qualified(spark, folder)
     files, root = _open_folder(address)
     if files.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"There is no folder {folder}")
-    unopened, found = deque([root]), []
-    while unopened and len(unopened) + len(found) < fan_out:
-        for entry in files.get_file_info(fs.FileSelector(unopened.popleft())):
-            (found if entry.is_file else unopened).append(entry.path)
 
-    def describe(batches: Batches) -> Batches:
+    def open_folders(batches: Batches) -> Batches:
+        files, root = _open_folder(address)
+        yield from _batches(
+            (entry.path[len(root) + 1 :], entry.is_file, entry.size or 0, entry.mtime_ns or 0)
+            for (name,) in _rows(batches)
+            for entry in files.get_file_info(fs.FileSelector(f"{root}/{name}".rstrip("/")))
+            if entry.type in (fs.FileType.File, fs.FileType.Directory)
+        )
+
+    entries = "source_file string, is_file boolean, size bigint, modified bigint"
+    unopened, count, levels = small_table(spark, [("",)], "source_file string"), 1, []
+    while count:
+        levels.append(materialize(_spread(unopened, count).mapInArrow(open_folders, entries)))
+        unopened = levels[-1].where("NOT is_file").select("source_file")
+        count = unopened.count()
+    return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
+
+
+def with_headers(listing: DataFrame, folder: str) -> DataFrame:
+    """Add `header`, the first non-empty line or else empty text, to a `list_files` table."""
+    address = qualified(listing.sparkSession, folder)
+
+    def peek(batches: Batches) -> Batches:
         files, root = _open_folder(address)
 
-        def described(entry: fs.FileInfo) -> tuple[str, int, str]:
-            with closing(_lines(files, entry.path, 0, entry.size)) as lines:
-                return entry.path[len(root) + 1 :], entry.size, next(lines, "")
+        def header_of(name: str) -> str:
+            with closing(_lines(files, f"{root}/{name}")) as lines:
+                return next(lines, "")
 
-        entries = (entry for (path,) in _rows(batches) for entry in _files_at(files, path))
-        yield from _batches(described(entry) for entry in entries if entry.path.endswith(suffix))
+        yield from _batches((*row, header_of(row[0])) for row in _rows(batches))
 
-    useful_tasks = len(unopened) + len(found) // _FILES_PER_TASK + 1
-    tasks = min(useful_tasks, 2 * spark.sparkContext.defaultParallelism)
-    paths = small_table(spark, zip([*unopened, *found]), "path string").repartition(tasks, "path")
-    return materialize(paths.mapInArrow(describe, "source_file string, size bigint, header string"))
+    described = "source_file string, size bigint, modified bigint, header string"
+    return materialize(_spread(listing, listing.count()).mapInArrow(peek, described))
 
 
-def read_lines(listing: DataFrame, folder: str) -> DataFrame:
-    """The non-empty lines of the files in a `list_files` table, some thousand to a row.
+def _spread(entries: DataFrame, count: int) -> DataFrame:
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, cores), ceil(count / _ENTRIES_PER_TASK))
+    return entries.repartition(tasks, "source_file") if tasks > 1 else entries
 
-    Columns: `source_file`, `header`, `lines`, and `first_line_no`, by which the header is line 0.
-    A large file is read in slices by many tasks, after they have counted each slice's lines.
+
+def read_lines(listing: DataFrame, folder: str, suffix: str, prepare: Step) -> DataFrame:
+    """The non-empty lines of all files with a suffix, whose `with_headers` table is `listing`.
+
+    Columns: `source_file`, `header`, `first_line_no` and `lines`. The header is line 0. `prepare`
+    may filter by `header` or add columns derived from it, and is not run for every line.
     """
     spark = listing.sparkSession
-    address = qualified(spark, folder)
-    step = int(spark.conf.get(SLICE_BYTES_SETTING, str(_SLICE_BYTES)))
-    total, largest = listing.selectExpr("sum(size)", "max(size)").first()
-    tasks = max(spark.sparkContext.defaultParallelism, ceil((total or 0) / _TASK_BYTES))
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_WHOLE_FILE_BYTES)))
+    odd_count, large_count = listing.selectExpr(
+        f"count_if({_HAS_ODD_NAME})", f"count_if(size > {limit} AND NOT {_HAS_ODD_NAME})"
+    ).first()
+    whole_files = _scan(spark, folder, suffix, f"<= {limit}", wholetext=True).selectExpr(
+        "source_file",
+        f"{csv_text.first_line('value')} AS header",
+        "0L AS first_line_no",
+        f"{csv_text.lines('value')} AS lines",
+    )
+    parts = [prepare(whole_files)]
+    if large_count:
+        parts.append(_numbered(_scan(spark, folder, suffix, f"> {limit}", lineSep="\n"), prepare))
+    if odd_count:
+        odd = _spread(listing.where(_HAS_ODD_NAME).select("source_file", "header"), odd_count)
+        parts.append(prepare(_read_directly(odd, qualified(spark, folder))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _scan(spark: SparkSession, folder: str, suffix: str, size: str, **options: object) -> DataFrame:
+    """Spark's text source over the ordinarily named files whose size meets a condition."""
+    scheme_and_host = r"\A[^/]*(//[^/]*)?"
+    root = re.sub(scheme_and_host, "", qualified(spark, folder)).rstrip("/")
+    path = f"regexp_replace(_metadata.file_path, r'{scheme_and_host}', '')"
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", **options)
+    return (
+        reader.format("text")
+        .load(without_wildcards(folder))
+        .where(f"_metadata.file_size {size}")
+        .selectExpr(
+            f"substring(url_decode(replace({path}, '+', '%2B')), {len(root) + 2}) AS source_file",
+            "_metadata.file_block_start AS split",
+            "value",
+        )
+        .where(f"NOT {_HAS_ODD_NAME}")
+    )
 
-    def count(batches: Batches) -> Batches:
-        files, root = _open_folder(address)
 
-        def counted(name: str, size: int, header: str, start: int) -> tuple[str, str, int, int]:
-            # Nothing follows a file's last slice, so its count isn't needed.
-            is_last = start + step >= size
-            lines = () if is_last else _lines(files, f"{root}/{name}", start, start + step)
-            return name, header, start, sum(1 for _ in lines)
+def _numbered(raw_lines: DataFrame, prepare: Step) -> DataFrame:
+    """Number the lines of files that many tasks read in splits, without shuffling the lines.
+
+    Each task counts its own. That is stored with the lines, and gives every split its offset.
+    """
+    lines = stage(
+        raw_lines.selectExpr("source_file", "split", r"trim(TRAILING '\r' FROM value) AS line")
+        .where("line != ''")
+        .selectExpr("*", "monotonically_increasing_id() AS place")
+    )
+    in_file = "OVER (PARTITION BY source_file ORDER BY split)"
+    splits = materialize(
+        lines.groupBy("source_file", "split")
+        .agg(*columns(line_count="count(*)", place="min(place)"))
+        .selectExpr("*", f"sum(line_count) {in_file} - line_count - place AS shift")
+    )
+    openings = Lookup(splits.where("place + shift = 0").select("place"), ["place"])
+    headers = openings.join(lines, "left_semi").selectExpr("source_file", "line AS header")
+    offsets = splits.select("source_file", "split", "shift").join(headers, "source_file")
+    return (
+        Lookup(prepare(offsets), ["source_file", "split"])
+        .join(lines)
+        .selectExpr("*", "place + shift AS first_line_no", "array(line) AS lines")
+        .drop("split", "line", "place", "shift")
+    )
 
-        yield from _batches(counted(*row) for row in _rows(batches))
 
+def _read_directly(listing: DataFrame, address: str) -> DataFrame:
     def read(batches: Batches) -> Batches:
         files, root = _open_folder(address)
         yield from _batches(
-            (name, header, first_line_no + part * _LINES_PER_ROW, lines)
-            for name, header, start, first_line_no in _rows(batches)
-            for part, lines in enumerate(
-                batched(_lines(files, f"{root}/{name}", start, start + step), _LINES_PER_ROW)
-            )
+            (name, header, part * _LINES_PER_ROW, lines)
+            for name, header in _rows(batches)
+            for part, lines in enumerate(batched(_lines(files, f"{root}/{name}"), _LINES_PER_ROW))
         )
 
-    slices = listing.selectExpr(
-        "source_file", "size", "header", f"explode(sequence(0L, size, {step})) AS start"
-    )
-    first_line_no = "0L"
-    if (largest or 0) >= step:
-        slices = slices.repartition(tasks, "source_file", "start").mapInArrow(
-            count, "source_file string, header string, start bigint, lines bigint"
-        )
-        first_line_no = "sum(lines) OVER (PARTITION BY source_file ORDER BY start) - lines"
-    return (
-        slices.selectExpr("source_file", "header", "start", f"{first_line_no} AS first_line_no")
-        .repartition(tasks, "source_file", "start")
-        .mapInArrow(
-            read, "source_file string, header string, first_line_no bigint, lines array<string>"
-        )
-    )
+    text = "source_file string, header string, first_line_no bigint, lines array<string>"
+    return listing.mapInArrow(read, text)
 
 
 def write_files(pieces: DataFrame, folder: str, header: str = "") -> None:
@@ -194,24 +251,11 @@ def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
     return files, root.rstrip("/")
 
 
-def _files_at(files: fs.FileSystem, path: str) -> list[fs.FileInfo]:
-    entry = files.get_file_info(path)
-    is_folder = entry.type == fs.FileType.Directory
-    entries = files.get_file_info(fs.FileSelector(path, recursive=True)) if is_folder else [entry]
-    return [entry for entry in entries if entry.is_file]
-
-
-def _lines(files: fs.FileSystem, path: str, start: int, end: int) -> Iterator[str]:
-    """The non-empty lines that begin in a range of bytes, without their line ends."""
+def _lines(files: fs.FileSystem, path: str) -> Iterator[str]:
+    """The non-empty lines of a file, without their line ends."""
     with BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
-        position = 0
-        if start:
-            stream.seek(start - 1)
-            position = start - 1 + len(stream.readline())
-        while position < end and (raw := stream.readline()):
-            line = (raw if position else raw.removeprefix(_BYTE_ORDER_MARK)).rstrip(b"\r\n")
-            position += len(raw)
-            if line:
+        for place, raw in enumerate(stream):
+            if line := (raw if place else raw.removeprefix(_BYTE_ORDER_MARK)).rstrip(b"\r\n"):
                 yield line.decode(errors="replace")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinemill.functions.csv_text import escaped
 from kinemill.functions.sql import columns, literal
 from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA
+from kinemill.sources.storage import Versions
 
 # RFC 4180 quoting, with white space kept as it is.
 _CSV_OPTIONS = {
@@ -41,8 +42,8 @@ def export_by_subject(samples: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples that `export_by_subject` wrote."""
-    return read_csv(spark, folder, SAMPLE_SCHEMA)
+    """The samples that `export_by_subject` wrote; of an output folder, those of its last run."""
+    return read_csv(spark, next(Versions(spark, folder).newest_first(), folder), SAMPLE_SCHEMA)
 
 
 def write_matrices(

@@ -5,12 +5,14 @@ Everything goes through the session's Hadoop file system, so a path means what i
 """
 
 import atexit
+import hashlib
 import json
+import re
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -18,6 +20,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = ".done"
+_RUN = "run"
+# The name of a complete run's marker; its group is the name of the run's folder.
+RUN_MARKER = rf"\A(\d{{9}}-\w+-{_RUN}){re.escape(_FINISHED)}\z"
+_CONTENTS = "_contents.json"
 _choosing_checkpoint_folder = threading.Lock()
 
 
@@ -32,6 +38,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def without_wildcards(path: str) -> str:
+    """A path as Spark's readers need it, which would take some characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path, on the same file system, at which nothing lies yet."""
+    (files, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a small dictionary as a new UTF-8 JSON file."""
     files, location = _locate(spark, path)
@@ -59,9 +84,7 @@ def rename_new_files(spark: SparkSession, folder: str, suffix: str, new_suffix:
     files, location = _locate(spark, folder)
     for entry in files.listStatus(location):
         if (name := entry.getPath().getName()).endswith(suffix):
-            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(suffix)}{new_suffix}")
-            if not files.rename(entry.getPath(), renamed):
-                raise OSError(f"Could not rename {name} in {folder}")
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(suffix)}{new_suffix}")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -121,39 +144,63 @@ class Versions:
     """Numbered, write-once folders below a root, for one writer at a time.
 
     A folder counts once a marker file stands beside it. Readers therefore never see a partial
-    version, nothing has to be renamed, and a failed run leaves the previous version intact.
+    version, and a failed run leaves the previous version intact. The root is listed once, so a
+    writer's work doesn't grow with its age; a reader calls `reload` to see what came since.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-
-    def finished(self) -> dict[int, str]:
-        """The folder of each finished version, oldest first."""
-        files, location = _locate(self._spark, self._root)
-        entries = files.listStatus(location) if files.exists(location) else []
-        names = sorted(entry.getPath().getName() for entry in entries)
-        return {
-            int(number): f"{self._root}/{name.removesuffix(_FINISHED)}"
-            for name in names
-            if name.endswith(_FINISHED) and (number := name.partition("-")[0]).isdecimal()
-        }
+        self._changing = threading.Lock()
+        self.reload()
+
+    def reload(self) -> None:
+        """List the root again."""
+        files, markers = _locate(self._spark, f"{without_wildcards(self._root)}/*{_FINISHED}")
+        with self._changing:
+            names = sorted(entry.getPath().getName() for entry in files.globStatus(markers) or [])
+            self._finished = [
+                (int(number), f"{self._root}/{name.removesuffix(_FINISHED)}")
+                for name in names
+                if (number := name.partition("-")[0]).isdecimal()
+            ]
+
+    def newest_first(self, before: int | None = None) -> Iterator[str]:
+        """The folders of all finished versions, or of those below a number."""
+        return (at for number, at in reversed(self._finished) if before is None or number < before)
 
     def last_number(self) -> int:
         """The number of the newest finished version, or -1 if there is none."""
-        return max(self.finished(), default=-1)
+        return self._finished[-1][0] if self._finished else -1
+
+    def folder_for(self, number: int, identity: str, kind: str) -> str:
+        """Where a version lies."""
+        return f"{self._root}/{number:09d}-{identity}-{kind}"
+
+    def finish(self, number: int, folder: str) -> None:
+        """Make a complete folder the newest version."""
+        files, location = _locate(self._spark, folder)
+        with self._changing:
+            files.create(location.suffix(_FINISHED), False).close()
+            self._finished.append((number, folder))
 
     @contextmanager
     def writing(self, number: int, kind: str) -> Iterator[str]:
         """A new folder that becomes version `number` if the block ends without an error."""
-        folder = f"{self._root}/{number:09d}-{uuid.uuid4().hex[:12]}-{kind}"
-        files, location = _locate(self._spark, folder)
-        try:
+        folder = self.folder_for(number, uuid.uuid4().hex[:12], kind)
+        with _removed_on_failure(self._spark, folder):
             yield folder
-        except Exception:
-            files.delete(location, True)
-            raise
-        files.create(location.suffix(_FINISHED), False).close()
+        self.finish(number, folder)
+
+
+@contextmanager
+def _removed_on_failure(spark: SparkSession, new_folder: str) -> Iterator[None]:
+    files, location = _locate(spark, new_folder)
+    try:
+        yield
+    except BaseException:
+        files.delete(location, True)
+        raise
 
 
 @contextmanager
@@ -163,13 +210,62 @@ def new_run(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
     Without an `output_dir` the outputs go to a scratch folder.
     """
     runs = Versions(spark, output_dir or scratch_folder(spark))
-    with runs.writing(runs.last_number() + 1, "run") as folder:
+    with runs.writing(runs.last_number() + 1, _RUN) as folder:
         yield folder
 
 
+def identity_of(*parts: object) -> str:
+    """A short name for a job, its input and its settings."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def run_once(
+    spark: SparkSession, output_dir: str | None, identity: str, produce: Callable[[str], None]
+) -> str:
+    """The folder of the run with this identity, which is produced unless it is the latest already.
+
+    The outputs are drafted elsewhere and moved in whole. So however often a job is killed or run
+    again, `output_dir` gains one complete copy and nothing else. Only if it is on another file
+    system than the checkpoint folder does a killed run leave its draft there, below `_drafts`.
+    """
+    runs = Versions(spark, output_dir := output_dir or scratch_folder(spark))
+    number = runs.last_number()
+    if (latest := next(runs.newest_first(), None)) == runs.folder_for(number, identity, _RUN):
+        return latest
+    while True:
+        folder = runs.folder_for(number := number + 1, identity, _RUN)
+        if not exists(spark, folder):
+            draft = f"{_drafts_folder(spark, output_dir)}/draft-{uuid.uuid4().hex}"
+            with _removed_on_failure(spark, draft):
+                produce(draft)
+                write_document(spark, f"{draft}/{_CONTENTS}", {"files": _file_count(spark, draft)})
+                move(spark, draft, folder)
+        elif not _arrived_whole(spark, folder):
+            continue
+        runs.finish(number, folder)
+        return folder
+
+
+def _drafts_folder(spark: SparkSession, output_dir: str) -> str:
+    shared = _checkpoint_folder(spark)
+    first, second = (_locate(spark, folder)[0].getUri() for folder in (shared, output_dir))
+    return shared if first.equals(second) else f"{output_dir}/_drafts"
+
+
+def _arrived_whole(spark: SparkSession, folder: str) -> bool:
+    """Whether a run was stopped only after its move, which an object store does file by file."""
+    if not exists(spark, contents := f"{folder}/{_CONTENTS}"):
+        return False
+    return _file_count(spark, folder) > read_document(spark, contents)["files"]
+
+
+def _file_count(spark: SparkSession, folder: str) -> int:
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getFileCount()
+
+
 def latest_run(spark: SparkSession, output_dir: str) -> str:
     """The folder of the last complete run below `output_dir`."""
-    runs = Versions(spark, output_dir).finished()
-    if not runs:
-        raise FileNotFoundError(f"No complete run below {output_dir}")
-    return runs[max(runs)]
+    if latest := next(Versions(spark, output_dir).newest_first(), None):
+        return latest
+    raise FileNotFoundError(f"No complete run below {output_dir}")

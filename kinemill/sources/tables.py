@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tune(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> Row:
+    """A table's `size` in bytes, and a `fingerprint` that changes with any of its files."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return (
+        reader.load(f"{data_dir}/{name}.parquet")
+        .selectExpr(
+            "coalesce(sum(length), 0) AS size",
+            "bit_xor(xxhash64(path, length, modificationTime)) AS fingerprint",
+        )
+        .first()
+    )
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as model parameters, as a table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

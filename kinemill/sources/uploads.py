@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 
 from kinemill.functions import csv_text
 from kinemill.functions.sql import columns
+from kinemill.operators.joins import Lookup
 from kinemill.sources.folders import write_files
 from kinemill.sources.recordings import CSV_SUFFIX
 
-# Older versions can arrive later, so the time of saving decides before the order of arrival.
-VERSION = "struct(modified_at, upload_id)"
-
 
 def csv_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads of CSV files, with the path as `source_file` and their `header`."""
@@ -20,10 +18,18 @@ def csv_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def latest(uploads: DataFrame, *kept: str, path: str = "source_file") -> DataFrame:
-    """The path and the `kept` columns of each path's latest upload."""
-    newest = f"max_by(struct({', '.join(kept)}), {VERSION})"
-    return uploads.groupBy(path).agg(*columns(newest=newest)).select(path, "newest.*")
+def latest_versions(uploads: DataFrame, path: str = "source_file") -> DataFrame:
+    """The `modified_at` and `upload_id` of each path's latest upload."""
+    # Older versions can arrive later, so the time of saving decides before the order of arrival.
+    newest = columns(newest="max(struct(modified_at, upload_id))")
+    return uploads.groupBy(path).agg(*newest).select(path, "newest.*")
+
+
+def latest(uploads: DataFrame) -> DataFrame:
+    """Each path's latest upload. The choice is made without reading any contents."""
+    newest = latest_versions(uploads, "file_path")
+    outdated = uploads.select("upload_id").join(newest, "upload_id", "left_anti")
+    return Lookup(outdated, ["upload_id"]).join(uploads, "left_anti")
 
 
 def as_text(uploads: DataFrame) -> DataFrame:
@@ -35,5 +41,5 @@ def as_text(uploads: DataFrame) -> DataFrame:
 
 def restore_inbox(uploads: DataFrame, folder: str) -> None:
     """Write the latest upload of every path as a file below a folder."""
-    newest = latest(uploads, "content", path="file_path")
-    write_files(newest.selectExpr("file_path AS path", "0 AS position", "content AS text"), folder)
+    files = latest(uploads).selectExpr("file_path AS path", "0 AS position", "content AS text")
+    write_files(files, folder)

@@ -1,31 +1,44 @@
 """A stored table in which the rows of a key can be replaced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinemill.functions.sql import columns
-from kinemill.operators.joins import Lookup
-from kinemill.sources.storage import Versions
+from kinemill.operators.joins import join_on
+from kinemill.session import concurrently
+from kinemill.sources.storage import Versions, read_document, write_document
 from kinemill.sources.tables import small_table
 
+BUCKETS_SETTING = "spark.kinemill.buckets"
 _SNAPSHOT, _CHANGE = "snapshot", "change"
+_LAYOUT = "layout.json"
 
 
 class KeyedTable:
     """Parquet rows under a key, kept as a snapshot and the changes since.
 
-    An upsert writes only the new rows and the keys they replace, so its cost follows the change
-    and not the table. After `max_changes` of them the next writes a fresh snapshot, and older
-    folders are no longer read.
+    An upsert writes only the new rows and the keys they replace. Rows are partitioned by a hash of
+    `bucket_by`, by default the key, so that looking up a few values reads a few buckets. After
+    `max_changes` upserts the next writes a fresh snapshot, and older folders are no longer read.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, key: str, max_changes: int = 32
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: str,
+        bucket_by: str | None = None,
+        max_changes: int = 32,
     ) -> None:
         self._spark = spark
         self._versions = Versions(spark, root)
-        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, _version bigint, _bucket int"
         self._key = key
+        self._bucket_by = bucket_by or key
         self._max_changes = max_changes
 
     def last_version(self) -> int:
@@ -33,18 +46,21 @@ class KeyedTable:
         return self._versions.last_number()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from just before a version."""
-        folders = self._folders(before)
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, _version bigint")
-        rows = reader.parquet(*(f"{folder}/rows" for folder in folders))
-        if len(folders) > 1:
-            keys = reader.parquet(*(f"{folder}/keys" for folder in folders[1:]))
-            replaced = keys.groupBy(self._key).agg(*columns(_current="max(_version)"))
-            rows = Lookup(replaced, [self._key]).join(rows, "left")
-            rows = rows.where("_current IS NULL OR _version = _current")
-        return rows.drop("_version", "_current")
+        """All current rows, or all from just before a version."""
+        self._versions.reload()
+        return self._live_rows(before).select(*self._columns)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for the `bucket_by` values in `wanted`, which is read twice."""
+        rows, wanted = self._live_rows(before), wanted.select(self._bucket_by)
+        if self._layers(before):
+            buckets = [str(row[0]) for row in wanted.select(self._bucket()).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
+        return join_on(rows, wanted, [self._bucket_by], "left_semi").select(*self._columns)
+
+    def last_upserted(self) -> DataFrame:
+        """The rows that the newest upsert brought."""
+        return self._part(self._layers(None)[:1], "rows").select(*self._columns)
 
     def upsert(self, version: int, rows: DataFrame, keys: DataFrame) -> None:
         """Replace all rows of `keys`, which must cover those of `rows`, atomically.
@@ -53,23 +69,58 @@ class KeyedTable:
         """
         if version <= self.last_version():
             return
-        rows = rows.selectExpr(*StructType.fromDDL(self._schema).names)
-        keys = keys.select(self._key)
-        stamp = f"{version}L AS _version"
-        layers = len(self._folders(version))
-        if layers > self._max_changes:
-            untouched = Lookup(keys.distinct(), [self._key]).join(self.read(), "left_anti")
-            rows = rows.unionByName(untouched)
-        kind = _CHANGE if 0 < layers <= self._max_changes else _SNAPSHOT
+        stamp = F.lit(version).cast("long").alias("_version")
+        keys = keys.select(self._key, stamp)
+        rows = rows.select(*self._columns, stamp, self._bucket().alias("_bucket"))
+        layers = len(self._layers(version))
+        kind = _SNAPSHOT if layers > self._max_changes else _CHANGE
+
+        def write(part: str, table: DataFrame) -> None:
+            by_bucket = table.hint("rebalance", "_bucket").write.partitionBy("_bucket")
+            by_bucket.parquet(f"{folder}/{part}")
+
+        def write_rest() -> None:
+            if kind == _SNAPSHOT:
+                write("kept", join_on(self._live_rows(version), keys, [self._key], "left_anti"))
+            elif layers:
+                keys.write.parquet(f"{folder}/keys")
+
         with self._versions.writing(version, kind) as folder:
-            rows.selectExpr("*", stamp).write.parquet(f"{folder}/rows")
-            if kind == _CHANGE:
-                keys.selectExpr("*", stamp).write.parquet(f"{folder}/keys")
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The last snapshot and the changes after it."""
-        folders: list[str] = []
-        for version, folder in self._versions.finished().items():
-            if before is None or version < before:
-                folders = [folder] if folder.endswith(_SNAPSHOT) else [*folders, folder]
-        return folders
+            write_document(self._spark, f"{folder}/{_LAYOUT}", {"buckets": self._buckets})
+            concurrently(self._spark, lambda: write("rows", rows), write_rest)
+
+    @cached_property
+    def _buckets(self) -> int:
+        """As many as the table started with; by default one per core of that cluster."""
+        if newest := next(self._versions.newest_first(), None):
+            return read_document(self._spark, f"{newest}/{_LAYOUT}")["buckets"]
+        cores = self._spark.sparkContext.defaultParallelism
+        return int(self._spark.conf.get(BUCKETS_SETTING, str(cores)))
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self._bucket_by}), {self._buckets}))")
+
+    def _layers(self, before: int | None) -> list[str]:
+        """The folders from the newest back to the last snapshot."""
+        layers = []
+        for folder in self._versions.newest_first(before):
+            layers.append(folder)
+            if folder.endswith(_SNAPSHOT):
+                break
+        return layers
+
+    def _part(self, folders: list[str], name: str) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._stored_schema)
+        reader = self._spark.read.schema(self._stored_schema)
+        return reduce(DataFrame.union, (reader.parquet(f"{folder}/{name}") for folder in folders))
+
+    def _live_rows(self, before: int | None) -> DataFrame:
+        layers = self._layers(before)
+        rows = self._part(layers, "rows")
+        if layers and layers[-1].endswith(_SNAPSHOT):
+            rows = rows.union(self._part(layers[-1:], "kept"))
+        if len(layers) <= 1:
+            return rows
+        keys = self._part(layers[:-1], "keys").selectExpr(f"{self._key} _key", "_version _later")
+        return rows.join(keys, F.expr(f"{self._key} <=> _key AND _version < _later"), "left_anti")

@@ -1,90 +1,89 @@
 """Where streams come from: a folder that fills with Parquet files, or a replayed archive."""
 
-import threading
-from collections.abc import Callable, Mapping
-from itertools import pairwise
+from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from kinemill.functions.sql import array_of
 from kinemill.session import tune
-from kinemill.sources.storage import scratch_folder, staged
+from kinemill.sources.storage import Versions, exists, move, read_document, write_document
 
-REPLAY_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.kinemill.batchBytes"
 _BATCH_BYTES = 64 * 2**30
-# The rows of a replayed batch that one partition of stream state has to remember.
-_STATE_ROWS = 1_000_000
-_starting = threading.Lock()
+_FILE_BYTES = 64 * 2**20
+_MIN_DELIVERIES = 3
+_PLAN = "plan.json"
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = _BATCH_BYTES
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first, in batches of a bounded size."""
-    reader = tune(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    """The Parquet files that appear below a folder, oldest first, in batches of a bounded size.
+
+    The files may overlap in time. The streaming jobs give the same results however they are split.
+    """
+    reader = tune(spark).readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes or _batch_bytes(spark)).parquet(folder)
 
 
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands every micro-batch, with its number, to `handle`.
-
-    The batch is computed once, into shared storage, and read by the stream's original session:
-    the session of a stateful stream has no adaptive execution, which skewed joins rely on.
-    """
-    spark = stream.sparkSession
-
-    def run(batch: DataFrame, batch_no: int) -> None:
-        with staged(spark, batch) as rows:
-            handle(rows, batch_no)
-
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/progress")
+    """A writer that hands every micro-batch, with its number, to `handle`."""
+    writer = stream.writeStream.foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{folder}/progress")
 
 
 def replay(
     archive: DataFrame,
     arrival: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    batches: int = REPLAY_BATCHES,
+    folder: str,
+    archive_bytes: int = 0,
 ) -> None:
     """Run a streaming job over an archived table, as its rows once arrived.
 
-    `arrival` is an integer expression that gives the order. The rows are delivered in batches of
-    similar size, and the job resumes from its checkpoint for each.
+    `arrival` is an expression that gives the order. The archive is cut into deliveries of about the
+    batch size, three at least, which are moved into a feed one by one. All this is kept in
+    `folder`, so calling again after a stop goes on with the delivery that was interrupted.
     """
-    spark = archive.sparkSession
-    shares = array_of(part / batches for part in range(batches + 1))
-    rows, edges = archive.selectExpr("count(*)", f"percentile_approx({arrival}, {shares})").first()
-    partitions = max(spark.sparkContext.defaultParallelism, rows // batches // _STATE_ROWS)
-    options = {
-        # Unlike other shuffles, stream state keeps the partition count that it starts with.
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Such a batch would only drop expired state, which the next delivery does anyway.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    feed = scratch_folder(spark)
-    for after, upto in pairwise([None, *sorted(set((edges or [])[1:-1])), None]):
-        delivery = archive if after is None else archive.where(f"{arrival} > {after}")
-        delivery = delivery if upto is None else delivery.where(f"{arrival} <= {upto}")
-        delivery.write.mode("append").parquet(feed)
-        # The files of one delivery are in no order, so they have to make up a single batch.
-        writer = job(read_feed(spark, feed, archive.schema, batch_bytes=2**63 - 1))
-        _start_with(spark, writer.trigger(availableNow=True), options).awaitTermination()
-
-
-def _start_with(
-    spark: SparkSession, writer: DataStreamWriter, options: Mapping[str, str]
-) -> StreamingQuery:
-    """Start a query, which copies the session's settings, with some of them changed for it."""
-    with _starting:
-        usual = {key: spark.conf.get(key) for key in options}
+    spark, feed = archive.sparkSession, f"{folder}/feed"
+    waiting = _cut_into_deliveries(archive, arrival, f"{folder}/waiting", archive_bytes)
+
+    def drain() -> None:
+        # A delivery is bounded already, and its files make one batch.
+        stream = read_feed(spark, feed, archive.schema, batch_bytes=2**63 - 1)
+        query = job(stream).trigger(availableNow=True).start()
         try:
-            for key, value in options.items():
-                spark.conf.set(key, value)
-            return writer.start()
+            query.awaitTermination()
         finally:
-            for key, value in usual.items():
-                spark.conf.set(key, value)
+            query.stop()
+
+    if exists(spark, feed):
+        drain()
+    for number in range(read_document(spark, f"{waiting}/{_PLAN}")["deliveries"]):
+        if exists(spark, delivery := f"{waiting}/rows/delivery={number}"):
+            move(spark, delivery, f"{feed}/{number:09d}")
+            drain()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+
+
+def _cut_into_deliveries(archive: DataFrame, arrival: str, root: str, archive_bytes: int) -> str:
+    """The folder of an archive's deliveries, each a range of arrivals. It is written once."""
+    spark = archive.sparkSession
+    versions = Versions(spark, root)
+    if versions.last_number() < 0:
+        deliveries = max(_MIN_DELIVERIES, ceil(archive_bytes / _batch_bytes(spark)))
+        files_each = max(1, ceil(archive_bytes / deliveries / _FILE_BYTES))
+        ranges = archive.repartitionByRange(deliveries * files_each, F.expr(arrival))
+        numbered = ranges.selectExpr("*", f"spark_partition_id() DIV {files_each} AS delivery")
+        with versions.writing(0, "deliveries") as folder:
+            numbered.write.partitionBy("delivery").parquet(f"{folder}/rows")
+            write_document(spark, f"{folder}/{_PLAN}", {"deliveries": deliveries})
+    return next(versions.newest_first())

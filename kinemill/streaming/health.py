@@ -7,55 +7,68 @@ from kinemill.functions.numbers import finite
 from kinemill.functions.sql import columns
 from kinemill.operators.trials import SHORTEST_S
 from kinemill.schema import CHANNELS
+from kinemill.sources.storage import staged
 from kinemill.sources.upserts import KeyedTable
 from kinemill.streaming.feeds import for_each_batch
-from kinemill.streaming.readings import IS_LATE, without_repeats
+from kinemill.streaming.readings import IS_LATE, ReadingLog, without_repeats
 
 _SCHEMA = """
     trial_id string, reading_count bigint, late_count bigint, incomplete_count bigint,
     first_event timestamp, last_event timestamp, duration_s double, approx_hz double"""
+# For each total: what one reading adds, and how two parts are combined.
+_TOTALS = {
+    "reading_count": ("1", "sum"),
+    "late_count": (f"int({IS_LATE})", "sum"),
+    "incomplete_count": ("int(has_gap)", "sum"),
+    "first_event": ("event_time", "min"),
+    "last_event": ("event_time", "max"),
+}
 
 
 def trial_health(readings: DataFrame) -> DataFrame:
-    """Length, sampling rate, sensor gaps and late deliveries per trial, of a stream or table."""
+    """Length, sampling rate, sensor gaps and late deliveries per trial of a table of readings."""
+    return _with_rate(_totals(without_repeats(_flagged(readings))))
+
+
+def _flagged(readings: DataFrame) -> DataFrame:
     has_gap = " OR ".join(f"{finite(name)} IS NULL" for name in CHANNELS)
-    flagged = readings.selectExpr(
+    return readings.selectExpr(
         "reading_id", "trial_id", "event_time", "received_at", f"{has_gap} AS has_gap"
     )
+
+
+def _totals(flagged: DataFrame) -> DataFrame:
+    totals = {name: f"{combine}({part})" for name, (part, combine) in _TOTALS.items()}
+    return flagged.groupBy("trial_id").agg(*columns(totals))
+
+
+def _with_rate(totals: DataFrame) -> DataFrame:
     seconds = f"greatest((unix_micros(last_event) - unix_micros(first_event)) / 1e6, {SHORTEST_S})"
-    return (
-        without_repeats(flagged)
-        .groupBy("trial_id")
-        .agg(
-            *columns(
-                reading_count="count(*)",
-                late_count=f"count_if({IS_LATE})",
-                incomplete_count="count_if(has_gap)",
-                first_event="min(event_time)",
-                last_event="max(event_time)",
-            )
-        )
-        .selectExpr("*", f"IF(reading_count > 1, {seconds}, NULL) AS duration_s")
-        .selectExpr("*", "(reading_count - 1) / duration_s AS approx_hz")
-    )
+    timed = totals.selectExpr("*", f"IF(reading_count > 1, {seconds}, NULL) AS duration_s")
+    return timed.selectExpr("*", "(reading_count - 1) / duration_s AS approx_hz")
 
 
 class HealthMonitor:
     """A streaming job that keeps one stored `trial_health` row per trial."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self._folder = folder
+        self._log = ReadingLog(spark, f"{folder}/readings")
         self._table = KeyedTable(spark, f"{folder}/trials", _SCHEMA, "trial_id")
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
-        """The job on a stream of readings in the order of receipt, ready to be started."""
-        writer = for_each_batch(trial_health(readings), self._folder, self._store)
-        return writer.outputMode("update")
+        """The job on a stream of readings in any order, ready to be started."""
+        return for_each_batch(_flagged(readings), self._folder, self._add)
 
     def results(self) -> DataFrame:
         """The stored table."""
         return self._table.read()
 
-    def _store(self, changed: DataFrame, batch_no: int) -> None:
-        if not changed.isEmpty():
-            self._table.upsert(batch_no, changed, changed)
+    def _add(self, batch: DataFrame, batch_no: int) -> None:
+        readings, _ = self._log.admit(batch, batch_no)
+        combined = {name: f"{combine}({name})" for name, (_, combine) in _TOTALS.items()}
+        with staged(self._spark, _totals(readings)) as added:
+            so_far = self._table.look_up(added, before=batch_no).select(*added.columns)
+            totals = so_far.union(added).groupBy("trial_id").agg(*columns(combined))
+            self._table.upsert(batch_no, _with_rate(totals), added)

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinemill.operators.cleaning import clean
+from kinemill.operators.joins import Lookup
 from kinemill.schema import SAMPLE_SCHEMA
+from kinemill.session import concurrently
 from kinemill.sources.recordings import check_headers, parse_samples
-from kinemill.sources.storage import Versions, materialize
+from kinemill.sources.storage import Versions, staged
 from kinemill.sources.tables import small_table
-from kinemill.sources.uploads import as_text, csv_uploads, latest
+from kinemill.sources.uploads import as_text, csv_uploads, latest_versions
 from kinemill.sources.upserts import KeyedTable
 from kinemill.streaming.feeds import for_each_batch
 
-_LOG_SCHEMA = """
-    source_file string, upload_id bigint, modified_at timestamp,
+_VERSION_SCHEMA = "source_file string, modified_at timestamp, upload_id bigint"
+_LOG_SCHEMA = f"""{_VERSION_SCHEMA},
     missing_count int, missing_columns string, accepted boolean, batch_no bigint"""
 
 
@@ -24,6 +26,7 @@ class UploadIngest:
         self._spark = spark
         self._folder = folder
         self._log = Versions(spark, f"{folder}/uploads")
+        self._latest = KeyedTable(spark, f"{folder}/latest", _VERSION_SCHEMA, "source_file")
         schema = f"{SAMPLE_SCHEMA}, extra_columns map<string, string>"
         self._samples = KeyedTable(spark, f"{folder}/samples", schema, "source_file")
 
@@ -37,19 +40,27 @@ class UploadIngest:
 
     def upload_log(self) -> DataFrame:
         """Every CSV upload so far, with the required columns it lacks and whether it is valid."""
-        folders = self._log.finished().values()
-        if not folders:
+        self._log.reload()
+        if not (folders := list(self._log.newest_first())):
             return small_table(self._spark, [], _LOG_SCHEMA)
         return self._spark.read.schema(_LOG_SCHEMA).parquet(*folders)
 
-    def _ingest(self, uploads: DataFrame, batch_no: int) -> None:
+    def _ingest(self, batch: DataFrame, batch_no: int) -> None:
+        with staged(self._spark, batch) as uploads:
+            known = self._latest.look_up(uploads, before=batch_no)
+            newest = latest_versions(uploads.select(*known.columns).union(known))
+            superseding = Lookup(newest.join(known, "upload_id", "left_anti"), ["upload_id"])
+            usable = superseding.join(uploads.where("accepted"), "left_semi")
+            samples = clean(parse_samples(as_text(usable)))
+            concurrently(
+                self._spark,
+                lambda: self._record(uploads, batch_no),
+                lambda: self._latest.upsert(batch_no, superseding.table, superseding.table),
+                lambda: self._samples.upsert(batch_no, samples, superseding.table),
+            )
+
+    def _record(self, uploads: DataFrame, batch_no: int) -> None:
         if batch_no > self._log.last_number():
             entries = uploads.selectExpr("* EXCEPT (content, header)", f"{batch_no}L AS batch_no")
             with self._log.writing(batch_no, "uploads") as folder:
                 entries.write.parquet(folder)
-        paths = uploads.select("source_file").distinct()
-        history = self.upload_log().join(paths, "source_file", "left_semi")
-        newest = latest(history, "upload_id", "batch_no")
-        superseding = materialize(newest.where(f"batch_no = {batch_no}"))
-        usable = uploads.where("accepted").join(superseding, "upload_id", "left_semi")
-        self._samples.upsert(batch_no, clean(parse_samples(as_text(usable))), superseding)

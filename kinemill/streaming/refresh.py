@@ -2,44 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinemill.functions.sql import columns
 from kinemill.operators.feature_sets import FeatureSet
 from kinemill.operators.features import window_features
 from kinemill.operators.joins import Lookup
-from kinemill.schema import SAMPLE_SCHEMA, doubles
+from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA, doubles
 from kinemill.settings import DEFAULTS, Settings
+from kinemill.sources.storage import materialize, staged
 from kinemill.sources.upserts import KeyedTable
 
 _WINDOW_SCHEMA = """
     trial_id string, window_start_idx bigint, subject_id string, label string, risk_label string,
     session_phase string, rpe double, load_level string, label_quality string, motion_phase string,
     motion_phase_purity double, window_start_ms double, window_end_ms double"""
+_CONTENTS_SCHEMA = "source_file string, trial_id string, row_count bigint, digest bigint"
 
 
 class FeatureStore:
-    """All samples so far, by file, and their feature table, by trial.
+    """All samples so far, which trials each file holds, and the feature table.
 
     A new file can hold earlier timestamps and shift every window of a trial, so the trials that a
-    load touches are redone as a whole. No other trial is recomputed or rewritten.
+    load touches are redone as a whole. Only their buckets of the samples are read, and no other
+    trial is recomputed or rewritten.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, recipe: FeatureSet, settings: Settings = DEFAULTS
     ) -> None:
+        self._spark = spark
         self._recipe = recipe
         self._settings = settings
         self._samples = KeyedTable(
-            spark, f"{folder}/samples", f"{SAMPLE_SCHEMA}, load_no bigint", "source_file"
+            spark, f"{folder}/samples", SAMPLE_SCHEMA, "source_file", bucket_by="trial_id"
         )
+        self._files = KeyedTable(spark, f"{folder}/files", _CONTENTS_SCHEMA, "source_file")
         self._features = KeyedTable(
             spark, f"{folder}/features", f"{_WINDOW_SCHEMA}, {doubles(recipe.features)}", "trial_id"
         )
 
     def load(self, samples: DataFrame) -> None:
-        """Take in the cleaned samples of whole files, which replace files of the same name."""
+        """Take in the cleaned samples of whole files, which replace files of the same name.
+
+        A file that is stored already, with the same contents, is skipped.
+        """
         self.catch_up()
+        contents = materialize(_contents(samples))
+        compared = contents.union(self._files.look_up(contents)).groupBy(*contents.columns).count()
+        changed = compared.where("count = 1").select("source_file").distinct()
+        changed = Lookup(changed, ["source_file"])
+        if changed.table.isEmpty():
+            return
         load_no = self._samples.last_version() + 1
-        stamped = samples.selectExpr("*", f"{load_no}L AS load_no")
-        self._samples.upsert(load_no, stamped, samples.select("source_file").distinct())
+        self._samples.upsert(load_no, changed.join(samples, "left_semi"), changed.table)
+        self._files.upsert(load_no, changed.join(contents, "left_semi"), changed.table)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -47,14 +62,22 @@ class FeatureStore:
         load_no = self._samples.last_version()
         if self._features.last_version() >= load_no:
             return
-        samples = self._samples.read()
-        loaded = samples.where(f"load_no = {load_no}").select("source_file", "trial_id").distinct()
-        earlier = self._samples.read(before=load_no).select("source_file", "trial_id").distinct()
-        replaced = earlier.join(loaded, "source_file", "left_semi")
-        touched = Lookup(loaded.union(replaced).select("trial_id").distinct(), ["trial_id"])
-        features = window_features(touched.join(samples, "left_semi"), self._recipe, self._settings)
-        self._features.upsert(load_no, features, touched.table)
+        if self._files.last_version() < load_no:
+            contents = materialize(_contents(self._samples.last_upserted()))
+            self._files.upsert(load_no, contents, contents)
+        loaded = self._files.last_upserted()
+        trials = loaded.union(self._files.look_up(loaded, before=load_no)).select("trial_id")
+        with staged(self._spark, trials.distinct()) as touched:
+            features = window_features(self._samples.look_up(touched), self._recipe, self._settings)
+            self._features.upsert(load_no, features, touched)
 
     def results(self) -> DataFrame:
         """The stored feature table."""
         return self._features.read()
+
+
+def _contents(samples: DataFrame) -> DataFrame:
+    # The hash skips nulls, so it has to be told where they are.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in SAMPLE_COLUMNS)
+    figures = columns(row_count="count(*)", digest=f"bit_xor(xxhash64({cells}))")
+    return samples.groupBy("source_file", "trial_id").agg(*figures)

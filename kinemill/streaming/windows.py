@@ -2,16 +2,19 @@
 
 A reading is *settled* once the gateway clock is more than the allowed delay past its event time:
 nothing on time can come before it any more. A window is delivered when it is full and settled.
-Until then it is *open*, and is cut again with the trial's next readings.
+Until then it is *open*, and is cut again with the trial's next readings, after any pause.
+
+That holds for a feed in the order of receipt. Should a reading turn up that belongs before a
+delivered window after all, its trial is cut anew and the earlier windows are withdrawn.
 
 Open windows are kept in a table and not in per-key stream state. A micro-batch can thus go
 through the batch operators, which spread even one dominant trial over many tasks.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinemill.functions.sql import columns, with_expressions
@@ -20,11 +23,11 @@ from kinemill.operators.joins import Lookup
 from kinemill.operators.windows import LIVE, TICK_COUNT, cut_windows, one_array_per_reading
 from kinemill.schema import READINGS, doubles
 from kinemill.settings import WindowShape
-from kinemill.sources.storage import Versions, staged
+from kinemill.sources.storage import Versions, materialize, staged
 from kinemill.sources.tables import small_table
 from kinemill.sources.upserts import KeyedTable
 from kinemill.streaming.feeds import for_each_batch
-from kinemill.streaming.readings import ARRIVAL, IS_LATE, MAX_DELAY_US, without_repeats
+from kinemill.streaming.readings import IS_LATE, MAX_DELAY_US, ReadingLog, without_repeats
 
 _TICK_FIELDS = ("reading_id", "subject_id", "event_time", *READINGS)
 _WINDOW_SCHEMA = f"""
@@ -32,6 +35,7 @@ _WINDOW_SCHEMA = f"""
     window_start timestamp, window_end timestamp,
     ticks array<struct<sample_idx bigint, reading_id bigint, subject_id string,
                        event_time timestamp, {doubles(READINGS)}>>"""
+_WINDOWS, _CORRECTIONS = "windows", "corrections"
 
 
 class WindowStream:
@@ -39,10 +43,8 @@ class WindowStream:
 
     Micro-batch n is step 2n, and closing the input after it is step 2n + 1. A step delivers its
     windows and then records what is still open. Both are skipped if a retry finds them done.
-
-    By default a trial's unfinished tail is kept for good, as the trial may go on after any pause.
-    With `idle_limit` it is dropped once it is that old, and the trial would resume with a new
-    window. That bounds the readings which a job that runs for months has to keep.
+    Besides its open windows, a trial has a row without ticks that tells how far it is delivered.
+    `finish` must keep `trial_id`.
     """
 
     def __init__(
@@ -51,20 +53,19 @@ class WindowStream:
         folder: str,
         shape: WindowShape,
         finish: Callable[[DataFrame], DataFrame] = one_array_per_reading,
-        idle_limit: timedelta | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._shape = shape
         self._finish = finish
-        self._idle_limit = idle_limit
-        self._is_full = f"{TICK_COUNT} = {shape.size}"
-        self._open = KeyedTable(spark, f"{folder}/open", _WINDOW_SCHEMA, "trial_id")
+        self._log = ReadingLog(spark, f"{folder}/readings")
+        schema = f"{_WINDOW_SCHEMA}, delivered_until timestamp"
+        self._open = KeyedTable(spark, f"{folder}/open", schema, "trial_id")
         self._delivered = Versions(spark, f"{folder}/delivered")
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
-        """The job on a stream of readings in the order of receipt, ready to be started."""
-        return for_each_batch(without_repeats(readings), self._folder, self._advance)
+        """The job on a stream of readings, ready to be started."""
+        return for_each_batch(readings, self._folder, self._advance)
 
     def close(self) -> None:
         """Deliver the full windows that are still waiting, once the input has ended."""
@@ -73,84 +74,92 @@ class WindowStream:
             return
         if self._delivered.last_number() > last_step + 1:
             raise RuntimeError("The last micro-batch is unfinished; resume the stream first")
-        windows = self._open.read()
-        waiting = Lookup(windows.where(self._is_full).select("trial_id").distinct(), ["trial_id"])
-        tails = self._deliver(last_step + 1, waiting.join(windows), settled="true")
-        self._open.upsert(last_step + 1, tails, waiting.table)
+        rows = self._open.last_upserted()
+        windows = rows.where("ticks IS NOT NULL").drop("delivered_until")
+        trials = rows.where("ticks IS NULL").withColumnRenamed("window_start_idx", "resume_at")
+        self._conclude(last_step + 1, windows, trials, settled="true")
 
     def results(self) -> DataFrame:
-        """Everything that has been delivered so far."""
-        folders = self._delivered.finished().values()
-        if not folders:
+        """Everything that has been delivered so far, and not withdrawn."""
+        self._delivered.reload()
+        if not (folders := list(self._delivered.newest_first())):
             return self._finish(small_table(self._spark, [], _WINDOW_SCHEMA))
-        return self._spark.read.parquet(*folders)
+        rows = self._spark.read.parquet(*(f"{folder}/rows" for folder in folders))
+        if withdrawals := [f"{at}/withdrawn" for at in folders if at.endswith(_CORRECTIONS)]:
+            is_outdated = F.expr("trial_id <=> _trial AND _step < _cut_anew_at")
+            rows = rows.join(self._spark.read.parquet(*withdrawals), is_outdated, "left_anti")
+        return rows.drop("_step")
 
-    def _advance(self, arrivals: DataFrame, batch_no: int) -> None:
-        (clock,) = arrivals.selectExpr(f"max({ARRIVAL})").first()
-        if clock is None:
+    def _advance(self, batch: DataFrame, batch_no: int) -> None:
+        step = 2 * batch_no
+        if step <= self._open.last_version():
             return
         if self._delivered.last_number() % 2 == 1:
             # Complete a closing step that was interrupted between its two parts.
             self.close()
-        step = 2 * batch_no
-        on_time = without_nan(arrivals.where(f"NOT ({IS_LATE})"))
-        still_open = self._open.read(before=step)
-        trials = self._trials_to_cut(on_time, still_open)
+        arrivals, clock = self._log.admit(batch, batch_no)
+        readings = _on_time(arrivals)
+        # A trial with a full open window is cut again in every step, so the last one wrote it.
+        waiting = self._open.last_upserted().where("window_end IS NOT NULL")
+        due = readings.select("trial_id").union(waiting.select("trial_id")).distinct()
+        still_open = materialize(self._open.look_up(due))
+        trials = Lookup(_progress(readings, still_open), ["trial_id"])
 
         # Consecutive windows overlap, but their first strides hold each reading exactly once.
-        carried = trials.join(still_open, "left_semi").selectExpr(
-            "trial_id", f"inline(slice(ticks, 1, {self._shape.stride}))"
-        )
-        readings = on_time.selectExpr("trial_id", *_TICK_FIELDS).union(carried.drop("sample_idx"))
+        first_stride = f"inline(slice(ticks, 1, {self._shape.stride}))"
+        carried = still_open.selectExpr("trial_id", first_stride)
+        readings = readings.union(carried.drop("sample_idx"))
+        if corrects := not trials.table.where("starts_over").isEmpty():
+            anew = Lookup(trials.table.where("starts_over"), ["trial_id"])
+            history = _on_time(without_repeats(anew.join(self._log.history(), "left_semi")))
+            readings = anew.join(readings, "left_anti").union(materialize(history))
+
         cut = cut_windows(readings, self._shape, LIVE).pack(_TICK_FIELDS, keep_unfinished=True)
         placed = {"window_start_idx": "window_start_idx + resume_at"}
-        windows = with_expressions(trials.join(cut), placed).drop("resume_at")
+        windows = with_expressions(trials.join(cut), placed).select(*cut.columns)
         with staged(self._spark, windows) as stored:
             settled = f"unix_micros(window_end) < {clock - MAX_DELAY_US}"
-            remaining, changed = self._deliver(step, stored, settled), trials.table
-            if self._idle_limit is not None:
-                untouched = trials.join(still_open, "left_anti")
-                idle = self._places_of_idle(_together(remaining, untouched), clock)
-                remaining = _together(idle.join(remaining, "left_anti"), idle.table)
-                changed = _together(changed, idle.table)
-            self._open.upsert(step, remaining, changed)
-
-    def _trials_to_cut(self, readings: DataFrame, still_open: DataFrame) -> Lookup:
-        """The trials with new readings or a waiting window, and where their open windows begin."""
-        known = still_open.selectExpr(
-            "trial_id", "window_start_idx", "window_end IS NOT NULL AS is_due"
-        )
-        trials = (
-            known.union(readings.selectExpr("trial_id", "NULL", "true"))
-            .groupBy("trial_id")
-            .agg(*columns(resume_at="coalesce(min(window_start_idx), 0)", is_due="bool_or(is_due)"))
-        )
-        return Lookup(trials.where("is_due").drop("is_due"), ["trial_id"])
+            self._conclude(step, stored, trials.table, settled, corrects)
 
-    def _deliver(self, step: int, windows: DataFrame, settled: str) -> DataFrame:
-        """Store the full and settled windows, and return those that stay open."""
-        is_done = f"({self._is_full} AND {settled})"
+    def _conclude(
+        self, step: int, windows: DataFrame, trials: DataFrame, settled: str, corrects: bool = False
+    ) -> None:
+        """Deliver the full and settled windows of some trials, and store what remains of those."""
+        is_done = f"({TICK_COUNT} = {self._shape.size} AND {settled})"
+        done = windows.where(is_done)
         if step > self._delivered.last_number():
-            with self._delivered.writing(step, "windows") as folder:
-                self._finish(windows.where(is_done)).write.parquet(folder)
-        remaining = windows.where(f"NOT {is_done}")
-        if self._shape.stride < self._shape.size:
-            return remaining
-        # Without overlap, a trial may have no tail to tell where it has got to.
-        return _together(remaining, self._places_after(windows.where(is_done)))
-
-    def _places_after(self, windows: DataFrame) -> DataFrame:
-        """For each trial, the window that follows the given ones, as yet without ticks."""
-        following = f"max(window_start_idx) + {self._shape.stride}"
-        last_tick = "try_element_at(ticks, -1)"
-        figures = columns(window_start_idx=following, last_seen=f"max({last_tick}.event_time)")
-        return windows.groupBy("trial_id").agg(*figures)
-
-    def _places_of_idle(self, windows: DataFrame, clock: int) -> Lookup:
-        oldest_kept = clock - MAX_DELAY_US - self._idle_limit // timedelta(microseconds=1)
-        idle = self._places_after(windows).where(f"unix_micros(last_seen) < {oldest_kept}")
-        return Lookup(idle, ["trial_id"])
-
-
-def _together(windows: DataFrame, places: DataFrame) -> DataFrame:
-    return windows.unionByName(places, allowMissingColumns=True)
+            with self._delivered.writing(step, _CORRECTIONS if corrects else _WINDOWS) as folder:
+                self._finish(done).selectExpr("*", f"{step}L _step").write.parquet(f"{folder}/rows")
+                if corrects:
+                    anew = trials.where("starts_over")
+                    anew = anew.selectExpr("trial_id AS _trial", f"{step}L AS _cut_anew_at")
+                    anew.write.parquet(f"{folder}/withdrawn")
+
+        following = f"window_start_idx + {self._shape.stride} AS place"
+        places = (
+            done.selectExpr("trial_id", following, "window_end")
+            .union(trials.select("trial_id", "resume_at", "delivered_until"))
+            .groupBy("trial_id")
+            .agg(*columns(window_start_idx="max(place)", delivered_until="max(window_end)"))
+        )
+        remaining = windows.where(f"NOT {is_done}").unionByName(places, allowMissingColumns=True)
+        self._open.upsert(step, remaining, trials)
+
+
+def _on_time(readings: DataFrame) -> DataFrame:
+    return without_nan(readings.where(f"NOT ({IS_LATE})")).select("trial_id", *_TICK_FIELDS)
+
+
+def _progress(readings: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Per trial: whether it `starts_over`, and if not, how far it is delivered."""
+    known = still_open.selectExpr(
+        "trial_id", "window_start_idx", "delivered_until", "timestamp(NULL) AS event_time"
+    )
+    starts_over = "coalesce(min(event_time) <= max(delivered_until), false)"
+    figures = columns(
+        starts_over=starts_over,
+        resume_at=f"IF({starts_over}, 0, coalesce(min(window_start_idx), 0))",
+        delivered_until=f"IF({starts_over}, NULL, max(delivered_until))",
+    )
+    arrived = readings.selectExpr("trial_id", "NULL", "NULL", "event_time")
+    return known.union(arrived).groupBy("trial_id").agg(*figures)

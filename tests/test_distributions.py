@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from kinemill.operators import distributions
 from kinemill.operators.distributions import histograms, summarize
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING
 from kinemill.operators.profiling import sample_readings
@@ -14,7 +15,7 @@ from tests.comparing import ask, assert_same_rows
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_quartiles_stay_exact_beyond_the_accuracy_of_the_sketch(spark, configure, broadcast_bytes):
+def test_quartiles_of_large_groups_are_exact(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
     values = spark.range(0, 150_002, numPartitions=7).selectExpr(
         """stack(5, 'heavy tail', exp(hash(id) / 1e8), NULL, double(id),
@@ -30,6 +31,25 @@ def test_quartiles_stay_exact_beyond_the_accuracy_of_the_sketch(spark, configure
         assert row[-5:] == pytest.approx(np.quantile(group, [0, 0.25, 0.5, 0.75, 1]), rel=1e-12)
 
 
+@pytest.mark.parametrize("rows", [1_001, 200_002])
+def test_a_task_sorts_no_more_for_a_larger_group(spark, monkeypatch, rows):
+    count_cells, sorted_together = distributions.count_cells, []
+
+    def watched(*arguments):
+        counted = count_cells(*arguments)
+        per_bracket = counted.groupBy("kind", "below").count().collect()
+        sorted_together.extend(row["count"] for row in per_bracket)
+        return counted
+
+    monkeypatch.setattr(distributions, "count_cells", watched)
+    value = "CASE id WHEN 0 THEN double('inf') WHEN 1 THEN -1e308 ELSE tan(id) END"
+    values = spark.range(rows).selectExpr("id DIV 1000000 AS kind", f"{value} AS value")
+    (summary,) = summarize(values, ["kind"], cells=200).collect()
+    expected = np.quantile(values.toArrow()["value"], [0.25, 0.5, 0.75])
+    assert summary[-4:-1] == pytest.approx(expected, rel=1e-12)
+    assert max(sorted_together) <= 201
+
+
 def test_histograms_of_a_constant_and_of_nothing(spark):
     table = spark.range(5).selectExpr("600 AS constant", "double('nan') AS nothing")
     bins = histograms(table, ["constant", "nothing"], 2).orderBy("bin_no").collect()

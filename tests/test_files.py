@@ -2,6 +2,8 @@
 
 import csv
 import json
+import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,19 +13,20 @@ from kinemill.errors import DataWarning, MissingColumnsError
 from kinemill.operators.cleaning import clean
 from kinemill.plans import evaluation, features, ingest, ingest_sql, profiles, spectra
 from kinemill.plans.common import recordings
-from kinemill.sources.folders import SLICE_BYTES_SETTING, list_files, write_files
+from kinemill.sources.folders import WHOLE_FILE_BYTES_SETTING, list_files, write_files
 from kinemill.sources.recordings import RecordingFolder, write_recording_folder
 from kinemill.sources.reports import read_export
 from kinemill.sources.storage import latest_run
 from kinemill.sources.tables import read_table
 from kinemill.sources.uploads import restore_inbox
 from tests.comparing import ask, assert_same_rows, records
-from tests.made_up import INF, trial
+from tests.made_up import HEADER, INF, csv_line, trial
+from tests.stopping import kill_and_run_twice
 
 
 @pytest.fixture(scope="module")
 def inbox(spark, awkward, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("inbox") / "50% full #1")
+    folder = str(tmp_path_factory.mktemp("inbox") / "50% full #1 [a+b]")
     restore_inbox(read_table(spark, awkward, "recording_files"), folder)
     return folder
 
@@ -37,16 +40,28 @@ def csv_rows(path):
         return list(csv.reader(stream))
 
 
-@pytest.mark.parametrize("slice_bytes", [2, 257])
-def test_slicing_files_changes_neither_rows_nor_line_numbers(
-    spark, awkward, inbox, configure, slice_bytes
+@pytest.mark.parametrize("split_bytes", [199, 2**20])
+def test_reading_files_in_splits_changes_neither_rows_nor_line_numbers(
+    spark, awkward, inbox, configure, split_bytes
 ):
-    configure(SLICE_BYTES_SETTING, slice_bytes)
-    assert_same_rows(ingest.ingest_folder(spark, inbox), ask(awkward, ingest_sql.INGESTED_SAMPLES))
+    configure(WHOLE_FILE_BYTES_SETTING, 0)
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    samples = RecordingFolder(spark, inbox).load().drop("extra_columns")
+    assert_same_rows(samples, ask(awkward, ingest_sql.INGESTED_SAMPLES))
 
 
-def test_tasks_list_a_wide_tree(spark, inbox):
-    assert_same_rows(list_files(spark, inbox, ".csv", fan_out=2), list_files(spark, inbox, ".csv"))
+def test_tasks_list_the_whole_tree(spark, inbox):
+    files = (path for path in Path(inbox).rglob("*") if path.is_file())
+    expected = {str(path.relative_to(inbox)): path.stat().st_size for path in files}
+    assert dict(list_files(spark, inbox).select("source_file", "size").collect()) == expected
+
+
+def test_ordinary_files_are_read_without_python_or_a_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line()}")
+    samples = RecordingFolder(spark, str(tmp_path)).load()
+    samples.explain()
+    assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
+    assert samples.select("source_file", "line_no").collect() == [("a.csv", 1)]
 
 
 def test_ingest_keeps_extra_columns_and_reports_what_is_lacking(spark, inbox, tmp_path):
@@ -61,9 +76,11 @@ def test_ingest_keeps_extra_columns_and_reports_what_is_lacking(spark, inbox, tm
     assert rejected["b/100%.csv"] == "label"
 
 
-def test_strict_jobs_name_file_and_columns(spark, awkward, inbox):
-    with pytest.raises(MissingColumnsError, match="b/100%.csv lacks label;"):
-        ingest.ingest_folder(spark, inbox, strict=True)
+def test_strict_jobs_name_file_and_columns(spark, awkward, inbox, tmp_path):
+    with pytest.raises(MissingColumnsError, match="3 of the files: b/100%.csv lacks label;"):
+        ingest.ingest_folder(spark, inbox, str(tmp_path), strict=True)
+    reports = written(spark, tmp_path / "stopped", "rejected_files/*.csv")
+    assert sum(len(csv_rows(report)[1:]) for report in reports) == 3
     with pytest.raises(MissingColumnsError, match="b/100%.csv lacks label;"):
         ingest.required_columns_check(spark, awkward, strict=True)
 
@@ -94,12 +111,26 @@ def test_samples_survive_the_loggers_layout(spark, awkward, tmp_path):
     assert_same_rows(loaded, clean(recordings(spark, awkward)), tolerance=0)
 
 
-def test_other_null_texts_keep_what_would_read_as_null(spark, tables, tmp_path):
-    names = ["NA", "", None]
-    rows = trial("t", 3, subject_id=names.__getitem__, source_file="no suffix")
-    write_recording_folder(recordings(spark, tables(imu_samples=rows)), str(tmp_path), "-")
+def test_the_layout_loses_no_text_and_no_file_name(spark, tables, tmp_path):
+    texts = ["NA", "", None, "two\nlines\r\n", " ", r"\N", r"\n", r"\b", r"\eNA", "\\", "a\r"]
+    names = ["y", "y.csv", "y%", "y%.csv", "y%25", "a+b c.csv", "12:00.csv", ".x/_y", "k=v/é.csv"]
+    odd = dict.fromkeys(("trial_id", "subject_id", "load_level"), texts.__getitem__)
+    rows = [
+        row | {column: how(at) for column, how in odd.items()}
+        for name in names
+        for at, row in enumerate(trial("t", len(texts), source_file=name))
+    ]
+    samples = recordings(spark, tables(imu_samples=rows))
+    write_recording_folder(samples, str(tmp_path))
+    loaded = RecordingFolder(spark, str(tmp_path)).load()
+    assert_same_rows(loaded.drop("extra_columns"), samples, tolerance=0)
+
+
+def test_other_null_texts_keep_what_would_read_as_null(spark, tmp_path):
+    lines = [csv_line(subject_id=name) for name in ("NA", "", "-")]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
     loaded = RecordingFolder(spark, str(tmp_path), null_texts=["-"]).load()
-    assert [row.subject_id for row in loaded.orderBy("line_no").collect()] == names
+    assert [row.subject_id for row in loaded.orderBy("line_no").collect()] == ["NA", "", None]
 
 
 def test_a_long_file_is_joined_from_parts_and_never_replaced(spark, tmp_path):
@@ -128,13 +159,20 @@ def test_an_export_loses_nothing_and_supersedes_the_one_before(spark, tables, tm
         row | {name: how(at) for name, how in odd.items()}
         for at, row in enumerate(trial("t", len(texts), acc_up_x=lambda at: numbers[at % 6]))
     ]
-    ingest.export_subject_files(spark, tables(imu_samples=trial("earlier", 3)), str(tmp_path))
+    earlier = tables(imu_samples=trial("earlier", 3))
+    export = partial(ingest.export_subject_files, spark, earlier, str(tmp_path))
+    kill_and_run_twice(export, tmp_path)
     folder = tables(imu_samples=samples)
     ingest.export_subject_files(spark, folder, str(tmp_path))
 
     assert len(written(spark, tmp_path, "subjects/subject=*")) == len(texts)
-    exported = read_export(spark, f"{latest_run(spark, str(tmp_path))}/subjects")
-    assert_same_rows(exported, recordings(spark, folder), tolerance=0)
+    assert_same_rows(read_export(spark, str(tmp_path)), recordings(spark, folder), tolerance=0)
+
+
+def test_loading_a_folder_of_several_exports_gives_each_row_once(spark, tables, tmp_path):
+    for rows in (3, 5, 5):
+        ingest.export_subject_files(spark, tables(imu_samples=trial("t", rows)), str(tmp_path))
+    assert ingest.ingest_folder(spark, str(tmp_path)).count() == 5
 
 
 def test_the_profile_is_one_nested_document(spark, awkward, tmp_path):

@@ -1,8 +1,9 @@
 """Streams and incremental loads that are stopped at the worst moment, and then resumed."""
 
 from contextlib import contextmanager
-from datetime import timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,18 +12,21 @@ from kinemill.operators.joins import BROADCAST_BYTES_SETTING
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING
 from kinemill.plans import features_sql, ingest_sql, live, live_sql
 from kinemill.plans.common import recordings
+from kinemill.schema import LIVE_SCHEMA
+from kinemill.session import concurrently
 from kinemill.settings import WindowShape
-from kinemill.sources.tables import read_table
-from kinemill.sources.upserts import KeyedTable
-from kinemill.streaming.feeds import read_feed, replay
-from kinemill.streaming.health import HealthMonitor
+from kinemill.sources.tables import read_table, table_files
+from kinemill.sources.upserts import BUCKETS_SETTING, KeyedTable
+from kinemill.streaming.feeds import BATCH_BYTES_SETTING, read_feed, replay
+from kinemill.streaming.health import HealthMonitor, trial_health
 from kinemill.streaming.ingest import UploadIngest
 from kinemill.streaming.readings import ARRIVAL
 from kinemill.streaming.refresh import FeatureStore
 from kinemill.streaming.windows import WindowStream
 from tests import made_up
 from tests.comparing import ask, assert_same_rows
-from tests.made_up import ticks, trial
+from tests.made_up import SMALL_FOREST, ticks, trial
+from tests.stopping import files_below
 
 POSTURE_WINDOW = WindowShape(75, 38)
 EARLY = "received_at < TIMESTAMP '2026-03-02 08:03:20Z'"
@@ -81,7 +85,7 @@ def test_a_dominant_live_trial_is_divided_and_joined_without_broadcast(
     configure(BLOCK_ROWS_SETTING, 50)
     configure(BROADCAST_BYTES_SETTING, 0)
     job = WindowStream(spark, str(tmp_path), POSTURE_WINDOW)
-    replay(read_table(spark, awkward, "live_samples"), ARRIVAL, job.writer, batches=2)
+    replay(read_table(spark, awkward, "live_samples"), ARRIVAL, job.writer, str(tmp_path))
     job.close()
     assert_same_rows(job.results(), ask(awkward, live_sql.LIVE_WINDOWS))
 
@@ -93,26 +97,86 @@ def test_settled_windows_come_at_once_and_a_trial_without_tail_keeps_its_place(
     paused = made_up.live("paused", 10, 0) + made_up.live("paused", 400, 2_000, 1.0)[-10:]
     archive = read_table(spark, tables(live_samples=paused + clock), "live_samples")
     job = WindowStream(spark, str(tmp_path), WindowShape(5, 5))
-    replay(archive, ARRIVAL, job.writer, batches=2)
+    replay(archive, ARRIVAL, job.writer, str(tmp_path))
     assert sorted(row.window_start_idx for row in job.results().collect()) == [0, 5]
     job.close()
     assert sorted(row.window_start_idx for row in job.results().collect()) == [0, 5, 10, 15]
 
 
-@pytest.mark.parametrize(
-    ("idle_limit", "starts"), [(None, [0, 4, 8, 12]), (timedelta(seconds=30), [0, 12])]
-)
-def test_the_tail_of_an_idle_trial_is_dropped_only_on_request(
-    spark, tables, tmp_path, idle_limit, starts
-):
+def test_a_paused_trial_loses_no_window(spark, tables, tmp_path):
     before, after = made_up.live("paused", 10, 0), made_up.live("paused", 400, 2_000, 1.0)[-10:]
     meanwhile = made_up.live(None, 200, 1_000, 1.0)[-10:]
     others = [row | {"trial_id": str(row["reading_id"])} for row in meanwhile]
     archive = read_table(spark, tables(live_samples=before + others + after), "live_samples")
-    job = WindowStream(spark, str(tmp_path), WindowShape(8, 4), idle_limit=idle_limit)
-    replay(archive, ARRIVAL, job.writer)
+    job = WindowStream(spark, str(tmp_path), WindowShape(8, 4))
+    replay(archive, ARRIVAL, job.writer, str(tmp_path))
     job.close()
-    assert sorted(row.window_start_idx for row in job.results().collect()) == starts
+    assert sorted(row.window_start_idx for row in job.results().collect()) == [0, 4, 8, 12]
+
+
+def test_files_that_overlap_in_time_may_come_one_per_batch(spark, awkward, tmp_path):
+    shuffled = pq.read_table(f"{awkward}/live_samples.parquet")
+    (feed := tmp_path / "feed").mkdir()
+    for part in range(3):
+        pq.write_table(shuffled.take(list(range(part, len(shuffled), 3))), feed / f"{part}.parquet")
+
+    def drain(job):
+        stream = read_feed(spark, str(feed), LIVE_SCHEMA, batch_bytes=1)
+        query = job.writer(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert len(query.recentProgress) == 3
+
+    windows = WindowStream(spark, str(tmp_path / "windows"), POSTURE_WINDOW)
+    health = HealthMonitor(spark, str(tmp_path / "health"))
+    concurrently(spark, partial(drain, windows), partial(drain, health))
+    windows.close()
+    assert_same_rows(windows.results(), ask(awkward, live_sql.LIVE_WINDOWS))
+    assert_same_rows(health.results(), ask(awkward, live_sql.TRIAL_HEALTH))
+    assert_same_rows(health.results(), trial_health(read_table(spark, awkward, "live_samples")))
+
+
+def test_every_replayed_job_resumes_after_a_stop_in_its_second_batch(spark, awkward, tmp_path):
+    expected = {
+        live.stream_windows: live_sql.LIVE_WINDOWS,
+        partial(live.stream_posture, settings=SMALL_FOREST): (
+            f"SELECT trial_id, window_start_idx, window_end FROM ({live_sql.LIVE_WINDOWS})"
+        ),
+        live.stream_degradation: live_sql.LIVE_DEGRADATION_SCORES,
+        live.stream_trial_health: live_sql.TRIAL_HEALTH,
+        live.stream_ingest_uploads: ingest_sql.INGESTED_SAMPLES,
+    }
+    jobs = [partial(job, spark, awkward, str(tmp_path)) for job in expected]
+    upsert = KeyedTable.upsert
+
+    def only_the_first(table, version, *arguments):
+        if version:
+            raise OSError("stopped by the test")
+        upsert(table, version, *arguments)
+
+    def stop(job):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", only_the_first)
+        concurrently(spark, *(partial(stop, job) for job in jobs))
+    assert [path.name for path in tmp_path.glob("*/progress/commits/[0-9]")] == ["0"] * 5
+    before = {path: at for path, at in files_below(tmp_path).items() if "waiting" not in path.parts}
+
+    for result, sql in zip(concurrently(spark, *jobs), expected.values()):
+        wanted = ask(awkward, sql)
+        assert_same_rows(result.select(*wanted.column_names), wanted)
+    assert before.items() <= (after := files_below(tmp_path)).items()
+    assert len(list(tmp_path.iterdir())) == 5
+    concurrently(spark, *jobs)
+    assert files_below(tmp_path) == after
+
+
+def test_a_larger_archive_is_replayed_in_more_batches(spark, awkward, configure, tmp_path):
+    configure(BATCH_BYTES_SETTING, table_files(spark, awkward, "live_samples").size // 5 + 1)
+    health = live.stream_trial_health(spark, awkward, str(tmp_path))
+    assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) == 5
+    assert_same_rows(health, ask(awkward, live_sql.TRIAL_HEALTH))
 
 
 def test_no_reading_is_counted_twice(spark, awkward, tmp_path):
@@ -163,5 +227,26 @@ def test_loads_redo_only_the_trials_they_touch(spark, tables, tmp_path):
 
     everything = tables(imu_samples=untouched + continued + earlier + renamed)
     assert_same_rows(store.results(), ask(everything, features_sql.DEGRADATION_FEATURES))
-    rewritten = spark.read.parquet(f"{tmp_path}/features/*-change/rows")
+    rewritten = spark.read.parquet(f"{tmp_path}/features/000000001-*-change/rows")
     assert {row.trial_id for row in rewritten.collect()} == {None, "fixed"}
+
+    before = files_below(tmp_path)
+    load(untouched + renamed)
+    assert files_below(tmp_path) == before
+
+
+def test_a_load_reads_only_the_buckets_of_its_trials(spark, tables, configure, tmp_path):
+    configure(BUCKETS_SETTING, 16)
+    stored = [row for name in "abcdef" for row in trial(name, 200)]
+    later = trial("a", ticks(100, 1), source_file="a later.csv")
+    store = FeatureStore(spark, str(tmp_path), DEGRADATION)
+    store.load(recordings(spark, tables(imu_samples=stored)))
+
+    parts = tmp_path.glob("samples/*/rows/*/*.parquet")
+    others = [path for path in parts if "a" not in pq.read_table(path)["trial_id"].to_pylist()]
+    assert len(others) >= 3
+    for path in others:
+        path.write_text("spoilt by the test, so that reading it fails")
+    store.load(recordings(spark, tables(imu_samples=later)))
+    everything = tables(imu_samples=stored + later)
+    assert_same_rows(store.results(), ask(everything, features_sql.DEGRADATION_FEATURES))

@@ -1,12 +1,13 @@
 """Runs, keyed tables and lookups in shared storage."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from kinemill.sources import storage
-from kinemill.sources.storage import latest_run, new_run, read_document, write_document
+from kinemill.sources.storage import latest_run, new_run, read_document, run_once, write_document
 from kinemill.sources.tables import small_table
 from kinemill.sources.upserts import KeyedTable
 
@@ -29,16 +30,43 @@ def test_a_failed_run_leaves_the_previous_one_and_nothing_of_itself(spark, tmp_p
     assert read_document(spark, f"{latest_run(spark, output_dir)}/result.json") == {"état": "good"}
 
 
-def test_what_a_killed_run_leaves_behind_is_never_read(spark, tmp_path):
-    with pytest.raises(KeyboardInterrupt), new_run(spark, str(tmp_path)) as killed:
-        write_document(spark, f"{killed}/result.json", {})
+def test_an_interrupted_run_removes_itself_and_a_killed_one_is_never_read(spark, tmp_path):
+    with pytest.raises(KeyboardInterrupt), new_run(spark, str(tmp_path)) as interrupted:
+        write_document(spark, f"{interrupted}/result.json", {})
         raise KeyboardInterrupt
+    assert not Path(interrupted).exists()
     with new_run(spark, str(tmp_path)) as complete:
         write_document(spark, f"{complete}/result.json", {})
-    assert Path(killed).exists()
+    (tmp_path / "000000007-killed-run").mkdir()
     assert latest_run(spark, str(tmp_path)) == complete
 
 
+def test_a_run_is_repeated_only_if_another_came_since_or_it_arrived_in_part(spark, tmp_path):
+    produced = []
+
+    def run(identity):
+        def produce(folder):
+            produced.append(identity)
+            write_document(spark, f"{folder}/result.json", {"of": identity})
+
+        folder = run_once(spark, str(tmp_path), identity, produce)
+        assert folder == latest_run(spark, str(tmp_path))
+        assert read_document(spark, f"{folder}/result.json") == {"of": identity}
+        return folder
+
+    def stop_before_marking(identity):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(storage.Versions, "finish", Mock(side_effect=OSError))
+            run(identity)
+
+    assert run("a") == run("a") != run("b") != run("a")
+    stop_before_marking("c")
+    run("c")
+    (tmp_path / "000000004-d-run").mkdir()
+    run("d")
+    assert produced == ["a", "b", "a", "c", "d"]
+
+
 def test_scratch_lies_in_the_checkpoint_folder_which_a_cluster_must_name(spark):
     assert storage.scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

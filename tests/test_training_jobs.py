@@ -1,6 +1,8 @@
 """The jobs that go from logger files to trained models, and the command line."""
 
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,15 +10,18 @@ from kinemill import cli
 from kinemill.errors import DataWarning, MissingColumnsError
 from kinemill.models.baseline import BaselineModel
 from kinemill.models.posture import PostureModel
+from kinemill.operators import windows
 from kinemill.plans import training
 from kinemill.schema import WORKING_PHASES
 from kinemill.sources.storage import latest_run
 from tests import made_up
 from tests.made_up import HEADER, SMALL_FOREST, csv_line
+from tests.stopping import kill_and_run_twice
 
 
 def test_full_training(spark, study, tmp_path):
-    summary = training.train_models_full(spark, study, str(tmp_path), SMALL_FOREST).collect()
+    job = partial(training.train_models_full, spark, study, str(tmp_path), SMALL_FOREST)
+    summary = kill_and_run_twice(job, tmp_path)
     assert {row.artifact: row.row_count for row in summary} == {
         "profile_recordings": 3 + 8 + 1 + 4 + 6 + 1 + 30,
         "trial_stats": 40,
@@ -40,7 +45,7 @@ def test_full_training(spark, study, tmp_path):
     run = latest_run(spark, str(tmp_path))
     assert PostureModel.load(spark, run).settings == BaselineModel.load(spark, run).settings
     complete = {marker.parent.name for marker in Path(run).glob("*/_SUCCESS")}
-    reports = {"class_report", "confusion_counts", "metrics_by_phase"}
+    reports = {"class_report", "confusion_counts", "metrics_by_phase", "summary"}
     assert complete == {row.artifact for row in summary} | reports
 
 
@@ -48,7 +53,8 @@ def test_lean_training(spark, tables, tmp_path):
     samples = made_up.study(orientation=True)
     samples[0]["rpe"] = None
     folder = tables(imu_samples=samples)
-    summary = training.train_models_lean(spark, folder, str(tmp_path), SMALL_FOREST).collect()
+    job = partial(training.train_models_lean, spark, folder, str(tmp_path), SMALL_FOREST)
+    summary = kill_and_run_twice(job, tmp_path)
     assert {row.artifact: row.row_count for row in summary} == {
         "trial_stats_lean": 40,
         "posture_features_lean": 600,
@@ -79,8 +85,12 @@ def test_an_invalid_file_stops_full_training_before_any_output(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_the_filter_experiment(spark, study, tmp_path):
-    rows = training.filter_experiment(spark, study, str(tmp_path), SMALL_FOREST).collect()
+def test_the_filter_experiment(spark, study, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "Division", Mock(wraps=windows.Division))
+    job = partial(training.filter_experiment, spark, study, str(tmp_path), SMALL_FOREST)
+    rows = kill_and_run_twice(job, tmp_path)
+    # The trials were divided once by the killed run, and once for all four tables of the next.
+    assert windows.Division.call_count == 2
     cohorts = [("posture", "validation", 112), ("posture", "test", 112)]
     cohorts += [("degradation", phase, 50) for phase in WORKING_PHASES]
     assert sorted(row[:4] for row in rows) == sorted(

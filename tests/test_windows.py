@@ -8,16 +8,24 @@ import pytest
 from kinemill.errors import MissingColumnsError
 from kinemill.functions.numbers import BRIDGE_GAPS
 from kinemill.operators.custom import custom_features
-from kinemill.operators.datasets import feature_names
-from kinemill.operators.feature_sets import DEGRADATION, ORIENTATION_FEATURES, POSTURE, VIBRATION
+from kinemill.operators.datasets import aligned_to_models, feature_names
+from kinemill.operators.feature_sets import (
+    DEGRADATION,
+    DEGRADATION_FILTERED,
+    ORIENTATION_FEATURES,
+    POSTURE,
+    POSTURE_FILTERED,
+    VIBRATION,
+)
 from kinemill.operators.features import window_features
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING, number_in_blocks, number_rows
 from kinemill.operators.windows import cut_windows, within_phases
 from kinemill.plans import features, features_sql, profiles, signals, signals_sql
-from kinemill.plans.common import recordings
+from kinemill.plans.common import recordings, shared_timeline
 from kinemill.plans.ingest_sql import CLEAN_SAMPLES
 from kinemill.schema import ANGLES, axes
 from kinemill.settings import Settings, WindowShape
+from kinemill.sources.tables import read_table
 from tests.comparing import ask, assert_same_rows, records
 from tests.made_up import trial
 
@@ -98,6 +106,30 @@ def test_dividing_trials_changes_no_result(spark, awkward, configure, job, expec
     assert_same_rows(job(spark, awkward), ask(awkward, expected))
 
 
+def test_one_division_serves_short_and_long_windows(spark, awkward, configure):
+    configure(BLOCK_ROWS_SETTING, 100)
+    samples = recordings(spark, awkward)
+    timeline = shared_timeline(samples, Settings())
+    for shape in (WindowShape(75, 38), WindowShape(200, 100)):
+        assert timeline.divided(samples, shape) is timeline
+        ticks = signals_sql.window_ticks(CLEAN_SAMPLES, shape.size, shape.stride)
+        expected = ask(awkward, signals_sql.window_metadata(ticks))
+        assert_same_rows(cut_windows(samples, shape, timeline).aggregate(), expected)
+
+
+def test_aligning_needs_no_join_however_many_layouts_there_are(spark, awkward, capsys):
+    table = spark.sql("SELECT 't' trial_id, 0L window_start_idx, 2D acc_up_x_max, 3D pitch_up_mean")
+    names, models = table.columns[2:], read_table(spark, awkward, "model_versions")
+    for entries_at_once in (3, 1_000):
+        aligned = aligned_to_models(table, names, models, entries_at_once)
+        assert "Join" not in plan_of(aligned, capsys)
+        assert sorted(aligned.select("model_id", "feature_vector", "filled_count").collect()) == [
+            (1, [3, 0, 2, 0, 0, 2, 0], 4),
+            (2, [], 0),
+            (3, [3], 0),
+        ]
+
+
 @pytest.mark.parametrize(("seconds", "overlap"), [(0.2, 0.0), (0.5, 0.8), (0.02, 0.5)])
 def test_other_window_shapes(spark, awkward, seconds, overlap):
     settings = Settings(posture_seconds=seconds, posture_overlap=overlap)
@@ -108,11 +140,12 @@ def test_other_window_shapes(spark, awkward, seconds, overlap):
 
 
 @pytest.mark.parametrize("block_rows", [250, 65_536])
-def test_features_take_one_shuffle_and_python_only_for_the_fft(
+def test_features_take_one_shuffle_and_python_only_for_fft_and_filters(
     spark, awkward, configure, capsys, block_rows
 ):
     configure(BLOCK_ROWS_SETTING, block_rows)
-    for recipe, python_steps in ((POSTURE, 0), (DEGRADATION, 1)):
+    recipes = (POSTURE, 0), (DEGRADATION, 1), (POSTURE_FILTERED, 1), (DEGRADATION_FILTERED, 2)
+    for recipe, python_steps in recipes:
         plan = plan_of(window_features(recordings(spark, awkward), recipe), capsys)
         assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
         assert len(re.findall(r"\(\d+\) \w*(?:Python|InArrow|InPandas)", plan)) == python_steps
