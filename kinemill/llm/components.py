@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinemill.functions.sql import columns
 from kinemill.sources.storage import stage
 
 
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "coalesce(beyond, neighbour) AS far",
             "beyond IS NOT NULL OR neighbour != parent AS moved",
         )
-        ordered = [F.greatest("near", "far").alias("node"), F.least("near", "far").alias("neighbour")]
-        links = stage(ends.where("near != far").groupBy(*ordered).agg(F.max("moved").alias("moved")))
+        ordered = columns(node="greatest(near, far)", neighbour="least(near, far)")
+        links = stage(ends.where("near != far").groupBy(*ordered).agg(*columns(moved="max(moved)")))
         if links.where("moved").isEmpty():
             return links.selectExpr("node", "neighbour AS root")

@@ -69,7 +69,7 @@ class GrayTree:
 
 
 def build_pages(codes: DataFrame, max_distance: int, page_codes: int = PAGE_CODES) -> DataFrame:
-    """The stored pages for a column `code` of distinct values. A page is named by its first rank."""
+    """The stored pages for a column `code` of distinct values, each named by its first rank."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     width = _block_width(max_distance)
@@ -95,7 +95,8 @@ def build_pages(codes: DataFrame, max_distance: int, page_codes: int = PAGE_CODE
         yield from (_page(rotation, ranks) for rotation, ranks in waiting.items())
 
     # Ranks are sorted as signed numbers. That is Gray order too, since the code is cyclic.
-    ordered = entries.repartitionByRange("rotation", "rank").sortWithinPartitions("rotation", "rank")
+    order = ["rotation", "rank"]
+    ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
     return stage(ordered.mapInArrow(paginate, _PAGES))
 
 
@@ -167,8 +168,8 @@ def _rotate_back(codes: np.ndarray, rotation: int) -> np.ndarray:
 
 def _page(rotation: int, ranks: np.ndarray) -> pa.RecordBatch:
     codes = _gray_codes(ranks).view(np.int64)
-    mask = ~np.bitwise_or.reduce(codes ^ codes[0])
-    return _row(rotation=rotation, page=ranks[0], pattern=codes[0], mask=mask, codes=codes.tobytes())
+    root = {"pattern": codes[0], "mask": ~np.bitwise_or.reduce(codes ^ codes[0])}
+    return _row(rotation=rotation, page=ranks[0], **root, codes=codes.tobytes())
 
 
 def _row(**values: object) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_VARYING_PART = re.compile(r"(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
 
 # HTML elements, by how they bear on the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -25,6 +25,7 @@ _INLINE = frozenset(
 )
 _IMPLIED = frozenset("html head body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = frozenset(["p", "pre", "blockquote", *_HEADINGS])
 _CONTAINERS = frozenset("article main section div td center".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template"
@@ -49,12 +50,16 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts like this describes the content, as `has-sidebar` or `tag-social` do.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Outside prose, a block with more of its text in links is part of a menu.
+_MENU_LINK_SHARE = 0.6
 
 
 class Container(NamedTuple):
-    """A generalised path, as its last step and the index of the path before. The page has none."""
+    """An element that may hold the main text. `step` is its part of a generalised path."""
 
     parent: int | None
+    tag: str
+    classes: str
     step: str
 
 
@@ -68,7 +73,7 @@ class Block(NamedTuple):
 
 
 class Outline(NamedTuple):
-    """The distinct container paths, parents first, and the blocks in page order."""
+    """The containers, starting with the whole page, and the blocks, both in page order."""
 
     containers: list[Container]
     blocks: list[Block]
@@ -76,36 +81,47 @@ class Outline(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    position: int
     container: int
     is_furniture: bool
 
 
 def outline(html: str) -> Outline:
-    """The outline of a page, without scripts, styles and what markup itself marks as furniture."""
-    reader, position = _Reader(), 0
-    for found in _MARKUP.finditer(html):
-        start, end = found.span()
-        if start > position:
-            reader.text(html[position:start])
-        position = end
-        _, closing, tag, attributes = found.groups()
-        if closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.text(html[position:])
-    reader.end_block()
-    return Outline(list(reader.containers), reader.blocks)
+    """The outline of a page, without scripts, styles, menus and what is marked as furniture.
+
+    A mark can mislead: some sites wrap all in a form, or leave an advert unclosed. What turns out
+    to enclose the main element or an article's headline is no furniture; the page is then reread.
+    """
+    reader = _Reader(html, set())
+    if reader.wrappers:
+        reader = _Reader(html, reader.wrappers)
+    return Outline(reader.containers, reader.blocks)
 
 
 class _Reader:
-    def __init__(self) -> None:
-        self.containers = {Container(None, "body"): 0}
+    def __init__(self, html: str, wrappers: set[int]) -> None:
+        self.containers = [Container(None, "body", "", "body")]
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, False)]
+        self.wrappers = wrappers
+        self._stack = [_Element("", -1, 0, False)]
         self._depth: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._has_content = False
+
+        position = 0
+        for found in _MARKUP.finditer(html):
+            start, end = found.span()
+            if start > position:
+                self.text(html[position:start])
+            position = end
+            _, closing, tag, attributes = found.groups()
+            if closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes, start)
+        self.text(html[position:])
+        self.end_block()
 
     def text(self, raw: str) -> None:
         # Of an article's own header, only the headings belong to its text.
@@ -115,7 +131,7 @@ class _Reader:
             if self._depth.get("a"):
                 self._link_chars += len(text.strip())
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         if tag not in _INLINE:
             self.end_block()
             if tag != "br" and self._depth.get("p"):
@@ -126,14 +142,19 @@ class _Reader:
             self.close("a")
         if tag in _VOID or tag in _IMPLIED or tag == "svg" and attributes.endswith("/"):
             return
-        _, container, is_furniture = self._stack[-1]
+        *_, container, is_furniture = self._stack[-1]
+        if not self._has_content and (tag == "main" or tag == "h1" and self._depth["article"]):
+            self._has_content = True
+            self.wrappers |= {outer.position for outer in self._stack if outer.is_furniture}
         if not is_furniture:
-            named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            is_furniture = self._is_furniture(tag, named)
+            named = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+            is_furniture = position not in self.wrappers and self._is_furniture(tag, named)
             if tag in _CONTAINERS and not is_furniture:
-                path = Container(container, _step(tag, named.get("class", "")))
-                container = self.containers.setdefault(path, len(self.containers))
-        self._stack.append(_Element(tag, container, is_furniture))
+                classes = named.get("class", "")
+                step = _step(tag, named.get("id", ""), classes)
+                self.containers.append(Container(container, tag, classes, step))
+                container = len(self.containers) - 1
+        self._stack.append(_Element(tag, position, container, is_furniture))
         self._depth[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -150,13 +171,14 @@ class _Reader:
             return
         if text := " ".join("".join(self._parts).split()):
             link_chars, is_headline = min(self._link_chars, len(text)), self._depth["h1"] > 0
-            self.blocks.append(Block(self._stack[-1].container, text, link_chars, is_headline))
+            if link_chars <= _MENU_LINK_SHARE * len(text) or any(map(self._depth.get, _PROSE)):
+                self.blocks.append(Block(self._stack[-1].container, text, link_chars, is_headline))
         self._parts, self._link_chars = [], 0
 
     def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
         if tag in _FURNITURE:
             return tag != "header" or not (self._depth["article"] or self._depth["main"])
-        if not named:
+        if not named or self._depth["pre"]:
             return False
         if "hidden" in named or _HIDING_STYLE.search(named.get("style", "")):
             return True
@@ -169,7 +191,7 @@ class _Reader:
         return False
 
 
-def _step(tag: str, classes: str) -> str:
-    """A tag and its sorted classes, with `*` for the numbered parts that differ between pages."""
-    general = _VARYING_PART.sub("*", classes.lower())
-    return ".".join([tag, *sorted(set(general.split()))])
+def _step(tag: str, name: str, classes: str) -> str:
+    """A tag and its sorted classes, or else its id, with `*` for numbers that vary by page."""
+    marks = [f".{part}" for part in classes.split()] or [f"#{part}" for part in name.split()]
+    return tag + "".join(sorted({_SERIAL_NUMBER.sub("*", mark.lower()) for mark in marks}))

@@ -17,6 +17,7 @@ Documents have `doc_id` and `text`, and `lang` to learn from. Odd input has thes
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -73,15 +74,15 @@ class LanguageModel:
         self.transitions = np.zeros_like(self._listing)
 
     @classmethod
-    def fit(cls, docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> Self:
         """Maximize the conditional likelihood on a bounded sample of the labelled documents."""
         examples = _words_by_language(_sample(docs, training))
-        counts = {lang: Counter(w for words in some for w in set(words)) for lang, some in examples.items()}
-        model = cls({lang: _most_frequent(words) for lang, words in counts.items()})
+        model = cls({lang: _commonest_words(some) for lang, some in examples.items()})
         optimizer = Adam([model._spelling, model._listing, model.transitions])
         chance = np.random.default_rng(training.seed)
         for _ in range(training.steps if examples else 0):
-            optimizer.step(model._gradients(*_splice(list(examples.values()), chance)), _LEARNING_RATE)
+            batch = _splice(list(examples.values()), chance)
+            optimizer.step(model._gradients(*batch), _LEARNING_RATE)
         return model
 
     def identify(self, text: Column | str) -> Column:
@@ -166,7 +167,7 @@ def _sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     drawn = (
         labelled.join(F.broadcast(sizes.limit(training.max_languages)), "lang")
         .where(may_be_drawn(ticket, F.col("count"), training.docs_per_language))
-        .select("lang", "doc_id", excerpt("text", ticket, training.excerpt_characters).alias("text"))
+        .withColumn("text", excerpt("text", ticket, training.excerpt_characters))
     )
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(ticket, "text"))
     sample = drawn.withColumn("turn", turn).where(F.col("turn") <= training.docs_per_language)
@@ -183,7 +184,8 @@ def _words_by_language(sample: pa.Table) -> dict[str, list[list[bytes]]]:
     return examples
 
 
-def _most_frequent(counts: Counter) -> list[bytes]:
+def _commonest_words(excerpts: list[list[bytes]]) -> list[bytes]:
+    counts = Counter(word for words in excerpts for word in set(words))
     return sorted(counts, key=lambda word: (-counts[word], word))[:_LEXICON_WORDS]
 
 

@@ -16,6 +16,7 @@ Documents have `doc_id` and `text`. Odd input has these results:
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ class LicenceClassifier:
         docs: DataFrame,
         templates: Mapping[str, Sequence[str]] = TEMPLATES,
         training: LicenceTraining = LicenceTraining(),
-    ) -> "LicenceClassifier":
+    ) -> Self:
         """Train on the templates and a bounded sample of `docs`, and calibrate."""
         model = cls(templates)
         chance = np.random.default_rng(training.seed)
@@ -170,7 +171,8 @@ class LicenceClassifier:
 
         def varied(ids: np.ndarray) -> np.ndarray:
             ids = np.where(chance.random(len(ids)) < 0.03, _OTHER_WORD, ids)
-            return np.concatenate([pick(ordinary), ids, pick(ordinary)]) if chance.integers(2) else ids
+            is_embedded = chance.integers(2)
+            return np.concatenate([pick(ordinary), ids, pick(ordinary)]) if is_embedded else ids
 
         for label in np.repeat(np.arange(1, len(self.classes)), per_family):
             yield varied(pick(self._templates[label])), label

@@ -49,8 +49,8 @@ def winning_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
     def vote(chunk: pa.LargeStringArray) -> pa.StructArray:
         return pa.array([best_path(outline(html)) for html in chunk.to_pylist()], ballot)
 
-    ballots = _with_host(pages).where("host != ''")
-    ballots = ballots.select("host", map_texts("html", vote, "path string, score long").alias("best"))
+    best = map_texts("html", vote, "path string, score long").alias("best")
+    ballots = _with_host(pages).where("host != ''").select("host", best)
     by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("score"), "path")
     return (
         ballots.where("best IS NOT NULL")
@@ -83,28 +83,17 @@ def extract_main_text(pages: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def best_path(page: Outline) -> tuple[str, int] | None:
-    """The path of the containers with the most running text, and its score; None without text."""
+    """The path of the container with the most running text, and its score; None without text."""
     if not page.blocks:
         return None
-    weights, has_headline = [0.0] * len(page.containers), set()
-    for block in page.blocks:
-        weights[block.container] += len(block.text) - block.link_chars
-        if block.is_headline:
-            has_headline.add(block.container)
-    scores = weights[:]
-    for index, (parent, step) in reversed(list(enumerate(page.containers))):
-        bonus = _TAG_BONUS.get(_tag(step), 1) * (_HEADLINE_BONUS if index in has_headline else 1)
-        scores[index] = weights[index] * bonus
-        if parent is not None:
-            weights[parent] += _NESTED_SHARE * weights[index]
-    score = max(scores)
-    index, steps = scores.index(score), []
+    scores = _scores(page)
+    index, outward = scores.index(best := max(scores)), []
     while index is not None:
-        index, step = page.containers[index]
-        steps.append(step)
+        outward.append(page.containers[index])
+        index = outward[-1].parent
     # A part of an article stands for the whole of it.
-    start = next((at for at, step in enumerate(steps) if _tag(step) == "article"), 0)
-    return " ".join(reversed(steps[start:])), round(score)
+    start = next((at for at, container in enumerate(outward) if container.tag == "article"), 0)
+    return " ".join(container.step for container in reversed(outward[start:])), round(best)
 
 
 def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None, bool]:
@@ -117,18 +106,37 @@ def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None,
     return (_text_at(page, own[0]), own[0], False) if own else ("", None, False)
 
 
-def _text_at(page: Outline, path: str) -> str:
-    steps, matched = path.split(" "), []
-    for parent, step in page.containers:
-        before = 0 if parent is None else matched[parent]
-        if 0 <= before < len(steps):
-            before = before + 1 if step == steps[before] else -1
-        matched.append(before)
-    return "\n".join(block.text for block in page.blocks if matched[block.container] == len(steps))
+def _scores(page: Outline) -> list[float]:
+    scores, has_headline = [0.0] * len(page.containers), set()
+    for block in page.blocks:
+        scores[block.container] += len(block.text) - block.link_chars
+        if block.is_headline:
+            has_headline.add(block.container)
+    for index, container in reversed(list(enumerate(page.containers))):
+        if container.parent is not None:
+            scores[container.parent] += _NESTED_SHARE * scores[index]
+            scores[index] *= _HEADLINE_BONUS if index in has_headline else 1
+        scores[index] *= _TAG_BONUS.get(container.tag, 1)
+    return scores
 
 
-def _tag(step: str) -> str:
-    return step.partition(".")[0]
+def _text_at(page: Outline, path: str) -> str:
+    """The text of the best container on a path, and of its siblings that continue it."""
+    steps, matched = path.split(" "), []
+    for container in page.containers:
+        depth = 0 if container.parent is None else matched[container.parent]
+        on_path = 0 <= depth < len(steps) and container.step == steps[depth]
+        matched.append(depth + 1 if on_path else -1)
+    if not (candidates := [index for index, depth in enumerate(matched) if depth == len(steps)]):
+        return ""
+    chosen = {first := max(candidates, key=_scores(page).__getitem__)}
+    # Unnamed siblings have nothing in common but their tag, and that says little.
+    if (best := page.containers[first]).classes or best.tag == "section":
+        chosen = {index for index in candidates if page.containers[index] == best}
+    for index, container in enumerate(page.containers):
+        if container.parent in chosen:
+            chosen.add(index)
+    return "\n".join(block.text for block in page.blocks if block.container in chosen)
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

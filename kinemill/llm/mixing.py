@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from kinemill.llm.texts import WORD_PATTERN
 from kinemill.operators.joins import Lookup, join_on
-from kinemill.sources.storage import stage
+from kinemill.operators.ordering import number_rows
+from kinemill.sources.storage import materialize, stage
 
 # A mix too small to give the average source so many blocks is made of shorter ones.
 _MIN_BLOCKS_PER_SOURCE = 1024
@@ -52,28 +53,30 @@ def word_count(text: Column | str) -> Column:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A `weight` per `source`: the pattern, repeated over the sources in order, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in pattern])[turn % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source").distinct()).withColumn("last", F.isnull("source"))
+    weight = F.lit([float(weight) for weight in pattern])[F.col("turn") % len(pattern)]
+    in_order = number_rows(sources, [], ["last", "source"], "turn")
+    return in_order.select("source", weight.alias("weight"))
 
 
 def capped_targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
-    """Add each source's `target`, given its `source_size` and `weight`.
+    """Add the `target` to a stored table of sources with their `source_size` and `weight`.
 
-    What exceeds a source's cap is shared out again by weight. In order of cap per weight the
-    capped sources come first, so the words per unit of weight follow from two running sums.
+    What exceeds a source's cap is shared out again by weight, until no other source is above.
     """
-    cap, weight = F.col("source_size") * float(max_epochs), F.greatest("weight", F.lit(0.0))
-    usable = F.when(weight > 0, cap).otherwise(0.0)
-    order = Window.orderBy(F.try_divide(cap, weight), "source")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    total = F.sum("source_size").over(everything) * float(total_share)
-    left = total - (F.sum(usable).over(so_far) - usable)
-    rates = sources.withColumn("rate", F.try_divide(left, F.sum(weight).over(from_here)))
-    target = F.least(usable, F.max("rate").over(everything) * weight)
-    return rates.withColumn("target", target).drop("rate")
+    weight = F.greatest("weight", F.lit(0.0))
+    cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
+    words_per_weight, capped_before = 0.0, None
+    while True:
+        is_capped = cap <= weight * words_per_weight
+        capped, open_weight, left = sources.agg(
+            F.count_if(is_capped),
+            F.sum(F.when(~is_capped, weight)),
+            F.sum("source_size") * float(total_share) - F.sum(F.when(is_capped, cap).otherwise(0)),
+        ).first()
+        if capped == capped_before or open_weight is None:
+            return sources.withColumn("target", F.least(cap, weight * words_per_weight))
+        words_per_weight, capped_before = max(words_per_weight, left / open_weight), capped
 
 
 def shard_quotas(shares: DataFrame, blocks: int, shard_blocks: int) -> DataFrame:
@@ -121,8 +124,8 @@ def mix_sources(
     buckets = stage(buckets.agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
     sources = buckets.groupBy("source").agg(F.sum("words").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
-    sources = join_on(sources, weights, ["source"], "left")
-    sources = stage(capped_targets(sources, settings.total_share, settings.max_epochs))
+    sources = stage(join_on(sources, weights, ["source"], "left"))
+    sources = capped_targets(sources, settings.total_share, settings.max_epochs)
 
     total, count = sources.selectExpr("coalesce(sum(target), 0D)", "count(*)").first()
     block = max(1, min(settings.block_words, int(total / max(count, 1) / _MIN_BLOCKS_PER_SOURCE)))

@@ -19,6 +19,7 @@ Documents have `doc_id` and `text`. Odd input has these results:
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ class MaskedModel:
         )
 
     @classmethod
-    def fit(cls, docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> "MaskedModel":
+    def fit(cls, docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> Self:
         """Count the corpus, warm up, and train on all of it."""
         corpus = docs.select(texts.whole_text("text").alias("text"))
         model = cls(*_count(corpus, training.vocabulary_size), training)
@@ -141,7 +142,7 @@ class MaskedModel:
             seen += len(targets)
             for batch in _batches(len(targets)):
                 optimizer.step(network.gradients(contexts[batch], targets[batch]), _RATE)
-        change = np.concatenate([(a - b).ravel() for a, b in zip(network.weights, before, strict=True)])
+        change = np.concatenate(network.weights, axis=None) - np.concatenate(before, axis=None)
         for first in range(0, len(change) if seen else 0, _SLICE_WEIGHTS):
             part = change[first : first + _SLICE_WEIGHTS].tobytes()
             yield pa.record_batch({"first": [first], "tokens": [seen], "change": [part]})
@@ -170,7 +171,8 @@ def _count(corpus: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling = np.zeros(256, np.int64)
         for batch in batches:
-            tokens = pa.concat_arrays([_tokens(chunk).values for chunk in texts.chunks(batch["text"])])
+            chunks = texts.chunks(batch["text"])
+            tokens = pa.concat_arrays([_tokens(chunk).values for chunk in chunks])
             spelling += np.bincount(texts.unpack(tokens)[0], minlength=256)
             spelling[_END_OF_TOKEN] += len(tokens)
             different, counts = tokens.value_counts().flatten()
@@ -187,7 +189,8 @@ def _count(corpus: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
 
 
 def _tallies(is_byte: bool, items: pa.Array | list, counts: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"is_byte": np.full(len(items), is_byte), "item": items, "count": counts})
+    kinds = np.full(len(items), is_byte)
+    return pa.record_batch({"is_byte": kinds, "item": items, "count": counts})
 
 
 def _average(changes: pa.Table) -> pa.Table:

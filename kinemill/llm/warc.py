@@ -202,11 +202,12 @@ def _describe(path: str, frame: warc_format.Frame) -> dict | None:
     if kind not in ("response", "revisit"):
         return None
     about, payload = warc_format.parse_message(block)
+    size = _number(about.get("content-length"))
     if kind == "response":
         found = warc_format.sha1_digest(payload)
         if digest not in (None, found):
-            raise ValueError(f"The payload at byte {frame.offset} of {path} doesn't match its digest")
-        digest = found
+            raise ValueError(f"The payload at byte {frame.offset} of {path} has another digest")
+        size, digest = len(payload), found
     return {
         "page_id": _number(fields.get("page-id")),
         "url": fields.get("warc-target-uri"),
@@ -214,7 +215,7 @@ def _describe(path: str, frame: warc_format.Frame) -> dict | None:
         "record_id": fields["warc-record-id"],
         "refers_to": _number(fields.get("refers-to-page-id")),
         "refers_to_record": fields.get("warc-refers-to"),
-        "payload_bytes": len(payload) if kind == "response" else _number(about.get("content-length")),
+        "payload_bytes": size,
         "payload_digest": digest and digest.removeprefix("sha1:"),
         "payload": payload if kind == "response" else None,
         "archive": path,

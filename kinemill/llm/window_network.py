@@ -29,7 +29,7 @@ class Weights(NamedTuple):
 
 
 class WindowNetwork:
-    """Weights, and for each level of the output tree the bounds of its nodes among the token ids."""
+    """Weights, and for each level of the output tree its nodes' bounds among the token ids."""
 
     def __init__(self, weights: Weights, levels: list[np.ndarray]) -> None:
         self.weights = weights

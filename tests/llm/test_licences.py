@@ -44,7 +44,8 @@ def model(spark, supplied):
 
 
 def scanned(spark, model, texts):
-    return records(scan_licences(table(spark, "documents", rows_of(texts)), model).orderBy("doc_id"))
+    docs = table(spark, "documents", rows_of(texts))
+    return records(scan_licences(docs.coalesce(1), model))
 
 
 def test_the_notices_of_the_corpus_are_found_and_nothing_else(spark, any_corpus):

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import count
 
 import pytest
 
@@ -37,13 +38,19 @@ def page(number, story, teasers="", host="news.example.org", frame="entry"):
         ("<p>un<i>break</i>able <a href=x>link</a> 1 < 2 &am", "unbreakable link 1 < 2 &am"),
         ("<main><ul><li class=ad>Buy<li>one<li>two</ul><table><tr><td>a<td>b", "one\ntwo\na\nb"),
         ("<div class='page has-sidebar'><p>Kept</p><div class=sidebar>Gone", "Kept"),
-        (f"<div class=list><a href=1>{STORY}</a></div><div class=text>Few words</div>", "Few words"),
+        (f"<div class=a><p><a href=1>{STORY}</a></div><div class=b>Few words</div>", "Few words"),
+        (f"<h1>Site</h1><div>Top</div><div><p>{STORY}</div><div>Bottom</div>", STORY),
+        (f"<div class=c1>Top</div><div class=c2>{STORY}</div><div class=c2>On", f"{STORY}\nOn"),
+        (f"<div class=col-3>Aside</div><div class=col-9>{STORY}</div>", STORY),
+        ("<ul><li><a href=1>Home</a><li><a href=2>News</a></ul><p>Bare text", "Bare text"),
+        ("<form><div class=ad>Buy<article><h1>Head</h1><p>Text<form>Vote", "Head\nText"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("</div></p>stray</b> ends<svg/> here<!-- never closed <p>lost", "stray ends here"),
         ("plain text<a href='", "plain text"),
         ("<nav>only a menu</nav>", ""),
         ("", ""),
     ],
-    ids=range(12),
+    ids=count(),
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(html)[0] == text
@@ -60,7 +67,7 @@ def test_a_host_outvotes_a_misleading_page(spark, configure, tmp_path, broadcast
     expected = [(page(number, STORY, "Teaser"), STORY, True) for number in range(6)]
     expected += [(page(number, STORY, frame="gallery"), STORY, True) for number in (6, 6)]
     expected += [
-        (page(7, "Short \U0001f600", STORY, "user@NEWS.example.org:8080"), "Short \U0001f600", True),
+        (page(7, "Hi \U0001f600", STORY, "user@NEWS.example.org:8080"), "Hi \U0001f600", True),
         (page(8, "Short", STORY, "lone.example.org"), STORY, False),
         (page(9, STORY, frame="special"), STORY, False),
         (page(10, STORY) | {"url": None, "page_id": None}, STORY, False),

@@ -23,7 +23,8 @@ def reshared_targets(sizes):
     weights = {source: (3, 1, 2)[at % 3] for at, source in enumerate(in_order(sizes))}
     targets, left = {}, Fraction(3, 2) * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        per_weight = left / sum(weights.values())
+        shares = {source: per_weight * weight for source, weight in weights.items()}
         over = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not over:
             return targets | shares

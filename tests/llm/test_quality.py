@@ -39,7 +39,7 @@ def test_signals_match_plain_python(spark, any_corpus):
     expected = [base_signals(row) for row in stored(any_corpus, "documents")]
     verdicts = records(jobs.quality_verdicts(spark, any_corpus))
     assert_same_rows([{name: row[name] for name in expected[0]} for row in verdicts], expected)
-    assert all(row["kept"] == (not row["base_failed"] and not row["failed_rules"]) for row in verdicts)
+    assert all(row["kept"] != bool(row["base_failed"] or row["failed_rules"]) for row in verdicts)
 
 
 def test_unseen_junk_goes_and_unseen_good_documents_stay(spark, supplied):
@@ -65,8 +65,8 @@ def test_each_stratum_gets_cutoffs_that_spare_its_good_texts(spark, configure, b
     bad = rows_of(texts(20, "*"), 200, source=None) + rows_of(texts(20, "***"), 220, source="code")
     labels = [{"doc_id": row["doc_id"], "quality": int(row["doc_id"] < 200)} for row in good + bad]
     unlabelled = rows_of(texts(1, "***"), 300, source="new")
-    docs, labels = table(spark, "documents", good + bad + unlabelled), table(spark, "labels", labels)
-    control = RiskControl(max_false_rejection=0.1)
+    docs = table(spark, "documents", good + bad + unlabelled)
+    labels, control = table(spark, "labels", labels), RiskControl(max_false_rejection=0.1)
 
     kept = filter_by_quality(docs, labels, control)
     assert kept.columns == docs.columns

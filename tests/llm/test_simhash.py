@@ -40,7 +40,7 @@ def clustered_codes(seed):
     chance = np.random.default_rng(seed)
 
     def flips(count, most, bits=np.arange(64)):
-        return np.bitwise_xor.reduce(np.uint64(1) << chance.choice(bits, (most, count)).astype("u8"))
+        return np.bitwise_xor.reduce(1 << chance.choice(bits, (most, count)).astype(np.uint64))
 
     scattered = chance.integers(0, 2**64, 300, np.uint64)
     partners = [scattered[at::4] ^ flips(75, at + 1) for at in range(4)]
@@ -97,8 +97,9 @@ def test_components_of_a_long_path_and_a_star(spark):
     path = np.random.default_rng(0).permutation(300).tolist()
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     links += [(2_000, leaf) for leaf in range(1_000, 1_200)]
-    roots = dict(connected_components(small_table(spark, links, "node long, neighbour long")).collect())
-    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1_001, 1_200), 2_000], 1_000)
+    roots = connected_components(small_table(spark, links, "node long, neighbour long"))
+    star = dict.fromkeys([*range(1_001, 1_200), 2_000], 1_000)
+    assert dict(roots.collect()) == dict.fromkeys(range(1, 300), 0) | star
 
 
 def test_one_document_of_each_group_stays(spark):

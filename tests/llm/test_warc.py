@@ -69,8 +69,8 @@ def test_small_payloads_are_stored_again_and_urls_cannot_break_a_header(spark, c
     rows = [{"page_id": at, "url": "a b\r\nc", "html": "x" * (3 + at // 2)} for at in range(4)]
     folder, settings = str(tmp_path / "archives"), ArchiveSettings(min_revisit_bytes=4)
     warc.write_archives(table(spark, "pages", rows), folder, settings)
-    found = warc.read_archives(spark, folder).orderBy("page_id").select("refers_to", "url").collect()
-    assert found == [(refers_to, "a%20b%0D%0Ac") for refers_to in (None, None, 3, None)]
+    found = warc.read_archives(spark, folder).orderBy("page_id").select("refers_to", "url")
+    assert found.collect() == [(refers_to, "a%20b%0D%0Ac") for refers_to in (None, None, 3, None)]
 
 
 def test_every_file_starts_with_its_dictionary_and_is_plain_warc_inside(archives, supplied):
