@@ -44,12 +44,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, and whether they decode to exactly its text."""
     tune(spark)
-    codec = jobs.multilingual_codec()
-    rows = docs.select("doc_id", "source", "lang", "text", codec.encode("text")["ids"].alias("ids"))
-    return rows.withColumn("decoded", codec.decode("ids")).selectExpr(
-        *("doc_id", "source", "lang", "ids"),
-        "CAST(size(ids) AS long) AS n_tokens",
-        "decoded = CAST(coalesce(text, '') AS binary) AS round_trips",
+    coded = jobs.multilingual_codec().round_trip("text").alias("coded")
+    return docs.select("doc_id", "source", "lang", "text", coded).selectExpr(
+        *("doc_id", "source", "lang", "coded.ids"),
+        "CAST(size(coded.ids) AS long) AS n_tokens",
+        "coded.decoded = CAST(coalesce(text, '') AS binary) AS round_trips",
     )
 
 

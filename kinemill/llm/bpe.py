@@ -9,7 +9,7 @@ merges first. There are no special tokens: their spelling is ordinary text.
 import base64
 import heapq
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -44,40 +44,60 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """A text's token `ids`, and the `offsets` at which the tokens start in its UTF-8 bytes."""
-        pretokenizer, merged = Pretokenizer(), _MergeCache(self._ranks)
-        token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        ids_of = self._encoder()
 
         def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
-            data, bounds = texts.unpack(chunk)
-            pieces, index = texts.distinct(texts.pack(data, pretokenizer.cuts(data, bounds)))
-            packed = pa.array([merged[piece] for piece in pieces.to_pylist()], pa.large_binary())
-            ids = texts.unpack(packed.take(index))[0].view(np.int32)
-            starts = texts.bounds_of(token_bytes[ids])
-            firsts = np.searchsorted(starts, bounds).astype(np.int32)
-            offsets = starts[:-1] - np.repeat(bounds[:-1], np.diff(firsts))
-            return texts.record(
-                ids=pa.ListArray.from_arrays(firsts, ids),
-                offsets=pa.ListArray.from_arrays(firsts, offsets.astype(np.int32)),
-            )
+            ids = ids_of(chunk)
+            starts, firsts = self._starts(ids.values.to_numpy()), ids.offsets.to_numpy()
+            offsets = starts[:-1] - np.repeat(starts[firsts[:-1]], np.diff(firsts))
+            offsets = pa.ListArray.from_arrays(firsts, offsets.astype(np.int32))
+            return texts.record(ids=ids, offsets=offsets)
 
         return texts.map_texts(text, compute, "ids array<int>, offsets array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids spells, or null if one of them is no token's id."""
-        tokens = self._tokens
 
         @F.arrow_udf("binary")
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                firsts = texts.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                spelt = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-                data, starts = texts.unpack(spelt)
-                valid = texts.segment_sums(np.asarray(spelt.is_null()), firsts) == 0
-                yield pc.if_else(valid, texts.pack(data, starts[firsts]).cast(pa.binary()), None)
+            return map(self._spell, batches)
 
         return spell(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `ids` and the bytes `decoded` from them, by one Python worker and not two."""
+        ids_of = self._encoder()
+
+        def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
+            ids = ids_of(chunk)
+            return texts.record(ids=ids, decoded=self._spell(ids))
+
+        return texts.map_texts(text, compute, "ids array<int>, decoded binary")
+
+    def _encoder(self) -> Callable[[pa.LargeStringArray], pa.ListArray]:
+        pretokenizer, merged = Pretokenizer(), _MergeCache(self._ranks)
+
+        def ids_of(chunk: pa.LargeStringArray) -> pa.ListArray:
+            data, bounds = texts.unpack(chunk)
+            pieces, index = texts.distinct(texts.pack(data, pretokenizer.cuts(data, bounds)))
+            packed = pa.array([merged[piece] for piece in pieces.to_pylist()], pa.large_binary())
+            ids = texts.unpack(packed.take(index))[0].view(np.int32)
+            return pa.ListArray.from_arrays(np.searchsorted(self._starts(ids), bounds), ids)
+
+        return ids_of
+
+    def _starts(self, ids: np.ndarray) -> np.ndarray:
+        """The byte at which each of consecutive tokens starts, and the end."""
+        return texts.bounds_of(pc.binary_length(self._tokens).take(ids).to_numpy())
+
+    def _spell(self, lists: pa.Array) -> pa.BinaryArray:
+        firsts = texts.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        spelt = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        data, starts = texts.unpack(spelt)
+        valid = texts.segment_sums(np.asarray(spelt.is_null()), firsts) == 0
+        return pc.if_else(valid, texts.pack(data, starts[firsts]).cast(pa.binary()), None)
+
 
 class _MergeCache(dict):
     """The ids of each piece as packed 32-bit integers, merged on first sight."""

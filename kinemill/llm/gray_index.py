@@ -121,7 +121,8 @@ def spanning_links(pages: DataFrame, max_distance: int) -> DataFrame:
             yield pa.record_batch({"node": nodes[linked], "neighbour": roots[linked]})
 
     contents = pages.select("rotation", "page", "codes")
-    visited = _visits(pages, max_distance, leading).join(contents, ["rotation", "page"])
+    # Stored first, or every task would keep two Python workers, one to route and one to link.
+    visited = stage(_visits(pages, max_distance, leading)).join(contents, ["rotation", "page"])
     searches = visited.unionByName(contents, allowMissingColumns=True)
     return searches.mapInArrow(link, "node long, neighbour long")
 

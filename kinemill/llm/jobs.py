@@ -79,11 +79,12 @@ def token_round_trip(
     """Each document's number of tokens, with digests of their ids and of what these decode to."""
     codec = multilingual_codec(tokenizer_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text")["ids"].alias("ids")).select(
+    coded = docs.select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

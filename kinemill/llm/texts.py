@@ -18,7 +18,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The bytes of ASCII letters and digits, and of every character beyond ASCII.
 ALPHANUMERIC = bytes(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 
 
 class Tokens(NamedTuple):
@@ -49,7 +49,7 @@ def map_texts(
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
-    """Slices of about two megabytes. No text is cut, so a longer one makes a longer slice."""
+    """Slices of about a megabyte. No text is cut, so a longer one makes a longer slice."""
     texts = texts.cast(pa.large_string())
     _, bounds = unpack(texts)
     cuts = np.flatnonzero(np.diff(bounds[:-1] // _CHUNK_BYTES)) + 1
