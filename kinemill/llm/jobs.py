@@ -9,7 +9,7 @@ from kinemill.llm import main_text, mixing, search, warc
 from kinemill.llm.bpe import BytePairCodec
 from kinemill.llm.language import LanguageModel
 from kinemill.llm.licences import LicenceClassifier, scan_licences
-from kinemill.llm.pseudo_likelihood import MaskedModel, score_documents
+from kinemill.llm.pseudo_likelihood import score_documents, train_masked_model
 from kinemill.llm.quality import assess_quality
 from kinemill.llm.simhash import near_duplicate_groups
 from kinemill.llm.tables import read_corpus_table
@@ -22,7 +22,7 @@ _VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the cutoffs certified for its source keep it."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return assess_quality(docs, labels)
+    return assess_quality(docs, labels).drop("n_lines", "n_capitals")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood under a masked model of the whole corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_documents(docs, MaskedModel.fit(docs))
+    return score_documents(docs, train_masked_model(docs))
 
 
 def multilingual_codec(tokenizer_dir: str | None = None) -> BytePairCodec:

@@ -16,10 +16,8 @@ Documents have `doc_id` and `text`. Odd input has these results:
 - No documents give no rows, and other columns never interfere, whatever their names.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +28,7 @@ from pyspark.sql import functions as F
 from kinemill.llm import texts
 from kinemill.llm.fitting import Adam, sample_excerpts
 from kinemill.llm.window_network import Weights, WindowNetwork
+from kinemill.sources.storage import staged
 
 _RARE = 0
 # Byte kinds: 0 separates tokens, 1 is punctuation and 2 is a letter or digit.
@@ -41,6 +40,7 @@ _WARM_UP_RATE, _RATE = 0.02, 0.005
 # The changes are summed in slices of so many weights, and from so many tasks at a time.
 _SLICE_WEIGHTS = 2**13
 _TASKS_AT_ONCE = 256
+_CHANGES = "first long, tokens long, change binary"
 
 
 @dataclass(frozen=True)
@@ -76,17 +76,6 @@ class MaskedModel:
             training.seed,
         )
 
-    @classmethod
-    def fit(cls, docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> Self:
-        """Count the corpus, warm up, and train on all of it."""
-        corpus = docs.select(texts.whole_text("text").alias("text"))
-        model = cls(*_count(corpus, training.vocabulary_size), training)
-        bounds = training.warm_up_docs, training.excerpt_characters
-        model._warm_up(sample_excerpts(docs, *bounds, training.seed), training)
-        for _ in range(training.epochs):
-            model._train_epoch(corpus)
-        return model
-
     def score(self, text: Column | str) -> Column:
         """A text's `n_tokens`, and the sum of their natural `log_likelihood`s."""
 
@@ -104,35 +93,15 @@ class MaskedModel:
 
         return texts.map_texts(text, compute, "n_tokens long, log_likelihood double")
 
-    def _windows(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each token's neighbours within its text, and its own id."""
-        targets = pc.index_in(tokens.values, self.vocabulary).fill_null(-1).to_numpy() + 1
-        places = np.arange(len(targets)) + self._reach * (texts.owners(tokens.bounds) + 1)
-        beyond_edge = np.int32(len(self.vocabulary) + 1)
-        spaced = np.full(len(targets) + self._reach * len(tokens.bounds), beyond_edge)
-        spaced[places] = targets
-        shifts = [shift for shift in range(-self._reach, self._reach + 1) if shift]
-        return np.stack([spaced[places + shift] for shift in shifts], axis=1), targets
-
-    def _warm_up(self, excerpts: pa.LargeStringArray, training: MaskedTraining) -> None:
+    def warm_up(self, excerpts: pa.LargeStringArray, training: MaskedTraining) -> None:
+        """Descend on random batches from a few texts."""
         contexts, targets = self._windows(_tokens(excerpts))
         optimizer, chance = Adam(self.network.weights), np.random.default_rng(training.seed)
         for _ in range(training.warm_up_steps if len(targets) else 0):
             batch = chance.integers(len(targets), size=_WARM_UP_BATCH)
             optimizer.step(self.network.gradients(contexts[batch], targets[batch]), _WARM_UP_RATE)
 
-    def _train_epoch(self, corpus: DataFrame) -> None:
-        changes = corpus.mapInArrow(self._descend, "first long, tokens long, change binary")
-        changes = changes.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_AT_ONCE))
-        for keys in (["first", "group"], ["first"]):
-            changes = changes.groupBy(keys).applyInArrow(_average, changes.drop("group").schema)
-        slices = changes.toArrow().sort_by("first")["change"].to_pylist()
-        change = np.frombuffer(b"".join(slices), np.float32)
-        for array in self.network.weights if slices else ():
-            array += change[: array.size].reshape(array.shape)
-            change = change[array.size :]
-
-    def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How one pass over a partition changes the weights, in slices."""
         before = self.network.weights
         network = WindowNetwork(Weights(*map(np.copy, before)), self.network.levels)
@@ -147,6 +116,27 @@ class MaskedModel:
             part = change[first : first + _SLICE_WEIGHTS].tobytes()
             yield pa.record_batch({"first": [first], "tokens": [seen], "change": [part]})
 
+    def _windows(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each token's neighbours within its text, and its own id."""
+        targets = pc.index_in(tokens.values, self.vocabulary).fill_null(-1).to_numpy() + 1
+        places = np.arange(len(targets)) + self._reach * (texts.owners(tokens.bounds) + 1)
+        beyond_edge = np.int32(len(self.vocabulary) + 1)
+        spaced = np.full(len(targets) + self._reach * len(tokens.bounds), beyond_edge)
+        spaced[places] = targets
+        shifts = [shift for shift in range(-self._reach, self._reach + 1) if shift]
+        return np.stack([spaced[places + shift] for shift in shifts], axis=1), targets
+
+
+def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
+    """Count the corpus, warm up, and train on all of it."""
+    corpus = docs.select(texts.whole_text("text").alias("text"))
+    model = MaskedModel(*_count(corpus, training.vocabulary_size), training)
+    bounds = training.warm_up_docs, training.excerpt_characters
+    model.warm_up(sample_excerpts(docs, *bounds, training.seed), training)
+    for _ in range(training.epochs):
+        _train_epoch(model, corpus)
+    return model
+
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `log_likelihood` and the `perplexity` per token."""
@@ -154,6 +144,18 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
+def _train_epoch(model: MaskedModel, corpus: DataFrame) -> None:
+    changes = corpus.mapInArrow(model.descend, _CHANGES)
+    changes = changes.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_AT_ONCE))
+    for keys in (["first", "group"], ["first"]):
+        changes = changes.groupBy(keys).applyInArrow(_average, _CHANGES)
+    slices = changes.toArrow().sort_by("first")["change"].to_pylist()
+    change = np.frombuffer(b"".join(slices), np.float32)
+    for array in model.network.weights if slices else ():
+        array += change[: array.size].reshape(array.shape)
+        change = change[array.size :]
+
+
 def _tokens(chunk: pa.LargeStringArray) -> texts.Tokens:
     data, bounds = texts.unpack(pc.ascii_lower(chunk))
     return texts.split_runs(data, bounds, _KIND.take(data))
@@ -181,11 +183,22 @@ def _count(corpus: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
 
     tallies = corpus.mapInArrow(tally, "is_byte boolean, item binary, count long")
     totals = tallies.groupBy("is_byte", "item").agg(F.sum("count").alias("count"))
-    # Both lists come from one top-k, in which the 256 bytes sort first.
-    top = totals.orderBy(F.desc("is_byte"), F.desc("count"), "item").limit(256 + size).collect()
-    byte_counts = Counter({row.item[0]: row["count"] for row in top if row.is_byte})
-    tokens = {bytes(row.item): row["count"] for row in top if not row.is_byte}
-    return tokens, np.array([byte_counts[byte] for byte in range(256)])
+    byte_counts = np.zeros(256, np.int64)
+    with staged(corpus.sparkSession, totals) as stored:
+        for _, (byte,), count in stored.where("is_byte").collect():
+            byte_counts[byte] = count
+        return _most_frequent(stored.where("NOT is_byte").drop("is_byte"), size), byte_counts
+
+
+def _most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
+    """A top-k behind a floor on the count, without which every task would send k rows."""
+    by_magnitude = counts.groupBy(F.length(F.bin("count"))).count().collect()
+    floor, above = 1, 0
+    for bits, items in sorted(by_magnitude, reverse=True):
+        if above < size:
+            floor, above = 2 ** (bits - 1), above + items
+    top = counts.where(F.col("count") >= floor).orderBy(F.desc("count"), "item").limit(size)
+    return {bytes(item): count for item, count in top.collect()}
 
 
 def _tallies(is_byte: bool, items: pa.Array | list, counts: pa.Array) -> pa.RecordBatch:

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kinemill.llm.fitting import softmax
 from kinemill.llm.texts import owners
 
 _TINY = np.finfo(np.float32).tiny
@@ -67,8 +66,8 @@ class WindowNetwork:
         order = self._tree_order(targets)
         _, hidden = self._forward(contexts.take(order, axis=0))
         along_path, logs = np.ones(len(targets)), np.empty(len(targets))
-        for columns, _, chances, truth in self._choices(hidden, targets[order]):
-            along_path[columns] *= chances.take(truth)
+        for columns, _, odds, truth in self._choices(hidden, targets[order]):
+            along_path[columns] *= odds.take(truth) / odds.sum(axis=0)
         logs[order] = np.log(np.maximum(along_path, _TINY))
         return logs
 
@@ -80,6 +79,7 @@ class WindowNetwork:
         output, output_bias = np.zeros_like(weights.output), np.zeros_like(weights.output_bias)
         at_hidden = np.zeros_like(hidden)
         for columns, rows, errors, truth in self._choices(hidden, targets[order]):
+            errors *= 1 / errors.sum(axis=0)
             errors.ravel()[truth] -= 1
             output[rows], output_bias[rows] = errors @ hidden[columns], errors.sum(axis=1)
             at_hidden[columns] += errors.T @ weights.output[rows]
@@ -108,18 +108,22 @@ class WindowNetwork:
     def _choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
         """Each softmax that targets in tree order pass through.
 
-        Given are the targets it serves, its rows of the output weights, its probabilities by row
-        and target, and the flat index of the true choices among those.
+        Given are the targets it serves, its rows of the output weights, its odds by row and
+        target, and the flat index of the true choices among those.
         """
         parents, first_row = self.levels[0][[0, -1]], 0
         for bounds, node_of in zip(self.levels, self._node_of, strict=True):
             nodes, children = node_of[targets], np.searchsorted(bounds, parents)
-            spans = pairwise(np.searchsorted(nodes, children).tolist())
-            for (start, end), (first, last) in zip(spans, pairwise(children.tolist()), strict=True):
+            spans = np.searchsorted(nodes, children)
+            widths, parent = np.diff(spans), owners(spans)
+            origins = children[:-1] * widths + spans[:-1]
+            truth = nodes * widths[parent] - origins[parent] + np.arange(len(nodes))
+            families = zip(pairwise(spans.tolist()), pairwise(children.tolist()), strict=True)
+            for (start, end), (first, last) in families:
                 if end > start and last - first > 1:
                     columns, rows = slice(start, end), slice(first_row + first, first_row + last)
-                    scores = self.weights.output[rows] @ hidden[columns].T
-                    scores += self.weights.output_bias[rows, None]
-                    truth = (nodes[columns] - first) * (end - start) + np.arange(end - start)
-                    yield columns, rows, softmax(scores, axis=0), truth
+                    odds = self.weights.output[rows] @ hidden[columns].T
+                    odds += self.weights.output_bias[rows, None]
+                    odds -= odds.max(axis=0)
+                    yield columns, rows, np.exp(odds, out=odds), truth[columns]
             parents, first_row = bounds, first_row + len(bounds) - 1

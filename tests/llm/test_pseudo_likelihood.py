@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from kinemill.llm import jobs
-from kinemill.llm.pseudo_likelihood import MaskedModel, MaskedTraining, score_documents
+from kinemill.llm.pseudo_likelihood import MaskedTraining, score_documents, train_masked_model
 from kinemill.llm.window_network import Weights, WindowNetwork
 from tests.comparing import records
 from tests.llm.made_up import odd_documents, rows_of, table
@@ -56,8 +56,8 @@ def test_gradients_match_finite_differences(network):
 def test_training_on_the_corpus_helps_and_spoilt_texts_score_worse(spark):
     docs = table(spark, "documents", rows_of([counting(seed, 4_000) for seed in range(300)]))
     held_out = [counting(seed) for seed in range(1_000, 1_020)]
-    warmed = MaskedModel.fit(docs, BRIEF)
-    trained = MaskedModel.fit(docs, replace(BRIEF, epochs=3))
+    warmed = train_masked_model(docs, BRIEF)
+    trained = train_masked_model(docs, replace(BRIEF, epochs=3))
     fluent = perplexities(spark, trained, held_out)
     assert fluent.mean() < 0.7 * perplexities(spark, warmed, held_out).mean()
 
@@ -69,7 +69,7 @@ def test_training_on_the_corpus_helps_and_spoilt_texts_score_worse(spark):
 def test_a_score_sums_each_token_given_both_sides_of_its_own_text(spark):
     texts = ["b a C, a zz b", "a", "c b"]
     docs = table(spark, "documents", rows_of(texts)).coalesce(1)
-    model = MaskedModel.fit(docs, replace(BRIEF, vocabulary_size=4))
+    model = train_masked_model(docs, replace(BRIEF, vocabulary_size=4))
     assert model.vocabulary.to_pylist() == [b"a", b"b", b"c", b","]
 
     def masked_in_turn(ids):
