@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kinemill.llm import characters, crf, texts
 from kinemill.llm.fitting import Adam, excerpt, may_be_drawn, sum_by_index
+from kinemill.llm.tables import put_back, set_aside
 
 UNDETERMINED = "und"
 
@@ -155,9 +156,9 @@ class LanguageModel:
 
 def filter_by_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents in which one language has at least `min_score` of the words."""
-    rows = docs.select(F.struct("*").alias("row"), model.identify("text").alias("found"))
+    rows = docs.select(*set_aside(docs), model.identify("text").alias("found"))
     is_known = F.col("found.lang") != UNDETERMINED
-    return rows.where(is_known & (F.col("found.score") >= min_score)).select("row.*")
+    return rows.where(is_known & (F.col("found.score") >= min_score)).select(put_back(docs))
 
 
 def _sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:

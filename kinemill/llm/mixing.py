@@ -24,11 +24,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinemill.llm.texts import WORD_PATTERN
+from kinemill.llm.tables import put_back, set_aside
 from kinemill.operators.joins import Lookup, join_on
 from kinemill.operators.ordering import number_rows
 from kinemill.sources.storage import materialize, stage
 
+_WORD = r"[^\x20\x09-\x0D]+"
 # A mix too small to give the average source so many blocks is made of shorter ones.
 _MIN_BLOCKS_PER_SOURCE = 1024
 
@@ -48,7 +49,7 @@ class MixSettings:
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -128,6 +129,8 @@ def mix_sources(
     sources = capped_targets(sources, settings.total_share, settings.max_epochs)
 
     total, count = sources.selectExpr("coalesce(sum(target), 0D)", "count(*)").first()
+    # The last digits depend on the order of summation, and must not decide about a block.
+    total = float(f"{total:.12g}")
     block = max(1, min(settings.block_words, int(total / max(count, 1) / _MIN_BLOCKS_PER_SOURCE)))
     blocks = round(total / block)
     sources = sources.withColumn("share", F.try_divide("target", F.lit(total)))
@@ -161,7 +164,8 @@ def mix_sources(
         .withColumns({"first_word": first_word, "end_word": end_word})
         .where("start IS NULL OR quota_start IS NOT NULL AND first_word < end_word")
         .select(
-            *("row", "source", "size", "place", "source_size", "target"),
+            F.struct(put_back(docs)).alias("row"),
+            *("source", "size", "place", "source_size", "target"),
             *("shard", "first_word", "end_word"),
         )
     )
@@ -174,7 +178,7 @@ def whole_documents(mix: DataFrame) -> DataFrame:
 
 def _bucketed(docs: DataFrame, size: Column, settings: MixSettings) -> DataFrame:
     rows = docs.select(
-        F.struct("*").alias("row"),
+        *set_aside(docs),
         "source",
         F.greatest(size, F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(settings.seed), "doc_id").alias("ticket"),

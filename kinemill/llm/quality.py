@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinemill.llm import texts
+from kinemill.llm.tables import put_back, set_aside
 from kinemill.operators.joins import Lookup
 from kinemill.sources.storage import stage
 
@@ -96,7 +97,7 @@ def assess_quality(
     """Per document: its signals, `base_failed`, `kept`, `failed_rules` and the `risk_bound`."""
     verdicts = _judge(docs, calibrate(docs, labels, control), control)
     return verdicts.select(
-        "row.doc_id", "signals.*", "base_failed", "kept", "failed_rules", "risk_bound"
+        "doc_id", "signals.*", "base_failed", "kept", "failed_rules", "risk_bound"
     )
 
 
@@ -104,7 +105,8 @@ def filter_by_quality(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
     """The documents that `assess_quality` keeps, with all their columns."""
-    return _judge(docs, calibrate(docs, labels, control), control).where("kept").select("row.*")
+    verdicts = _judge(docs, calibrate(docs, labels, control), control)
+    return verdicts.where("kept").select(put_back(docs))
 
 
 def calibrate(docs: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
@@ -207,7 +209,8 @@ def _judge(docs: DataFrame, calibration: DataFrame, control: RiskControl) -> Dat
     shared = calibration.where("pooled").select("level", "risk_bound").first() or (0, 0.0)
     own = calibration.where("NOT pooled").select("stratum", "level", "risk_bound")
     rows = docs.select(
-        F.struct("*").alias("row"),
+        *set_aside(docs),
+        "doc_id",
         F.col(control.stratum).alias("stratum"),
         texts.map_texts("text", _signals, _SIGNALS).alias("signals"),
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kinemill.llm.components import connected_components
 from kinemill.llm.gray_index import PAGE_CODES, build_pages, spanning_links
+from kinemill.llm.tables import put_back, set_aside
 from kinemill.llm.texts import map_texts
 from kinemill.operators.joins import Lookup
 from kinemill.sources.storage import stage
@@ -81,13 +82,12 @@ def drop_near_duplicates(
     by_id = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
     fates = by_id.agg(F.expr("max(doc_id <=> component_id) AS stays"), F.count("*").alias("rows"))
     unusual = stage(fates.where("NOT stays OR rows > 1"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = Lookup(unusual.select("doc_id"), ["doc_id"]).join(rows, "left_anti").select("row.*")
-    repeated_ids = unusual.where("stays").select("doc_id")
-    if repeated_ids.isEmpty():
-        return kept
-    repeated = Lookup(repeated_ids, ["doc_id"]).join(rows, "left_semi").select("row.*")
-    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    rows = docs.select("doc_id", "text", *set_aside(docs))
+    kept = Lookup(unusual.select("doc_id"), ["doc_id"]).join(rows, "left_anti")
+    if not (repeated_ids := unusual.where("stays").select("doc_id")).isEmpty():
+        repeated = Lookup(repeated_ids, ["doc_id"]).join(rows, "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.select(put_back(docs))
 
 
 def _shingles(text: bytes, length: int) -> Iterator[bytes]:

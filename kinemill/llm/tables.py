@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder.
+"""The corpus tables of a data folder, and how their columns are carried through an operator.
 
 documents   doc_id, text, lang, source, n_chars
 labels      doc_id, quality, toxic
@@ -6,11 +6,23 @@ pages       page_id, url, html
 embeddings  vec_id, embedding
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kinemill.functions.sql import identifier
 from kinemill.session import tune
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<data_dir>/<name>.parquet`, with whatever further columns it has."""
     return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def set_aside(table: DataFrame) -> list[Column]:
+    """A table's columns, under names that can't clash with an operator's own."""
+    return [F.col(identifier(name)).alias(f"_{at}") for at, name in enumerate(table.columns)]
+
+
+def put_back(table: DataFrame) -> list[Column]:
+    """The columns that `set_aside` renamed, under the names they have in the table."""
+    return [F.col(f"_{at}").alias(name) for at, name in enumerate(table.columns)]

@@ -1,6 +1,7 @@
 """The stages in sequence, and every job on tables without rows."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -51,6 +52,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, supplied):
     assert all(row["round_trips"] and row["n_tokens"] == len(row["ids"]) for row in results[-1])
 
 
+def test_every_stage_takes_odd_documents_on_its_own(spark, odd_corpus):
+    docs = read_corpus_table(spark, odd_corpus, "documents")
+
+    def outcome(apply):
+        return records(apply(spark, docs, odd_corpus).drop("text"))
+
+    stages = (partial(outcome, apply) for _, apply in corpus_pipeline.STAGES)
+    *filtered, encoded = concurrently(spark, *stages)
+    originals = records(docs.drop("text"))
+    assert all(row in originals for rows in filtered for row in rows)
+    known, good, unique, mixed = (Counter(row["doc_id"] for row in rows) for rows in filtered)
+    assert (known[0], known[5], known[12], known[13], known[997]) == (0, 0, 1, 1, 2)
+    assert (good[0], good[11], good[12], good[13], good[997]) == (0, 0, 0, 1, 2)
+    assert (unique[0], unique[1], unique[13], unique[997], unique[None]) == (1, 0, 1, 1, 1)
+    assert (mixed[0], mixed[997], mixed[None]) == (0, 4, 2)
+    assert [row["round_trips"] for row in encoded] == [True] * len(originals)
+
+
 def test_odd_documents_pass_through_all_stages(spark, odd_corpus):
     rows = corpus_pipeline.run(spark, odd_corpus).select("doc_id", "round_trips").collect()
     copies = Counter(row.doc_id for row in rows)
