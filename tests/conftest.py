@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import sys
 
 import pytest
 
@@ -12,13 +13,16 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(
-        {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "4",
-        }
-    )
+    options = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "8g",
+        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every file that it creates.
+        options["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
+    session = start_session(options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
