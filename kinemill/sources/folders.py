@@ -9,6 +9,7 @@ import posixpath
 import re
 import shutil
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import reduce
@@ -42,10 +43,11 @@ Batches = Iterator[pa.RecordBatch]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, budget: int = _ENTRIES_PER_TASK) -> DataFrame:
     """`source_file` (the relative path), `size` and `modified` of the files below a folder.
 
-    Tasks list the tree level by level, and each level stays in shared storage.
+    A task descends into a folder until it has seen `budget` entries. The folders that it leaves
+    unopened are shared out again, so a large tree fans out and a small one takes a single job.
     """
     address = qualified(spark, folder)
     files, root = _open_folder(address)
@@ -54,12 +56,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def open_folders(batches: Batches) -> Batches:
         files, root = _open_folder(address)
-        yield from _batches(
-            (entry.path[len(root) + 1 :], entry.is_file, entry.size or 0, entry.mtime_ns or 0)
-            for (name,) in _rows(batches)
-            for entry in files.get_file_info(fs.FileSelector(f"{root}/{name}".rstrip("/")))
-            if entry.type in (fs.FileType.File, fs.FileType.Directory)
-        )
+
+        def descend(name: str) -> Iterator[tuple[str, bool, int, int]]:
+            waiting, seen = deque([f"{root}/{name}".rstrip("/")]), 0
+            while waiting and seen < budget:
+                for entry in files.get_file_info(fs.FileSelector(waiting.popleft())):
+                    seen += 1
+                    if entry.is_file:
+                        yield entry.path[len(root) + 1 :], True, entry.size, entry.mtime_ns or 0
+                    elif entry.type == fs.FileType.Directory:
+                        waiting.append(entry.path)
+            yield from ((path[len(root) + 1 :], False, 0, 0) for path in waiting)
+
+        yield from _batches(entry for (name,) in _rows(batches) for entry in descend(name))
 
     entries = "source_file string, is_file boolean, size bigint, modified bigint"
     unopened, count, levels = small_table(spark, [("",)], "source_file string"), 1, []

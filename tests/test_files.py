@@ -50,10 +50,11 @@ def test_reading_files_in_splits_changes_neither_rows_nor_line_numbers(
     assert_same_rows(samples, ask(awkward, ingest_sql.INGESTED_SAMPLES))
 
 
-def test_tasks_list_the_whole_tree(spark, inbox):
+@pytest.mark.parametrize("budget", [1, 100])
+def test_tasks_list_the_whole_tree(spark, inbox, budget):
     files = (path for path in Path(inbox).rglob("*") if path.is_file())
     expected = {str(path.relative_to(inbox)): path.stat().st_size for path in files}
-    assert dict(list_files(spark, inbox).select("source_file", "size").collect()) == expected
+    assert dict(list_files(spark, inbox, budget).drop("modified").collect()) == expected
 
 
 def test_ordinary_files_are_read_without_python_or_a_shuffle(spark, tmp_path, capsys):
