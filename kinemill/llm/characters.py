@@ -1,7 +1,6 @@
 """Unicode classes of the characters of many texts."""
 
 import sys
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +36,6 @@ def decode(data: np.ndarray, bounds: np.ndarray) -> Characters:
     return Characters(points, offsets, np.searchsorted(offsets, bounds))
 
 
-@cache
 def character_classes() -> np.ndarray:
     """The class of every code point. Build it once and hand it to the tasks; it takes 1 MB."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")

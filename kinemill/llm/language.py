@@ -62,9 +62,9 @@ class LanguageTraining:
 class LanguageModel:
     """The weights of the features and of the transitions between `languages`."""
 
-    def __init__(self, lexicons: dict[str, list[bytes]]) -> None:
+    def __init__(self, lexicons: dict[str, list[bytes]], character_classes: np.ndarray) -> None:
         self.languages = list(lexicons)
-        self._classes = characters.character_classes()
+        self._classes = character_classes
         self._lexicon = pa.array(sorted(set().union(*lexicons.values())), pa.large_binary())
         # The last row stands for all words that no lexicon holds.
         self._listed_in = np.zeros((len(self._lexicon) + 1, len(lexicons)), np.float32)
@@ -77,8 +77,9 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> Self:
         """Maximize the conditional likelihood on a bounded sample of the labelled documents."""
-        examples = _words_by_language(_sample(docs, training))
-        model = cls({lang: _commonest_words(some) for lang, some in examples.items()})
+        classes = characters.character_classes()
+        examples = _words_by_language(_sample(docs, training), classes)
+        model = cls({lang: _commonest_words(some) for lang, some in examples.items()}, classes)
         optimizer = Adam([model._spelling, model._listing, model.transitions])
         chance = np.random.default_rng(training.seed)
         for _ in range(training.steps if examples else 0):
@@ -175,9 +176,9 @@ def _sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     return sample.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
 
 
-def _words_by_language(sample: pa.Table) -> dict[str, list[list[bytes]]]:
+def _words_by_language(sample: pa.Table, classes: np.ndarray) -> dict[str, list[list[bytes]]]:
     excerpts = sample["text"].combine_chunks().cast(pa.large_string())
-    words = _words(excerpts, characters.character_classes())
+    words = _words(excerpts, classes)
     examples: dict[str, list[list[bytes]]] = {}
     for lang, (start, end) in zip(sample["lang"].to_pylist(), pairwise(words.bounds), strict=True):
         if end > start:
