@@ -12,7 +12,7 @@ from kinemill.llm import jobs, mixing
 from kinemill.llm.language import LanguageModel, filter_by_language
 from kinemill.llm.quality import filter_by_quality
 from kinemill.llm.simhash import drop_near_duplicates
-from kinemill.llm.tables import read_corpus_table
+from kinemill.llm.tables import read_corpus_table, read_text_table
 from kinemill.session import tune
 from kinemill.sources.storage import stage
 
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_text_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs

@@ -12,7 +12,7 @@ from kinemill.llm.licences import LicenceClassifier, scan_licences
 from kinemill.llm.pseudo_likelihood import score_documents, train_masked_model
 from kinemill.llm.quality import assess_quality
 from kinemill.llm.simhash import near_duplicate_groups
-from kinemill.llm.tables import read_corpus_table
+from kinemill.llm.tables import read_corpus_table, read_text_table
 from kinemill.sources.storage import scratch_folder, stage
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -21,7 +21,8 @@ _VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the cutoffs certified for its source keep it."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs = read_text_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
     return assess_quality(docs, labels).drop("n_lines", "n_capitals")
 
 
@@ -30,7 +31,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sources, in order, weigh 3, 1, 2, 3, and so on, and none is used more than twice over.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_text_table(spark, data_dir, "documents")
     sizes = stage(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
     mix = mixing.mix_sources(sizes, F.col("size"), mixing.repeating_weights(sizes, SOURCE_WEIGHTS))
     return (
@@ -45,14 +46,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, in hex, and its group of near copies."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_text_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages in a new folder, by default a scratch folder, and list what it holds."""
     folder = output_dir or f"{scratch_folder(spark)}/archives"
-    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    warc.write_archives(read_text_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).selectExpr(
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
         "length AS stored_bytes",
@@ -61,13 +62,13 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's confirmed licence families, and the paragraphs that look like notices."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_text_table(spark, data_dir, "documents")
     return scan_licences(docs, LicenceClassifier.fit(docs))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, taken from where its host's pages mostly keep it."""
-    pages = read_corpus_table(spark, data_dir, "pages")
+    pages = read_text_table(spark, data_dir, "pages")
     return main_text.extract_main_text(pages, main_text.winning_paths(pages)).selectExpr(
         "page_id", "url", "text", "CAST(length(text) AS long) AS n_chars", "path", "by_consensus"
     )
@@ -78,7 +79,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what these decode to."""
     codec = multilingual_codec(tokenizer_dir)
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_text_table(spark, data_dir, "documents")
     coded = docs.select("doc_id", codec.round_trip("text").alias("coded"))
     return coded.select("doc_id", "coded.*").select(
         "doc_id",
@@ -90,7 +91,7 @@ def token_round_trip(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the fifth which is `held_out`."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_text_table(spark, data_dir, "documents")
     found = LanguageModel.fit(docs.where(~_held_out())).identify("text")
     return docs.select("doc_id", _held_out().alias("held_out"), found.alias("found")).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score"
@@ -106,7 +107,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood under a masked model of the whole corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_text_table(spark, data_dir, "documents")
     return score_documents(docs, train_masked_model(docs))
 
 

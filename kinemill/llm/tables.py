@@ -6,18 +6,37 @@ pages       page_id, url, html
 embeddings  vec_id, embedding
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinemill.functions.sql import identifier
 from kinemill.session import tune
 
+# Less text than this, as stored, isn't worth a task. Files of more have several row groups.
+_LEAST_TASK_BYTES, _ROW_GROUP_BYTES = 2**19, 2**27
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<data_dir>/<name>.parquet`, with whatever further columns it has."""
     return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_corpus_table`, for work that costs far more than reading the rows.
+
+    One task reads a whole row group, so a few small files would leave most cores idle. Only then
+    are the rows dealt out again.
+    """
+    table, cores = read_corpus_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    sizes = [size for (size,) in files.select("length").take(cores)]
+    readers = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+    return table.repartition(tasks) if tasks >= 2 * readers > 0 else table
+
+
 def set_aside(table: DataFrame) -> list[Column]:
     """A table's columns, under names that can't clash with an operator's own."""
     return [F.col(identifier(name)).alias(f"_{at}") for at, name in enumerate(table.columns)]
