@@ -7,8 +7,6 @@ merges first. There are no special tokens: their spelling is ordinary text.
 """
 
 import base64
-import heapq
-from array import array
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
@@ -19,22 +17,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinemill.llm import texts
+from kinemill.llm.pair_merging import MergeCache, PairMerger
 from kinemill.llm.pretokenizer import Pretokenizer
 
-# A task remembers the tokens of at most so many pieces, of at most so many bytes each.
-_CACHED_PIECES = 2**19
-_CACHED_PIECE_BYTES = 64
-
 
 class BytePairCodec:
     """A vocabulary, in which a token's rank is both its id and its priority in merging."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = dict(ranks)
-        token_of = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.large_binary())
+        self._merger = PairMerger(ranks)
+        self._tokens = self._merger.tokens
 
     @classmethod
     def from_file(cls, path: str) -> "BytePairCodec":
@@ -75,13 +67,12 @@ class BytePairCodec:
         return texts.map_texts(text, compute, "ids array<int>, decoded binary")
 
     def _encoder(self) -> Callable[[pa.LargeStringArray], pa.ListArray]:
-        pretokenizer, merged = Pretokenizer(), _MergeCache(self._ranks)
+        pretokenizer, cache = Pretokenizer(), MergeCache(self._merger)
 
         def ids_of(chunk: pa.LargeStringArray) -> pa.ListArray:
             data, bounds = texts.unpack(chunk)
             pieces, index = texts.distinct(texts.pack(data, pretokenizer.cuts(data, bounds)))
-            packed = pa.array([merged[piece] for piece in pieces.to_pylist()], pa.large_binary())
-            ids = texts.unpack(packed.take(index))[0].view(np.int32)
+            ids = cache.merge(pieces).take(index).flatten().to_numpy()
             return pa.ListArray.from_arrays(np.searchsorted(self._starts(ids), bounds), ids)
 
         return ids_of
@@ -97,48 +88,3 @@ class BytePairCodec:
         data, starts = texts.unpack(spelt)
         valid = texts.segment_sums(np.asarray(spelt.is_null()), firsts) == 0
         return pc.if_else(valid, texts.pack(data, starts[firsts]).cast(pa.binary()), None)
-
-
-class _MergeCache(dict):
-    """The ids of each piece as packed 32-bit integers, merged on first sight."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self._ranks = ranks
-
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = array("i", merge_pairs(piece, self._ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            self[piece] = ids
-        return ids
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The tokens of a piece, by joining the lowest ranked neighbours until none can be joined.
-
-    The candidates wait in a heap, so that even a piece of megabytes takes n log n steps.
-    """
-    rank_of, size = ranks.get, len(piece)
-    if (whole := rank_of(piece)) is not None:
-        return [whole]
-    # The part that starts at a byte ends at `end_of` it, which is 0 once no part starts there.
-    end_of, start_before = [*range(1, size + 1), 0], list(range(-1, size))
-    heap = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(heap)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        before, after = start_before[start], end_of[end]
-        if start and (rank := rank_of(piece[before:end])) is not None:
-            heapq.heappush(heap, (rank, before, start, end))
-        if after and (rank := rank_of(piece[start:after])) is not None:
-            heapq.heappush(heap, (rank, start, end, after))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
