@@ -175,9 +175,10 @@ def _count(corpus: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
         for batch in batches:
             chunks = texts.chunks(batch["text"])
             tokens = pa.concat_arrays([_tokens(chunk).values for chunk in chunks])
-            spelling += np.bincount(texts.unpack(tokens)[0], minlength=256)
-            spelling[_END_OF_TOKEN] += len(tokens)
             different, counts = tokens.value_counts().flatten()
+            data, bounds = texts.unpack(different)
+            np.add.at(spelling, data, np.repeat(counts.to_numpy(), np.diff(bounds)))
+            spelling[_END_OF_TOKEN] += len(tokens)
             yield _tallies(False, different.cast(pa.binary()), counts)
         yield _tallies(True, [bytes([byte]) for byte in range(256)], spelling)
 

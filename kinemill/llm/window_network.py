@@ -14,6 +14,8 @@ import numpy as np
 from kinemill.llm.texts import owners
 
 _TINY = np.finfo(np.float32).tiny
+# A batch passes through the network so many tokens at a time, which fit the processor's cache.
+_TILE = 2**13
 
 
 class Weights(NamedTuple):
@@ -63,41 +65,41 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target, given the neighbours in its row of `contexts`."""
-        order = self._tree_order(targets)
-        _, hidden = self._forward(contexts.take(order, axis=0))
-        along_path, logs = np.ones(len(targets)), np.empty(len(targets))
-        for columns, _, odds, truth in self._choices(hidden, targets[order]):
-            along_path[columns] *= odds.take(truth) / odds.sum(axis=0)
-        logs[order] = np.log(np.maximum(along_path, _TINY))
-        return logs
+        chances = np.empty(len(targets))
+        for tile in self._tiles(targets):
+            _, hidden = self._forward(contexts.take(tile, axis=0))
+            along_path = np.ones(len(tile))
+            for columns, _, odds, truth in self._choices(hidden, targets[tile]):
+                along_path[columns] *= odds.take(truth) / odds.sum(axis=0)
+            chances[tile] = along_path
+        return np.log(np.maximum(chances, _TINY))
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean negative log-probability."""
-        order = self._tree_order(targets)
-        contexts, weights = contexts.take(order, axis=0), self.weights
+        sums = Weights(*map(np.zeros_like, self.weights))
+        for tile in self._tiles(targets):
+            self._add_gradients(sums, contexts.take(tile, axis=0), targets[tile])
+        return Weights(*(array / len(targets) for array in sums))
+
+    def _add_gradients(self, sums: Weights, contexts: np.ndarray, targets: np.ndarray) -> None:
         inputs, hidden = self._forward(contexts)
-        output, output_bias = np.zeros_like(weights.output), np.zeros_like(weights.output_bias)
         at_hidden = np.zeros_like(hidden)
-        for columns, rows, errors, truth in self._choices(hidden, targets[order]):
+        for columns, rows, errors, truth in self._choices(hidden, targets):
             errors *= 1 / errors.sum(axis=0)
             errors.ravel()[truth] -= 1
-            output[rows], output_bias[rows] = errors @ hidden[columns], errors.sum(axis=1)
-            at_hidden[columns] += errors.T @ weights.output[rows]
+            sums.output[rows] += errors @ hidden[columns]
+            sums.output_bias[rows] += errors.sum(axis=1)
+            at_hidden[columns] += errors.T @ self.weights.output[rows]
         at_hidden *= hidden > 0
+        sums.hidden[:] += at_hidden.T @ inputs
+        sums.hidden_bias[:] += np.ones(len(targets), hidden.dtype) @ at_hidden
+        at_inputs = (at_hidden @ self.weights.hidden).reshape(contexts.size, -1)
+        _add_rows(sums.embeddings, contexts.ravel().astype(np.intp), at_inputs)
 
-        tokens, width = weights.embeddings.shape
-        units = len(weights.hidden)
-        by_component = weights.hidden.reshape(units, -1, width).T.reshape(-1, units)
-        at_inputs = (by_component @ at_hidden.T).reshape(width, -1)
-        neighbours = contexts.T.astype(np.intp, order="C").ravel()
-        embeddings = np.stack([np.bincount(neighbours, row, tokens) for row in at_inputs], axis=1)
-        hidden_bias = np.ones(len(targets), hidden.dtype) @ at_hidden
-        sums = embeddings, at_hidden.T @ inputs, hidden_bias, output, output_bias
-        return Weights(*(array.astype(hidden.dtype, copy=False) / len(targets) for array in sums))
-
-    def _tree_order(self, targets: np.ndarray) -> np.ndarray:
-        """An order in which the targets of every node lie together."""
-        return np.argsort(self._node_of[-2].astype(np.uint16)[targets], kind="stable")
+    def _tiles(self, targets: np.ndarray) -> list[np.ndarray]:
+        """The indices of the targets, a few at a time, with those of every node lying together."""
+        order = np.argsort(self._node_of[-2].astype(np.uint16)[targets], kind="stable")
+        return [order[first : first + _TILE] for first in range(0, len(order), _TILE)]
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.weights.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
@@ -118,12 +120,22 @@ class WindowNetwork:
             widths, parent = np.diff(spans), owners(spans)
             origins = children[:-1] * widths + spans[:-1]
             truth = nodes * widths[parent] - origins[parent] + np.arange(len(nodes))
-            families = zip(pairwise(spans.tolist()), pairwise(children.tolist()), strict=True)
-            for (start, end), (first, last) in families:
-                if end > start and last - first > 1:
-                    columns, rows = slice(start, end), slice(first_row + first, first_row + last)
-                    odds = self.weights.output[rows] @ hidden[columns].T
-                    odds += self.weights.output_bias[rows, None]
-                    odds -= odds.max(axis=0)
-                    yield columns, rows, np.exp(odds, out=odds), truth[columns]
+            families = np.column_stack([spans[:-1], spans[1:], children[:-1], children[1:]])
+            has_choice = (widths > 0) & (np.diff(children) > 1)
+            for start, end, first, last in families[has_choice].tolist():
+                columns, rows = slice(start, end), slice(first_row + first, first_row + last)
+                odds = self.weights.output[rows] @ hidden[columns].T
+                odds += self.weights.output_bias[rows, None]
+                odds -= odds.max(axis=0)
+                yield columns, rows, np.exp(odds, out=odds), truth[columns]
             parents, first_row = bounds, first_row + len(bounds) - 1
+
+
+def _add_rows(sums: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of the `rows` to the row of `sums` that has its index."""
+    if sums.shape[1] % 2 == 0:
+        # One complex addition does the work of two real ones.
+        paired = np.result_type(sums, np.complex64)
+        sums, rows = sums.view(paired), rows.view(paired)
+    for total, column in zip(sums.T, rows.T, strict=True):
+        np.add.at(total, index, column)
