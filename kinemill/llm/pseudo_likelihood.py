@@ -1,8 +1,9 @@
 """Scoring texts by masked pseudo-likelihood: how well each token follows from both its sides.
 
 Tokens are runs of letters and digits, or of other visible characters, in lower case (A to Z). The
-vocabulary is the most frequent tokens of the whole corpus. Any other token is predicted as `rare`
-and then spelt out by the corpus's byte frequencies, so that junk can't hide behind one cheap id.
+most frequent tokens of the whole corpus have an id each. Any other token is split into pieces, down
+to single bytes if need be, and these are targets and neighbours of the network like whole tokens.
+No two tokens therefore look alike to it. A token's log-likelihood is the sum of its pieces'.
 
 Training reads every token of the corpus. In each epoch every task starts from the shared weights
 and descends on its own partition, and Spark averages the changes by their number of tokens. A
@@ -16,7 +17,7 @@ Documents have `doc_id` and `text`. Odd input has these results:
 - No documents give no rows, and other columns never interfere, whatever their names.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,19 +29,18 @@ from pyspark.sql import functions as F
 from kinemill.llm import texts
 from kinemill.llm.fitting import Adam, sample_excerpts
 from kinemill.llm.window_network import Weights, WindowNetwork
+from kinemill.llm.word_pieces import WordPieces, possible_pieces
 from kinemill.sources.storage import staged
 
-_RARE = 0
 # Byte kinds: 0 separates tokens, 1 is punctuation and 2 is a letter or digit.
 _KIND = (~texts.byte_set(texts.WHITE_SPACE)).astype(np.uint8) + texts.byte_set(texts.ALPHANUMERIC)
-# No token holds a space, so that byte can stand for the end of a spelling.
-_END_OF_TOKEN = ord(" ")
 _WARM_UP_BATCH, _BATCH = 2**12, 2**15
 _WARM_UP_RATE, _RATE = 0.02, 0.005
 # The changes are summed in slices of so many weights, and from so many tasks at a time.
 _SLICE_WEIGHTS = 2**13
 _TASKS_AT_ONCE = 256
 _CHANGES = "first long, tokens long, change binary"
+_TALLIES = "item binary, count long"
 
 
 @dataclass(frozen=True)
@@ -56,20 +56,24 @@ class MaskedTraining:
     excerpt_characters: int = 2000
     warm_up_steps: int = 150
     seed: int = 42
+    word_pieces: int = 4096
 
 
 class MaskedModel:
-    """A vocabulary, the network that predicts it, and the cost of spelling any other token."""
+    """A vocabulary of whole tokens, the pieces of all others, and the network that predicts both.
+
+    The ids of the pieces follow those of the vocabulary.
+    """
 
     def __init__(
-        self, counts: dict[bytes, int], byte_counts: np.ndarray, training: MaskedTraining
+        self, counts: dict[bytes, int], piece_counts: dict[bytes, int], training: MaskedTraining
     ) -> None:
         self.vocabulary = pa.array(counts, pa.large_binary())
+        self.pieces = WordPieces(piece_counts)
         self._reach = training.reach
-        self._byte_logs = np.log((byte_counts + 1) / (byte_counts + 1).sum())
-        rare = byte_counts[_END_OF_TOKEN] - sum(counts.values())
+        uses = [piece_counts.get(piece, 0) for piece in self.pieces.values]
         self.network = WindowNetwork.from_counts(
-            np.array([rare, *counts.values()]),
+            np.array([*counts.values(), *uses]),
             2 * training.reach,
             training.embedding_width,
             training.hidden_units,
@@ -81,21 +85,18 @@ class MaskedModel:
 
         def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
             tokens = _tokens(chunk)
-            contexts, targets = self._windows(tokens)
+            contexts, targets, bounds = self._windows(tokens)
             logs = np.zeros(len(targets))
             for batch in _batches(len(targets)):
                 logs[batch] = self.network.log_probabilities(contexts[batch], targets[batch])
-            data, bounds = texts.unpack(tokens.values.filter(is_rare := targets == _RARE))
-            logs[is_rare] += texts.segment_sums(self._byte_logs.take(data), bounds)
-            logs[is_rare] += self._byte_logs[_END_OF_TOKEN]
-            total = texts.segment_sums(logs, tokens.bounds)
+            total = texts.segment_sums(logs, bounds)
             return texts.record(n_tokens=np.diff(tokens.bounds), log_likelihood=total)
 
         return texts.map_texts(text, compute, "n_tokens long, log_likelihood double")
 
     def warm_up(self, excerpts: pa.LargeStringArray, training: MaskedTraining) -> None:
         """Descend on random batches from a few texts."""
-        contexts, targets = self._windows(_tokens(excerpts))
+        contexts, targets, _ = self._windows(_tokens(excerpts))
         optimizer, chance = Adam(self.network.weights), np.random.default_rng(training.seed)
         for _ in range(training.warm_up_steps if len(targets) else 0):
             batch = chance.integers(len(targets), size=_WARM_UP_BATCH)
@@ -107,7 +108,7 @@ class MaskedModel:
         network = WindowNetwork(Weights(*map(np.copy, before)), self.network.levels)
         optimizer, seen = Adam(network.weights), 0
         for chunk in (chunk for batch in batches for chunk in texts.chunks(batch["text"])):
-            contexts, targets = self._windows(_tokens(chunk))
+            contexts, targets, _ = self._windows(_tokens(chunk))
             seen += len(targets)
             for batch in _batches(len(targets)):
                 optimizer.step(network.gradients(contexts[batch], targets[batch]), _RATE)
@@ -116,21 +117,32 @@ class MaskedModel:
             part = change[first : first + _SLICE_WEIGHTS].tobytes()
             yield pa.record_batch({"first": [first], "tokens": [seen], "change": [part]})
 
-    def _windows(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each token's neighbours within its text, and its own id."""
-        targets = pc.index_in(tokens.values, self.vocabulary).fill_null(-1).to_numpy() + 1
-        places = np.arange(len(targets)) + self._reach * (texts.owners(tokens.bounds) + 1)
-        beyond_edge = np.int32(len(self.vocabulary) + 1)
-        spaced = np.full(len(targets) + self._reach * len(tokens.bounds), beyond_edge)
+    def _encode(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts' whole tokens and pieces, in order, and their bounds."""
+        entries = pc.index_in(tokens.values, self.vocabulary).fill_null(-1).to_numpy()
+        others = np.flatnonzero(entries < 0)
+        pieces, bounds = self.pieces.split(tokens.values.take(others))
+        lengths = np.ones(len(entries), np.int64)
+        lengths[others] = np.diff(bounds)
+        ids = np.repeat(entries, lengths)
+        ids[ids < 0] = pieces + len(self.vocabulary)
+        return ids, texts.bounds_of(lengths)[tokens.bounds]
+
+    def _windows(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each id's neighbours within its text, the ids themselves, and their bounds."""
+        targets, bounds = self._encode(tokens)
+        places = np.arange(len(targets)) + self._reach * (texts.owners(bounds) + 1)
+        beyond_edge = np.int32(len(self.vocabulary) + len(self.pieces.values))
+        spaced = np.full(len(targets) + self._reach * len(bounds), beyond_edge)
         spaced[places] = targets
         shifts = [shift for shift in range(-self._reach, self._reach + 1) if shift]
-        return np.stack([spaced[places + shift] for shift in shifts], axis=1), targets
+        return np.stack([spaced[places + shift] for shift in shifts], axis=1), targets, bounds
 
 
 def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
     """Count the corpus, warm up, and train on all of it."""
     corpus = docs.select(texts.whole_text("text").alias("text"))
-    model = MaskedModel(*_count(corpus, training.vocabulary_size), training)
+    model = MaskedModel(*_count(corpus, training), training)
     bounds = training.warm_up_docs, training.excerpt_characters
     model.warm_up(sample_excerpts(docs, *bounds, training.seed), training)
     for _ in range(training.epochs):
@@ -167,28 +179,43 @@ def _batches(count: int) -> list[slice]:
     return [slice(first, None, batches) for first in range(batches)]
 
 
-def _count(corpus: DataFrame, size: int) -> tuple[dict[bytes, int], np.ndarray]:
-    """The counts of the `size` most frequent tokens, and of all bytes in and ends of tokens."""
+def _count(
+    corpus: DataFrame, training: MaskedTraining
+) -> tuple[dict[bytes, int], dict[bytes, int]]:
+    """The counts of the most frequent tokens, and of the pieces that all others are split into."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = np.zeros(256, np.int64)
         for batch in batches:
             chunks = texts.chunks(batch["text"])
             tokens = pa.concat_arrays([_tokens(chunk).values for chunk in chunks])
-            different, counts = tokens.value_counts().flatten()
-            data, bounds = texts.unpack(different)
-            np.add.at(spelling, data, np.repeat(counts.to_numpy(), np.diff(bounds)))
-            spelling[_END_OF_TOKEN] += len(tokens)
-            yield _tallies(False, different.cast(pa.binary()), counts)
-        yield _tallies(True, [bytes([byte]) for byte in range(256)], spelling)
-
-    tallies = corpus.mapInArrow(tally, "is_byte boolean, item binary, count long")
-    totals = tallies.groupBy("is_byte", "item").agg(F.sum("count").alias("count"))
-    byte_counts = np.zeros(256, np.int64)
-    with staged(corpus.sparkSession, totals) as stored:
-        for _, (byte,), count in stored.where("is_byte").collect():
-            byte_counts[byte] = count
-        return _most_frequent(stored.where("NOT is_byte").drop("is_byte"), size), byte_counts
+            yield _tallies(*tokens.value_counts().flatten())
+
+    with staged(corpus.sparkSession, _totals(corpus, tally)) as stored:
+        whole = _most_frequent(stored, training.vocabulary_size)
+        candidates = _count_pieces(stored, whole, possible_pieces)
+        with staged(corpus.sparkSession, candidates) as possible:
+            pieces = WordPieces(_most_frequent(possible, training.word_pieces))
+        uses = _count_pieces(stored, whole, pieces.uses).collect()
+    uses.sort(key=lambda row: (-row["count"], row["item"]))
+    return whole, {bytes(item): count for item, count in uses}
+
+
+def _count_pieces(counts: DataFrame, whole: dict[bytes, int], pieces_of: Callable) -> DataFrame:
+    """The totals of what `pieces_of` finds in all counted tokens that aren't kept whole."""
+    vocabulary = pa.array(whole, pa.binary())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.filter(pc.invert(pc.is_in(batch["item"], vocabulary)))
+            tokens = others["item"].cast(pa.large_binary())
+            for found in pieces_of(tokens, others["count"].to_numpy()) if len(others) else ():
+                yield _tallies(*found)
+
+    return _totals(counts, tally)
+
+
+def _totals(table: DataFrame, tally: Callable) -> DataFrame:
+    return table.mapInArrow(tally, _TALLIES).groupBy("item").agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
@@ -202,9 +229,8 @@ def _most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
     return {bytes(item): count for item, count in top.collect()}
 
 
-def _tallies(is_byte: bool, items: pa.Array | list, counts: pa.Array) -> pa.RecordBatch:
-    kinds = np.full(len(items), is_byte)
-    return pa.record_batch({"is_byte": kinds, "item": items, "count": counts})
+def _tallies(items: pa.Array, counts: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"item": items.cast(pa.binary()), "count": counts})
 
 
 def _average(changes: pa.Table) -> pa.Table:

@@ -4,13 +4,16 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinemill.llm import jobs
 from kinemill.llm.pseudo_likelihood import MaskedTraining, score_documents, train_masked_model
 from kinemill.llm.window_network import Weights, WindowNetwork
+from kinemill.llm.word_pieces import WordPieces
 from tests.comparing import records
 from tests.llm.made_up import odd_documents, rows_of, table
 
@@ -71,16 +74,42 @@ def test_a_score_sums_each_token_given_both_sides_of_its_own_text(spark):
     docs = table(spark, "documents", rows_of(texts)).coalesce(1)
     model = train_masked_model(docs, replace(BRIEF, vocabulary_size=4))
     assert model.vocabulary.to_pylist() == [b"a", b"b", b"c", b","]
+    zz, edge = 4 + model.pieces.values.index(b"zz "), 4 + len(model.pieces.values)
 
     def masked_in_turn(ids):
-        padded = [5, 5, *ids, 5, 5]
+        padded = [edge, edge, *ids, edge, edge]
         windows = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(ids))]
         return model.network.log_probabilities(np.array(windows), np.array(ids)).sum()
 
-    spelling = np.log(np.array([2 + 1, 2 + 1, 10 + 1]) / (11 + 10 + 256)).sum()
-    expected = [masked_in_turn(ids) for ids in ([2, 1, 3, 4, 1, 0, 2], [1], [3, 2])]
+    expected = [masked_in_turn(ids) for ids in ([1, 0, 2, 3, 0, zz, 1], [0], [2, 1])]
     found = [row["log_likelihood"] for row in records(score_documents(docs, model))]
-    assert found == pytest.approx([expected[0] + spelling, *expected[1:]], rel=1e-5)
+    assert found == pytest.approx(expected, rel=1e-5)
+
+    (unseen,) = records(score_documents(table(spark, "documents", rows_of(["a qzz b"])), model))
+    ids = [0, 4 + model.pieces.values.index(b"q"), zz, 1]
+    assert unseen["n_tokens"] == 3
+    assert unseen["log_likelihood"] == pytest.approx(masked_in_turn(ids), rel=1e-5)
+
+
+def test_words_outside_the_vocabulary_are_judged_by_spelling_and_neighbours(spark):
+    # The sentence, its misspelling and its wrong word order are made up for the test.
+    fluent = "the baker kneads the dough and the farmer ploughs the field"
+    misspelt = fluent.replace("farmer", "rmfaer")
+    swapped = "the farmer kneads the dough and the baker ploughs the field"
+    docs = table(spark, "documents", rows_of([fluent] * 20))
+    model = train_masked_model(docs, MaskedTraining(vocabulary_size=1))
+    assert model.vocabulary.to_pylist() == [b"the"]
+    right, *wrong = perplexities(spark, model, [fluent, misspelt, swapped])
+    assert 2 * right < min(wrong)
+
+
+def test_pieces_spell_out_any_token():
+    pieces = WordPieces([b"ab", b"abca", b"c ", b"\0\0"])
+    tokens = [b"abcabc", b"\0\0\0", b"\xff", "再測定".encode(), b"abc" * 1_000]
+    ids, bounds = pieces.split(pa.array(tokens, pa.large_binary()))
+    split = [[pieces.values[at] for at in ids[start:end]] for start, end in pairwise(bounds)]
+    assert split[0] == [b"abca", b"b", b"c "]
+    assert [b"".join(some) for some in split] == [token + b" " for token in tokens]
 
 
 def test_every_token_of_odd_texts_is_scored(spark, odd_corpus):
