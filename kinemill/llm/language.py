@@ -10,13 +10,15 @@ Documents have `doc_id` and `text`, and `lang` to learn from. Odd input has thes
 
 - A text that is null or has no letter is `und`, with score 0. So is every text if nothing could
   be learned. Long texts are labelled whole. Ties go to the language that sorts first.
-- Rows with a null `lang` teach nothing. Repeated rows get equal results.
+- Every labelled language is learned, however many there are. Rows with a null `lang` teach nothing.
+  Repeated rows get equal results.
 - No documents give no rows, and other columns never interfere, whatever their names.
 """
 
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -38,6 +40,8 @@ _FEATURE_BITS = 17
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _SEQUENCES_PER_STEP = 96
+# With many languages a step takes more sequences, so that each is still seen often enough.
+_SEQUENCES_PER_LANGUAGE = 1.5
 _MOST_RUNS_PER_SEQUENCE = 3
 _LONGEST_RUN = 24
 _LEARNING_RATE = 0.05
@@ -48,13 +52,13 @@ _WEIGHT_DECAY = 1e-5
 class LanguageTraining:
     """The bound on the labelled sample that the model is fitted to, and how long it is fitted.
 
-    The sample has an excerpt from each of at most `docs_per_language` documents, for each of the
-    `max_languages` most frequent languages.
+    The sample has an excerpt from each of at most `docs_per_language` documents of every language.
+    If that would exceed `total_docs`, the languages share these equally, and each has at least one.
     """
 
     docs_per_language: int = 500
     excerpt_characters: int = 1000
-    max_languages: int = 64
+    total_docs: int = 32_000
     steps: int = 120
     seed: int = 42
 
@@ -165,14 +169,15 @@ def filter_by_language(docs: DataFrame, model: LanguageModel, min_score: float =
 def _sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     ticket = F.xxhash64(F.lit(training.seed), "doc_id")
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = labelled.groupBy("lang").count().toArrow()
+    wanted = min(training.docs_per_language, max(training.total_docs // max(len(sizes), 1), 1))
     drawn = (
-        labelled.join(F.broadcast(sizes.limit(training.max_languages)), "lang")
-        .where(may_be_drawn(ticket, F.col("count"), training.docs_per_language))
+        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
+        .where(may_be_drawn(ticket, F.col("count"), wanted))
         .withColumn("text", excerpt("text", ticket, training.excerpt_characters))
     )
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(ticket, "text"))
-    sample = drawn.withColumn("turn", turn).where(F.col("turn") <= training.docs_per_language)
+    sample = drawn.withColumn("turn", turn).where(F.col("turn") <= wanted)
     return sample.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
 
 
@@ -196,7 +201,8 @@ def _splice(
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Words, labels and sequence starts of a batch of sequences that switch between languages."""
     words, labels, starts = [], [], []
-    for runs in chance.integers(1, _MOST_RUNS_PER_SEQUENCE + 1, _SEQUENCES_PER_STEP):
+    sequences = max(_SEQUENCES_PER_STEP, ceil(_SEQUENCES_PER_LANGUAGE * len(examples)))
+    for runs in chance.integers(1, _MOST_RUNS_PER_SEQUENCE + 1, sequences):
         starts.append(len(words))
         for label in chance.integers(len(examples), size=runs):
             example = examples[label][chance.integers(len(examples[label]))]
