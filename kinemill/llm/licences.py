@@ -3,8 +3,13 @@
 A multinomial logistic regression reads which of the notices' words and word pairs a paragraph
 has. It learns the families from varied copies of their templates, and an `unknown` class from
 look-alike sentences and a bounded sample of the corpus. A temperature and a bias of the unknown
-class are then fitted to examples that training didn't see. A predicted family is *confirmed* if
-the paragraph also holds most of one of that family's templates, and no `not` leads up to it.
+class are then fitted to examples that training didn't see.
+
+Since a notice may be wrapped, paragraphs with no empty one between them are also classified
+together, as a passage. If a passage or any of its paragraphs looks like a notice, it is compared
+with the templates of all families. A notice is *confirmed* where the text holds most of a template,
+the classifier gives those words the same family, and no `not` leads up to them. A paragraph may
+have several notices.
 
 Documents have `doc_id` and `text`. Odd input has these results:
 
@@ -13,10 +18,11 @@ Documents have `doc_id` and `text`. Odd input has these results:
 - No documents give no rows, and other columns never interfere, whatever their names.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +43,8 @@ _DENIAL = b"not"
 _OTHER_WORD, _NUMBER = 0, 1
 _HELD_OUT_SHARE = 0.25
 _WEIGHT_DECAY = 2e-5
+# A reworded notice may be so many times as long as its template.
+_STRETCH = 2
 _NOTICES = (
     "array<struct<paragraph: long, family: string, probability: double, similarity: double,"
     " confirmed: boolean>>"
@@ -54,6 +62,15 @@ class LicenceTraining:
     seed: int = 42
 
 
+class _Notice(NamedTuple):
+    """The place of a notice's first word, its class, and how well it fits that class."""
+
+    start: int
+    label: int
+    probability: float
+    similarity: float
+
+
 class LicenceClassifier:
     """The weights of word n-grams for `unknown` and each family, and the families' templates."""
 
@@ -98,28 +115,25 @@ class LicenceClassifier:
 
     def probabilities(self, paragraphs: Sequence[str]) -> np.ndarray:
         """For each of a few paragraphs, the probability of each of `classes`."""
-        encoded = self._encode(pa.array(paragraphs, pa.large_string()))
-        return softmax(self._scores(*self._features(*encoded)), axis=1)
+        return self._chances(*self._encode(pa.array(paragraphs, pa.large_string())))
 
     def notices(
         self, text: Column | str, paragraph_break: str = "\n", min_similarity: float = 0.75
     ) -> Column:
-        """The paragraphs of a text, numbered from 0, whose likeliest class is a family."""
+        """The notices of a text, each with the paragraph, numbered from 0, in which it starts."""
         names = pa.array(self.classes)
 
         def compute(chunk: pa.LargeStringArray) -> pa.ListArray:
             paragraphs = pc.split_pattern(chunk, paragraph_break)
             firsts = paragraphs.offsets.to_numpy()
             ids, bounds = self._encode(paragraphs.flatten())
-            chances = softmax(self._scores(*self._features(ids, bounds)), axis=1)
-            found = np.flatnonzero(labels := chances.argmax(axis=1))
-            similarity = np.array(
-                [self._similarity(ids[bounds[at] : bounds[at + 1]], labels[at]) for at in found]
-            )
+            rows = np.reshape(sorted(self._find(ids, bounds, firsts, min_similarity)), (-1, 4))
+            starts, labels, probability, similarity = np.ascontiguousarray(rows.T)
+            found = np.searchsorted(bounds, starts, side="right") - 1
             notices = texts.record(
                 paragraph=found - firsts[texts.owners(firsts)[found]],
-                family=names.take(labels[found]),
-                probability=chances[found].max(axis=1).astype(float),
+                family=names.take(labels.astype(int)),
+                probability=probability,
                 similarity=similarity,
                 confirmed=similarity >= min_similarity,
             )
@@ -127,6 +141,76 @@ class LicenceClassifier:
 
         return texts.map_texts(text, compute, _NOTICES)
 
+    def _find(
+        self, ids: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, min_similarity: float
+    ) -> Iterator[_Notice]:
+        """The notices in paragraphs with these `bounds`, of which `firsts` each start a text."""
+        chances = self._chances(ids, bounds)
+        labels = chances.argmax(axis=1)
+        cuts = np.union1d(firsts, np.flatnonzero(np.diff(bounds) == 0))
+        is_flagged = self._chances(ids, bounds[cuts]).argmax(axis=1) > 0
+        is_flagged |= texts.segment_sums(labels > 0, cuts) > 0
+        for first, last in zip(cuts[:-1][is_flagged], cuts[1:][is_flagged], strict=True):
+            start, end = bounds[first], bounds[last]
+            notices, is_taken = self._compare(ids[start:end], min_similarity)
+            yield from (notice._replace(start=start + notice.start) for notice in notices)
+            # A flagged paragraph in which no template was located is judged as a whole.
+            for at in first + np.flatnonzero(labels[first:last]):
+                own = is_taken[bounds[at] - start : bounds[at + 1] - start]
+                if len(own) and not own.any():
+                    similarity = self._similarity(ids[bounds[at] : bounds[at + 1]], labels[at])
+                    yield _Notice(bounds[at], labels[at], chances[at].max(), similarity)
+
+    def _compare(self, ids: np.ndarray, min_similarity: float) -> tuple[list[_Notice], np.ndarray]:
+        """The notices of a passage that match a template, and which of its words they take.
+
+        Related families share most of their wording, so the closest match takes its words first.
+        A further one counts only if a word pair is left to it, and its own words name its family.
+        """
+        notices, is_taken = [], np.zeros(len(ids), bool)
+        matches = list(self._matches(ids, min_similarity))
+        matches.sort(key=lambda match: (-match[0], np.ptp(match[2]) - len(match[2])))
+        for similarity, label, places in matches:
+            free = places[~is_taken[places] & ~is_taken[places + 1]]
+            if not len(free):
+                continue
+            words, own = np.union1d(places, places + 1), np.union1d(free, free + 1)
+            chances = self._chances_of(ids, words)
+            if chances.argmax() == label == self._chances_of(ids, own)[1:].argmax() + 1:
+                is_denied = self._denial in ids[np.setdiff1d(words[words > 0] - 1, words)]
+                notices.append(_Notice(own[0], label, chances[label], similarity * (not is_denied)))
+                is_taken[words] = True
+        return notices, is_taken
+
+    def _matches(
+        self, ids: np.ndarray, min_similarity: float
+    ) -> Iterator[tuple[float, int, np.ndarray]]:
+        """Share, class and places wherever enough of a template's word pairs lie close together."""
+        places_of: dict[tuple[int, int], list[int]] = {}
+        for at in np.flatnonzero(self._pair_feature[ids[:-1], ids[1:]]).tolist():
+            places_of.setdefault(tuple(ids[at : at + 2].tolist()), []).append(at)
+        for label, templates in enumerate(self._templates):
+            for template in templates:
+                wanted = set(pairwise(template.tolist()))
+                present = wanted & places_of.keys()
+                if len(present) / max(len(wanted), 1) < min_similarity:
+                    continue
+                hits = sorted((at, pair) for pair in present for at in places_of[pair])
+                for first, (start, _) in enumerate(hits):
+                    near = hits[first : bisect_left(hits, (start + _STRETCH * len(template),))]
+                    earliest = {pair: at for at, pair in reversed(near)}
+                    if (share := len(earliest) / len(wanted)) >= min_similarity:
+                        yield share, label, np.sort(list(earliest.values()))
+
+    def _chances(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return softmax(self._scores(*self._features(ids, bounds)), axis=1)
+
+    def _chances_of(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The probability of each class, by the words at some rising places alone."""
+        alone = np.full(np.ptp(places) + 1, _OTHER_WORD)
+        alone[places - places[0]] = ids[places]
+        return self._chances(alone, np.array([0, len(alone)]))[0]
+
     def _encode(self, paragraphs: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         words = _words(paragraphs)
         entries = pc.index_in(words.values, self._vocabulary).fill_null(len(self._vocabulary))

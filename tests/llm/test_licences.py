@@ -1,5 +1,7 @@
 """Licence notices in wordings that training never saw. All notices and holders are made up."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -81,6 +83,39 @@ def test_a_document_may_have_several_licences(spark, model):
     assert [notice["similarity"] for notice in row["notices"]] == [1] * 4
 
 
+def test_all_notices_of_one_line_are_found(spark, model):
+    family_of = REWORDED | PLANTED
+    pairs = list(permutations(family_of, 2))
+    found = [row["licences"] for row in scanned(spark, model, [" ".join(two) for two in pairs])]
+    assert dict(zip(pairs, found)) == {two: sorted(set(map(family_of.get, two))) for two in pairs}
+
+
+def test_a_notice_is_found_wherever_it_is_wrapped(spark, model):
+    expected = {
+        f"first\n\n{text[:at]}{line_break}{text[at + 1 :]}": [family]
+        for text, family in (REWORDED | PLANTED).items()
+        for at in range(len(text))
+        for line_break in ("\n", "\r\n # ")
+        if text[at] == " "
+    }
+    expected |= {text.replace(" ", "\n"): [family] for text, family in REWORDED.items()}
+    expected |= {text.replace(" ", "\n"): [] for text in HARMLESS}
+    found = [row["licences"] for row in scanned(spark, model, list(expected))]
+    assert dict(zip(expected, found)) == expected
+
+
+def test_notices_may_share_their_opening_and_each_may_be_denied(spark, model):
+    texts = [
+        "Licensed under the MIT License or the Apache License, Version 2.0.",
+        "Released under the MIT License, not the BSD license.",
+        "All rights reserved. This work is not\nlicensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache",
+        "License, Version 2.0.",
+    ]
+    found = [row["licences"] for row in scanned(spark, model, texts)]
+    assert found == [["Apache", "MIT"], ["MIT"], ["proprietary"], [], []]
+
+
 def test_probabilities_are_confident_only_where_they_are_right(model):
     chances = model.probabilities([*REWORDED, "", prose(80, 5)])
     truth = [model.classes.index(name) for name in [*REWORDED.values(), "unknown", "unknown"]]
