@@ -4,12 +4,15 @@ documents   doc_id, text, lang, source, n_chars
 labels      doc_id, quality, toxic
 pages       page_id, url, html
 embeddings  vec_id, embedding
+benchmark   item_id, text
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from kinemill.functions.sql import identifier
 from kinemill.session import tune
@@ -45,3 +48,15 @@ def set_aside(table: DataFrame) -> list[Column]:
 def put_back(table: DataFrame) -> list[Column]:
     """The columns that `set_aside` renamed, under the names they have in the table."""
     return [F.col(f"_{at}").alias(name) for at, name in enumerate(table.columns)]
+
+
+def cogrouped(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int
+) -> PandasCogroupedOps:
+    """Two tables, perhaps of one origin, cogrouped in a number of tasks that follows the work.
+
+    Adaptive execution would go by bytes, and give many small but costly groups to one task.
+    """
+    sides = (side.toDF(*side.columns).repartition(tasks, *keys) for side in (left, right))
+    first, second = (side.groupBy(*keys) for side in sides)
+    return first.cogroup(second)
