@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from kinemill.llm import main_text, mixing, search, warc
 from kinemill.llm.bpe import BytePairCodec
 from kinemill.llm.language import LanguageModel
+from kinemill.llm.lexical_search import search_documents
 from kinemill.llm.licences import LicenceClassifier, scan_licences
+from kinemill.llm.piece_vocabulary import PieceVocabulary
 from kinemill.llm.pseudo_likelihood import score_documents, train_masked_model
 from kinemill.llm.quality import assess_quality
 from kinemill.llm.simhash import near_duplicate_groups
 from kinemill.llm.tables import read_corpus_table, read_text_table
+from kinemill.llm.token_counts import count_tokens
 from kinemill.sources.storage import scratch_folder, stage
 
 SOURCE_WEIGHTS = (3, 1, 2)
 _VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+_PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +115,27 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, train_masked_model(docs))
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 4_096
+) -> DataFrame:
+    """Each document's size in bytes and in SentencePiece tokens, and whether it fits a context."""
+    vocabulary = PieceVocabulary.from_file(_tokenizer_file(tokenizer_dir, _PIECE_MODEL_FILE))
+    return count_tokens(read_text_table(spark, data_dir, "documents"), vocabulary, limit)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, and so may have leaked it."""
+    docs = read_text_table(spark, data_dir, "documents")
+    return search_documents(docs, read_corpus_table(spark, data_dir, "benchmark"), 10)
+
+
 def multilingual_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The byte-level vocabulary for many languages, by default from the folder `TOKENIZER_DIR`."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BytePairCodec.from_file(f"{folder}/{_VOCABULARY_FILE}")
+    return BytePairCodec.from_file(_tokenizer_file(tokenizer_dir, _VOCABULARY_FILE))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
 
 
 def _held_out() -> Column:

@@ -14,11 +14,13 @@ _TYPES = {
     "labels": dict(doc_id=_LONG, quality=pa.int32(), toxic=pa.int32()),
     "pages": dict(page_id=_LONG, url=_TEXT, html=_TEXT),
     "embeddings": dict(vec_id=_LONG, embedding=pa.list_(pa.float32())),
+    "benchmark": dict(item_id=_LONG, text=_TEXT),
 }
 # Names that the operators give to their own working and result columns.
 CLASHING = (
     "row size place target weight bucket ticket count start stratum signals kept level fingerprint"
     " component_id rows found score ids decoded host paths payload content original vector notices"
+    " n_tokens n_bytes term terms block bundle slot stage rank run n form root length cell shard"
 ).split()
 
 SYLLABLES = {

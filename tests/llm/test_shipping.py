@@ -5,18 +5,19 @@ import sys
 
 from pyspark import cloudpickle
 
-from kinemill.llm import main_text, warc_format
+from kinemill.llm import letter_tree, main_text, warc_format
 from kinemill.llm.bpe import BytePairCodec
 from kinemill.llm.gray_index import GrayTree
 from kinemill.llm.impact_index import ImpactIndex
 from kinemill.llm.language import LanguageModel
 from kinemill.llm.licences import LicenceClassifier
 from kinemill.llm.pseudo_likelihood import MaskedModel
+from kinemill.llm.transducer import CountingTransducer
 
 
 def test_models_and_indexes_load_where_the_package_cannot_be_imported(tmp_path):
     shipped = [BytePairCodec, GrayTree, ImpactIndex, LanguageModel, LicenceClassifier, MaskedModel]
-    shipped += [main_text.main_text, warc_format]
+    shipped += [main_text.main_text, warc_format, CountingTransducer, letter_tree]
     script = "import pickle, sys; sys.modules['kinemill'] = None; pickle.load(sys.stdin.buffer)"
     command = [sys.executable, "-c", script]
     subprocess.run(command, input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
