@@ -49,6 +49,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name that sorts last of those in a folder that match a glob pattern."""
+    files, location = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
+    matches = files.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path, on the same file system, at which nothing lies yet."""
     (files, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
@@ -131,12 +138,18 @@ def stage(table: DataFrame) -> DataFrame:
 @contextmanager
 def staged(spark: SparkSession, table: DataFrame) -> Iterator[DataFrame]:
     """A Parquet copy of a table in shared storage, read by `spark`, for the length of a block."""
-    folder = f"{_checkpoint_folder(spark)}/staged-{uuid.uuid4().hex}"
-    try:
+    with drafting(spark, _checkpoint_folder(spark)) as folder:
         table.write.parquet(folder)
         yield spark.read.schema(table.schema).parquet(folder)
+
+
+@contextmanager
+def drafting(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path below a folder. Whatever still lies there when the block ends is removed."""
+    files, location = _locate(spark, draft := f"{parent}/draft-{uuid.uuid4().hex}")
+    try:
+        yield draft
     finally:
-        files, location = _locate(spark, folder)
         files.delete(location, True)
 
 

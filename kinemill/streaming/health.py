@@ -5,13 +5,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kinemill.functions.numbers import finite
 from kinemill.functions.sql import columns
+from kinemill.operators.joins import join_on
 from kinemill.operators.trials import SHORTEST_S
 from kinemill.schema import CHANNELS
+from kinemill.sources.batches import BatchTable, newest
 from kinemill.sources.storage import staged
-from kinemill.sources.upserts import KeyedTable
 from kinemill.streaming.feeds import for_each_batch
 from kinemill.streaming.readings import IS_LATE, ReadingLog, without_repeats
 
+_FLAGGED_SCHEMA = """reading_id bigint, trial_id string, event_time timestamp,
+    received_at timestamp, has_gap boolean"""
 _SCHEMA = """
     trial_id string, reading_count bigint, late_count bigint, incomplete_count bigint,
     first_event timestamp, last_event timestamp, duration_s double, approx_hz double"""
@@ -49,26 +52,31 @@ def _with_rate(totals: DataFrame) -> DataFrame:
 
 
 class HealthMonitor:
-    """A streaming job that keeps one stored `trial_health` row per trial."""
+    """A streaming job that keeps one current `trial_health` row per trial.
+
+    A batch appends new totals for the trials that it touches, which supersede their earlier ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._log = ReadingLog(spark, f"{folder}/readings")
-        self._table = KeyedTable(spark, f"{folder}/trials", _SCHEMA, "trial_id")
+        self._log = ReadingLog(spark, f"{folder}/readings", _FLAGGED_SCHEMA)
+        self._table = BatchTable(spark, f"{folder}/trials", _SCHEMA, "trial_id")
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job on a stream of readings in any order, ready to be started."""
         return for_each_batch(_flagged(readings), self._folder, self._add)
 
     def results(self) -> DataFrame:
-        """The stored table."""
-        return self._table.read()
+        """The current row of every trial."""
+        return newest(self._table.read(), "trial_id").drop("batch")
 
     def _add(self, batch: DataFrame, batch_no: int) -> None:
-        readings, _ = self._log.admit(batch, batch_no)
+        if self._table.holds(batch_no):
+            return
         combined = {name: f"{combine}({name})" for name, (_, combine) in _TOTALS.items()}
-        with staged(self._spark, _totals(readings)) as added:
-            so_far = self._table.look_up(added, before=batch_no).select(*added.columns)
+        with staged(self._spark, _totals(self._log.admit(batch, batch_no).readings)) as added:
+            earlier = join_on(self._table.pruned_to(added), added, ["trial_id"], "left_semi")
+            so_far = newest(earlier, "trial_id").select(*added.columns)
             totals = so_far.union(added).groupBy("trial_id").agg(*columns(combined))
-            self._table.upsert(batch_no, _with_rate(totals), added)
+            self._table.append(batch_no, _with_rate(totals), added.count())

@@ -3,64 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kinemill.functions.sql import columns
 from kinemill.operators.cleaning import clean
 from kinemill.operators.joins import Lookup
 from kinemill.schema import SAMPLE_SCHEMA
-from kinemill.session import concurrently
+from kinemill.sources.batches import BatchTable
 from kinemill.sources.recordings import check_headers, parse_samples
-from kinemill.sources.storage import Versions, staged
-from kinemill.sources.tables import small_table
+from kinemill.sources.storage import staged
 from kinemill.sources.uploads import as_text, csv_uploads, latest_versions
-from kinemill.sources.upserts import KeyedTable
 from kinemill.streaming.feeds import for_each_batch
 
-_VERSION_SCHEMA = "source_file string, modified_at timestamp, upload_id bigint"
-_LOG_SCHEMA = f"""{_VERSION_SCHEMA},
-    missing_count int, missing_columns string, accepted boolean, batch_no bigint"""
+_VERSION = ("source_file", "modified_at", "upload_id")
+_LOG_SCHEMA = """source_file string, modified_at timestamp, upload_id bigint,
+    missing_count int, missing_columns string, accepted boolean"""
 
 
 class UploadIngest:
-    """A streaming job that stores the samples of each path's latest upload, if that is valid."""
+    """A streaming job that stores the samples of each path's latest upload, if that is valid.
+
+    A batch appends the samples of the uploads that are their paths' newest, and then logs all its
+    uploads. The log says in which batch a path's current samples lie.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._log = Versions(spark, f"{folder}/uploads")
-        self._latest = KeyedTable(spark, f"{folder}/latest", _VERSION_SCHEMA, "source_file")
+        self._log = BatchTable(spark, f"{folder}/uploads", _LOG_SCHEMA, "source_file")
         schema = f"{SAMPLE_SCHEMA}, extra_columns map<string, string>"
-        self._samples = KeyedTable(spark, f"{folder}/samples", schema, "source_file")
+        self._samples = BatchTable(spark, f"{folder}/samples", schema)
 
     def writer(self, uploads: DataFrame) -> DataStreamWriter:
         """The job on a stream of uploads in any order, ready to be started."""
         return for_each_batch(check_headers(csv_uploads(uploads)), self._folder, self._ingest)
 
     def results(self) -> DataFrame:
-        """The stored samples."""
-        return self._samples.read()
+        """The current samples."""
+        latest = columns(batch="max(struct(modified_at, upload_id, batch)).batch")
+        current = self._log.read().groupBy("source_file").agg(*latest)
+        samples = Lookup(current, current.columns).join(self._samples.read(), "left_semi")
+        return samples.drop("batch")
 
     def upload_log(self) -> DataFrame:
         """Every CSV upload so far, with the required columns it lacks and whether it is valid."""
-        self._log.reload()
-        if not (folders := list(self._log.newest_first())):
-            return small_table(self._spark, [], _LOG_SCHEMA)
-        return self._spark.read.schema(_LOG_SCHEMA).parquet(*folders)
+        return self._log.read()
 
     def _ingest(self, batch: DataFrame, batch_no: int) -> None:
+        if self._log.holds(batch_no):
+            return
         with staged(self._spark, batch) as uploads:
-            known = self._latest.look_up(uploads, before=batch_no)
-            newest = latest_versions(uploads.select(*known.columns).union(known))
-            superseding = Lookup(newest.join(known, "upload_id", "left_anti"), ["upload_id"])
+            known = self._log.pruned_to(uploads).select(*_VERSION)
+            newest = latest_versions(uploads.select(*_VERSION).union(known))
+            superseding = Lookup(newest.join(uploads, "upload_id", "left_semi"), ["upload_id"])
             usable = superseding.join(uploads.where("accepted"), "left_semi")
-            samples = clean(parse_samples(as_text(usable)))
-            concurrently(
-                self._spark,
-                lambda: self._record(uploads, batch_no),
-                lambda: self._latest.upsert(batch_no, superseding.table, superseding.table),
-                lambda: self._samples.upsert(batch_no, samples, superseding.table),
-            )
-
-    def _record(self, uploads: DataFrame, batch_no: int) -> None:
-        if batch_no > self._log.last_number():
-            entries = uploads.selectExpr("* EXCEPT (content, header)", f"{batch_no}L AS batch_no")
-            with self._log.writing(batch_no, "uploads") as folder:
-                entries.write.parquet(folder)
+            self._samples.append(batch_no, clean(parse_samples(as_text(usable))))
+            self._log.append(batch_no, uploads, uploads.count())

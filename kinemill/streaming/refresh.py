@@ -5,40 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from kinemill.functions.sql import columns
 from kinemill.operators.feature_sets import FeatureSet
 from kinemill.operators.features import window_features
-from kinemill.operators.joins import Lookup
+from kinemill.operators.joins import Lookup, join_on
 from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA, doubles
 from kinemill.settings import DEFAULTS, Settings
-from kinemill.sources.storage import materialize, staged
-from kinemill.sources.upserts import KeyedTable
+from kinemill.sources.batches import BatchTable, newest
+from kinemill.sources.storage import materialize
 
 _WINDOW_SCHEMA = """
     trial_id string, window_start_idx bigint, subject_id string, label string, risk_label string,
     session_phase string, rpe double, load_level string, label_quality string, motion_phase string,
     motion_phase_purity double, window_start_ms double, window_end_ms double"""
-_CONTENTS_SCHEMA = "source_file string, trial_id string, row_count bigint, digest bigint"
+# A *part* is what one file holds of one trial. A revision that drops it leaves it with no rows.
+_PART = ("source_file", "trial_id")
+_PART_SCHEMA = "source_file string, trial_id string, row_count bigint, digest bigint"
 
 
 class FeatureStore:
-    """All samples so far, which trials each file holds, and the feature table.
+    """The samples of every load, its parts by file and by trial, and the features it led to.
 
     A new file can hold earlier timestamps and shift every window of a trial, so the trials that a
-    load touches are redone as a whole. Only their buckets of the samples are read, and no other
-    trial is recomputed or rewritten.
+    load touches are redone as a whole. Their parts say in which loads their samples lie, and only
+    their buckets of those loads are read. No other trial is recomputed or rewritten.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, recipe: FeatureSet, settings: Settings = DEFAULTS
     ) -> None:
-        self._spark = spark
         self._recipe = recipe
         self._settings = settings
-        self._samples = KeyedTable(
-            spark, f"{folder}/samples", SAMPLE_SCHEMA, "source_file", bucket_by="trial_id"
-        )
-        self._files = KeyedTable(spark, f"{folder}/files", _CONTENTS_SCHEMA, "source_file")
-        self._features = KeyedTable(
-            spark, f"{folder}/features", f"{_WINDOW_SCHEMA}, {doubles(recipe.features)}", "trial_id"
-        )
+        self._samples = BatchTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, "trial_id")
+        self._by_file = BatchTable(spark, f"{folder}/parts_by_file", _PART_SCHEMA, "source_file")
+        self._by_trial = BatchTable(spark, f"{folder}/parts_by_trial", _PART_SCHEMA, "trial_id")
+        schema = f"{_WINDOW_SCHEMA}, {doubles(recipe.features)}"
+        self._features = BatchTable(spark, f"{folder}/features", schema)
 
     def load(self, samples: DataFrame) -> None:
         """Take in the cleaned samples of whole files, which replace files of the same name.
@@ -46,38 +45,52 @@ class FeatureStore:
         A file that is stored already, with the same contents, is skipped.
         """
         self.catch_up()
-        contents = materialize(_contents(samples))
-        compared = contents.union(self._files.look_up(contents)).groupBy(*contents.columns).count()
+        parts = materialize(_parts(samples))
+        compared = parts.union(self._stored_parts(parts)).groupBy(*parts.columns).count()
         changed = compared.where("count = 1").select("source_file").distinct()
         changed = Lookup(changed, ["source_file"])
-        if changed.table.isEmpty():
-            return
-        load_no = self._samples.last_version() + 1
-        self._samples.upsert(load_no, changed.join(samples, "left_semi"), changed.table)
-        self._files.upsert(load_no, changed.join(contents, "left_semi"), changed.table)
-        self.catch_up()
+        parts = changed.join(parts, "left_semi")
+        (row_count,) = parts.selectExpr("sum(row_count)").first()
+        if row_count:
+            load_no = self._samples.last_batch() + 1
+            self._samples.append(load_no, changed.join(samples, "left_semi"), row_count)
+            self._refresh(load_no, parts)
 
     def catch_up(self) -> None:
         """Bring the features up to the last stored load, should a stop have come in between."""
-        load_no = self._samples.last_version()
-        if self._features.last_version() >= load_no:
-            return
-        if self._files.last_version() < load_no:
-            contents = materialize(_contents(self._samples.last_upserted()))
-            self._files.upsert(load_no, contents, contents)
-        loaded = self._files.last_upserted()
-        trials = loaded.union(self._files.look_up(loaded, before=load_no)).select("trial_id")
-        with staged(self._spark, trials.distinct()) as touched:
-            features = window_features(self._samples.look_up(touched), self._recipe, self._settings)
-            self._features.upsert(load_no, features, touched)
+        if (load_no := self._samples.last_batch()) > self._by_file.last_batch():
+            self._refresh(load_no, materialize(_parts(self._samples.of_batch(load_no))))
 
     def results(self) -> DataFrame:
-        """The stored feature table."""
-        return self._features.read()
+        """The current feature table: each trial's rows from the last load that touched it."""
+        latest = self._by_trial.read().groupBy("trial_id").agg(*columns(batch="max(batch)"))
+        return Lookup(latest, latest.columns).join(self._features.read(), "left_semi").drop("batch")
+
+    def _stored_parts(self, files: DataFrame) -> DataFrame:
+        """The parts that some files had after the last complete load."""
+        history = join_on(self._by_file.pruned_to(files), files, ["source_file"], "left_semi")
+        return _current(history).drop("batch")
+
+    def _refresh(self, load_no: int, parts: DataFrame) -> None:
+        """Redo the trials of a stored load. It is complete once its parts are listed by file."""
+        dropped = join_on(self._stored_parts(parts), parts, _PART, "left_anti")
+        changes = materialize(parts.union(dropped.selectExpr(*_PART, "0L", "0L")))
+        history = join_on(self._by_trial.pruned_to(changes), changes, ["trial_id"], "left_semi")
+        needed = _current(history.union(changes.selectExpr("*", f"{load_no}L")))
+        needed = Lookup(needed.select(*_PART, "batch"), [*_PART, "batch"])
+        samples = needed.join(self._samples.pruned_to(needed.table), "left_semi").drop("batch")
+        self._features.append(load_no, window_features(samples, self._recipe, self._settings))
+        part_count = changes.count()
+        self._by_trial.append(load_no, changes, part_count)
+        self._by_file.append(load_no, changes, part_count)
+
+
+def _current(parts: DataFrame) -> DataFrame:
+    return newest(parts, *_PART).where("row_count > 0")
 
 
-def _contents(samples: DataFrame) -> DataFrame:
+def _parts(samples: DataFrame) -> DataFrame:
     # The hash skips nulls, so it has to be told where they are.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in SAMPLE_COLUMNS)
     figures = columns(row_count="count(*)", digest=f"bit_xor(xxhash64({cells}))")
-    return samples.groupBy("source_file", "trial_id").agg(*figures)
+    return samples.groupBy(*_PART).agg(*figures)

@@ -5,46 +5,52 @@ nothing on time can come before it any more. A window is delivered when it is fu
 Until then it is *open*, and is cut again with the trial's next readings, after any pause.
 
 That holds for a feed in the order of receipt. Should a reading turn up that belongs before a
-delivered window after all, its trial is cut anew and the earlier windows are withdrawn.
+delivered window after all, its trial *starts over*, and its earlier windows no longer count.
 
-Open windows are kept in a table and not in per-key stream state. A micro-batch can thus go
-through the batch operators, which spread even one dominant trial over many tasks.
+Open windows are kept in Parquet and not in per-key stream state. A micro-batch can thus go through
+the batch operators, which spread even one dominant trial over many tasks.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinemill.functions.sql import columns, with_expressions
 from kinemill.operators.cleaning import without_nan
 from kinemill.operators.joins import Lookup
 from kinemill.operators.windows import LIVE, TICK_COUNT, cut_windows, one_array_per_reading
-from kinemill.schema import READINGS, doubles
+from kinemill.schema import LIVE_SCHEMA, READINGS, doubles
+from kinemill.session import concurrently
 from kinemill.settings import WindowShape
-from kinemill.sources.storage import Versions, materialize, staged
+from kinemill.sources.batches import BatchTable
+from kinemill.sources.storage import staged
 from kinemill.sources.tables import small_table
-from kinemill.sources.upserts import KeyedTable
 from kinemill.streaming.feeds import for_each_batch
-from kinemill.streaming.readings import IS_LATE, MAX_DELAY_US, ReadingLog, without_repeats
+from kinemill.streaming.readings import IS_LATE, MAX_DELAY_US, Arrivals, ReadingLog
+
+Finish = Callable[[DataFrame], DataFrame]
 
-_TICK_FIELDS = ("reading_id", "subject_id", "event_time", *READINGS)
+_TICK_FIELDS = ("reading_id", "wearer", "event_time", *READINGS)
 _WINDOW_SCHEMA = f"""
     trial_id string, window_start_idx bigint, subject_id string,
     window_start timestamp, window_end timestamp,
-    ticks array<struct<sample_idx bigint, reading_id bigint, subject_id string,
+    ticks array<struct<sample_idx bigint, reading_id bigint, wearer string,
                        event_time timestamp, {doubles(READINGS)}>>"""
-_WINDOWS, _CORRECTIONS = "windows", "corrections"
+# Where a trial's first open window starts, when its last delivered one ends, the step that first
+# saw it, whether this step cut it from the start, and whether a full window waits to be settled.
+_PROGRESS_SCHEMA = """
+    trial_id string, resume_at bigint, delivered_until timestamp, first_step bigint,
+    starts_over boolean, is_waiting boolean"""
 
 
 class WindowStream:
     """A streaming job that stores `finish(windows)` for every packed window exactly once.
 
-    Micro-batch n is step 2n, and closing the input after it is step 2n + 1. A step delivers its
-    windows and then records what is still open. Both are skipped if a retry finds them done.
-    Besides its open windows, a trial has a row without ticks that tells how far it is delivered.
-    `finish` must keep `trial_id`.
+    `finish` must keep `trial_id`. Its rows go to the Parquet table `<folder>/<name>/delivered`.
     """
 
     def __init__(
@@ -52,16 +58,19 @@ class WindowStream:
         spark: SparkSession,
         folder: str,
         shape: WindowShape,
-        finish: Callable[[DataFrame], DataFrame] = one_array_per_reading,
+        finish: Finish = one_array_per_reading,
+        name: str = "windows",
     ) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._shape = shape
-        self._finish = finish
-        self._log = ReadingLog(spark, f"{folder}/readings")
-        schema = f"{_WINDOW_SCHEMA}, delivered_until timestamp"
-        self._open = KeyedTable(spark, f"{folder}/open", schema, "trial_id")
-        self._delivered = Versions(spark, f"{folder}/delivered")
+        self._spark, self._folder = spark, folder
+        self._log = ReadingLog(spark, f"{folder}/readings", LIVE_SCHEMA, "trial_id")
+        self._outputs: dict[str, _Output] = {}
+        self.also(shape, finish, name)
+
+    def also(self, shape: WindowShape, finish: Finish, name: str) -> WindowStream:
+        """Cut further windows from the same readings. Call this before the job first starts."""
+        folder = f"{self._folder}/{name}"
+        self._outputs[name] = _Output(self._spark, folder, shape, finish, self._log)
+        return self
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job on a stream of readings, ready to be started."""
@@ -69,97 +78,123 @@ class WindowStream:
 
     def close(self) -> None:
         """Deliver the full windows that are still waiting, once the input has ended."""
-        last_step = self._open.last_version()
-        if last_step % 2 == 1:
-            return
-        if self._delivered.last_number() > last_step + 1:
-            raise RuntimeError("The last micro-batch is unfinished; resume the stream first")
-        rows = self._open.last_upserted()
-        windows = rows.where("ticks IS NOT NULL").drop("delivered_until")
-        trials = rows.where("ticks IS NULL").withColumnRenamed("window_start_idx", "resume_at")
-        self._conclude(last_step + 1, windows, trials, settled="true")
+        if (batch_no := self._log.table.last_batch()) >= 0:
+            self._for_each_output(_Output.close, batch_no)
 
     def results(self) -> DataFrame:
-        """Everything that has been delivered so far, and not withdrawn."""
-        self._delivered.reload()
-        if not (folders := list(self._delivered.newest_first())):
-            return self._finish(small_table(self._spark, [], _WINDOW_SCHEMA))
-        rows = self._spark.read.parquet(*(f"{folder}/rows" for folder in folders))
-        if withdrawals := [f"{at}/withdrawn" for at in folders if at.endswith(_CORRECTIONS)]:
-            is_outdated = F.expr("trial_id <=> _trial AND _step < _cut_anew_at")
-            rows = rows.join(self._spark.read.parquet(*withdrawals), is_outdated, "left_anti")
-        return rows.drop("_step")
+        """Everything that has been delivered and still counts, from all outputs."""
+        tables = (output.results() for output in self._outputs.values())
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
     def _advance(self, batch: DataFrame, batch_no: int) -> None:
-        step = 2 * batch_no
-        if step <= self._open.last_version():
+        self._for_each_output(_Output.advance, self._log.admit(batch, batch_no))
+
+    def _for_each_output(self, act: Callable, argument: object) -> None:
+        concurrently(self._spark, *(partial(act, it, argument) for it in self._outputs.values()))
+
+
+class _Output:
+    """The windows of one shape: those delivered, those open, and each trial's progress.
+
+    Micro-batch n is step 2n, and closing the input after it is step 2n + 1. A step appends to the
+    three tables for the trials that it touches. It counts once the progress is there, which comes
+    last; a retry works out the same rows, and adds what is lacking.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, shape: WindowShape, finish: Finish, log: ReadingLog
+    ) -> None:
+        self._spark, self._shape, self._finish, self._log = spark, shape, finish, log
+        finished = finish(small_table(spark, [], _WINDOW_SCHEMA)).schema
+        self._delivered = BatchTable(spark, f"{folder}/delivered", finished)
+        self._open = BatchTable(spark, f"{folder}/open", _WINDOW_SCHEMA, "trial_id")
+        self._progress = BatchTable(spark, f"{folder}/trials", _PROGRESS_SCHEMA, "trial_id")
+
+    def advance(self, arrivals: Arrivals) -> None:
+        step = 2 * arrivals.batch_no
+        if self._progress.holds(step):
             return
-        if self._delivered.last_number() % 2 == 1:
-            # Complete a closing step that was interrupted between its two parts.
-            self.close()
-        arrivals, clock = self._log.admit(batch, batch_no)
-        readings = _on_time(arrivals)
-        # A trial with a full open window is cut again in every step, so the last one wrote it.
-        waiting = self._open.last_upserted().where("window_end IS NOT NULL")
-        due = readings.select("trial_id").union(waiting.select("trial_id")).distinct()
-        still_open = materialize(self._open.look_up(due))
-        trials = Lookup(_progress(readings, still_open), ["trial_id"])
+        if self._delivered.holds(step - 1) or self._open.holds(step - 1):
+            self.close(arrivals.batch_no - 1)
+        readings = _on_time(arrivals.readings)
+        trials = Lookup(self._due_trials(readings, step), ["trial_id"])
+        trial_count, first_step = trials.table.selectExpr(
+            "count(*)", "min(first_step) FILTER (WHERE starts_over)"
+        ).first()
 
         # Consecutive windows overlap, but their first strides hold each reading exactly once.
-        first_stride = f"inline(slice(ticks, 1, {self._shape.stride}))"
-        carried = still_open.selectExpr("trial_id", first_stride)
+        stored = self._open.pruned_to(trials.table.selectExpr("trial_id", "last_step AS batch"))
+        carried = trials.join(stored).where("batch = last_step")
+        carried = carried.selectExpr("trial_id", f"inline(slice(ticks, 1, {self._shape.stride}))")
         readings = readings.union(carried.drop("sample_idx"))
-        if corrects := not trials.table.where("starts_over").isEmpty():
-            anew = Lookup(trials.table.where("starts_over"), ["trial_id"])
-            history = _on_time(without_repeats(anew.join(self._log.history(), "left_semi")))
-            readings = anew.join(readings, "left_anti").union(materialize(history))
+        if first_step is not None:
+            anew = Lookup(trials.table.where("starts_over").select("trial_id"), ["trial_id"])
+            history = self._log.table.pruned_to(anew.table).where(f"batch >= {first_step // 2}")
+            readings = anew.join(readings, "left_anti").union(_on_time(anew.join(history)))
 
         cut = cut_windows(readings, self._shape, LIVE).pack(_TICK_FIELDS, keep_unfinished=True)
-        placed = {"window_start_idx": "window_start_idx + resume_at"}
-        windows = with_expressions(trials.join(cut), placed).select(*cut.columns)
-        with staged(self._spark, windows) as stored:
-            settled = f"unix_micros(window_end) < {clock - MAX_DELAY_US}"
-            self._conclude(step, stored, trials.table, settled, corrects)
+        placed = dict(window_start_idx="window_start_idx + resume_at", subject_id="ticks[0].wearer")
+        windows = with_expressions(trials.join(cut), placed).select(*self._open.columns)
+        with staged(self._spark, windows) as windows:
+            settled = f"unix_micros(window_end) < {arrivals.clock - MAX_DELAY_US}"
+            self._conclude(step, windows, trials.table, trial_count, settled)
+
+    def close(self, batch_no: int) -> None:
+        step = 2 * batch_no
+        if not self._progress.holds(step):
+            raise RuntimeError("The last micro-batch is unfinished; resume the stream first")
+        if not self._progress.holds(step + 1):
+            trials = with_expressions(self._progress.of_batch(step), {"starts_over": "false"})
+            self._conclude(step + 1, self._open.of_batch(step), trials, trials.count(), "true")
+
+    def results(self) -> DataFrame:
+        is_complete = f"batch <= {self._progress.last_batch()}"
+        restarts = self._progress.read().where(f"starts_over AND {is_complete}")
+        latest = restarts.groupBy("trial_id").agg(*columns(_restart="max(batch)"))
+        rows = Lookup(latest, ["trial_id"]).join(self._delivered.read().where(is_complete), "left")
+        return rows.where("batch >= coalesce(_restart, 0)").drop("batch", "_restart")
+
+    def _due_trials(self, readings: DataFrame, step: int) -> DataFrame:
+        """The progress so far of the trials to be cut, and the `last_step` that cut each."""
+        # A waiting trial is cut again in every step, so the last one has all of them.
+        waiting = self._progress.of_batch(self._progress.last_batch()).where("is_waiting")
+        due = readings["trial_id", "event_time"].union(waiting.selectExpr("trial_id", "NULL"))
+        known = self._progress.pruned_to(due)
+        starts_over = "coalesce(min(event_time) <= max_by(delivered_until, batch), false)"
+        figures = columns(
+            resume_at=f"IF({starts_over}, 0, coalesce(max_by(resume_at, batch), 0))",
+            delivered_until=f"IF({starts_over}, NULL, max_by(delivered_until, batch))",
+            first_step=f"coalesce(min(first_step), {step})",
+            starts_over=starts_over,
+            last_step="max(batch)",
+            is_due="bool_or(batch IS NULL)",
+        )
+        both = known.unionByName(due, allowMissingColumns=True)
+        return both.groupBy("trial_id").agg(*figures).where("is_due")
 
     def _conclude(
-        self, step: int, windows: DataFrame, trials: DataFrame, settled: str, corrects: bool = False
+        self, step: int, windows: DataFrame, trials: DataFrame, trial_count: int, settled: str
     ) -> None:
         """Deliver the full and settled windows of some trials, and store what remains of those."""
-        is_done = f"({TICK_COUNT} = {self._shape.size} AND {settled})"
-        done = windows.where(is_done)
-        if step > self._delivered.last_number():
-            with self._delivered.writing(step, _CORRECTIONS if corrects else _WINDOWS) as folder:
-                self._finish(done).selectExpr("*", f"{step}L _step").write.parquet(f"{folder}/rows")
-                if corrects:
-                    anew = trials.where("starts_over")
-                    anew = anew.selectExpr("trial_id AS _trial", f"{step}L AS _cut_anew_at")
-                    anew.write.parquet(f"{folder}/withdrawn")
-
-        following = f"window_start_idx + {self._shape.stride} AS place"
-        places = (
-            done.selectExpr("trial_id", following, "window_end")
-            .union(trials.select("trial_id", "resume_at", "delivered_until"))
-            .groupBy("trial_id")
-            .agg(*columns(window_start_idx="max(place)", delivered_until="max(window_end)"))
+        is_full = f"{TICK_COUNT} = {self._shape.size}"
+        is_done = f"({is_full} AND {settled})"
+        concurrently(
+            self._spark,
+            lambda: self._delivered.append(step, self._finish(windows.where(is_done))),
+            lambda: self._open.append(step, windows.where(f"NOT {is_done}"), trial_count),
+        )
+        advances = windows.where(is_full).selectExpr(
+            "trial_id",
+            f"IF({is_done}, window_start_idx + {self._shape.stride}, NULL) AS resume_at",
+            f"IF({is_done}, window_end, NULL) AS delivered_until",
+            f"NOT {is_done} AS is_waiting",
         )
-        remaining = windows.where(f"NOT {is_done}").unionByName(places, allowMissingColumns=True)
-        self._open.upsert(step, remaining, trials)
+        figures = {name: f"max({name})" for name in self._progress.columns[1:]}
+        so_far = with_expressions(trials, {"is_waiting": "false"})
+        both = so_far.unionByName(advances, allowMissingColumns=True)
+        self._progress.append(step, both.groupBy("trial_id").agg(*columns(figures)), trial_count)
 
 
 def _on_time(readings: DataFrame) -> DataFrame:
-    return without_nan(readings.where(f"NOT ({IS_LATE})")).select("trial_id", *_TICK_FIELDS)
-
-
-def _progress(readings: DataFrame, still_open: DataFrame) -> DataFrame:
-    """Per trial: whether it `starts_over`, and if not, how far it is delivered."""
-    known = still_open.selectExpr(
-        "trial_id", "window_start_idx", "delivered_until", "timestamp(NULL) AS event_time"
-    )
-    starts_over = "coalesce(min(event_time) <= max(delivered_until), false)"
-    figures = columns(
-        starts_over=starts_over,
-        resume_at=f"IF({starts_over}, 0, coalesce(min(window_start_idx), 0))",
-        delivered_until=f"IF({starts_over}, NULL, max(delivered_until))",
-    )
-    arrived = readings.selectExpr("trial_id", "NULL", "NULL", "event_time")
-    return known.union(arrived).groupBy("trial_id").agg(*figures)
+    on_time = without_nan(readings.where(f"NOT ({IS_LATE})"))
+    return on_time.withColumnRenamed("subject_id", "wearer").select("trial_id", *_TICK_FIELDS)

@@ -1,26 +1,32 @@
 """Streams and incremental loads that are stopped at the worst moment, and then resumed."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kinemill.models.posture import PostureModel
 from kinemill.operators.feature_sets import DEGRADATION
+from kinemill.operators.features import window_features
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING
+from kinemill.operators.windows import LIVE
 from kinemill.plans import features_sql, ingest_sql, live, live_sql
 from kinemill.plans.common import recordings
 from kinemill.schema import LIVE_SCHEMA
 from kinemill.session import concurrently
 from kinemill.settings import WindowShape
+from kinemill.sources.batches import BatchTable
+from kinemill.sources.storage import latest_run
 from kinemill.sources.tables import read_table, table_files
-from kinemill.sources.upserts import BUCKETS_SETTING, KeyedTable
 from kinemill.streaming.feeds import BATCH_BYTES_SETTING, read_feed, replay
 from kinemill.streaming.health import HealthMonitor, trial_health
 from kinemill.streaming.ingest import UploadIngest
-from kinemill.streaming.readings import ARRIVAL
+from kinemill.streaming.readings import ARRIVAL, IS_LATE, without_repeats
 from kinemill.streaming.refresh import FeatureStore
 from kinemill.streaming.windows import WindowStream
 from tests import made_up
@@ -33,24 +39,35 @@ EARLY = "received_at < TIMESTAMP '2026-03-02 08:03:20Z'"
 
 
 @contextmanager
-def stopped_at_upsert(error, survivors=0, after_writing=False):
-    """Let some upserts through, then fail just before or after the next."""
-    upsert, calls = KeyedTable.upsert, []
+def stopped_at_append(error, survivors=0, after_writing=False):
+    """Let some appends to the job's tables through, then fail just before or after the next."""
+    append, calls = BatchTable.append, count()
 
     def failing(*arguments):
-        calls.append(arguments)
-        if len(calls) <= survivors or after_writing:
-            upsert(*arguments)
-        if len(calls) > survivors:
+        fails = next(calls) >= survivors
+        if after_writing or not fails:
+            append(*arguments)
+        if fails:
             raise OSError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped by the test"):
-        patch.setattr(KeyedTable, "upsert", failing)
+        patch.setattr(BatchTable, "append", failing)
         yield
 
 
-def run_with_a_stop(new_job, archive, is_early, feed, after_writing=False):
-    """Deliver the early rows, fail on the others, and resume with a new instance of the job."""
+def spoil(paths):
+    """Make reading some files fail, and return how many they are."""
+    return len([path.write_text("spoilt by the test") for path in list(paths)])
+
+
+def files_without(trial_id, table):
+    """The Parquet files of a stored table that hold no row of a trial."""
+    files = table.rglob("*.parquet")
+    return [path for path in files if trial_id not in pq.read_table(path)["trial_id"].to_pylist()]
+
+
+def run_with_a_stop(new_job, archive, is_early, feed, table_count):
+    """Deliver the early rows, then the others, failing before and after each table is written."""
 
     def drain():
         stream = read_feed(archive.sparkSession, str(feed), archive.schema)
@@ -59,8 +76,11 @@ def run_with_a_stop(new_job, archive, is_early, feed, after_writing=False):
     archive.where(is_early).write.parquet(str(feed))
     drain()
     archive.where(f"NOT ({is_early})").write.mode("append").parquet(str(feed))
-    with stopped_at_upsert(StreamingQueryException, after_writing=after_writing):
+    with stopped_at_append(StreamingQueryException):
         drain()
+    for survivors in range(table_count):
+        with stopped_at_append(StreamingQueryException, survivors, after_writing=True):
+            drain()
     drain()
     return new_job()
 
@@ -71,8 +91,9 @@ def test_windows_are_delivered_once_despite_stops(spark, awkward, tmp_path):
         read_table(spark, awkward, "live_samples"),
         EARLY,
         tmp_path / "feed",
+        table_count=4,
     )
-    with stopped_at_upsert(OSError):
+    with stopped_at_append(OSError, survivors=1):
         job.close()
     job.close()
     job.close()
@@ -146,26 +167,31 @@ def test_every_replayed_job_resumes_after_a_stop_in_its_second_batch(spark, awkw
         live.stream_ingest_uploads: ingest_sql.INGESTED_SAMPLES,
     }
     jobs = [partial(job, spark, awkward, str(tmp_path)) for job in expected]
-    upsert = KeyedTable.upsert
+    append = BatchTable.append
 
-    def only_the_first(table, version, *arguments):
-        if version:
+    def only_the_first(table, batch, *arguments):
+        append(table, batch, *arguments)
+        if batch and "reading_id" not in table.columns:
             raise OSError("stopped by the test")
-        upsert(table, version, *arguments)
 
     def stop(job):
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job()
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(KeyedTable, "upsert", only_the_first)
+        patch.setattr(BatchTable, "append", only_the_first)
         concurrently(spark, *(partial(stop, job) for job in jobs))
     assert [path.name for path in tmp_path.glob("*/progress/commits/[0-9]")] == ["0"] * 5
     before = {path: at for path, at in files_below(tmp_path).items() if "waiting" not in path.parts}
 
-    for result, sql in zip(concurrently(spark, *jobs), expected.values()):
+    results = concurrently(spark, *jobs)
+    for result, sql in zip(results, expected.values()):
         wanted = ask(awkward, sql)
         assert_same_rows(result.select(*wanted.column_names), wanted)
+    model = PostureModel.load(spark, latest_run(spark, str(*tmp_path.glob("posture-*/model"))))
+    on_time = without_repeats(read_table(spark, awkward, "live_samples")).where(f"NOT {IS_LATE}")
+    in_one_go = model.classify(window_features(on_time, model.recipe, model.settings, LIVE))
+    assert_same_rows(results[1], in_one_go.select(*results[1].columns))
     assert before.items() <= (after := files_below(tmp_path)).items()
     assert len(list(tmp_path.iterdir())) == 5
     concurrently(spark, *jobs)
@@ -185,7 +211,7 @@ def test_no_reading_is_counted_twice(spark, awkward, tmp_path):
         read_table(spark, awkward, "live_samples"),
         EARLY,
         tmp_path / "feed",
-        after_writing=True,
+        table_count=2,
     )
     assert_same_rows(job.results(), ask(awkward, live_sql.TRIAL_HEALTH))
 
@@ -196,6 +222,7 @@ def test_uploads_may_come_in_any_order(spark, awkward, tmp_path):
         read_table(spark, awkward, "recording_files"),
         "upload_id >= 10",
         tmp_path / "feed",
+        table_count=2,
     )
     assert_same_rows(job.results().drop("extra_columns"), ask(awkward, ingest_sql.INGESTED_SAMPLES))
     rejected = job.upload_log().where("NOT accepted").select("upload_id", "missing_count")
@@ -221,13 +248,13 @@ def test_loads_redo_only_the_trials_they_touch(spark, tables, tmp_path):
         return store
 
     load(untouched + continued + misnamed)
-    with stopped_at_upsert(OSError, survivors=1):
+    with stopped_at_append(OSError, survivors=1):
         load(earlier + renamed)
     store = load(earlier + renamed)
 
     everything = tables(imu_samples=untouched + continued + earlier + renamed)
     assert_same_rows(store.results(), ask(everything, features_sql.DEGRADATION_FEATURES))
-    rewritten = spark.read.parquet(f"{tmp_path}/features/000000001-*-change/rows")
+    rewritten = spark.read.parquet(f"{tmp_path}/features").where("batch = 1")
     assert {row.trial_id for row in rewritten.collect()} == {None, "fixed"}
 
     before = files_below(tmp_path)
@@ -235,18 +262,37 @@ def test_loads_redo_only_the_trials_they_touch(spark, tables, tmp_path):
     assert files_below(tmp_path) == before
 
 
-def test_a_load_reads_only_the_buckets_of_its_trials(spark, tables, configure, tmp_path):
-    configure(BUCKETS_SETTING, 16)
-    stored = [row for name in "abcdef" for row in trial(name, 200)]
-    later = trial("a", ticks(100, 1), source_file="a later.csv")
+def test_a_load_reads_only_the_loads_and_buckets_of_its_trials(spark, tables, tmp_path):
+    stored = [row for name in "abcdefghijklmnop" for row in trial(name, 600)]
+    unrelated, later = trial("z", 200), trial("a", ticks(100, 1), source_file="a later.csv")
     store = FeatureStore(spark, str(tmp_path), DEGRADATION)
-    store.load(recordings(spark, tables(imu_samples=stored)))
+    for rows in (stored, unrelated):
+        store.load(recordings(spark, tables(imu_samples=rows)))
 
-    parts = tmp_path.glob("samples/*/rows/*/*.parquet")
-    others = [path for path in parts if "a" not in pq.read_table(path)["trial_id"].to_pylist()]
-    assert len(others) >= 3
-    for path in others:
-        path.write_text("spoilt by the test, so that reading it fails")
+    assert spoil(files_without("a", tmp_path / "samples")) >= 4
     store.load(recordings(spark, tables(imu_samples=later)))
-    everything = tables(imu_samples=stored + later)
+    everything = tables(imu_samples=stored + unrelated + later)
     assert_same_rows(store.results(), ask(everything, features_sql.DEGRADATION_FEATURES))
+
+
+def test_a_trial_starts_over_from_its_own_buckets_after_an_interrupted_close(
+    spark, tables, tmp_path
+):
+    others = [row for at in range(1, 17) for row in made_up.live(str(at), 600, 1_000 * at, 0.02)]
+    straggler, *rest = made_up.live("a", 500, 0)[100:]
+    job, feed = WindowStream(spark, str(tmp_path), POSTURE_WINDOW), f"{tmp_path}/feed"
+
+    def deliver(rows):
+        read_table(spark, tables(live_samples=rows), "live_samples").write.parquet(feed, "append")
+        stream = read_feed(spark, feed, LIVE_SCHEMA)
+        job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+    early = [row | {"received_at": row["received_at"] - timedelta(days=1)} for row in others + rest]
+    deliver(early)
+    with stopped_at_append(OSError, survivors=2):
+        job.close()
+    assert spoil(files_without("a", tmp_path / "readings")) == 3
+    deliver([straggler])
+    job.close()
+    everything = tables(live_samples=[*early, straggler])
+    assert_same_rows(job.results(), ask(everything, live_sql.LIVE_WINDOWS))

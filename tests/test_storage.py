@@ -1,15 +1,16 @@
-"""Runs, keyed tables and lookups in shared storage."""
+"""Runs, tables of batches and lookups in shared storage."""
 
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from kinemill.sources import storage
+from kinemill.sources.batches import BatchTable, newest
 from kinemill.sources.storage import latest_run, new_run, read_document, run_once, write_document
 from kinemill.sources.tables import small_table
-from kinemill.sources.upserts import KeyedTable
 
 SCHEMA = "name string, amount int"
 
@@ -73,21 +74,30 @@ def test_scratch_lies_in_the_checkpoint_folder_which_a_cluster_must_name(spark):
         storage._local_stand_in("yarn")
 
 
-def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "name", max_changes=2)
-    assert table.read().count() == 0
-    changes = [{"a": [1, 2], None: [3], "b": [4]}, {"a": [5]}, {None: [], "c": [6]}, {"b": []}]
-    changes += [{None: [7, 7]}]
-    state, history = {}, []
-    for version, change in enumerate(changes):
-        rows = [(name, amount) for name, amounts in change.items() for amount in amounts]
-        keys = small_table(spark, zip(change), "name string")
-        table.upsert(version, small_table(spark, rows, SCHEMA), keys)
-        table.upsert(version, small_table(spark, [], SCHEMA), keys)
-        state |= change
-        history.append(sorted(amount for amounts in state.values() for amount in amounts))
-    for version, amounts in enumerate(history):
-        assert sorted(row.amount for row in table.read(before=version + 1).collect()) == amounts
+def test_batches_are_plain_parquet_written_once_and_the_newest_supersede(spark, tmp_path):
+    table = BatchTable(spark, root := f"{tmp_path}/[odd] name", SCHEMA, "name")
+    assert (table.last_batch(), table.read().count()) == (-1, 0)
+    batches = [[], [("a", 1), ("a", 2), (None, 3), ("b", 4)], [("a", 5)], [], [(None, 7)] * 2]
+    for number, rows in enumerate(batches):
+        table.append(number, small_table(spark, rows, SCHEMA), row_count=10**number)
+        table.append(number, small_table(spark, [("retried", 0)], SCHEMA))
+        assert (table.last_batch(), table.of_batch(number).count()) == (number, len(rows))
+    with pytest.raises(Exception, match="stopped"):
+        table.append(5, spark.sql("SELECT 'c' AS name, int(raise_error('stopped')) AS amount"))
+    assert sorted(row.amount for row in newest(table.read(), "name").collect()) == [4, 5, 7, 7]
+    assert sorted(pq.read_table(root)["batch"].to_pylist()) == [1, 1, 1, 1, 2, 4, 4]
+
+
+def test_thirty_keys_are_found_in_a_share_of_the_table_that_shrinks_as_it_grows(spark, tmp_path):
+    table, shares = BatchTable(spark, str(tmp_path), SCHEMA, "name"), []
+    wanted = spark.range(30).selectExpr("string(id) AS name")
+    for number, size in enumerate((30_000, 400_000, 5_000_000)):
+        rows = spark.range(size).selectExpr("string(id DIV 500) AS name", "1 AS amount")
+        table.append(number, rows, size)
+        read = table.pruned_to(wanted)
+        assert read.join(wanted, "name").count() == 30 * 500 * (number + 1)
+        shares.append(read.count() / table.read().count())
+    assert shares[0] > 1.3 * shares[1] > 3 * shares[2]
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
