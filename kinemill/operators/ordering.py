@@ -96,20 +96,33 @@ class Division:
             self._routes = materialize(_blocks_of_cells(self._placed(rows), block_rows, lookahead))
 
     def number(
-        self, rows: DataFrame, name: str, previous: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        name: str,
+        previous: Mapping[str, str] | None = None,
+        legend: tuple[str, str] | None = None,
     ) -> DataFrame:
-        """What `number_in_blocks` gives."""
+        """What `number_in_blocks` gives.
+
+        A `legend` names a code column and a bulky one for which it stands. The rows then travel
+        with that one null, and each block ends with a further row per different pair of the two.
+        """
         if self._is_needed:
             blocks, partition = self._in_blocks(rows), [*self._keys, "block_start"]
         else:
             blocks, partition = with_expressions(rows, _WHOLE_GROUP), self._keys
+        order = self._order
+        if legend:
+            entries = blocks.select(*self._keys, *_WHOLE_GROUP, *legend).distinct()
+            blocks = blocks.drop(legend[1]).unionByName(entries, allowMissingColumns=True)
+            order = f"{legend[1]} IS NOT NULL, {order}"
 
         tasks = min(self._census.all_rows // _ROWS_PER_TASK, _MAX_TASKS)
         if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
             blocks = blocks.repartition(tasks, *partition)
         else:
             blocks = blocks.repartition(*partition)
-        in_block = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {self._order})"
+        in_block = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
         return blocks.selectExpr(
             "*",
             f"block_start + row_number() {in_block} - 1 AS {name}",

@@ -2,7 +2,10 @@
 
 Samples are shuffled once. They are repeated for the windows they belong to after that shuffle,
 and aggregated where they lie. A window inherits whichever annotations the samples have, so
-dropping one beforehand keeps it out of the scan and the shuffle.
+dropping one beforehand keeps it out of the scan.
+
+Annotations are free text, and seldom change within a trial. So a sample carries only a code for
+them. Each block of a trial gets a *legend*, one row per code, in which its windows look theirs up.
 
 A *packed* window holds its samples in `ticks`, an array of structs in time order.
 """
@@ -21,6 +24,9 @@ from kinemill.settings import WindowShape
 
 TICK_COUNT = "coalesce(array_size(ticks), 0)"
 _WINDOW_IN_BLOCK = ("trial_id", "block_start", "window_start_idx")
+_SAME_CODE = "OVER (PARTITION BY trial_id, block_start, _code)"
+_LOOKED_UP = f"""IF(count(_labels) {_SAME_CODE} = 1, first(_labels, true) {_SAME_CODE},
+    raise_error('Different annotations of a trial share a 64-bit code'))"""
 
 
 @dataclass(frozen=True)
@@ -80,7 +86,7 @@ def in_time_order(samples: DataFrame, timeline: Timeline = RECORDED) -> DataFram
 
 @dataclass(frozen=True)
 class Windows:
-    """The numbered samples of `cut_windows`, waiting to be aggregated or packed."""
+    """The numbered samples and the legends of `cut_windows`, waiting to be aggregated or packed."""
 
     samples: DataFrame
     shape: WindowShape
@@ -96,17 +102,7 @@ class Windows:
         These may use `tick_no`, a sample's position from 0 in the window. An aggregate replaces
         the metadata column of the same name.
         """
-        # Text in an aggregation buffer would make Spark sort all ticks again. The annotations
-        # travel as the grouping key of the cover instead, and meet their window afterwards.
-        measured = self._measures() | dict(aggregates or {})
-        in_window = f"OVER (PARTITION BY {', '.join(_WINDOW_IN_BLOCK)})"
-        windows = (
-            self._ticks(with_covers=True)
-            .groupBy(*_WINDOW_IN_BLOCK, *columns(_first="IF(_cover, _labels, NULL)"))
-            .agg(*columns(measured, _rows="count_if(NOT _cover)"))
-            .withColumn("_first", F.expr(f"first(_first, true) {in_window}"))
-        )
-        return _lay_out(windows.where(f"_rows = {self.shape.size}"), measured)
+        return self._gathered(self._measures() | dict(aggregates or {}), self.shape.size)
 
     def pack(
         self,
@@ -118,34 +114,34 @@ class Windows:
         tick = f"struct(sample_idx, {', '.join(map(identifier, fields))})"
         measured = self._measures() | dict(aggregates or {})
         measured["ticks"] = "sort_array(collect_list(_tick))"
-        windows = (
-            self.derive({"_tick": tick})
-            ._ticks(with_covers=False)
-            .withColumn("_labels", F.expr("IF(tick_no = 0, _labels, NULL)"))
-            .groupBy(*_WINDOW_IN_BLOCK)
-            .agg(*columns(measured, _first="first(_labels, true)", _rows="count(*)"))
-        )
-        if not keep_unfinished:
-            windows = windows.where(f"_rows = {self.shape.size}")
-        return _lay_out(windows, measured)
-
-    def _ticks(self, with_covers: bool) -> DataFrame:
-        """One row per sample and window. A *cover* is a second copy of a window's first sample."""
+        fewest_rows = 1 if keep_unfinished else self.shape.size
+        return self.derive({"_tick": tick})._gathered(measured, fewest_rows)
+
+    def _gathered(self, measured: Mapping[str, str], fewest_rows: int) -> DataFrame:
+        figures, inherited = columns(measured, _rows="count(tick_no)"), {}
+        if "_labels" in self.samples.columns:
+            # A row of the legend passes through the aggregation as a group of its own.
+            figures += columns(_code="max(IF(coalesce(tick_no, 0) = 0, _code, NULL))")
+            windows = self._ticks("_labels IS NOT NULL").groupBy(*_WINDOW_IN_BLOCK, "_labels")
+            windows = windows.agg(*figures).withColumn("_labels", F.expr(_LOOKED_UP))
+            inherited = {name: f"_labels.{name}" for name in windows.select("_labels.*").columns}
+        else:
+            windows = self._ticks("false").groupBy(*_WINDOW_IN_BLOCK).agg(*figures)
+        layout = inherited | {name: identifier(name) for name in measured}
+        return windows.where(f"_rows >= {fewest_rows}").selectExpr(*WINDOW_KEY, *layout.values())
+
+    def _ticks(self, is_legend: str) -> DataFrame:
+        """One row per sample and window, and each row of the legends once, without a `tick_no`."""
         size, stride = self.shape.size, self.shape.stride
         # A sample lies in the window that started last, 0 strides back, and in a few before it.
-        strides_back = f"sequence({-1 if with_covers else 0}, {(size - 1) // stride})"
-        tick_no = f"_offset + greatest(_back, 0) * {stride}"
+        strides_back = f"IF({is_legend}, array(NULL), sequence(0, {(size - 1) // stride}))"
+        tick_no = f"_offset + _back * {stride}"
         return (
             self.samples.selectExpr("*", f"int(sample_idx % {stride}) AS _offset")
-            .selectExpr("*", f"explode({strides_back}) AS _back")
-            .selectExpr(
-                "*",
-                "_back < 0 AS _cover",
-                f"{tick_no} AS tick_no",
-                f"sample_idx - ({tick_no}) AS window_start_idx",
-            )
+            .selectExpr("*", f"explode_outer({strides_back}) AS _back")
+            .selectExpr("*", f"{tick_no} AS tick_no", f"sample_idx - ({tick_no}) window_start_idx")
             .where(
-                f"""tick_no < IF(_cover, 1, {size})
+                f"""tick_no IS NULL OR tick_no < {size}
                     AND window_start_idx >= block_start AND window_start_idx < block_end"""
             )
         )
@@ -160,12 +156,6 @@ class Windows:
         }
 
 
-def _lay_out(windows: DataFrame, measured: Mapping[str, str]) -> DataFrame:
-    inherited = {name: f"_first.{name}" for name in windows.schema["_first"].dataType.names}
-    layout = inherited | {name: identifier(name) for name in measured}
-    return windows.selectExpr(*WINDOW_KEY, *layout.values())
-
-
 def cut_windows(
     samples: DataFrame,
     shape: WindowShape,
@@ -178,12 +168,17 @@ def cut_windows(
     at tick 0, whose predecessor lies outside the window.
     """
     annotations = [name for name in ANNOTATIONS if name in samples.columns]
-    compact = {"_labels": f"struct({', '.join(annotations)})"}
+    compact, legend = {}, None
+    if annotations:
+        # The hash skips nulls, so it has to be told where they are.
+        cells = ", ".join(f"{name}, {name} IS NULL" for name in annotations)
+        compact = {"_code": f"xxhash64({cells})", "_labels": f"struct({', '.join(annotations)})"}
+        legend = "_code", "_labels"
     if "motion_phase" in samples.columns:
         compact["_phase"] = phase_code("motion_phase")
     division = timeline.divided(samples, shape).division
     rows = with_expressions(timeline.with_instant(samples), compact)
-    numbered = division.number(rows, "sample_idx", previous)
+    numbered = division.number(rows, "sample_idx", previous, legend)
     return Windows(numbered, shape, timeline)
 
 

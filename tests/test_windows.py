@@ -140,21 +140,44 @@ def test_other_window_shapes(spark, awkward, seconds, overlap):
 
 
 @pytest.mark.parametrize("block_rows", [250, 65_536])
-def test_features_take_one_shuffle_and_python_only_for_fft_and_filters(
+def test_features_shuffle_samples_once_and_take_python_only_for_fft_and_filters(
     spark, awkward, configure, capsys, block_rows
 ):
     configure(BLOCK_ROWS_SETTING, block_rows)
     recipes = (POSTURE, 0), (DEGRADATION, 1), (POSTURE_FILTERED, 1), (DEGRADATION_FILTERED, 2)
     for recipe, python_steps in recipes:
-        plan = plan_of(window_features(recordings(spark, awkward), recipe), capsys)
+        plan = plan_of(window_features(recordings(spark, awkward, ()), recipe), capsys)
         assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+        plan = plan_of(window_features(recordings(spark, awkward), recipe), capsys)
+        legends, samples = re.findall(r"\(\d+\) Exchange\nInput (.*)", plan)
+        assert "line_no" in samples and "line_no" not in legends and "null AS _labels" in plan
         assert len(re.findall(r"\(\d+\) \w*(?:Python|InArrow|InPandas)", plan)) == python_steps
         assert "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("block_rows", [40, 65_536])
+def test_annotations_travel_once_a_block_however_often_they_change(
+    spark, tables, configure, block_rows
+):
+    configure(BLOCK_ROWS_SETTING, block_rows)
+    # The same text moves between two columns, which a hash that skips nulls would not notice.
+    either = ("x", None)
+    moving = dict(risk_label=lambda at: either[at % 2], load_level=lambda at: either[1 - at % 2])
+    rows = trial("steady", 900, load_level="a long remark " * 300) + trial("moving", 200, **moving)
+    folder = tables(imu_samples=rows + trial(None, 300, load_level=str))
+    windows = cut_windows(recordings(spark, folder), WindowShape(6, 3))
+    steady = windows.samples.where("trial_id = 'steady'")
+    texts, blocks = steady.selectExpr("count(_labels)", "count(DISTINCT block_start)").first()
+    assert texts == blocks
+    ticks = signals_sql.window_ticks(CLEAN_SAMPLES, 6, 3)
+    expected = ask(folder, signals_sql.window_metadata(ticks))
+    assert_same_rows(windows.aggregate(), expected)
+    assert_same_rows(windows.pack().drop("ticks"), expected)
+
+
 def test_unused_columns_are_not_read(spark, awkward, capsys):
     plan = plan_of(profiles.orientation_coverage(spark, awkward), capsys)
-    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    read = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
     needed = {"trial_id", "subject_id", "timestamp_ms", "source_file", "line_no", *ANGLES}
     assert set(re.findall(r"(\w+):", read)) == needed
 
