@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from itertools import pairwise
 from math import ceil, isqrt
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ _FOLDER = "posture_model"
 _ROWS_PER_PARTITION = 250_000
 _MIN_ROWS_PER_PARTITION = 1_500
 _MIN_PARTITIONS = 8
+# Planning takes quadratic time in the number of models that are applied one after the other.
+_TREES_PER_PLAN = 25
 
 
 @dataclass(frozen=True)
@@ -146,35 +150,28 @@ class PostureModel:
         table = packed_features(windows, self.recipe, self.settings)
         return self.classify(table).drop(*self.recipe.features)
 
-    def with_probabilities_by_size(
-        self, table: DataFrame, keys: Sequence[str], folder: str
-    ) -> DataFrame:
+    def with_probabilities_by_size(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like `with_probabilities`, for a forest of each size in `n_estimators`.
 
         Trees are grown independently, so the first k of them are a forest of k trees, and no
-        further forest has to be fitted. The leaves' votes, a part of the model as stored in
-        `folder`, are summed where each row lies, without a shuffle. Only `keys` are kept.
+        further forest has to be fitted. Each tree votes as a model of its own, and the votes are
+        summed where the row lies, without a shuffle. Only `keys` are kept.
         """
-        votes, first_leaves = _leaf_votes(table.sparkSession, f"{folder}/{_FOLDER}/forest")
-        sizes = self.settings.tree_counts
-
-        @F.arrow_udf("array<array<double>>")
-        def tally(leaves: pa.Array) -> pa.Array:
-            reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(first_leaves))
-            sums = accumulate(votes[leaf] for leaf in (reached + first_leaves).T)
-            means = [total / size for size, total in enumerate(sums, 1) if size in sizes]
-            flat = pa.array(np.stack(means, axis=1).ravel())
-            by_size = pa.FixedSizeListArray.from_arrays(flat, votes.shape[1])
-            nested = pa.FixedSizeListArray.from_arrays(by_size, len(sizes))
-            return nested.cast(pa.list_(pa.list_(pa.float64())))
-
-        tallied = (
-            self.forest.transform(self._with_vector(table), {self.forest.leafCol: "_leaves"})
-            .select(*keys, tally(vector_to_array("_leaves")).alias("forests"))
-            .selectExpr(*keys, "posexplode_outer(forests) AS (place, probabilities)")
-            .selectExpr(*keys, f"{array_of(sizes)}[place] AS n_estimators", "probabilities")
+        sizes, trees = self.settings.tree_counts, self.forest.trees
+        rows = self._with_vector(table).select(
+            F.struct(*keys).alias("_keys"),
+            "_vector",
+            F.lit([0.0] * self.forest.numClasses).alias("_votes"),
+            F.expr("array() AS _forests"),
         )
-        return self._decided(tallied)
+        for first, end in pairwise(sorted({*sizes, *range(0, len(trees), _TREES_PER_PLAN)})):
+            if first and first % _TREES_PER_PLAN == 0:
+                rows = materialize(rows)
+            rows = _with_votes_of(trees[first:end], rows)
+            if end in sizes:
+                forest = f"{end} n_estimators, transform(_votes, v -> v / {end}) AS probabilities"
+                rows = rows.withColumn("_forests", F.expr(f"_forests || array(struct({forest}))"))
+        return self._decided(rows.selectExpr("_keys.*", "inline_outer(_forests)"))
 
     def _with_vector(self, table: DataFrame) -> DataFrame:
         values = F.expr(feature_array(table, self.features))
@@ -192,17 +189,15 @@ class PostureModel:
         )
 
 
-def _leaf_votes(spark: SparkSession, stored_forest: str) -> tuple[np.ndarray, np.ndarray]:
-    """The class shares in every leaf, tree by tree, and where each tree's leaves begin.
-
-    MLlib tells which leaf a row reaches, but shows what a leaf holds only in its saved form.
-    """
-    nodes = spark.read.parquet(f"{stored_forest}/data").selectExpr("treeID", "nodeData.*")
-    leaves = nodes.where("leftChild < 0").select("treeID", "id", "impurityStats").toArrow()
-    leaves = leaves.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    weights = leaves["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(leaves), -1)
-    _, first_leaves = np.unique(leaves["treeID"].to_numpy(), return_index=True)
-    return weights / weights.sum(axis=1, keepdims=True), first_leaves
+def _with_votes_of(trees: Sequence[DecisionTreeClassificationModel], rows: DataFrame) -> DataFrame:
+    """Add the class shares that some trees predict to `_votes`."""
+    names = [f"_tree_{number}" for number in range(len(trees))]
+    for tree, name in zip(trees, names, strict=True):
+        tree.setFeaturesCol("_vector").setPredictionCol("").setRawPredictionCol("")
+        rows = tree.setProbabilityCol(name).transform(rows)
+    summed = "aggregate(_shares, _votes, (sums, tree) -> zip_with(sums, tree, (a, b) -> a + b))"
+    rows = rows.withColumn("_shares", F.array(*map(vector_to_array, names)))
+    return rows.withColumn("_votes", F.expr(summed)).drop("_shares", *names)
 
 
 def _partitions_for(rows: int) -> int:

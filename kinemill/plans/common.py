@@ -1,14 +1,17 @@
 """What most jobs begin and end with."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.operators.cleaning import clean, clean_lightly, identified_trials
+from kinemill.operators.feature_sets import FeatureSet
+from kinemill.operators.features import window_features
 from kinemill.operators.windows import RECORDED, TICK_COUNT, Timeline
 from kinemill.schema import ANNOTATIONS
 from kinemill.settings import Settings
 from kinemill.sources.reports import write_csv
+from kinemill.sources.steps import Steps, on_demand
 from kinemill.sources.storage import identity_of, new_run, stage
 from kinemill.sources.tables import read_table, table_files
 
@@ -37,6 +40,24 @@ def shared_timeline(samples: DataFrame, settings: Settings) -> Timeline:
     return RECORDED.divided(samples, settings.posture_window(), settings.degradation_window())
 
 
+class Study:
+    """Samples that are loaded, and their long trials divided, only if some step needs them."""
+
+    def __init__(self, load: Callable[[], DataFrame], settings: Settings) -> None:
+        self.settings = settings
+        self.samples = on_demand(load)
+        self._timeline = on_demand(lambda: shared_timeline(self.samples(), settings))
+
+    def features(self, recipe: FeatureSet, keep_spectrum: bool = False) -> DataFrame:
+        """A feature table of the samples, not yet computed."""
+        samples, timeline = self.samples(), self._timeline()
+        return window_features(samples, recipe, self.settings, timeline, keep_spectrum)
+
+    def saved_table(self, recipe: FeatureSet, steps: Steps, name: str) -> Callable[[], DataFrame]:
+        """A feature table as a step of a run."""
+        return steps.table(name, lambda folder: saved(self.features(recipe), folder, name))
+
+
 def requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The posted windows that ask for one kind of score and have something to be scored."""
     posted = read_table(spark, data_dir, "ready_windows")

@@ -1,5 +1,6 @@
 """Scoring how far movement departs from a fresh baseline. A proxy, not a medical diagnosis."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -24,8 +25,9 @@ from kinemill.operators.features import window_features
 from kinemill.operators.joins import Lookup
 from kinemill.operators.scores import SCORE
 from kinemill.operators.splitting import TRAIN, VALIDATION
-from kinemill.operators.windows import RECORDED, Timeline, cut_windows
+from kinemill.operators.windows import cut_windows
 from kinemill.plans.common import (
+    Study,
     lean_recordings,
     recordings,
     requests,
@@ -38,6 +40,7 @@ from kinemill.schema import BASELINE_PHASE, SESSION_PHASES, WINDOW_KEY, WORKING_
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.reports import write_csv
+from kinemill.sources.steps import Steps
 from kinemill.sources.storage import latest_run, materialize, new_run, run_once, stage
 
 _COHORT_LABELS = ("session_phase", "label_quality")
@@ -93,21 +96,24 @@ def distribution_of(scored: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed(names | {"value_count": "window_count"})
 
 
-def saved_comparison(
-    samples: DataFrame, settings: Settings, folder: str, timeline: Timeline = RECORDED
-) -> DataFrame:
+def saved_comparison(study: Study, steps: Steps) -> DataFrame:
     """Fit and score raw and high-passed windows, each in a subfolder, and summarize both."""
-    timeline = timeline.divided(samples, settings.degradation_window())
 
-    def judge(variant: str, recipe: FeatureSet) -> DataFrame:
-        own = f"{folder}/{variant}"
-        features = window_features(samples, recipe, settings, timeline)
-        features = saved(features, own, "degradation_features")
-        return fit_and_score(features, recipe, settings, own).withColumn("variant", F.lit(variant))
+    def judge(variant: str, recipe: FeatureSet) -> Callable[[], DataFrame]:
+        own = steps.within(variant)
+        features = study.saved_table(recipe, own, "degradation_features")
+        scored = own.table(
+            "degradation_scores",
+            lambda draft: fit_and_score(features(), recipe, study.settings, draft),
+        )
+        return lambda: scored().withColumn("variant", F.lit(variant))
+
+    def compare(draft: str) -> DataFrame:
+        summary = scores.summary_by_variant(raw().union(filtered()))
+        return saved(summary, draft, "degradation_comparison")
 
-    jobs = (partial(judge, *variant) for variant in _VARIANTS.items())
-    both = DataFrame.union(*concurrently(samples.sparkSession, *jobs))
-    return saved(scores.summary_by_variant(both), folder, "degradation_comparison")
+    raw, filtered = concurrently(steps.spark, *(partial(judge, *it) for it in _VARIANTS.items()))
+    return steps.table("degradation_comparison", compare)()
 
 
 def _working_features(
@@ -274,7 +280,8 @@ def compare_degradation_filtering(
 ) -> DataFrame:
     """Fit the baseline on raw and on high-passed windows, and compare scores by session phase."""
     with new_run(spark, output_dir) as folder:
-        return saved_comparison(recordings(spark, data_dir), settings, folder)
+        study = Study(partial(recordings, spark, data_dir), settings)
+        return saved_comparison(study, Steps(spark, folder))
 
 
 def phase_scores_by_variant(

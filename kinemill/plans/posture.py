@@ -1,6 +1,6 @@
 """Training, judging and applying the posture classifier."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,14 @@ from kinemill.operators.feature_sets import (
     Recipe,
 )
 from kinemill.operators.features import window_features
-from kinemill.operators.windows import RECORDED, Timeline
-from kinemill.plans.common import recordings, requests, run_identity, saved
+from kinemill.plans.common import Study, recordings, requests, run_identity, saved
 from kinemill.plans.datasets import training_set
 from kinemill.plans.evaluation import write_confusion
 from kinemill.schema import UNKNOWN, WINDOW_KEY
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.reports import write_class_reports, write_csv
+from kinemill.sources.steps import Steps
 from kinemill.sources.storage import latest_run, materialize, new_run, run_once, stage
 from kinemill.sources.tables import small_table
 
@@ -33,17 +33,22 @@ _LABELS = ("subject_id", "label", "label_quality", "motion_phase")
 _BY_SPLIT = ("split_name",)
 _BY_PHASE = (*_BY_SPLIT, "motion_phase")
 _VARIANTS = {"raw": POSTURE, "filtered": POSTURE_FILTERED}
+_METRICS = "split_name string, window_count long, accuracy double, macro_f1 double, log_loss double"
 
 
 @dataclass(frozen=True)
 class Training:
-    """A model that has been stored in `folder`, and the split of the windows it came from."""
+    """A model, the split of the windows it came from, and the `folder` for its reports."""
 
     model: PostureModel
     split: splitting.Split
     windows: DataFrame
     folder: str
 
+    def into(self, folder: str) -> "Training":
+        """The same training, with its reports going to another folder."""
+        return replace(self, folder=folder)
+
     def report(self, absent_classes: bool = True) -> DataFrame:
         """Judge the model on the held-out splits, write the reports, and return the metrics.
 
@@ -76,7 +81,7 @@ class Training:
     def curve(self) -> DataFrame:
         """Write and return the validation metrics for each forest size."""
         validation = self._labelled(splitting.VALIDATION)
-        predictions = self.model.with_probabilities_by_size(validation, ["true_class"], self.folder)
+        predictions = self.model.with_probabilities_by_size(validation, ["true_class"])
         by_size = ["n_estimators"]
         scores = evaluation.headline_scores(evaluation.outcomes(predictions, by_size), by_size)
         curve = scores.selectExpr(
@@ -113,8 +118,7 @@ class Training:
         metrics = small_table(
             scores.sparkSession,
             (found.get(name, (name, 0, None, None, None)) for name in splitting.HELD_OUT),
-            "split_name string, window_count bigint, accuracy double, macro_f1 double, "
-            "log_loss double",
+            _METRICS,
         ).coalesce(1)
         write_csv(metrics, f"{self.folder}/train_posture_classifier")
         return metrics
@@ -128,15 +132,23 @@ def train(
     split: splitting.Split | None = None,
     trial_suffix: str = "",
 ) -> Training:
-    """Split a materialized training set, by default at random by subject; fit; store the model."""
+    """Split a materialized training set, by default at random by subject; fit; store the model.
+
+    If a stopped run has left the model in `folder`, that one is used and nothing is fitted.
+    """
     if dataset.isEmpty():
         raise NotEnoughDataError("No posture window is clean and has a class to learn")
     split = split or splitting.subjects_else_windows(dataset, settings.seed)
     windows = split.assign(dataset)
-    splitting.warn_of_untrained_classes(splitting.class_coverage(windows))
-    training = windows.where(f"split_name = '{splitting.TRAIN}'")
-    model = PostureModel.fit(training, recipe, settings, trial_suffix)
-    model.save(dataset.sparkSession, folder)
+
+    def fit(draft: str) -> PostureModel:
+        splitting.warn_of_untrained_classes(splitting.class_coverage(windows))
+        training = windows.where(f"split_name = '{splitting.TRAIN}'")
+        model = PostureModel.fit(training, recipe, settings, trial_suffix)
+        model.save(dataset.sparkSession, draft)
+        return model
+
+    model = Steps(dataset.sparkSession, folder).kept("posture_model", fit, PostureModel.load)
     return Training(model, split, windows, folder)
 
 
@@ -147,24 +159,24 @@ def train_lean(features: DataFrame, settings: Settings, folder: str) -> Training
     return train(dataset, POSTURE_LEAN, settings, folder, split, "__aug")
 
 
-def metrics_by_variant(
-    samples: DataFrame, settings: Settings, folder: str, timeline: Timeline = RECORDED
-) -> DataFrame:
+def metrics_by_variant(study: Study, steps: Steps) -> DataFrame:
     """Train on raw and on low-passed windows, each in a subfolder, and return both metrics.
 
     A split depends only on the windows' keys and labels, so both hold out the same windows.
     """
-    timeline = timeline.divided(samples, settings.posture_window())
 
-    def judge(variant: str, recipe: FeatureSet) -> DataFrame:
-        own = f"{folder}/{variant}"
-        features = window_features(samples, recipe, settings, timeline)
-        features = saved(features, own, "posture_features")
-        metrics = train(training_set(features), recipe, settings, own).report()
-        return metrics.selectExpr(f"'{variant}' AS variant", "*")
+    def judge(variant: str, recipe: FeatureSet) -> list[list]:
+        own = steps.within(variant)
+        features = study.saved_table(recipe, own, "posture_features")
+
+        def report(draft: str) -> list:
+            training = train(training_set(features()), recipe, study.settings, own.folder)
+            return training.into(draft).report().collect()
+
+        return [[variant, *row] for row in own.once("reports", report)]
 
-    jobs = (partial(judge, *variant) for variant in _VARIANTS.items())
-    return DataFrame.union(*concurrently(samples.sparkSession, *jobs))
+    raw, filtered = concurrently(steps.spark, *(partial(judge, *it) for it in _VARIANTS.items()))
+    return small_table(steps.spark, raw + filtered, f"variant string, {_METRICS}")
 
 
 def saved_comparison(metrics: DataFrame, folder: str) -> DataFrame:
@@ -242,8 +254,8 @@ def compare_posture_filtering(
 ) -> DataFrame:
     """Train on raw and on low-passed windows, and compare both on the same held-out people."""
     with new_run(spark, output_dir) as folder:
-        metrics = metrics_by_variant(recordings(spark, data_dir), settings, folder)
-        return saved_comparison(metrics, folder)
+        study = Study(partial(recordings, spark, data_dir), settings)
+        return saved_comparison(metrics_by_variant(study, Steps(spark, folder)), folder)
 
 
 def classify_recordings(

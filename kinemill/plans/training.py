@@ -1,11 +1,13 @@
 """From a folder of logger files to both trained models and their reports.
 
-A run is named after its input and settings. Running it again returns the stored result, and a run
-that was stopped leaves nothing in the output folder, so that holds each output once and complete.
+A run is named after its input and settings, and made output by output. After a stop, running it
+again makes only the outputs that are lacking, and doesn't even read the files if those follow from
+the stored ones. Once it is complete, running it again just returns its summary.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,31 +22,37 @@ from kinemill.operators.feature_sets import (
     POSTURE_LEAN,
     VIBRATION,
 )
-from kinemill.operators.features import window_features
 from kinemill.operators.scores import SCORE
 from kinemill.operators.spectra import tremor_bands
-from kinemill.operators.windows import Timeline
 from kinemill.plans import degradation, posture
-from kinemill.plans.common import run_identity, saved, shared_timeline
+from kinemill.plans.common import Study, run_identity, saved
 from kinemill.plans.datasets import training_set
 from kinemill.plans.features import saved_correlations
 from kinemill.plans.profiles import saved_lean_profile, saved_overview
 from kinemill.plans.spectra import saved_phase_spectrum
 from kinemill.schema import NULL_TEXTS, ORIENTATION
-from kinemill.session import concurrently
+from kinemill.session import concurrently, tune
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.recordings import RecordingFolder, write_recording_folder
 from kinemill.sources.reports import write_csv
-from kinemill.sources.storage import identity_of, run_once, scratch_folder, stage
+from kinemill.sources.steps import Steps, on_demand
+from kinemill.sources.storage import identity_of, resume_run, scratch_folder, stage
 from kinemill.sources.tables import read_table, small_table
 
-Outputs = dict[str, DataFrame]
-# Writes a run's outputs into a folder, and returns a summary of them.
-Work = Callable[[RecordingFolder, Settings, str], DataFrame]
+Source = Callable[[], RecordingFolder]
+# Makes those outputs of a run that it doesn't have yet, and returns a summary of all.
+Work = Callable[[Source, Settings, Steps], DataFrame]
 
+_FULL_SCHEMA = "artifact string, row_count bigint, mean_score double, test_macro_f1 double"
+_LEAN_SCHEMA = "artifact string, row_count bigint, macro_f1 double"
 _EXPERIMENT_SCHEMA = """
     model_kind string, variant string, cohort string, window_count bigint, macro_f1 double,
     log_loss double, mean_score double, median_score double, std_score double"""
+# The outputs that have a mean score or a test macro F1 beside their row count.
+_FIGURES = {
+    "degradation_scores": (f"avg({SCORE})", "NULL"),
+    "train_posture_classifier": ("NULL", "max(macro_f1) FILTER (WHERE split_name = 'test')"),
+}
 
 
 def train_from_folder(
@@ -121,161 +129,165 @@ def _on_folder(
 ) -> DataFrame:
     source = RecordingFolder(spark, input_dir, null_texts)
     identity = identity_of(source.fingerprint(), work.__name__, settings)
-    return _summary(spark, output_dir, identity, lambda folder: work(source, settings, folder))
+    return _summary(spark, output_dir, identity, partial(work, lambda: source, settings))
 
 
 def _on_table(
     spark: SparkSession, work: Work, data_dir: str, output_dir: str | None, settings: Settings
 ) -> DataFrame:
-    def restore_and_work(folder: str) -> DataFrame:
+    def restore() -> RecordingFolder:
         input_dir = scratch_folder(spark)
         write_recording_folder(read_table(spark, data_dir, "imu_samples"), input_dir)
-        return work(RecordingFolder(spark, input_dir), settings, folder)
+        return RecordingFolder(spark, input_dir)
 
     identity = run_identity(spark, data_dir, work.__name__, settings)
-    return _summary(spark, output_dir, identity, restore_and_work)
+    return _summary(spark, output_dir, identity, partial(work, on_demand(restore), settings))
 
 
 def _summary(
-    spark: SparkSession, output_dir: str | None, identity: str, run: Callable[[str], DataFrame]
+    spark: SparkSession, output_dir: str | None, identity: str, run: Callable[[Steps], DataFrame]
 ) -> DataFrame:
-    def produce(folder: str) -> None:
-        run(folder).repartition(1).write.parquet(f"{folder}/summary")
+    def complete(folder: str) -> None:
+        summary = run(steps := Steps(spark, folder)).coalesce(1)
+        steps.once("summary", lambda draft: summary.write.parquet(f"{draft}/summary"))
 
-    return spark.read.parquet(f"{run_once(spark, output_dir, identity, produce)}/summary")
+    return spark.read.parquet(f"{resume_run(tune(spark), output_dir, identity, complete)}/summary")
 
 
-def _load_strictly(source: RecordingFolder) -> DataFrame:
-    """Parse the files once. Each later step then reads only its own columns, from Parquet."""
-    return stage(source.load(strict=True).drop("extra_columns"))
+def _validated(source: Source, settings: Settings) -> Study:
+    return Study(lambda: source().load(strict=True).drop("extra_columns"), settings)
 
 
-def _train_fully(source: RecordingFolder, settings: Settings, folder: str) -> DataFrame:
-    samples = _load_strictly(source)
-    timeline = shared_timeline(samples, settings)
-    parts = concurrently(
-        samples.sparkSession,
-        lambda: _profile_outputs(samples, folder),
-        lambda: _posture_outputs(samples, timeline, settings, folder),
-        lambda: _degradation_outputs(samples, timeline, settings, folder),
-    )
-    outputs = {name: table for part in parts for name, table in part.items()}
-    mean_score = {"degradation_scores": f"avg({SCORE})"}
-    test_f1 = {"train_posture_classifier": "max(macro_f1) FILTER (WHERE split_name = 'test')"}
-    summaries = (
-        table.selectExpr(
-            f"'{name}' AS artifact",
-            "count(*) AS row_count",
-            f"{mean_score.get(name, 'double(NULL)')} AS mean_score",
-            f"{test_f1.get(name, 'double(NULL)')} AS test_macro_f1",
-        )
-        for name, table in outputs.items()
+def _train_fully(source: Source, settings: Settings, steps: Steps) -> DataFrame:
+    study, branches = _validated(source, settings), (_profiles, _classifier, _baseline)
+    rows = concurrently(steps.spark, *(partial(branch, study, steps) for branch in branches))
+    return small_table(steps.spark, chain(*rows), _FULL_SCHEMA)
+
+
+def _outputs(steps: Steps, **outputs: Callable[[str], DataFrame]) -> list[list]:
+    """Make some outputs side by side, each as a step, and return their rows of the summary."""
+
+    def row(name: str, make: Callable[[str], DataFrame]) -> list:
+        figures = ("count(*)", *_FIGURES.get(name, ("NULL", "NULL")))
+        found = steps.once(f"{name}.summary", lambda at: make(at).selectExpr(*figures).first())
+        return [name, *found]
+
+    return concurrently(steps.spark, *(partial(row, *output) for output in outputs.items()))
+
+
+def _profiles(study: Study, steps: Steps) -> list[list]:
+    return _outputs(
+        steps,
+        profile_recordings=lambda at: saved_overview(study.samples(), at),
+        trial_stats=lambda at: saved(trials.trial_table(study.samples()), at, "trial_stats"),
+        missingness=lambda at: saved(profiling.missing_values(study.samples()), at, "missingness"),
     )
-    return reduce(DataFrame.union, summaries)
-
-
-def _profile_outputs(samples: DataFrame, folder: str) -> Outputs:
-    return {
-        "profile_recordings": saved_overview(samples, folder),
-        "trial_stats": saved(trials.trial_table(samples), folder, "trial_stats"),
-        "missingness": saved(profiling.missing_values(samples), folder, "missingness"),
-    }
-
-
-def _posture_outputs(
-    samples: DataFrame, timeline: Timeline, settings: Settings, folder: str
-) -> Outputs:
-    features = window_features(samples, POSTURE, settings, timeline)
-    features = saved(features, folder, "posture_features")
-    training = posture.train(training_set(features), POSTURE, settings, folder)
-    metrics, curve, balance = concurrently(
-        samples.sparkSession,
-        training.report,
-        training.curve,
-        lambda: saved(profiling.class_counts(samples, features), folder, "class_balance"),
+
+
+def _classifier(study: Study, steps: Steps) -> list[list]:
+    def balance(folder: str) -> DataFrame:
+        return saved(profiling.class_counts(study.samples(), features()), folder, "class_balance")
+
+    def train() -> posture.Training:
+        return posture.train(training_set(features()), POSTURE, study.settings, steps.folder)
+
+    features, training = study.saved_table(POSTURE, steps, "posture_features"), on_demand(train)
+    return _outputs(
+        steps,
+        posture_features=lambda _: features(),
+        class_balance=balance,
+        tree_count_curve=lambda at: training().into(at).curve(),
+        train_posture_classifier=lambda at: training().into(at).report(),
     )
-    return {
-        "posture_features": features,
-        "class_balance": balance,
-        "tree_count_curve": curve,
-        "train_posture_classifier": metrics,
-    }
-
-
-def _degradation_outputs(
-    samples: DataFrame, timeline: Timeline, settings: Settings, folder: str
-) -> Outputs:
-    spark = samples.sparkSession
-    spectra = stage(window_features(samples, DEGRADATION, settings, timeline, keep_spectrum=True))
-    features = spectra.drop("power", "tick_count")
-    write_csv(features, f"{folder}/degradation_features")
-    scores = degradation.fit_and_score(features, DEGRADATION, settings, folder)
-    distribution = degradation.distribution_of(scores)
-    parameters = BaselineModel.load(spark, folder).as_table(spark).coalesce(1)
-    return {
-        "phase_spectrum": saved_phase_spectrum(spectra, settings, folder),
-        "band_profile": saved(tremor_bands(spectra, settings.sampling_hz), folder, "band_profile"),
-        "degradation_features": features,
-        "feature_correlation": saved_correlations(features, folder),
-        "baseline_gaussian": saved(parameters, folder, "baseline_gaussian"),
-        "degradation_scores": scores,
-        "score_distribution": saved(distribution, folder, "score_distribution"),
-    }
-
-
-def _train_lean(source: RecordingFolder, settings: Settings, folder: str) -> DataFrame:
-    loaded = stage(source.load_leniently().drop("extra_columns"))
-    samples = identified_trials(loaded)
-    timeline = shared_timeline(samples, settings)
-    # If no logger records orientation, lacking it must not disqualify every window.
-    unavailable = () if source.logged_columns().issuperset(ORIENTATION) else ORIENTATION_FEATURES
-
-    def profile() -> Outputs:
-        _, table = saved_lean_profile(loaded, folder)
-        return {"trial_stats_lean": table}
-
-    def baseline() -> Outputs:
-        features = window_features(samples, VIBRATION, settings, timeline)
-        features = saved(features, folder, "vibration_features")
-        scores = degradation.fit_and_score_vibration(features, settings, folder)
-        return {"vibration_features": features, "vibration_scores": scores}
-
-    def classifier() -> Outputs:
-        features = window_features(samples, POSTURE_LEAN, settings, timeline).drop(*unavailable)
-        features = saved(features, folder, "posture_features_lean")
-        training = posture.train_lean(features, settings, folder)
-        return {
-            "posture_features_lean": features,
-            splitting.TRAIN: training.windows.where(f"split_name = '{splitting.TRAIN}'"),
-            "metrics": training.report(absent_classes=False),
-        }
-
-    parts = concurrently(samples.sparkSession, profile, baseline, classifier)
-    outputs = {name: table for part in parts for name, table in part.items()}
-    held_out = outputs.pop("metrics").select("split_name", "window_count", "macro_f1")
-    counts = (
-        table.selectExpr(f"'{name}' AS artifact", "count(*) AS row_count", "double(NULL) macro_f1")
-        for name, table in outputs.items()
+
+
+def _baseline(study: Study, steps: Steps) -> list[list]:
+    spark, settings = steps.spark, study.settings
+    spectra = on_demand(lambda: stage(study.features(DEGRADATION, keep_spectrum=True)))
+
+    def without_spectra(folder: str) -> DataFrame:
+        write_csv(table := spectra().drop("power", "tick_count"), f"{folder}/degradation_features")
+        return table
+
+    def fit_and_score(folder: str) -> DataFrame:
+        return degradation.fit_and_score(features(), DEGRADATION, settings, folder)
+
+    def bands(folder: str) -> DataFrame:
+        return saved(tremor_bands(spectra(), settings.sampling_hz), folder, "band_profile")
+
+    def parameters(folder: str) -> DataFrame:
+        table = BaselineModel.load(spark, steps.folder).as_table(spark)
+        return saved(table.coalesce(1), folder, "baseline_gaussian")
+
+    def distribution(folder: str) -> DataFrame:
+        return saved(degradation.distribution_of(scores()), folder, "score_distribution")
+
+    features = steps.table("degradation_features", without_spectra)
+    scores = steps.table("degradation_scores", fit_and_score)
+    return _outputs(
+        steps,
+        phase_spectrum=lambda at: saved_phase_spectrum(spectra(), settings, at),
+        band_profile=bands,
+        degradation_features=lambda _: features(),
+        feature_correlation=lambda at: saved_correlations(features(), at),
+        baseline_gaussian=parameters,
+        degradation_scores=lambda _: scores(),
+        score_distribution=distribution,
     )
-    return reduce(DataFrame.union, [*counts, held_out])
 
 
-def _compare_filters(source: RecordingFolder, settings: Settings, folder: str) -> DataFrame:
-    samples = _load_strictly(source)
-    timeline = shared_timeline(samples, settings)
-    no_rows = small_table(samples.sparkSession, [], _EXPERIMENT_SCHEMA)
+def _train_lean(source: Source, settings: Settings, steps: Steps) -> DataFrame:
+    loaded = on_demand(lambda: source().load_leniently().drop("extra_columns"))
+    study = Study(lambda: identified_trials(loaded()), settings)
+
+    def counts(**outputs: Callable[[str], DataFrame]) -> list[list]:
+        return [row[:3] for row in _outputs(steps, **outputs)]
+
+    def profile() -> list[list]:
+        return counts(trial_stats_lean=lambda at: saved_lean_profile(loaded(), at)[1])
+
+    def baseline() -> list[list]:
+        def fit_and_score(folder: str) -> DataFrame:
+            return degradation.fit_and_score_vibration(features(), settings, folder)
+
+        features = study.saved_table(VIBRATION, steps, "vibration_features")
+        return counts(vibration_features=lambda _: features(), vibration_scores=fit_and_score)
+
+    def posture_features(folder: str) -> DataFrame:
+        features = study.features(POSTURE_LEAN)
+        # If no logger records orientation, lacking it must not disqualify every window.
+        if not source().logged_columns().issuperset(ORIENTATION):
+            features = features.drop(*ORIENTATION_FEATURES)
+        return saved(features, folder, "posture_features_lean")
+
+    def classifier() -> list[list]:
+        def report(folder: str) -> list:
+            training = posture.train_lean(features(), settings, steps.folder).into(folder)
+            fitted = training.windows.where(f"split_name = '{splitting.TRAIN}'").count()
+            metrics = training.report(absent_classes=False)
+            held_out = metrics.select("split_name", "window_count", "macro_f1").collect()
+            return [(splitting.TRAIN, fitted, None), *held_out]
+
+        features = steps.table("posture_features_lean", posture_features)
+        return counts(posture_features_lean=lambda _: features()) + steps.once("reports", report)
+
+    rows = concurrently(steps.spark, profile, baseline, classifier)
+    return small_table(steps.spark, chain(*rows), _LEAN_SCHEMA)
+
+
+def _compare_filters(source: Source, settings: Settings, steps: Steps) -> DataFrame:
+    study, no_rows = _validated(source, settings), small_table(steps.spark, [], _EXPERIMENT_SCHEMA)
 
     def posture_half() -> DataFrame:
-        metrics = posture.metrics_by_variant(samples, settings, f"{folder}/posture", timeline)
-        posture.saved_comparison(metrics, f"{folder}/posture")
+        metrics = posture.metrics_by_variant(study, own := steps.within("posture"))
+        own.table("posture_comparison", partial(posture.saved_comparison, metrics))
         return metrics.selectExpr(
             "'posture' AS model_kind", "split_name AS cohort", "* EXCEPT (split_name, accuracy)"
         )
 
     def degradation_half() -> DataFrame:
-        own = f"{folder}/degradation"
         try:
-            summary = degradation.saved_comparison(samples, settings, own, timeline)
+            summary = degradation.saved_comparison(study, steps.within("degradation"))
         except NotEnoughDataError as shortage:
             warn(f"Leaving out the degradation comparison. {shortage}")
             return no_rows
@@ -283,5 +295,5 @@ def _compare_filters(source: RecordingFolder, settings: Settings, folder: str) -
             "'degradation' AS model_kind", "session_phase AS cohort", "* EXCEPT (session_phase)"
         )
 
-    halves = concurrently(samples.sparkSession, posture_half, degradation_half)
+    halves = concurrently(steps.spark, posture_half, degradation_half)
     return reduce(lambda rows, half: rows.unionByName(half, True), halves, no_rows)

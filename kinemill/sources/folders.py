@@ -1,150 +1,106 @@
 """Reading and writing folders of text files that keep their own names and line numbers.
 
-Files are read by Spark's text source. It can't see names that start with an underscore or a dot,
-though, nor open those with a colon, and Spark's writers can't name files. So tasks use Arrow's file
-systems to list a folder, to read the few files with such names, and to write.
+Spark's sources list and read the files, and its text writer writes them. `file_names` makes up for
+the two things that Spark can't do: see every name, and choose one.
+
+A table of *text* has `source_file`, `header`, `lines` and `first_line_no`. The header is a file's
+first non-empty line and line 0, and empty lines aren't counted.
 """
 
-import posixpath
 import re
-import shutil
-import uuid
-from collections import deque
-from collections.abc import Callable, Iterator
-from contextlib import closing
+from collections.abc import Callable
 from functools import reduce
-from io import BufferedReader
-from itertools import batched, groupby
-from math import ceil
-from operator import itemgetter
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.functions import csv_text
-from kinemill.functions.sql import columns
+from kinemill.functions.sql import columns, literal
 from kinemill.operators.joins import Lookup
-from kinemill.sources.storage import materialize, qualified, stage, without_wildcards
-from kinemill.sources.tables import small_table
+from kinemill.session import concurrently
+from kinemill.sources import file_names
+from kinemill.sources.storage import (
+    drafting,
+    is_folder,
+    materialize,
+    names_in,
+    qualified,
+    stage,
+    without_wildcards,
+)
 
 WHOLE_FILE_BYTES_SETTING = "spark.kinemill.wholeFileBytes"
 _WHOLE_FILE_BYTES = 8 * 2**20
-_ENTRIES_PER_TASK = 4_096
-_LINES_PER_ROW = 2_000
-_ROWS_PER_BATCH = 32
-_PIECES_PER_PART = 16_384
-_BUFFER_BYTES = 2**16
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_HAS_ODD_NAME = r"source_file RLIKE r'(\A|/)[_.]|:|\._COPYING_/'"
+_FILES_PER_WRITER = 256
+_LEAVES_FOLDER = r"path IS NULL OR path RLIKE r'(\A|/)\.{0,2}(/|\z)'"
 
-Batches = Iterator[pa.RecordBatch]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def list_files(spark: SparkSession, folder: str, budget: int = _ENTRIES_PER_TASK) -> DataFrame:
-    """`source_file` (the relative path), `size` and `modified` of the files below a folder.
+class TextFolder:
+    """The files with a suffix below a folder. Opening it lists them, and reads none.
 
-    A task descends into a folder until it has seen `budget` entries. The folders that it leaves
-    unopened are shared out again, so a large tree fans out and a small one takes a single job.
+    `listing` has their relative path as `source_file`, their `size` and when they were `modified`.
+    The `fingerprint` changes whenever that does.
     """
-    address = qualified(spark, folder)
-    files, root = _open_folder(address)
-    if files.get_file_info(root).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"There is no folder {folder}")
-
-    def open_folders(batches: Batches) -> Batches:
-        files, root = _open_folder(address)
-
-        def descend(name: str) -> Iterator[tuple[str, bool, int, int]]:
-            waiting, seen = deque([f"{root}/{name}".rstrip("/")]), 0
-            while waiting and seen < budget:
-                for entry in files.get_file_info(fs.FileSelector(waiting.popleft())):
-                    seen += 1
-                    if entry.is_file:
-                        yield entry.path[len(root) + 1 :], True, entry.size, entry.mtime_ns or 0
-                    elif entry.type == fs.FileType.Directory:
-                        waiting.append(entry.path)
-            yield from ((path[len(root) + 1 :], False, 0, 0) for path in waiting)
-
-        yield from _batches(entry for (name,) in _rows(batches) for entry in descend(name))
-
-    entries = "source_file string, is_file boolean, size bigint, modified bigint"
-    unopened, count, levels = small_table(spark, [("",)], "source_file string"), 1, []
-    while count:
-        levels.append(materialize(_spread(unopened, count).mapInArrow(open_folders, entries)))
-        unopened = levels[-1].where("NOT is_file").select("source_file")
-        count = unopened.count()
-    return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
-
-
-def with_headers(listing: DataFrame, folder: str) -> DataFrame:
-    """Add `header`, the first non-empty line or else empty text, to a `list_files` table."""
-    address = qualified(listing.sparkSession, folder)
-
-    def peek(batches: Batches) -> Batches:
-        files, root = _open_folder(address)
-
-        def header_of(name: str) -> str:
-            with closing(_lines(files, f"{root}/{name}")) as lines:
-                return next(lines, "")
-
-        yield from _batches((*row, header_of(row[0])) for row in _rows(batches))
-
-    described = "source_file string, size bigint, modified bigint, header string"
-    return materialize(_spread(listing, listing.count()).mapInArrow(peek, described))
 
+    def __init__(self, spark: SparkSession, folder: str, suffix: str) -> None:
+        if not is_folder(spark, folder):
+            raise FileNotFoundError(f"There is no folder {folder}")
+        self._spark, self._folder, self._suffix = spark, folder, suffix
+        self._limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_WHOLE_FILE_BYTES)))
+        self._ordinary, self._skipped = concurrently(
+            spark,
+            lambda: self._scan("binaryFile", "content"),
+            lambda: file_names.skipped_files(spark, folder, suffix),
+        )
+        self.listing = self._ordinary.select(*self._skipped.columns).union(self._skipped)
+        self.file_count, self._odd_count, self._large_count, self.fingerprint = (
+            self.listing.selectExpr(
+                "count(*)",
+                f"count_if({file_names.HAS_ODD_NAME})",
+                f"count_if(size > {self._limit} AND NOT {file_names.HAS_ODD_NAME})",
+                "bit_xor(xxhash64(source_file, size, modified))",
+            ).first()
+        )
 
-def _spread(entries: DataFrame, count: int) -> DataFrame:
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count, cores), ceil(count / _ENTRIES_PER_TASK))
-    return entries.repartition(tasks, "source_file") if tasks > 1 else entries
-
-
-def read_lines(listing: DataFrame, folder: str, suffix: str, prepare: Step) -> DataFrame:
-    """The non-empty lines of all files with a suffix, whose `with_headers` table is `listing`.
-
-    Columns: `source_file`, `header`, `first_line_no` and `lines`. The header is line 0. `prepare`
-    may filter by `header` or add columns derived from it, and is not run for every line.
-    """
-    spark = listing.sparkSession
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_WHOLE_FILE_BYTES)))
-    odd_count, large_count = listing.selectExpr(
-        f"count_if({_HAS_ODD_NAME})", f"count_if(size > {limit} AND NOT {_HAS_ODD_NAME})"
-    ).first()
-    whole_files = _scan(spark, folder, suffix, f"<= {limit}", wholetext=True).selectExpr(
-        "source_file",
-        f"{csv_text.first_line('value')} AS header",
-        "0L AS first_line_no",
-        f"{csv_text.lines('value')} AS lines",
-    )
-    parts = [prepare(whole_files)]
-    if large_count:
-        parts.append(_numbered(_scan(spark, folder, suffix, f"> {limit}", lineSep="\n"), prepare))
-    if odd_count:
-        odd = _spread(listing.where(_HAS_ODD_NAME).select("source_file", "header"), odd_count)
-        parts.append(prepare(_read_directly(odd, qualified(spark, folder))))
-    return reduce(DataFrame.unionByName, parts)
-
+    def text(self, prepare: Step = lambda text: text) -> DataFrame:
+        """The text of all files, in one scan.
 
-def _scan(spark: SparkSession, folder: str, suffix: str, size: str, **options: object) -> DataFrame:
-    """Spark's text source over the ordinarily named files whose size meets a condition."""
-    scheme_and_host = r"\A[^/]*(//[^/]*)?"
-    root = re.sub(scheme_and_host, "", qualified(spark, folder)).rstrip("/")
-    path = f"regexp_replace(_metadata.file_path, r'{scheme_and_host}', '')"
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", **options)
-    return (
-        reader.format("text")
-        .load(without_wildcards(folder))
-        .where(f"_metadata.file_size {size}")
-        .selectExpr(
-            f"substring(url_decode(replace({path}, '+', '%2B')), {len(root) + 2}) AS source_file",
-            "_metadata.file_block_start AS split",
-            "value",
+        `prepare` may add columns that follow from `header`, and is not run for every line.
+        """
+        whole_files = self._ordinary.where(f"size <= {self._limit}").selectExpr(
+            "source_file",
+            f"{csv_text.first_line('value')} AS header",
+            "0L AS first_line_no",
+            f"{csv_text.lines('value')} AS lines",
+        )
+        parts = [prepare(whole_files)]
+        if self._large_count:
+            splits = self._scan("text", "value", lineSep="\n").where(f"size > {self._limit}")
+            parts.append(_numbered(splits, prepare))
+        if self._odd_count:
+            odd = self._skipped.where(file_names.HAS_ODD_NAME)
+            parts.append(prepare(file_names.read_skipped(odd, self._odd_count, self._folder)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _scan(self, source: str, contents: str, **options: str) -> DataFrame:
+        """One of Spark's sources over the ordinary files. Filters on name and size prune files."""
+        scheme_and_host = r"\A[^/]*(//[^/]*)?"
+        root = re.sub(scheme_and_host, "", qualified(self._spark, self._folder)).rstrip("/")
+        path = f"regexp_replace(_metadata.file_path, r'{scheme_and_host}', '')"
+        return (
+            self._spark.read.format(source)
+            .options(recursiveFileLookup=True, pathGlobFilter=f"*{self._suffix}", **options)
+            .load(without_wildcards(self._folder))
+            .selectExpr(
+                f"substring(url_decode(replace({path}, '+', '%2B')), {len(root) + 2}) source_file",
+                "_metadata.file_size AS size",
+                "unix_millis(_metadata.file_modification_time) AS modified",
+                "_metadata.file_block_start AS split",
+                f"string({contents}) AS value",
+            )
+            .where(f"size > 0 AND NOT {file_names.HAS_ODD_NAME}")
         )
-        .where(f"NOT {_HAS_ODD_NAME}")
-    )
 
 
 def _numbered(raw_lines: DataFrame, prepare: Step) -> DataFrame:
@@ -174,106 +130,27 @@ def _numbered(raw_lines: DataFrame, prepare: Step) -> DataFrame:
     )
 
 
-def _read_directly(listing: DataFrame, address: str) -> DataFrame:
-    def read(batches: Batches) -> Batches:
-        files, root = _open_folder(address)
-        yield from _batches(
-            (name, header, part * _LINES_PER_ROW, lines)
-            for name, header in _rows(batches)
-            for part, lines in enumerate(batched(_lines(files, f"{root}/{name}"), _LINES_PER_ROW))
-        )
-
-    text = "source_file string, header string, first_line_no bigint, lines array<string>"
-    return listing.mapInArrow(read, text)
-
-
-def write_files(pieces: DataFrame, folder: str, header: str = "") -> None:
-    """Fill a new folder: each `path` gets the header, then its `text` in the order of `position`.
+def write_files(lines: DataFrame, folder: str, header: str | None = None) -> None:
+    """Fill a new folder: each `path` gets the header, then its `line`s in the order of `position`.
 
-    A long file is written in parts by many tasks, and only the joining of their bytes falls to
-    one. A file appears under its name when it is complete, so a retried task is harmless.
+    Spark writes one partition per path, and the files are then given their names.
     """
-    address, opening = qualified(pieces.sparkSession, folder), header.encode()
-    files, root = _open_folder(address)
-    if files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+    spark = lines.sparkSession
+    if any(names_in(spark, folder)):
         raise FileExistsError(f"The folder {folder} is not empty")
-
-    def write_parts(batches: Batches) -> Batches:
-        files, root = _open_folder(address)
-
-        def written(path: str, part: int, rows: Iterator[tuple]) -> tuple[str, int, str]:
-            if not {"", ".", ".."}.isdisjoint(path.split("/")):
-                raise ValueError(f"{path!r} is not a plain relative path")
-            parent = posixpath.dirname(f"{root}/{path}")
-            part_path = f"{parent}/.{uuid.uuid4().hex}.part"
-            files.create_dir(parent)
-            with files.open_output_stream(part_path, None, _BUFFER_BYTES) as stream:
-                stream.write(opening)
-                stream.writelines(text.encode() for _, _, text in rows)
-            return path, part, part_path
-
-        parts = groupby(_rows(batches), key=itemgetter(0, 1))
-        yield from _batches(written(*key, rows) for key, rows in parts)
-
-    def join_parts(batches: Batches) -> Batches:
-        files, root = _open_folder(address)
-        for path, parts in _rows(batches):
-            if not files.get_file_info(f"{root}/{path}").is_file:
-                _join_parts(files, parts, f"{root}/{path}", len(opening))
-        yield from ()
-
-    parts = (
-        pieces.selectExpr("*", f"position DIV {_PIECES_PER_PART} AS part")
-        .repartition("path", "part")
-        .sortWithinPartitions("path", "position")
-        .select("path", "part", "text")
-        .mapInArrow(write_parts, "path string, part bigint, part_path string")
-        .groupBy("path")
-        .agg(*columns(parts="sort_array(collect_list(struct(part, part_path))).part_path"))
-    )
-    # Once parts are being consumed, a lost executor must not lead to their being written again.
-    joined = materialize(parts).mapInArrow(join_parts, "path string")
-    joined.write.format("noop").mode("append").save()
-
-
-def _join_parts(files: fs.FileSystem, parts: list[str], path: str, header_bytes: int) -> None:
-    """Turn the parts of a file, each of which starts with the header, into the file."""
-    if len(parts) == 1:
-        files.move(parts[0], path)
-        return
-    whole = f"{parts[0]}.{uuid.uuid4().hex}.part"
-    with files.open_output_stream(whole, None) as target:
-        for part in parts:
-            with files.open_input_file(part) as source:
-                source.seek(0 if part == parts[0] else header_bytes)
-                shutil.copyfileobj(source, target, _BUFFER_BYTES)
-    files.move(whole, path)
-    for part in parts:
-        files.delete_file(part)
-
-
-def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    scheme, _, rest = address.partition(":")
-    arrow_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    files, root = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")
-    return files, root.rstrip("/")
-
-
-def _lines(files: fs.FileSystem, path: str) -> Iterator[str]:
-    """The non-empty lines of a file, without their line ends."""
-    with BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
-        for place, raw in enumerate(stream):
-            if line := (raw if place else raw.removeprefix(_BYTE_ORDER_MARK)).rstrip(b"\r\n"):
-                yield line.decode(errors="replace")
-
-
-def _rows(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _batches(rows: Iterator[tuple]) -> Batches:
-    for group in batched(rows, _ROWS_PER_BATCH):
-        arrays = [pa.array(column) for column in zip(*group)]
-        yield pa.record_batch(arrays, names=[str(place) for place in range(len(arrays))])
+    names = materialize(lines.select("path").distinct().selectExpr("sha2(path, 256) file", "path"))
+    count, stray = names.selectExpr(
+        "count(*)", f"any_value(struct(path)) FILTER (WHERE {_LEAVES_FOLDER})"
+    ).first()
+    if stray:
+        raise ValueError(f"{stray.path!r} is not a plain relative path")
+
+    lines = lines.select("path", "position", "line")
+    if header is not None:
+        lines = lines.union(names.selectExpr("path", "NULL", literal(header)))
+    gathered = file_names.spread(lines, count, _FILES_PER_WRITER)
+    gathered = gathered.selectExpr("sha2(path, 256) AS file", "position", "line")
+    ordered = gathered.sortWithinPartitions("file", "position").drop("position")
+    with drafting(spark, folder) as unnamed:
+        ordered.write.option("maxRecordsPerFile", 0).partitionBy("file").text(unnamed, "none")
+        file_names.give_names(names.selectExpr("'file=' || file", "path"), count, unnamed, folder)

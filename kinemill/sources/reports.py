@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kinemill.functions.csv_text import escaped
 from kinemill.functions.sql import columns, literal
 from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA
-from kinemill.sources.storage import Versions
+from kinemill.sources.storage import Versions, without_wildcards
 
 # RFC 4180 quoting, with white space kept as it is.
 _CSV_OPTIONS = {
@@ -25,11 +26,12 @@ def write_csv(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     table.write.options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, without loss."""
     # Unless some other text is named as null, Spark takes quoted empty text for null too.
     options = _CSV_OPTIONS | {"multiLine": True, "nullValue": uuid.uuid4().hex}
-    return spark.read.options(**options, recursiveFileLookup=True).schema(schema).csv(folder)
+    reader = spark.read.options(**options, recursiveFileLookup=True).schema(schema)
+    return reader.csv(without_wildcards(folder))
 
 
 def export_by_subject(samples: DataFrame, folder: str) -> None:
@@ -43,7 +45,7 @@ def export_by_subject(samples: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The samples that `export_by_subject` wrote; of an output folder, those of its last run."""
-    return read_csv(spark, next(Versions(spark, folder).newest_first(), folder), SAMPLE_SCHEMA)
+    return read_csv(spark, Versions(spark, folder).newest() or folder, SAMPLE_SCHEMA)
 
 
 def write_matrices(

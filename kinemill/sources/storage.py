@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = ".done"
 _RUN = "run"
-# The name of a complete run's marker; its group is the name of the run's folder.
-RUN_MARKER = rf"\A(\d{{9}}-\w+-{_RUN}){re.escape(_FINISHED)}\z"
 _CONTENTS = "_contents.json"
 _choosing_checkpoint_folder = threading.Lock()
 
@@ -49,8 +47,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a folder."""
+    files, location = _locate(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match a glob pattern; none if there is no such folder."""
+    files, location = _locate(spark, folder)
+    # Hadoop's own globbing fails beside any name with a colon.
+    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    entries = files.listStatus(location, wanted) if files.exists(location) else []
+    return (entry.getPath().getName() for entry in entries)
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The name that sorts last of those in a folder that match a glob pattern."""
+    """The largest of `names_in`, found without fetching the others."""
     files, location = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
     matches = files.globStatus(location)
     return matches[-1].getPath().getName() if matches else None
@@ -64,6 +77,13 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+def move_absent(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Move a folder's few entries into another, except those that are there already."""
+    for name in sorted(names_in(spark, folder)):
+        if not exists(spark, f"{new_folder}/{name}"):
+            move(spark, f"{folder}/{name}", f"{new_folder}/{name}")
+
+
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a small dictionary as a new UTF-8 JSON file."""
     files, location = _locate(spark, path)
@@ -127,11 +147,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as Parquet, so that later steps read only the columns they use."""
     spark = table.sparkSession
     folder = f"{scratch_folder(spark)}/table"
-    table.write.parquet(folder)
+    table.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 
@@ -157,30 +177,22 @@ class Versions:
     """Numbered, write-once folders below a root, for one writer at a time.
 
     A folder counts once a marker file stands beside it. Readers therefore never see a partial
-    version, and a failed run leaves the previous version intact. The root is listed once, so a
-    writer's work doesn't grow with its age; a reader calls `reload` to see what came since.
+    version, and a failed run leaves the previous version intact.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        self._changing = threading.Lock()
-        self.reload()
-
-    def reload(self) -> None:
-        """List the root again."""
-        files, markers = _locate(self._spark, f"{without_wildcards(self._root)}/*{_FINISHED}")
-        with self._changing:
-            names = sorted(entry.getPath().getName() for entry in files.globStatus(markers) or [])
-            self._finished = [
-                (int(number), f"{self._root}/{name.removesuffix(_FINISHED)}")
-                for name in names
-                if (number := name.partition("-")[0]).isdecimal()
-            ]
-
-    def newest_first(self, before: int | None = None) -> Iterator[str]:
-        """The folders of all finished versions, or of those below a number."""
-        return (at for number, at in reversed(self._finished) if before is None or number < before)
+        names = sorted(names_in(spark, root, f"*{_FINISHED}"))
+        self._finished = [
+            (int(found[1]), f"{root}/{found[0]}")
+            for name in names
+            if (found := re.fullmatch(r"(\d{9})-\w+-\w+", name.removesuffix(_FINISHED)))
+        ]
+
+    def newest(self) -> str | None:
+        """The folder of the newest finished version."""
+        return self._finished[-1][1] if self._finished else None
 
     def last_number(self) -> int:
         """The number of the newest finished version, or -1 if there is none."""
@@ -193,9 +205,8 @@ class Versions:
     def finish(self, number: int, folder: str) -> None:
         """Make a complete folder the newest version."""
         files, location = _locate(self._spark, folder)
-        with self._changing:
-            files.create(location.suffix(_FINISHED), False).close()
-            self._finished.append((number, folder))
+        files.create(location.suffix(_FINISHED), False).close()
+        self._finished.append((number, folder))
 
     @contextmanager
     def writing(self, number: int, kind: str) -> Iterator[str]:
@@ -243,12 +254,12 @@ def run_once(
     """
     runs = Versions(spark, output_dir := output_dir or scratch_folder(spark))
     number = runs.last_number()
-    if (latest := next(runs.newest_first(), None)) == runs.folder_for(number, identity, _RUN):
+    if (latest := runs.newest()) == runs.folder_for(number, identity, _RUN):
         return latest
     while True:
         folder = runs.folder_for(number := number + 1, identity, _RUN)
         if not exists(spark, folder):
-            draft = f"{_drafts_folder(spark, output_dir)}/draft-{uuid.uuid4().hex}"
+            draft = f"{drafts_folder(spark, output_dir)}/draft-{uuid.uuid4().hex}"
             with _removed_on_failure(spark, draft):
                 produce(draft)
                 write_document(spark, f"{draft}/{_CONTENTS}", {"files": _file_count(spark, draft)})
@@ -259,7 +270,23 @@ def run_once(
         return folder
 
 
-def _drafts_folder(spark: SparkSession, output_dir: str) -> str:
+def resume_run(
+    spark: SparkSession, output_dir: str | None, identity: str, complete: Callable[[str], None]
+) -> str:
+    """Like `run_once`, but `complete` fills the run's folder itself, and a stopped run keeps it.
+
+    So it may find some outputs there already. Readers see the run only once it has returned.
+    """
+    runs = Versions(spark, output_dir or scratch_folder(spark))
+    number = runs.last_number()
+    if (folder := runs.folder_for(number, identity, _RUN)) != runs.newest():
+        complete(folder := runs.folder_for(number + 1, identity, _RUN))
+        runs.finish(number + 1, folder)
+    return folder
+
+
+def drafts_folder(spark: SparkSession, output_dir: str) -> str:
+    """Where outputs are drafted: a folder from which they can be moved to `output_dir`."""
     shared = _checkpoint_folder(spark)
     first, second = (_locate(spark, folder)[0].getUri() for folder in (shared, output_dir))
     return shared if first.equals(second) else f"{output_dir}/_drafts"
@@ -279,6 +306,6 @@ def _file_count(spark: SparkSession, folder: str) -> int:
 
 def latest_run(spark: SparkSession, output_dir: str) -> str:
     """The folder of the last complete run below `output_dir`."""
-    if latest := next(Versions(spark, output_dir).newest_first(), None):
+    if latest := Versions(spark, output_dir).newest():
         return latest
     raise FileNotFoundError(f"No complete run below {output_dir}")

@@ -40,6 +40,7 @@ def as_text(uploads: DataFrame) -> DataFrame:
 
 
 def restore_inbox(uploads: DataFrame, folder: str) -> None:
-    """Write the latest upload of every path as a file below a folder."""
-    files = latest(uploads).selectExpr("file_path AS path", "0 AS position", "content AS text")
+    """Write the latest upload of every path as a file below a folder, ending with a line feed."""
+    text = r"IF(endswith(content, '\n'), left(content, length(content) - 1), content)"
+    files = latest(uploads).selectExpr("file_path AS path", "0 AS position", f"{text} AS line")
     write_files(files, folder)

@@ -86,4 +86,4 @@ def _cut_into_deliveries(archive: DataFrame, arrival: str, root: str, archive_by
         with versions.writing(0, "deliveries") as folder:
             numbered.write.partitionBy("delivery").parquet(f"{folder}/rows")
             write_document(spark, f"{folder}/{_PLAN}", {"deliveries": deliveries})
-    return next(versions.newest_first())
+    return versions.newest()

@@ -16,7 +16,7 @@ def files_below(folder: Path) -> dict[Path, int]:
 
 
 def kill_and_run_twice(job: Callable[[], DataFrame], output_dir: Path) -> list:
-    """Kill a job once it has written a table. Two more runs must leave one copy and one result."""
+    """Kill a job as it writes a table. Two more runs must leave one copy and one result."""
     write = DataFrameWriter.csv
 
     def write_and_die(*arguments):
@@ -27,9 +27,11 @@ def kill_and_run_twice(job: Callable[[], DataFrame], output_dir: Path) -> list:
         patch.setattr(DataFrameWriter, "csv", write_and_die)
         patch.setattr(storage, "_removed_on_failure", lambda *_: nullcontext())
         job()
-    assert not files_below(output_dir)
+    left = files_below(output_dir)
+    assert not any(path.suffix in (".csv", ".done") for path in left)
 
     rows, written = job().collect(), files_below(output_dir)
+    assert left.items() <= written.items()
     assert sorted(map(repr, job().collect())) == sorted(map(repr, rows))
     assert files_below(output_dir) == written
     assert sum(path.is_dir() for path in output_dir.iterdir()) == 1

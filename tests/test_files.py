@@ -7,14 +7,14 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
 from kinemill.errors import DataWarning, MissingColumnsError
 from kinemill.operators.cleaning import clean
 from kinemill.plans import evaluation, features, ingest, ingest_sql, profiles, spectra
 from kinemill.plans.common import recordings
-from kinemill.sources.folders import WHOLE_FILE_BYTES_SETTING, list_files, write_files
-from kinemill.sources.recordings import RecordingFolder, write_recording_folder
+from kinemill.sources.file_names import skipped_files
+from kinemill.sources.folders import WHOLE_FILE_BYTES_SETTING, TextFolder, write_files
+from kinemill.sources.recordings import RecordingFolder, parse_samples, write_recording_folder
 from kinemill.sources.reports import read_export
 from kinemill.sources.storage import latest_run
 from kinemill.sources.tables import read_table
@@ -50,19 +50,33 @@ def test_reading_files_in_splits_changes_neither_rows_nor_line_numbers(
     assert_same_rows(samples, ask(awkward, ingest_sql.INGESTED_SAMPLES))
 
 
-@pytest.mark.parametrize("budget", [1, 100])
-def test_tasks_list_the_whole_tree(spark, inbox, budget):
+def test_the_listing_has_every_file_once(spark, inbox):
     files = (path for path in Path(inbox).rglob("*") if path.is_file())
-    expected = {str(path.relative_to(inbox)): path.stat().st_size for path in files}
-    assert dict(list_files(spark, inbox, budget).drop("modified").collect()) == expected
+    expected = sorted((str(path.relative_to(inbox)), path.stat().st_size) for path in files)
+    assert sorted(TextFolder(spark, inbox, "").listing.drop("modified").collect()) == expected
 
 
-def test_ordinary_files_are_read_without_python_or_a_shuffle(spark, tmp_path, capsys):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line()}")
-    samples = RecordingFolder(spark, str(tmp_path)).load()
-    samples.explain()
+@pytest.mark.parametrize("budget", [1, 100])
+def test_tasks_report_just_the_files_that_spark_skips(spark, tmp_path, budget):
+    skipped = ["_a.csv", "b/.c.csv", "b/_d/e.csv", "b/f/_k=v.csv", "12:00.csv", "b/empty.csv"]
+    for name in [*skipped, "b/f/g_.csv", "_notes.txt"]:
+        (path := tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("" if "empty" in name else f"{HEADER}\n{csv_line()}")
+    found = skipped_files(spark, str(tmp_path), ".csv", budget).collect()
+    assert sorted(row.source_file for row in found) == sorted(skipped)
+    source = RecordingFolder(spark, str(tmp_path))
+    assert [row.source_file for row in source.rejected_files().collect()] == ["b/empty.csv"]
+    assert source.load().count() == 6
+
+
+def test_ordinary_files_are_read_once_without_python_or_a_shuffle(spark, tmp_path, capsys):
+    (path := tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line()}")
+    parse_samples(TextFolder(spark, str(tmp_path), ".csv").text()).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
-    assert samples.select("source_file", "line_no").collect() == [("a.csv", 1)]
+    source = RecordingFolder(spark, str(tmp_path))
+    assert source.rejected_files().isEmpty()
+    path.write_text("spoilt by the test, after the one scan")
+    assert source.load().select("source_file", "line_no").collect() == [("a.csv", 1)]
 
 
 def test_ingest_keeps_extra_columns_and_reports_what_is_lacking(spark, inbox, tmp_path):
@@ -134,20 +148,29 @@ def test_other_null_texts_keep_what_would_read_as_null(spark, tmp_path):
     assert [row.subject_id for row in loaded.orderBy("line_no").collect()] == ["NA", "", None]
 
 
-def test_a_long_file_is_joined_from_parts_and_never_replaced(spark, tmp_path):
-    pieces = spark.range(40_000).selectExpr("'long.csv' path", "id position", "id || '\\n' text")
-    write_files(pieces, str(tmp_path), header="number\n")
+def test_lines_from_many_tasks_come_in_order_and_never_replace_a_file(spark, tmp_path):
+    lines = spark.range(40_000).selectExpr("'long.csv' path", "-id position", "string(id) line")
+    write_files(lines, str(tmp_path), header="number")
     with pytest.raises(FileExistsError):
-        write_files(pieces, str(tmp_path))
+        write_files(lines, str(tmp_path))
     (path,) = tmp_path.iterdir()
-    assert path.read_text().split() == ["number", *map(str, range(40_000))]
+    assert path.read_text().split() == ["number", *map(str, reversed(range(40_000)))]
+
+
+def test_a_huge_file_continues_in_others_and_keeps_its_line_numbers(spark, tables, tmp_path):
+    rows = trial("t", 250) + trial("u", 101, source_file="t.csv%+100") + trial("v", 100)
+    samples = recordings(spark, tables(imu_samples=rows))
+    write_recording_folder(samples, str(tmp_path), lines_per_file=100)
+    assert len(list(tmp_path.glob("*.csv"))) == 3 + 2 + 1
+    loaded = RecordingFolder(spark, str(tmp_path)).load(strict=True)
+    assert_same_rows(loaded.drop("extra_columns"), samples, tolerance=0)
 
 
 @pytest.mark.parametrize("path", ["../outside.csv", "/absolute.csv"])
 def test_paths_cannot_leave_their_folder(spark, tmp_path, path):
-    pieces = spark.sql(f"SELECT '{path}' AS path, 0 AS position, 'x' AS text")
-    with pytest.raises(PythonException, match="plain relative path"):
-        write_files(pieces, str(tmp_path / "inside"))
+    lines = spark.sql(f"SELECT '{path}' AS path, 0 AS position, 'x' AS line")
+    with pytest.raises(ValueError, match="plain relative path"):
+        write_files(lines, str(tmp_path / "inside"))
     assert list(tmp_path.iterdir()) == []
 
 

@@ -9,6 +9,7 @@ import pytest
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from kinemill.sources import storage
 from kinemill.sources.batches import BatchTable, newest
+from kinemill.sources.steps import Steps
 from kinemill.sources.storage import latest_run, new_run, read_document, run_once, write_document
 from kinemill.sources.tables import small_table
 
@@ -68,6 +69,28 @@ def test_a_run_is_repeated_only_if_another_came_since_or_it_arrived_in_part(spar
     assert produced == ["a", "b", "a", "c", "d"]
 
 
+def test_a_step_is_done_once_and_completed_if_it_was_stopped_between_two_moves(spark, tmp_path):
+    attempts, move = [], storage.move
+
+    def work(folder):
+        attempts.append(len(attempts))
+        for name in "ab":
+            write_document(spark, f"{folder}/{name}", {"attempt": attempts[-1]})
+        return ["résumé", None]
+
+    def move_only_the_first(spark, path, new_path):
+        if not path.endswith("/a"):
+            raise OSError("stopped by the test")
+        move(spark, path, new_path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "move", move_only_the_first)
+        Steps(spark, str(tmp_path)).once("step", work)
+    for _ in range(2):
+        assert Steps(spark, str(tmp_path)).once("step", work) == ["résumé", None]
+    assert [read_document(spark, f"{tmp_path}/{name}")["attempt"] for name in "ab"] == attempts
+
+
 def test_scratch_lies_in_the_checkpoint_folder_which_a_cluster_must_name(spark):
     assert storage.scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

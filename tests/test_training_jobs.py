@@ -11,12 +11,14 @@ from kinemill.errors import DataWarning, MissingColumnsError
 from kinemill.models.baseline import BaselineModel
 from kinemill.models.posture import PostureModel
 from kinemill.operators import windows
-from kinemill.plans import training
+from kinemill.plans import posture, training
 from kinemill.schema import WORKING_PHASES
+from kinemill.session import concurrently
 from kinemill.sources.storage import latest_run
 from tests import made_up
+from tests.comparing import assert_same_rows
 from tests.made_up import HEADER, SMALL_FOREST, csv_line
-from tests.stopping import kill_and_run_twice
+from tests.stopping import files_below, kill_and_run_twice
 
 
 def test_full_training(spark, study, tmp_path):
@@ -49,6 +51,30 @@ def test_full_training(spark, study, tmp_path):
     assert complete == {row.artifact for row in summary} | reports
 
 
+def test_a_run_stopped_after_the_forest_neither_fits_nor_reads_again(
+    spark, awkward, tmp_path, monkeypatch
+):
+    job = partial(training.train_models_full, spark, awkward, settings=SMALL_FOREST)
+    into = posture.Training.into
+
+    def stop_before_the_reports(trained, folder):
+        if str(tmp_path) in trained.folder:
+            raise OSError("stopped by the test")
+        return into(trained, folder)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(posture.Training, "into", stop_before_the_reports)
+        unbroken, _ = concurrently(spark, job, partial(pytest.raises, OSError, job, str(tmp_path)))
+    with pytest.raises(FileNotFoundError):
+        latest_run(spark, str(tmp_path))
+    left = files_below(tmp_path)
+
+    monkeypatch.setattr(PostureModel, "fit", Mock(side_effect=AssertionError))
+    monkeypatch.setattr(training, "write_recording_folder", Mock(side_effect=AssertionError))
+    assert_same_rows(job(str(tmp_path)), unbroken)
+    assert left.items() <= files_below(tmp_path).items()
+
+
 def test_lean_training(spark, tables, tmp_path):
     samples = made_up.study(orientation=True)
     samples[0]["rpe"] = None
@@ -103,6 +129,30 @@ def test_the_filter_experiment(spark, study, tmp_path, monkeypatch):
     assert BaselineModel.load(spark, f"{run}/degradation/raw").feature_set == "degradation"
 
 
+def test_a_stopped_experiment_keeps_its_finished_variants(spark, tables, tmp_path, monkeypatch):
+    folder, fitted = tables(imu_samples=made_up.study(3, rows=400)), []
+
+    def watch(model):
+        def fit(windows, recipe, *options, fit=model.fit):
+            fitted.append(recipe.name)
+            if recipe.name.endswith("filtered") and fitted.count(recipe.name) == 1:
+                raise OSError("stopped by the test")
+            return fit(windows, recipe, *options)
+
+        monkeypatch.setattr(model, "fit", fit)
+
+    watch(PostureModel)
+    watch(BaselineModel)
+    job = partial(training.filter_experiment, spark, folder, str(tmp_path), SMALL_FOREST)
+    with pytest.raises(OSError, match="stopped by the test"):
+        job()
+    left = files_below(tmp_path)
+    monkeypatch.setattr(training, "write_recording_folder", Mock(side_effect=AssertionError))
+    assert job().count() == 2 * (2 + 3)
+    assert sorted(fitted[4:]) == ["degradation_filtered", "posture_filtered"]
+    assert left.items() <= files_below(tmp_path).items()
+
+
 def test_the_experiment_goes_on_without_a_baseline(spark, tables):
     tired = [row | {"session_phase": "fatigue_like"} for row in made_up.study(3, rows=200)]
     with pytest.warns(DataWarning, match="Leaving out the degradation"):
