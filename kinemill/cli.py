@@ -16,6 +16,7 @@ from kinemill.plans import (
     features,
     ingest,
     live,
+    people,
     posture,
     profiles,
     signals,
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     posture,
     degradation,
     both_models,
+    people,
     evaluation,
     live,
 )

@@ -22,6 +22,23 @@ MIN_BASELINE_WINDOWS = 10
 _FILE = "baseline_model.json"
 
 
+def whitening(covariance: np.ndarray, tolerance: float) -> np.ndarray:
+    """W, one row per direction with over `tolerance` times the largest variance.
+
+    W'W is the pseudo-inverse. A singular covariance is normal: without orientation, three features
+    are constant.
+    """
+    variances, directions = np.linalg.eigh(covariance)
+    varies = variances > tolerance * variances.max()
+    return (directions[:, varies] / np.sqrt(variances[varies])).T
+
+
+def squared_length(matrix: str, vector: str) -> str:
+    """The squared length of a matrix times a vector, as an expression on arrays."""
+    dot = f"aggregate(zip_with(direction, {vector}, (w, z) -> w * z), 0D, (sum, x) -> sum + x)"
+    return f"aggregate({matrix}, 0D, (sum, direction) -> sum + pow({dot}, 2))"
+
+
 @dataclass(frozen=True)
 class BaselineModel:
     """How features are standardized, and how the standardized features vary together."""
@@ -33,9 +50,17 @@ class BaselineModel:
     scales: list[float]
     covariance: list[list[float]]
     settings: Settings
+    # See `whitening`. By default it is what rounding alone accounts for.
+    rank_tolerance: float | None = None
 
     @classmethod
-    def fit(cls, fresh: DataFrame, recipe: Recipe, settings: Settings = DEFAULTS) -> BaselineModel:
+    def fit(
+        cls,
+        fresh: DataFrame,
+        recipe: Recipe,
+        settings: Settings = DEFAULTS,
+        rank_tolerance: float | None = None,
+    ) -> BaselineModel:
         """Fit to a feature table. Only one row per pair of features leaves the cluster."""
         moments = pairwise_moments(fresh, recipe.features).collect()
         count = moments[0].row_count if moments else 0
@@ -57,6 +82,7 @@ class BaselineModel:
             scales=[feature.std_a or 1.0 for feature in diagonal],
             covariance=covariance.tolist(),
             settings=settings,
+            rank_tolerance=rank_tolerance,
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -80,13 +106,9 @@ class BaselineModel:
         return self.recipe.window(self.settings)
 
     def whitening(self) -> np.ndarray:
-        """W, one row per direction in which the baseline varies; W'W is the pseudo-inverse.
-
-        A singular covariance is normal: without orientation, three features are constant.
-        """
-        variances, directions = np.linalg.eigh(self.covariance)
-        varies = variances > len(variances) * np.finfo(float).eps * variances.max()
-        return (directions[:, varies] / np.sqrt(variances[varies])).T
+        """The `whitening` of the covariance."""
+        tolerance = self.rank_tolerance or len(self.features) * np.finfo(float).eps
+        return whitening(np.array(self.covariance), tolerance)
 
     def standardize(self, table: DataFrame) -> DataFrame:
         """Express the features of a table in baseline deviations from the baseline mean."""
@@ -95,9 +117,8 @@ class BaselineModel:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Add the squared Mahalanobis distance, under both its names, a flag and the threshold."""
-        dot = "aggregate(zip_with(direction, _z, (w, z) -> w * z), 0D, (sum, x) -> sum + x)"
         directions = ", ".join(array_of(row) for row in self.whitening().tolist())
-        distance = f"aggregate(array({directions}), 0D, (sum, direction) -> sum + pow({dot}, 2))"
+        distance = squared_length(f"array({directions})", "_z")
         threshold = literal(float(self.settings.anomaly_threshold))
         return (
             self._with_z(table)

@@ -11,11 +11,13 @@ from kinemill.operators.datasets import feature_array
 _ROUNDING = 1e-12
 
 
-def pairwise_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row for each pair of feature positions `a <= b`.
+def moments_by_feature(
+    table: DataFrame, features: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each group of `keys` and feature position `a`.
 
-    Columns: `row_count`, `mean_a`, `std_a`, `std_b` and `covariance`, all of the population. The
-    deviation of a constant feature is exactly 0. An empty table gives no rows.
+    Columns: `row_count`, `mean_a`, `std_a` and the `covariances` with every feature, all of the
+    population. The deviation of a constant feature is exactly 0. An empty table gives no rows.
     """
 
     def deviation(value: str) -> str:
@@ -30,12 +32,19 @@ def pairwise_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
         covariances=f"array({partners})",
     )
     return (
-        table.selectExpr(f"{feature_array(table, features)} AS vector")
+        table.selectExpr(*keys, f"{feature_array(table, features)} AS vector")
         # The outer form keeps Spark from inferring a filter that would recompute every feature.
-        .selectExpr("vector", "posexplode_outer(vector) AS (a, x)")
+        .selectExpr("*", "posexplode_outer(vector) AS (a, x)")
         # One aggregate per row of the matrix stays narrow enough for generated code.
-        .groupBy("a")
+        .groupBy(*keys, "a")
         .agg(*moments)
+    )
+
+
+def pairwise_moments(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`moments_by_feature` with a row for each pair `a <= b`, its `covariance` and `std_b`."""
+    return (
+        moments_by_feature(table, features)
         .selectExpr("* EXCEPT (covariances)", "posexplode_outer(covariances) AS (b, covariance)")
         .selectExpr("*", "max(IF(a = b, std_a, NULL)) OVER (PARTITION BY b) AS std_b")
         .where("a <= b")

@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,11 @@ class CustomRecipe:
         """The outputs that a model learns from: those that don't replace metadata."""
         return tuple(name for name in self.outputs if name not in WINDOW_METADATA)
 
+    @property
+    def identity(self) -> tuple:
+        """What tells this recipe from others, in this process and the next."""
+        return self.name, tuple(self.outputs), tuple(self.inputs or ())
+
     def table(
         self, samples: DataFrame, shape: WindowShape, hertz: float, timeline: Timeline = RECORDED
     ) -> DataFrame:
@@ -43,6 +49,11 @@ class CustomRecipe:
             samples, self.calculate, self.outputs, shape, hertz, self.inputs, timeline
         )
 
+    def of_packed(self, windows: DataFrame, hertz: float) -> DataFrame:
+        """Replace the `ticks` of packed windows by the outputs. An input they lack is all NaN."""
+        inputs = self.inputs or SAMPLE_COLUMNS
+        return _calculated(windows, self.calculate, self.outputs, hertz, inputs)
+
 
 def custom_features(
     samples: DataFrame,
@@ -60,10 +71,22 @@ def custom_features(
     calculation leaves it out.
     """
     inputs = list(inputs or (name for name in samples.columns if name in SAMPLE_COLUMNS))
+    windows = cut_windows(samples, shape, timeline).pack(inputs)
+    return _calculated(windows, calculate, outputs, sampling_hz, inputs)
+
 
+def _calculated(
+    windows: DataFrame,
+    calculate: Calculation,
+    outputs: Sequence[str],
+    sampling_hz: float,
+    inputs: Sequence[str],
+) -> DataFrame:
     @F.arrow_udf("array<double>")
     def calculated(windows: pa.Array) -> pa.Array:
-        ticks = pa.Table.from_struct_array(windows.flatten()).select(inputs).to_pandas()
+        flat = windows.flatten()
+        fields = {field.name: pc.struct_field(flat, field.name) for field in flat.type}
+        ticks = pa.table(fields).to_pandas().reindex(columns=inputs)
         results = (
             calculate(ticks.iloc[start:end].reset_index(drop=True), sampling_hz)
             for start, end in pairwise(offsets_of(lengths_of(windows)))
@@ -71,7 +94,6 @@ def custom_features(
         values = [[result.get(name) for name in outputs] for result in results]
         return pa.array(values, pa.list_(pa.float64()))
 
-    windows = cut_windows(samples, shape, timeline).pack(inputs)
     windows = windows.withColumn("ticks", calculated("ticks"))
     named = {name: f"ticks[{place}]" for place, name in enumerate(outputs)}
     return with_expressions(windows, named).drop("ticks")

@@ -13,12 +13,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinemill.errors import warn
+from kinemill.errors import NotEnoughDataError, warn
 from kinemill.functions.chance import ticket
 from kinemill.functions.sql import columns
+from kinemill.operators.joins import Lookup
 from kinemill.operators.ordering import number_rows
 from kinemill.schema import WINDOW_KEY
-from kinemill.sources.storage import materialize
+from kinemill.sources.storage import materialize, stage
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 HELD_OUT = (VALIDATION, TEST)
@@ -78,6 +79,37 @@ def subjects_else_windows(dataset: DataFrame, seed: int) -> Split:
     return random_subjects(dataset, seed) or random_windows(dataset, seed)
 
 
+def subject_folds(dataset: DataFrame, folds: int, seed: int) -> tuple[DataFrame, int]:
+    """The windows of named people, with the `fold` from 1 to which each person is dealt at random.
+
+    Also returns the number of folds, which is smaller if there are too few people.
+    """
+    people = materialize(_subjects(dataset).selectExpr("*", f"{ticket(seed, 'subject_id')} draw"))
+    if (folds := min(folds, people.count())) < 2:
+        raise NotEnoughDataError(f"Cross-validation takes 2 subjects, but there are only {folds}")
+    dealt = number_rows(people, [], ["draw", "subject_id"], "place")
+    dealt = dealt.selectExpr("subject_id", f"int(place % {folds}) + 1 AS fold")
+    return stage(Lookup(dealt, ["subject_id"]).join(dataset)), folds
+
+
+def last_windows_held_out(windows: DataFrame, eligible: str, share: float) -> DataFrame:
+    """Add `is_fitting` to materialized windows, and each person's number of those, `fit_windows`.
+
+    They are a person's `eligible` ones by trial and position, except the last `share`, rounded up.
+    """
+    place = "struct(trial_id IS NULL AS is_unnamed, trial_id, window_start_idx)"
+    candidates = windows.where(eligible).selectExpr("subject_id", f"{place} AS _last")
+    quota = columns(fit_windows=f"count(*) - bigint(ceil({share:.15f}BD * count(*)))")
+    quotas = Lookup(candidates.groupBy("subject_id").agg(*quota), ["subject_id"])
+    numbered = quotas.join(number_rows(candidates, ["subject_id"], ["_last"], "number"))
+    ends = Lookup(numbered.where("number + 1 = fit_windows").drop("number"), ["subject_id"])
+    return ends.join(windows, "left").selectExpr(
+        "* EXCEPT (fit_windows, _last)",
+        "coalesce(fit_windows, 0) AS fit_windows",
+        f"coalesce({eligible} AND {place} <= _last, false) AS is_fitting",
+    )
+
+
 def thinned(dataset: DataFrame, sizes: Mapping[str, int], most: int, seed: int) -> DataFrame:
     """At most so many windows of each class, drawn at random. `sizes` are the classes' sizes."""
     quotas = {name: min(size, most) for name, size in sizes.items()}

@@ -1,24 +1,33 @@
 """Both models in one job: on features of one's own, or in their lean form for posted windows."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinemill.errors import NotEnoughDataError, warn
 from kinemill.models.baseline import BaselineModel
+from kinemill.models.custom import CustomModels
 from kinemill.models.posture import PostureModel
 from kinemill.operators.custom import CustomRecipe
 from kinemill.operators.feature_sets import POSTURE_LEAN, VIBRATION, FeatureSet
 from kinemill.operators.features import window_features
 from kinemill.operators.scores import SCORE
 from kinemill.plans import degradation, posture
-from kinemill.plans.common import lean_recordings, recordings, requests, saved, shared_timeline
+from kinemill.plans.common import (
+    lean_recordings,
+    recordings,
+    requests,
+    run_identity,
+    saved,
+    shared_timeline,
+)
 from kinemill.plans.datasets import training_set
 from kinemill.plans.features import LIFT_RHYTHM
 from kinemill.schema import WINDOW_KEY
 from kinemill.session import concurrently
 from kinemill.settings import DEFAULTS, Settings
-from kinemill.sources.storage import latest_run, new_run, stage
+from kinemill.sources.storage import latest_run, new_run, run_once, stage
 from kinemill.sources.tables import small_table
 
 _WINDOW_COLUMNS = (*WINDOW_KEY, "subject_id", "session_phase")
@@ -40,30 +49,86 @@ def train_models_custom(
 
     Returns the class of every window that has one to learn, and the score of every working window.
     """
+    recipes = posture_recipe, degradation_recipe
+    with new_run(spark, output_dir) as folder:
+        training, scores = _fit_custom(spark, data_dir, settings, *recipes, folder)
+        _, stored = concurrently(spark, training.report, lambda: PostureModel.load(spark, folder))
+    classes = stored.classify(training.windows).selectExpr(
+        "'posture' AS model_kind",
+        *_WINDOW_COLUMNS,
+        *("train_class", "split_name", "posture_class", "confidence"),
+    )
+    scores = scores.selectExpr(
+        "'degradation' AS model_kind", *_WINDOW_COLUMNS, SCORE, "fatigue_anomaly"
+    )
+    return classes.unionByName(scores, allowMissingColumns=True)
+
+
+def _fit_custom(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    posture_recipe: CustomRecipe,
+    degradation_recipe: CustomRecipe,
+    folder: str,
+) -> tuple[posture.Training, DataFrame]:
+    """Store both feature tables and models in a folder. Return the training and the scores."""
     samples = recordings(spark, data_dir)
     hertz, timeline = settings.sampling_hz, shared_timeline(samples, settings)
 
-    def classified() -> DataFrame:
+    def classifier() -> posture.Training:
         features = posture_recipe.table(samples, settings.posture_window(), hertz, timeline)
         dataset = training_set(saved(features, folder, "posture_features"))
-        training = posture.train(dataset, posture_recipe, settings, folder)
-        _, stored = concurrently(spark, training.report, lambda: PostureModel.load(spark, folder))
-        return stored.classify(training.windows).selectExpr(
-            "'posture' AS model_kind",
-            *_WINDOW_COLUMNS,
-            *("train_class", "split_name", "posture_class", "confidence"),
-        )
+        return posture.train(dataset, posture_recipe, settings, folder)
 
-    def scored() -> DataFrame:
+    def baseline() -> DataFrame:
         features = degradation_recipe.table(samples, settings.degradation_window(), hertz, timeline)
         features = saved(features, folder, "degradation_features")
-        return degradation.fit_and_score(features, degradation_recipe, settings, folder).selectExpr(
-            "'degradation' AS model_kind", *_WINDOW_COLUMNS, SCORE, "fatigue_anomaly"
-        )
+        return degradation.fit_and_score(features, degradation_recipe, settings, folder)
 
-    with new_run(spark, output_dir) as folder:
-        classes, scores = concurrently(spark, classified, scored)
-    return classes.unionByName(scores, allowMissingColumns=True)
+    return tuple(concurrently(spark, classifier, baseline))
+
+
+def stored_custom_models(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    settings: Settings,
+    recipes: tuple[CustomRecipe, CustomRecipe],
+    output_dir: str | None = None,
+) -> CustomModels:
+    """Load the custom models of the last run below `model_dir`; without one, train them first.
+
+    A recipe is known by its name and outputs, so give it a new name when its calculation changes.
+    """
+    if model_dir:
+        return CustomModels.load(spark, latest_run(spark, model_dir), *recipes)
+    identity = run_identity(spark, data_dir, [recipe.identity for recipe in recipes], settings)
+    fit = partial(_fit_custom, spark, data_dir, settings, *recipes)
+    return CustomModels.load(spark, run_once(spark, output_dir, identity, fit), *recipes)
+
+
+def score_posted_windows_custom(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    posture_recipe: CustomRecipe = LIFT_RHYTHM,
+    degradation_recipe: CustomRecipe = LIFT_RHYTHM,
+) -> DataFrame:
+    """Answer posted posture and degradation requests with stored models of a user's own features.
+
+    `model_dir` is the output folder of `train_models_custom`; without it they are trained first.
+    """
+    recipes = posture_recipe, degradation_recipe
+    models = stored_custom_models(spark, data_dir, model_dir, settings, recipes)
+
+    def posted(kind: str) -> DataFrame:
+        described = ("window_id", "subject_id", f"'{kind}' AS request", "tick_count", "ticks")
+        return requests(spark, data_dir, kind).selectExpr(*described)
+
+    scores = models.score_windows(posted("degradation")).drop("fatigue_proxy_score")
+    return models.classify_windows(posted("posture")).unionByName(scores, allowMissingColumns=True)
 
 
 def score_posted_windows_lean(

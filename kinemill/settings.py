@@ -59,11 +59,16 @@ class Settings:
     # If set, the forest is fitted to a seeded sample of at most so many windows of each class.
     # Every window is still evaluated and scored.
     max_class_rows: int | None = None
+    # Cross-validation divides the people into this many groups.
+    fold_count: int = 5
 
     # Windows are flagged above this squared Mahalanobis distance from fresh movement.
     anomaly_threshold: float = 12.0
     # Calibration picks the lowest threshold that flags at most this share of fresh windows.
     false_alarm_share: float = 0.05
+    # A person gets a baseline of their own from so many windows, once this share is held out.
+    min_personal_windows: int = 10
+    held_out_fresh_share: float = 0.15
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "tree_counts", tuple(sorted(set(self.tree_counts))))
@@ -74,8 +79,11 @@ class Settings:
             raise ValueError(f"tree_counts must hold positive numbers, got {self.tree_counts}")
         if self.max_class_rows is not None and self.max_class_rows < max(self.class_target, 1):
             raise ValueError(f"max_class_rows must reach class_target, got {self.max_class_rows}")
-        if not 0 <= self.false_alarm_share < 1:
-            raise ValueError(f"false_alarm_share must be in [0, 1), got {self.false_alarm_share}")
+        if self.fold_count < 2:
+            raise ValueError(f"fold_count must be at least 2, got {self.fold_count}")
+        for name in ("false_alarm_share", "held_out_fresh_share"):
+            if not 0 <= getattr(self, name) < 1:
+                raise ValueError(f"{name} must be in [0, 1), got {getattr(self, name)}")
 
     def posture_window(self, to_rows: Callable[[float], int] = round) -> WindowShape:
         """The short windows from which posture is classified."""
