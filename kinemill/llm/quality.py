@@ -1,19 +1,18 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 The candidate cutoffs form a ladder, fixed in advance, on which every rule tightens together. The
-labels play no part in laying it out, so all of them are a holdout. A level is *certified* for a
-stratum if the exact binomial (Clopper-Pearson) upper bound on its false rejection rate is within
-the limit. Levels are nested, so testing them in order costs nothing, and the error probability is
-divided among the strata (Bonferroni). Any certified level is then safe, and the one that makes the
-fewest mistakes on the labels is used.
+labels play no part in laying it out, so all of them are a holdout. Each stratum is judged on its
+own labels: their number fixes how many good ones a level may reject while the exact binomial
+(Clopper-Pearson) upper bound stays within the limit. Levels are nested, so that one bound covers
+every level that rejects no more, and the error probability is divided among the labelled strata
+(Bonferroni). Of those levels, the one that makes the fewest mistakes on the labels is used.
 
 Documents have `doc_id`, `text` and the stratum column; labels have `doc_id` and `quality`, 1 for
 good and 0 for bad. Odd input has these results:
 
 - A null or empty text has no words and fails the base rule. Long texts are measured whole.
-- Null is a stratum like any other. Strata with too few labels for a guarantee of their own share
-  one, as a single stratum. If even that has too few, or there are no labels, only the base rule
-  applies to them.
+- Null is a stratum like any other. One with too few labels to bound any level is not `certified`,
+  and only the base rule applies to it.
 - Labels with a null id or quality are ignored. A document counts once however often its row or
   label is repeated, and is good if any label says so. Every repeated row gets its verdict.
 - A value equal to its cutoff passes. Of equally good levels the middle one is used.
@@ -22,7 +21,7 @@ good and 0 for bad. Odd input has these results:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log, log1p
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +48,8 @@ _SIGNALS = (
     " n_lines long, n_capitals long"
 )
 _CHOICE = (
-    "level long, n_good long, n_bad long, good_rejected long, bad_rejected long, risk_bound double"
+    "level long, n_good long, n_bad long, good_rejected long, bad_rejected long,"
+    " certified boolean, risk_bound double"
 )
 
 
@@ -78,6 +78,11 @@ class RiskControl:
     """With probability `confidence`, no stratum loses over `max_false_rejection` of its good texts.
 
     The rate is that among the texts which pass the base rule.
+
+    `borrow` gives that limit up for the strata that aren't certified. They then get the level of
+    all labels together, loosened until it spares every good text that is labelled in the stratum.
+    What holds for them is their own, wider `risk_bound`. A stratum without a good label borrows
+    nothing.
     """
 
     max_false_rejection: float = 0.02
@@ -85,6 +90,7 @@ class RiskControl:
     stratum: str = "source"
     rules: tuple[Rule, ...] = RULES
     levels: int = 32
+    borrow: bool = False
 
     def ladder(self, rule: Rule) -> Column:
         """A rule's cutoff at each level. Level 0 rejects nothing."""
@@ -94,10 +100,13 @@ class RiskControl:
 def assess_quality(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """Per document: its signals, `base_failed`, `kept`, `failed_rules` and the `risk_bound`."""
+    """Per document: its signals, `base_failed`, `kept` and `failed_rules`.
+
+    `certified` and `risk_bound` are those of its stratum. Without cutoffs the bound is 0.
+    """
     verdicts = _judge(docs, calibrate(docs, labels, control), control)
     return verdicts.select(
-        "doc_id", "signals.*", "base_failed", "kept", "failed_rules", "risk_bound"
+        "doc_id", "signals.*", "base_failed", "kept", "failed_rules", "certified", "risk_bound"
     )
 
 
@@ -110,30 +119,25 @@ def filter_by_quality(
 
 
 def calibrate(docs: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    """The level, cutoffs and evidence of each stratum. The row marked `pooled` serves the rest."""
+    """The level, cutoffs and evidence of each stratum that has labels."""
     tallies = stage(_tally_holdout(docs, labels, control))
-    sizes = tallies.groupBy("stratum").agg(F.sum("good").alias("stratum_good"))
-    error = 1 - control.confidence
-    # Twice the labels that a level without one false rejection needs, so that a few are allowed.
-    enough = 2 * ceil(log(error / (sizes.count() + 1)) / log1p(-control.max_false_rejection))
-    large = Lookup(sizes.where(F.col("stratum_good") >= enough), ["stratum"])
-    error_per_stratum = error / (large.table.count() + 1)
+    error = (1 - control.confidence) / max(tallies.select("stratum").distinct().count(), 1)
+    offered = 0
+    if control.borrow:
+        sums = (F.sum(name).alias(name) for name in ("good", "bad"))
+        together = tallies.groupBy("fails_from").agg(*sums).toArrow().to_pylist()
+        offered = choose_level(together, control, 1 - control.confidence)["level"]
 
     @F.arrow_udf(_CHOICE)
     def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([choose_level(t, control, error_per_stratum) for t in batch.to_pylist()])
+            yield pa.array([choose_level(t, control, error, offered) for t in batch.to_pylist()])
 
-    pooled = F.col("stratum_good").isNull()
     choices = (
-        large.join(tallies, "left")
-        .withColumns({"pooled": pooled, "stratum": F.when(~pooled, F.col("stratum"))})
-        .groupBy("stratum", "pooled", "fails_from")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-        .groupBy("stratum", "pooled")
+        tallies.groupBy("stratum")
         .agg(F.collect_list(F.struct("fails_from", "good", "bad")).alias("tally"))
-        .select("stratum", "pooled", choose("tally").alias("choice"))
-        .select("stratum", "pooled", "choice.*")
+        .select("stratum", choose("tally").alias("choice"))
+        .select("stratum", "choice.*")
     )
     cutoffs = [control.ladder(rule)[F.col("level")].alias(rule.name) for rule in control.rules]
     return stage(choices.withColumn("cutoffs", F.struct(*cutoffs)))
@@ -158,25 +162,32 @@ def upper_bound(events: int, trials: int, error: float) -> float:
     return high
 
 
-def choose_level(tally: list[dict], control: RiskControl, error: float) -> dict:
-    """The best certified level, given how many `good` and `bad` texts each level first rejects."""
+def choose_level(tally: list[dict], control: RiskControl, error: float, offered: int = 0) -> dict:
+    """The best safe level, given how many `good` and `bad` texts each level first rejects.
+
+    If the labels are too few for any, it is the `offered` level, as far as they don't veto it.
+    """
     counts = np.zeros((control.levels + 2, 2), np.int64)
     for entry in tally:
         counts[entry["fails_from"]] = entry["good"], entry["bad"]
     n_good, n_bad = counts.sum(axis=0)
     good_rejected, bad_rejected = counts.cumsum(axis=0)[:-1].T
-    p_values = binomial_cdf(good_rejected[-1], n_good, control.max_false_rejection)[good_rejected]
-    strictest = np.count_nonzero(p_values[1:] <= error)
-    gains = (bad_rejected - good_rejected)[: strictest + 1]
-    best = np.flatnonzero(gains == gains.max())
-    level = best[len(best) // 2]
+    limit = control.max_false_rejection
+    allowed = np.count_nonzero(binomial_cdf(int(n_good * limit), n_good, limit) <= error) - 1
+    if certified := bool(allowed >= 0):
+        gains = (bad_rejected - good_rejected)[good_rejected <= allowed]
+        best = np.flatnonzero(gains == gains.max())
+        level = best[len(best) // 2]
+    else:
+        level = min(offered if n_good else 0, np.count_nonzero(good_rejected == 0) - 1)
     return {
         "level": level,
         "n_good": n_good,
         "n_bad": n_bad,
         "good_rejected": good_rejected[level],
         "bad_rejected": bad_rejected[level],
-        "risk_bound": upper_bound(good_rejected[level], n_good, error) if level else 0.0,
+        "certified": certified,
+        "risk_bound": upper_bound(max(allowed, 0), n_good, error) if level else 0.0,
     }
 
 
@@ -206,23 +217,19 @@ def _tally_holdout(docs: DataFrame, labels: DataFrame, control: RiskControl) ->
 
 
 def _judge(docs: DataFrame, calibration: DataFrame, control: RiskControl) -> DataFrame:
-    shared = calibration.where("pooled").select("level", "risk_bound").first() or (0, 0.0)
-    own = calibration.where("NOT pooled").select("stratum", "level", "risk_bound")
+    strata = Lookup(calibration.select("stratum", "level", "certified", "risk_bound"), ["stratum"])
     rows = docs.select(
         *set_aside(docs),
         "doc_id",
         F.col(control.stratum).alias("stratum"),
         texts.map_texts("text", _signals, _SIGNALS).alias("signals"),
     )
-    level = F.coalesce("level", F.lit(shared[0]))
+    rows = strata.join(rows, "left").fillna({"level": 0, "certified": False, "risk_bound": 0.0})
+    level = F.col("level")
     failures = [F.when(_ratio(r) > control.ladder(r)[level], r.name) for r in control.rules]
-    verdicts = {
-        "base_failed": _base_failed(),
-        "failed_rules": F.array_compact(F.array(*failures)),
-        "risk_bound": F.coalesce("risk_bound", F.lit(shared[1])),
-    }
-    rows = Lookup(own, ["stratum"]).join(rows, "left").withColumns(verdicts)
-    return rows.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+    verdicts = {"base_failed": _base_failed(), "failed_rules": F.array_compact(F.array(*failures))}
+    kept = F.expr("NOT base_failed AND size(failed_rules) = 0")
+    return rows.withColumns(verdicts).withColumn("kept", kept)
 
 
 def _ratio(rule: Rule) -> Column:

@@ -7,9 +7,10 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinemill.llm import jobs, quality
-from kinemill.llm.quality import RiskControl, assess_quality, calibrate, filter_by_quality
+from kinemill.llm.quality import RiskControl, Rule, assess_quality, calibrate, filter_by_quality
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING
 from tests.comparing import assert_same_rows, records
 from tests.llm.made_up import prose, rows_of, stored, table
@@ -35,6 +36,51 @@ def base_signals(row):
     }
 
 
+def levels_passed(row, control):
+    """For each level of the ladder, whether it keeps a text."""
+    text = row["text"]
+    signals = base_signals(row) | {
+        "n_lines": sum(bool(WORD.search(line)) for line in text.split("\n")),
+        "n_capitals": len(re.findall("[A-Z]", text)),
+    }
+    by_rule = [
+        signals[rule.numerator] / signals[rule.denominator]
+        <= np.geomspace(rule.lenient, rule.strict, control.levels)
+        for rule in control.rules
+    ]
+    return [True, *np.all(by_rule, axis=0)]
+
+
+def calibrated_by_hand(rows, is_good, control):
+    """Whether each document is kept, from exact fractions and a try of every level."""
+    judged = [row for row in rows if not base_signals(row)["base_failed"]]
+    passes = {row["doc_id"]: levels_passed(row, control) for row in judged}
+    labelled = [row for row in judged if row["doc_id"] in is_good]
+    sources, levels = {row["source"] for row in labelled}, Counter()
+    risk = Fraction(str(control.max_false_rejection))
+    for source in sources:
+        ids = [row["doc_id"] for row in labelled if row["source"] == source]
+        n, mistakes = sum(is_good[doc_id] for doc_id in ids), {}
+        for level in range(control.levels + 1):
+            lost = sum(is_good[doc_id] and not passes[doc_id][level] for doc_id in ids)
+            tail = sum(comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(lost + 1))
+            if level == 0 or tail <= (1 - control.confidence) / len(sources):
+                mistakes[level] = sum(is_good[doc_id] != passes[doc_id][level] for doc_id in ids)
+        best = [level for level, count in mistakes.items() if count == min(mistakes.values())]
+        levels[source] = best[len(best) // 2]
+    kept = {row["doc_id"]: passes[row["doc_id"]][levels[row["source"]]] for row in judged}
+    return {row["doc_id"]: kept.get(row["doc_id"], False) for row in rows}
+
+
+def texts(count, filler):
+    return [prose(30, seed).replace(" ", f"{filler} ") for seed in range(count)]
+
+
+def label_table(spark, is_good):
+    rows = [{"doc_id": doc_id, "quality": int(good)} for doc_id, good in is_good.items()]
+    return table(spark, "labels", rows)
+
+
 def test_signals_match_plain_python(spark, any_corpus):
     expected = [base_signals(row) for row in stored(any_corpus, "documents")]
     verdicts = records(jobs.quality_verdicts(spark, any_corpus))
@@ -42,11 +88,12 @@ def test_signals_match_plain_python(spark, any_corpus):
     assert all(row["kept"] != bool(row["base_failed"] or row["failed_rules"]) for row in verdicts)
 
 
-def test_unseen_junk_goes_and_unseen_good_documents_stay(spark, supplied):
+@pytest.mark.parametrize("control", [RiskControl(stratum="corpus"), RiskControl(borrow=True)])
+def test_unseen_junk_goes_and_unseen_good_documents_stay(spark, supplied, control):
     labels = stored(supplied, "labels")
-    docs = spark.read.parquet(f"{supplied}/documents.parquet")
+    docs = spark.read.parquet(f"{supplied}/documents.parquet").withColumn("corpus", F.lit("all"))
     seen = table(spark, "labels", [label for label in labels if label["doc_id"] % 3])
-    verdicts = {row["doc_id"]: row for row in records(assess_quality(docs, seen))}
+    verdicts = {row["doc_id"]: row for row in records(assess_quality(docs, seen, control))}
     kept = {0: [], 1: []}
     for label in labels:
         if label["doc_id"] % 3 == 0 and not verdicts[label["doc_id"]]["base_failed"]:
@@ -57,10 +104,6 @@ def test_unseen_junk_goes_and_unseen_good_documents_stay(spark, supplied):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_each_stratum_gets_cutoffs_that_spare_its_good_texts(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
-
-    def texts(count, filler):
-        return [prose(30, seed).replace(" ", f"{filler} ") for seed in range(count)]
-
     good = rows_of(texts(100, ""), 0, source=None) + rows_of(texts(100, "*"), 100, source="code")
     bad = rows_of(texts(20, "*"), 200, source=None) + rows_of(texts(20, "***"), 220, source="code")
     labels = [{"doc_id": row["doc_id"], "quality": int(row["doc_id"] < 200)} for row in good + bad]
@@ -76,12 +119,57 @@ def test_each_stratum_gets_cutoffs_that_spare_its_good_texts(spark, configure, b
     assert strata[None].cutoffs.symbols < 0.15 < strata["code"].cutoffs.symbols
     for row in strata.values():
         assert (row.n_good, row.good_rejected, row.bad_rejected) == (100, 0, 20)
-        assert row.risk_bound == pytest.approx(1 - (0.05 / 3) ** (1 / 100))
+        # Of 100 good texts, up to 4 may be rejected at an error probability of 0.05 / 2.
+        assert row.certified and row.risk_bound == pytest.approx(0.099257, abs=1e-6)
+
+
+def test_verdicts_match_a_calibration_by_hand(spark):
+    chance, rows, is_good = np.random.default_rng(3), [], {}
+    for source, count, usual in [("web", 400, 2), (None, 250, 6), ("code", 120, 20), ("few", 9, 2)]:
+        for doc_id in range(len(rows), len(rows) + count):
+            good = bool(chance.random() < 0.7)
+            symbols = "#" * int(chance.exponential(usual if good else 5 * usual))
+            rows += rows_of([prose(doc_id % 40 + 8, doc_id) + symbols], doc_id, source=source)
+            is_good |= {doc_id: good} if doc_id % 4 else {}
+    control = RiskControl(max_false_rejection=0.1)
+    verdicts = assess_quality(table(spark, "documents", rows), label_table(spark, is_good), control)
+    verdicts = {row["doc_id"]: row for row in records(verdicts)}
+    kept = {doc_id: row["kept"] for doc_id, row in verdicts.items()}
+    assert kept == calibrated_by_hand(rows, is_good, control)
+    assert sum(bool(row["failed_rules"]) for row in verdicts.values()) > 50
+    for row in rows:
+        assert verdicts[row["doc_id"]]["certified"] == (row["source"] != "few")
+        assert verdicts[row["doc_id"]]["risk_bound"] <= 0.1
+
+
+@pytest.mark.parametrize("borrow", [False, True])
+def test_a_small_source_unlike_the_rest_keeps_its_good_texts(spark, borrow):
+    good, bad = rows_of(texts(20, "*"), source="code"), []
+    for at in range(1, 13):
+        good += rows_of(texts(20, ""), 100 * at, source=f"prose {at}")
+        bad += rows_of(texts(5, "*"), 100 * at + 50, source=f"prose {at}")
+    is_good = {row["doc_id"]: row in good for row in good + bad}
+    docs, control = table(spark, "documents", good + bad), RiskControl(0.2, borrow=borrow)
+    verdicts = records(assess_quality(docs, label_table(spark, is_good), control))
+    assert all(row["kept"] == (is_good[row["doc_id"]] or not borrow) for row in verdicts)
+    own_bound = pytest.approx(1 - (0.05 / 13) ** (1 / 20) if borrow else 0)
+    assert all(not row["certified"] and row["risk_bound"] == own_bound for row in verdicts)
+
+
+def test_a_value_at_its_cutoff_passes(spark):
+    words = " ".join("abcdefghijkl")
+    rows = rows_of([words] * 40 + [words + "#" * count for count in (12, 4, 5)])
+    rule = Rule("symbols", "n_symbols", "word_chars", 0.25, 0.25)
+    control = RiskControl(max_false_rejection=0.1, rules=(rule,), levels=1)
+    labels = label_table(spark, {doc_id: doc_id < 40 for doc_id in range(41)})
+    kept = filter_by_quality(table(spark, "documents", rows), labels, control)
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(40), 41]
 
 
 def test_too_few_labels_certify_nothing(spark, odd_corpus):
     verdicts = jobs.quality_verdicts(spark, odd_corpus).collect()
     assert {(row.risk_bound, len(row.failed_rules)) for row in verdicts} == {(0, 0)}
+    assert not any(row.certified for row in verdicts)
 
 
 def test_the_binomial_tail_is_exact():
