@@ -1,10 +1,15 @@
-"""A web page reduced to its containers and its blocks of text, forgiving of broken markup."""
+"""A web page reduced to a tree of parts and its blocks of text, forgiving of broken markup."""
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
+from kinemill.llm.html_marks import Mark, mark_of
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -13,24 +18,20 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
+# Eight digits are already beyond Unicode, and Python refuses to convert some thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements, by how they bear on the text.
+CONTAINERS = frozenset("body article main section div td center form".split())
+_LISTS = frozenset("ul ol dl".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr"
     " q ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
 _IMPLIED = frozenset("html head body".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = frozenset(["p", "pre", "blockquote", *_HEADINGS])
-_CONTAINERS = frozenset("article main section div td center".split())
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template"
-    " video".split()
-)
+_PROSE = "p pre blockquote h1 h2 h3 h4 h5 h6".split()
 # For each element that may be left unclosed, the start tags that close it.
 _CLOSED_BY = {
     "li": {"li"},
@@ -40,74 +41,83 @@ _CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Words in a class, id or role that mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
-    " related replies reply search share sharing sidebar social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
-)
-# A class that starts like this describes the content, as `has-sidebar` or `tag-social` do.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-# Outside prose, a block with more of its text in links is part of a menu.
-_MENU_LINK_SHARE = 0.6
+# So many characters outside links are prose in any element.
+_PROSE_CHARACTERS = 80
 
 
-class Container(NamedTuple):
-    """An element that may hold the main text. `step` is its part of a generalised path."""
+@dataclass(slots=True)
+class Part:
+    """A container, a list or a marked element.
+
+    `step` is its part of a generalised path, and `key` a hash of that path from the page's top.
+    """
 
     parent: int | None
     tag: str
     classes: str
     step: str
+    key: int
+    mark: Mark
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or the like, in its innermost container."""
+    """A paragraph, heading or the like, in its innermost part."""
 
-    container: int
+    part: int
     text: str
     link_chars: int
+    is_prose: bool
     is_headline: bool
 
 
 class Outline(NamedTuple):
-    """The containers, starting with the whole page, and the blocks, both in page order."""
+    """The parts, starting with the whole page, and the blocks, both in page order."""
 
-    containers: list[Container]
+    parts: list[Part]
     blocks: list[Block]
 
+    def outward(self, index: int | None) -> list[int]:
+        """A part and all that enclose it."""
+        found = []
+        while index is not None:
+            found.append(index)
+            index = self.parts[index].parent
+        return found
+
 
 class _Element(NamedTuple):
     tag: str
-    position: int
-    container: int
-    is_furniture: bool
+    part: int
+    # Whether it lies in a button, an inline advert or the like, whose words no sentence needs.
+    is_muted: bool
 
 
 def outline(html: str) -> Outline:
-    """The outline of a page, without scripts, styles, menus and what is marked as furniture.
+    """The outline of a page, without scripts and styles.
 
-    A mark can mislead: some sites wrap all in a form, or leave an advert unclosed. What turns out
-    to enclose the main element or an article's headline is no furniture; the page is then reread.
+    A mark can mislead: some sites wrap all in a form, or leave an advert unclosed. If the main
+    element and the articles' headlines all lie in furniture, that around the first is unmarked.
     """
-    reader = _Reader(html, set())
-    if reader.wrappers:
-        reader = _Reader(html, reader.wrappers)
-    return Outline(reader.containers, reader.blocks)
+    reader = _Reader(html)
+    page = Outline(reader.parts, reader.blocks)
+    in_furniture = [False]
+    for part in page.parts[1:]:
+        in_furniture.append(part.mark >= Mark.LIKELY or in_furniture[part.parent])
+    if reader.anchors and all(in_furniture[index] for index in reader.anchors):
+        for index in page.outward(reader.anchors[0]):
+            page.parts[index].mark = Mark.NONE
+    return page
 
 
 class _Reader:
-    def __init__(self, html: str, wrappers: set[int]) -> None:
-        self.containers = [Container(None, "body", "", "body")]
+    def __init__(self, html: str) -> None:
+        self.parts = [Part(None, "body", "", "body", 0, Mark.NONE)]
         self.blocks: list[Block] = []
-        self.wrappers = wrappers
-        self._stack = [_Element("", -1, 0, False)]
+        self.anchors: list[int] = []
+        self._stack = [_Element("", 0, False)]
         self._depth: Counter[str] = Counter()
-        self._parts: list[str] = []
+        self._pieces: list[str] = []
         self._link_chars = 0
-        self._has_content = False
 
         position = 0
         for found in _MARKUP.finditer(html):
@@ -119,19 +129,18 @@ class _Reader:
             if closing:
                 self.close(tag.lower())
             elif tag:
-                self.open(tag.lower(), attributes, start)
+                self.open(tag.lower(), attributes)
         self.text(html[position:])
         self.end_block()
 
     def text(self, raw: str) -> None:
-        # Of an article's own header, only the headings belong to its text.
-        in_byline = self._depth.get("header") and not any(map(self._depth.get, _HEADINGS))
-        if not (self._stack[-1].is_furniture or in_byline):
-            self._parts.append(text := unescape(raw))
+        if not self._stack[-1].is_muted:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._pieces.append(text)
             if self._depth.get("a"):
                 self._link_chars += len(text.strip())
 
-    def open(self, tag: str, attributes: str, position: int) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
             self.end_block()
             if tag != "br" and self._depth.get("p"):
@@ -142,20 +151,10 @@ class _Reader:
             self.close("a")
         if tag in _VOID or tag in _IMPLIED or tag == "svg" and attributes.endswith("/"):
             return
-        *_, container, is_furniture = self._stack[-1]
-        if not self._has_content and (tag == "main" or tag == "h1" and self._depth["article"]):
-            self._has_content = True
-            self.wrappers |= {outer.position for outer in self._stack if outer.is_furniture}
-        if not is_furniture:
-            named = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-            is_furniture = position not in self.wrappers and self._is_furniture(tag, named)
-            if tag in _CONTAINERS and not is_furniture:
-                classes = named.get("class", "")
-                step = _step(tag, named.get("id", ""), classes)
-                self.containers.append(Container(container, tag, classes, step))
-                container = len(self.containers) - 1
-        self._stack.append(_Element(tag, position, container, is_furniture))
+        self._stack.append(element := self._element(tag, attributes))
         self._depth[tag] += 1
+        if tag == "main" or tag == "h1" and self._depth.get("article"):
+            self.anchors.append(element.part)
 
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -167,28 +166,35 @@ class _Reader:
             self._depth[self._stack.pop().tag] -= 1
 
     def end_block(self) -> None:
-        if not self._parts:
+        if not self._pieces:
             return
-        if text := " ".join("".join(self._parts).split()):
-            link_chars, is_headline = min(self._link_chars, len(text)), self._depth["h1"] > 0
-            if link_chars <= _MENU_LINK_SHARE * len(text) or any(map(self._depth.get, _PROSE)):
-                self.blocks.append(Block(self._stack[-1].container, text, link_chars, is_headline))
-        self._parts, self._link_chars = [], 0
-
-    def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
-        if tag in _FURNITURE:
-            return tag != "header" or not (self._depth["article"] or self._depth["main"])
-        if not named or self._depth["pre"]:
-            return False
-        if "hidden" in named or _HIDING_STYLE.search(named.get("style", "")):
-            return True
-        names = " ".join(named.get(key, "") for key in ("class", "id", "role")).split()
-        for words in ([part.lower() for part in _NAME_PART.findall(name)] for name in names):
-            if words in (["header"], ["site", "header"]) and not self._depth["article"]:
-                return True
-            if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIBING_WORDS:
-                return True
-        return False
+        if text := " ".join("".join(self._pieces).split()):
+            links, within = min(self._link_chars, len(text)), self._depth.get
+            is_prose = len(text) - links >= _PROSE_CHARACTERS or any(map(within, _PROSE))
+            # An article's own header also holds its byline and date, which are not its text.
+            if is_prose or not within("header") or text.endswith((".", "!", "?")):
+                part = self._stack[-1].part
+                self.blocks.append(Block(part, text, links, is_prose, bool(within("h1"))))
+        self._pieces, self._link_chars = [], 0
+
+    def _element(self, tag: str, attributes: str) -> _Element:
+        _, part, is_muted = self._stack[-1]
+        within = self._depth.get
+        # In a listing, names like `comment` tell the syntax.
+        pairs = () if within("pre") or within("code") else _ATTRIBUTE.findall(attributes)
+        named = {key.lower(): "".join(value) for key, *value in pairs}
+        mark = mark_of(tag, named, bool(within("article") or within("main")))
+        if tag in _INLINE:
+            return _Element(tag, part, is_muted or mark >= Mark.LIKELY)
+        if is_muted:
+            mark = max(mark, Mark.LIKELY)
+        if tag in CONTAINERS or tag in _LISTS or mark >= Mark.LIKELY:
+            classes = named.get("class", "")
+            step = _step(tag, named.get("id", ""), classes)
+            key = xxhash.xxh64_intdigest(step.encode(errors="replace"), self.parts[part].key) >> 1
+            self.parts.append(Part(part, tag, classes, step, key, mark))
+            part = len(self.parts) - 1
+        return _Element(tag, part, False)
 
 
 def _step(tag: str, name: str, classes: str) -> str:

@@ -2,141 +2,179 @@
 
 One page can mislead: a box of teasers may outweigh a short article. But a host's pages share their
 templates. So each page scores its containers and votes for the best one's path of tags and classes,
-Spark counts the votes per host, and each page is extracted again at its host's winning paths. A
-page that has text at none of them, or has no host, uses its own best path.
+Spark counts the votes per host, and each page is extracted again at its host's winning paths.
+
+A host may have many templates, and one's article may lie where another keeps its teasers. Winners
+on a page are therefore compared head to head: by their score there, times the square of their votes
+from the pages that have text at both. The one with the fewest defeats is used. A page that has no
+winner, or no host, uses its own best path. So does one whose best is an `article` with the headline
+that the winner lacks.
+
+Within the winning container all text is kept but furniture, and the boxes that recur word for word
+in most of the different articles at that path.
 
 Pages have `page_id`, `url` and `html`. Odd input has these results:
 
 - Null or empty html gives an empty text, and a null url is a page without a host. Long pages are
   read whole, and broken markup is repaired much as a browser would.
-- Tied votes go to the higher total score, then to the path that sorts first. Within a page, the
-  container that comes first wins a tie. Every repeated row votes and gets its result.
+- With equal votes or defeats the higher score on the page decides, and then the container that
+  comes first. Every repeated row votes and gets its result.
 - No pages give no rows, and other columns never interfere, whatever their names.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from kinemill.llm.html_outline import Outline, outline
+from kinemill.llm.scored_page import ScoredPage, digest
 from kinemill.llm.texts import map_texts, whole_text
 from kinemill.operators.joins import Lookup
+from kinemill.sources.storage import stage
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-# A container gets this share of its inner containers' text, so that mere wrappers don't win.
-_NESTED_SHARE = 0.7
-_TAG_BONUS = {"article": 2.0, "main": 1.2}
-_HEADLINE_BONUS = 1.5
+_HASH, _HASHES = pa.int64(), pa.list_(pa.int64())
+_BALLOT = pa.struct(
+    {"path": pa.string(), "key": _HASH, "rivals": _HASHES, "article": _HASH, "inserts": _HASHES}
+)
+_EXTRACT = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class Voting:
-    """A host may have several templates, and so several winners, tried in order of votes."""
+    """The support that makes a path a winner, and a box within it boilerplate."""
 
-    max_winners: int = 3
     min_votes: int = 2
-    # The least share of the leading path's votes that another winner needs.
-    min_share: float = 0.25
+    # The least share of its host's votes. No host can so have over a thousand winners.
+    min_share: float = 0.001
+    # Boilerplate is in more than this share of a path's different articles, and at least so many.
+    boilerplate_share: float = 0.5
+    boilerplate_articles: int = 5
+
+
+class Ballot(NamedTuple):
+    """A page's vote: the path it prefers to its `rivals`, and hashes of the text it has there."""
+
+    path: str
+    key: int
+    rivals: list[int]
+    article: int
+    inserts: list[int]
+
+
+class Extract(NamedTuple):
+    """A page's main text, the path at which it lies, and whether the host's vote chose that."""
+
+    text: str
+    path: str | None
+    by_consensus: bool
 
 
 def winning_paths(pages: DataFrame, voting: Voting = Voting()) -> DataFrame:
-    """Per `host`, the `paths` at which its pages keep their main text, best first."""
-    ballot = pa.struct({"path": pa.string(), "score": pa.int64()})
+    """Each `host` and winning `path`, with its `key` and `votes`.
+
+    `against` maps other winners' keys to the votes it got from pages that have text there too, and
+    `boilerplate` has the hashes of the boxes that recur in it.
+    """
 
     def vote(chunk: pa.LargeStringArray) -> pa.StructArray:
-        return pa.array([best_path(outline(html)) for html in chunk.to_pylist()], ballot)
+        return pa.array(map(ballot_of, chunk.to_pylist()), _BALLOT)
 
-    best = map_texts("html", vote, "path string, score long").alias("best")
-    ballots = _with_host(pages).where("host != ''").select("host", best)
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("score"), "path")
-    return (
-        ballots.where("best IS NOT NULL")
-        .groupBy("host", "best.path")
-        .agg(F.count("*").alias("votes"), F.sum("best.score").alias("score"))
-        .where(F.col("votes") >= voting.min_votes)
-        .withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= voting.max_winners)
-        .groupBy("host")
-        .agg(F.expr("array_sort(collect_list(struct(place, votes, path))) AS top"))
-        .selectExpr(
-            "host", f"filter(top, t -> t.votes >= {voting.min_share} * top[0].votes).path AS paths"
-        )
-    )
+    cast = map_texts("html", vote, from_arrow_type(_BALLOT).simpleString()).alias("ballot")
+    ballots = _with_host(pages).where("host != ''").select("host", cast)
+    ballots = stage(ballots.where("ballot IS NOT NULL").select("host", "ballot.*"))
+    turnout = ballots.groupBy("host").agg(F.count("*").alias("turnout"))
+    needed = F.greatest(F.col("turnout") * voting.min_share, F.lit(voting.min_votes))
+    counted = ballots.groupBy("host", "key", "path").agg(F.count("*").alias("votes"))
+    winners = stage(counted.join(turnout, "host").where(F.col("votes") >= needed).drop("turnout"))
+    duels, boilerplate = _head_to_head(ballots, winners), _boilerplate(ballots, voting)
+    return winners.join(duels, ["host", "key"], "left").join(boilerplate, ["host", "key"], "left")
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """Per page: `page_id`, `url`, its `text`, the `path` used, and whether `by_consensus`."""
 
-    @F.arrow_udf("text string, path string, by_consensus boolean")
+    @F.arrow_udf(from_arrow_type(_EXTRACT))
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        result = pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()})
-        for htmls, paths in batches:
-            both = zip(htmls.to_pylist(), paths.to_pylist(), strict=True)
-            yield pa.array([main_text(html, some or ()) for html, some in both], result)
+        for htmls, hosts in batches:
+            both = zip(htmls.to_pylist(), hosts.to_pylist(maps_as_pydicts="strict"), strict=True)
+            yield pa.array([main_text(html, some or ()) for html, some in both], _EXTRACT)
 
-    pages = Lookup(winners, ["host"]).join(_with_host(pages), "left")
-    found = extract(whole_text("html"), "paths").alias("found")
+    listed = F.collect_list(F.struct("key", "against", "boilerplate")).alias("winners")
+    pages = Lookup(winners.groupBy("host").agg(listed), ["host"]).join(_with_host(pages), "left")
+    found = extract(whole_text("html"), "winners").alias("found")
     return pages.select("page_id", "url", found).select("page_id", "url", "found.*")
 
 
-def best_path(page: Outline) -> tuple[str, int] | None:
-    """The path of the container with the most running text, and its score; None without text."""
-    if not page.blocks:
+def ballot_of(html: str) -> Ballot | None:
+    """A page's vote for its best container; None if it has no text."""
+    page = ScoredPage(html)
+    if (best := page.best()) is None:
         return None
-    scores = _scores(page)
-    index, outward = scores.index(best := max(scores)), []
-    while index is not None:
-        outward.append(page.containers[index])
-        index = outward[-1].parent
-    # A part of an article stands for the whole of it.
-    start = next((at for at, container in enumerate(outward) if container.tag == "article"), 0)
-    return " ".join(container.step for container in reversed(outward[start:])), round(best)
-
-
-def main_text(html: str, winners: Sequence[str] = ()) -> tuple[str, str | None, bool]:
-    """A page's text at the first of the `winners` that has any, or else at its own best path."""
-    page = outline(html)
-    for path in winners:
-        if text := _text_at(page, path):
-            return text, path, True
-    own = best_path(page)
-    return (_text_at(page, own[0]), own[0], False) if own else ("", None, False)
-
-
-def _scores(page: Outline) -> list[float]:
-    scores, has_headline = [0.0] * len(page.containers), set()
-    for block in page.blocks:
-        scores[block.container] += len(block.text) - block.link_chars
-        if block.is_headline:
-            has_headline.add(block.container)
-    for index, container in reversed(list(enumerate(page.containers))):
-        if container.parent is not None:
-            scores[container.parent] += _NESTED_SHARE * scores[index]
-            scores[index] *= _HEADLINE_BONUS if index in has_headline else 1
-        scores[index] *= _TAG_BONUS.get(container.tag, 1)
-    return scores
-
-
-def _text_at(page: Outline, path: str) -> str:
-    """The text of the best container on a path, and of its siblings that continue it."""
-    steps, matched = path.split(" "), []
-    for container in page.containers:
-        depth = 0 if container.parent is None else matched[container.parent]
-        on_path = 0 <= depth < len(steps) and container.step == steps[depth]
-        matched.append(depth + 1 if on_path else -1)
-    if not (candidates := [index for index, depth in enumerate(matched) if depth == len(steps)]):
-        return ""
-    chosen = {first := max(candidates, key=_scores(page).__getitem__)}
-    # Unnamed siblings have nothing in common but their tag, and that says little.
-    if (best := page.containers[first]).classes or best.tag == "section":
-        chosen = {index for index in candidates if page.containers[index] == best}
-    for index, container in enumerate(page.containers):
-        if container.parent in chosen:
-            chosen.add(index)
-    return "\n".join(block.text for block in page.blocks if block.container in chosen)
+    key, blocks = page.parts[best].key, page.blocks_at(best)
+    rivals = [other for other in page.candidates() if other != key]
+    # Copies of an article, under other headlines or dates, still share their longest block.
+    article = digest(max((block.text for block in blocks), key=len, default=""))
+    return Ballot(page.path(best), key, rivals, article, list(page.inserts(best, blocks).values()))
+
+
+def main_text(html: str, winners: Sequence[dict] = ()) -> Extract:
+    """A page's text, given the rows of `winning_paths` for its host."""
+    page = ScoredPage(html)
+    if (best := page.best()) is None:
+        return Extract("", None, False)
+    containers = page.candidates()
+    present = [winner for winner in winners if winner["key"] in containers]
+
+    def strength(winner: dict, other: dict) -> float:
+        votes = (winner["against"] or {}).get(other["key"], 0)
+        return page.scores[containers[winner["key"]]] * votes**2
+
+    def standing(winner: dict) -> tuple[int, float, int]:
+        index = containers[winner["key"]]
+        defeats = sum(strength(other, winner) > strength(winner, other) for other in present)
+        return defeats, -page.scores[index], index
+
+    if chosen := min(present, key=standing, default=None):
+        if not page.outranks(best, index := containers[chosen["key"]]):
+            text = page.text_at(index, set(chosen["boilerplate"] or ()))
+            return Extract(text, page.path(index), True)
+    return Extract(page.text_at(best), page.path(best), False)
+
+
+def _head_to_head(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each path, how many pages prefer it to each winner."""
+    return (
+        ballots.select("host", "key", F.explode("rivals").alias("rival"))
+        .groupBy("host", "key", "rival")
+        .count()
+        .join(winners.selectExpr("host", "key AS rival"), ["host", "rival"], "semi")
+        .groupBy("host", "key")
+        .agg(F.expr("map_from_entries(collect_list(struct(rival, count))) AS against"))
+    )
+
+
+def _boilerplate(ballots: DataFrame, voting: Voting) -> DataFrame:
+    """For each path, the inserts that most of its different articles have.
+
+    By that share, a path has no more of them than a few average articles have inserts.
+    """
+    articles = ballots.groupBy("host", "key").agg(F.count_distinct("article").alias("articles"))
+    most = F.col("uses") > voting.boilerplate_share * F.col("articles")
+    return (
+        ballots.select("host", "key", "article", F.explode("inserts").alias("insert"))
+        .groupBy("host", "key", "insert")
+        .agg(F.count_distinct("article").alias("uses"))
+        .where(F.col("uses") >= voting.boilerplate_articles)
+        .join(articles, ["host", "key"])
+        .where(most)
+        .groupBy("host", "key")
+        .agg(F.collect_list("insert").alias("boilerplate"))
+    )
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """Main texts of pages, alone and by consensus. All pages are made up, broken markup included."""
 
+import random
 import re
+from collections import Counter
 from html import unescape
-from itertools import count
+from itertools import count, permutations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from kinemill.llm import jobs
-from kinemill.llm.main_text import main_text
+from kinemill.llm.main_text import ballot_of, main_text
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING
 from tests.comparing import assert_same_rows, records
 from tests.llm.made_up import prose, stored, write_tables
@@ -28,6 +32,17 @@ def page(number, story, teasers="", host="news.example.org", frame="entry"):
     return {"page_id": number, "url": f"https://{host}/{number}", "html": html}
 
 
+def boxes(number, host, **texts):
+    """A page with one paragraph in each box, whose class is the name of its argument."""
+    html = "".join(f"<div class={name}><p>{text}</p></div>" for name, text in texts.items())
+    return {"page_id": number, "url": f"https://{host}.example.org/{number}", "html": html}
+
+
+def extracted(spark, folder, pages):
+    found = records(jobs.page_texts(spark, write_tables(folder, pages=pages)))
+    return {row["page_id"]: row["text"] for row in found}
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -56,6 +71,77 @@ def test_a_page_on_its_own(html, text):
     assert main_text(html)[0] == text
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<article class='post comments-open'>{}</article>",
+        "<div class=content-sidebar-wrap><div class=post>{}</div><div class=sidebar>Tags</div>",
+        "<div class=content-sidebar-wrap>{}</div><div>Imprint</div>",
+        "<div class=sidebar-right><div>{}</div></div><div>Imprint</div>",
+        "<article><div class=builder-widget-container>{}</div></article>",
+        "<form id=page>{}<button>Send</button></form>",
+        "<div class=post>{}</div><div id=comments><div><p>" + "Chat. " * 5_000,
+        "<aside><article><h1>Teaser</h1><p>" + "Read on. " * 500 + "</aside><main>{}</main>",
+    ],
+    ids=count(),
+)
+def test_a_name_around_the_article_does_not_remove_it(frame):
+    assert main_text(frame.format(f"<p>{STORY}</p>")).text == STORY
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<section id=related-work><h2>Related work</h2><p>Much</section>", "Related work\nMuch"),
+        ("<section id=navigation><p>By the stars</section>", "By the stars"),
+        ("<section id=cookie-recipes><ul><li>Flour</ul></section>", "Flour"),
+        ("<h2 id=binary-search>Binary search</h2><h2 id=ads>Ads</h2>", "Binary search\nAds"),
+        ("<ul><li><a href=1>A paper</a><li>A book</ul>", "A paper\nA book"),
+        ("<table><tr><td><a href=1>Tin</a><td class=share-price>7</table>", "Tin\n7"),
+        ("<header><p>A lead</p><div>Its end.</div><time>May 1</time></header>", "A lead\nIts end."),
+        ("<p>Find <span class=search-term>this</span></p>", "Find this"),
+        (f"<p>&#{'9' * 5_000};&#{'0' * 5_000}65;&#x{'f' * 5_000};", "\ufffdA\ufffd"),
+    ],
+    ids=count(),
+)
+def test_all_of_an_article_is_kept(html, text):
+    assert main_text(f"<article><p>{STORY}</p>{html}</article>").text == f"{STORY}\n{text}"
+    assert main_text(f"<article>{html}<p>{STORY}</p></article>").text == f"{text}\n{STORY}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div id=disqus_thread><p>Nice</p></div>",
+        "<ol class=commentlist><li><p>Nice</p></ol>",
+        "<ins class=adsbygoogle>Buy</ins>",
+        "<ins class=adsbygoogle><div><p>Buy</p></div></ins>",
+        "<div id=div-gpt-ad-1234>Buy</div>",
+        "<div class=cookie-law-info><p>We use cookies</p></div>",
+    ],
+)
+def test_adverts_and_comments_in_an_article_go(html):
+    assert main_text(f"<article><p>{STORY}</p>{html}<p>End</article>").text == f"{STORY}\nEnd"
+    assert main_text(f"<article></article>{html}").text == ""
+
+
+def test_a_body_in_unnamed_siblings_is_kept_whole():
+    assert main_text(f"<div><p>{STORY}</div><div><p>End</div>").text == f"{STORY}\nEnd"
+    assert main_text(f"<div id=a><div><p>Start</div><div>{STORY}</div>").text == f"Start\n{STORY}"
+
+
+PIECES = """<div> </div> <article> </article> <main> <h1> </h1> <p> </p> <a> </a> <li> <td> <form>
+    <header> <nav> </nav> <svg> <pre> <br> <!-- --> <script> <div <span class=ad id=comments hidden
+    < > = " & &# &#x ; 0 55296 99999999999 word \0 \ud800""".split()
+
+
+@given(st.lists(st.sampled_from([*PIECES, " "]), max_size=40).map("".join))
+def test_no_markup_raises(html):
+    text, ballot = main_text(html).text, ballot_of(html)
+    assert text == text.strip() and "\n\n" not in text
+    assert ballot or not text
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div><b>" * 30_000 + "deep")[0] == "deep"
     assert main_text("<article>" + "<p><b>word<br>" * 100_000)[0] == "\n".join(["word"] * 100_000)
@@ -85,6 +171,64 @@ def test_a_host_outvotes_a_misleading_page(spark, configure, tmp_path, broadcast
     assert found.where("page_id = 7").first().path == "body div.wrap div.entry.post-*"
 
 
+def test_no_template_of_a_host_loses_its_articles(spark, tmp_path):
+    pages, frames = [], ["entry", "recipe", "review", "gallery", "essay", "letter"]
+    for at, frame in enumerate(frames):
+        hosts = [("uneven", frames[:at])] * (300, 10, 10, 9, 3, 2)[at]
+        for host, teasers in hosts + [("crowded", frames)] * (10 - at):
+            texts = dict.fromkeys(teasers, "A teaser") | {frame: f"{len(pages)} {STORY}"}
+            pages.append(boxes(len(pages), host, **texts))
+    assert extracted(spark, tmp_path, pages) == {at: f"{at} {STORY}" for at in range(len(pages))}
+
+
+def test_the_vote_matches_a_plain_count(spark, tmp_path):
+    chance, lengths = random.Random(0), {}
+    for number in range(600):
+        names = chance.sample("abcd", chance.randint(1, 3))
+        lengths[number, f"h{number % 40}"] = dict(zip(names, [300, 90, 10]))
+
+    def ballots(host):
+        return [list(own) for (_, other), own in lengths.items() if other == host]
+
+    def against(host, name, other):
+        return sum(names[0] == name and other in names for names in ballots(host))
+
+    pages, expected, cases = [], {}, Counter()
+    for (number, host), own in lengths.items():
+        winners, defeats = [name for name in own if against(host, name, name) >= 2], Counter()
+        for one, two in permutations(winners, 2):
+            ours, theirs = against(host, one, two), against(host, two, one)
+            defeats[one] += own[one] * ours**2 < own[two] * theirs**2
+            cases["tied"] += ours == theirs > 0
+        chosen = min(winners, key=defeats.__getitem__, default=next(iter(own)))
+        pages.append(boxes(number, host, **{name: name * size for name, size in own.items()}))
+        expected[number] = chosen * own[chosen]
+        cases["outvoted"] += own[chosen] < 300
+    assert extracted(spark, tmp_path, pages) == expected
+    assert min(cases.values()) > 20
+
+
+def test_boxes_that_recur_in_different_articles_go(spark, tmp_path):
+    def article(number, host, story):
+        html = f"""<article><ul><li><a href=/>Home</a></ul><h1>No. {number}</h1>
+            <div class=body><p>{story}</div><div class=k7><p>Join our club</div>
+            <div class=note><p>Note {number}</div><p>The end</article>"""
+        return {"page_id": number, "url": f"https://{host}.example.org/", "html": html}
+
+    pages = [article(at, "varied", f"{at} {STORY}") for at in range(6)]
+    pages += [article(at, "mirror", STORY) for at in range(6, 12)]
+    expected = {at: f"No. {at}\n{at} {STORY}\nNote {at}\nThe end" for at in range(6)}
+    for at in range(6, 12):
+        expected[at] = f"Home\nNo. {at}\n{STORY}\nJoin our club\nNote {at}\nThe end"
+    assert extracted(spark, tmp_path, pages) == expected
+
+
+def test_an_article_with_the_headline_is_not_outvoted_by_a_box_without_it():
+    winner = {"key": ballot_of("<div class=entry>Text").key, "against": None, "boilerplate": None}
+    html = f"<div class=entry>Teaser</div><article><h1>Head</h1><p>{STORY}</article>"
+    assert main_text(html, [winner]) == (f"Head\n{STORY}", "body article", False)
+
+
 def test_the_supplied_articles_are_recovered(spark, supplied):
     def article(html):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
