@@ -11,7 +11,7 @@ from kinemill.llm.language import LanguageModel
 from kinemill.llm.lexical_search import search_documents
 from kinemill.llm.licences import LicenceClassifier, scan_licences
 from kinemill.llm.piece_vocabulary import PieceVocabulary
-from kinemill.llm.pseudo_likelihood import score_documents, train_masked_model
+from kinemill.llm.pseudo_likelihood import score_corpus
 from kinemill.llm.quality import assess_quality
 from kinemill.llm.simhash import near_duplicate_groups
 from kinemill.llm.tables import read_corpus_table, read_text_table
@@ -111,8 +111,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-log-likelihood under a masked model of the whole corpus."""
-    docs = read_text_table(spark, data_dir, "documents")
-    return score_documents(docs, train_masked_model(docs))
+    return score_corpus(read_text_table(spark, data_dir, "documents"))
 
 
 def document_token_counts(

@@ -5,9 +5,11 @@ most frequent tokens of the whole corpus have an id each. Any other token is spl
 to single bytes if need be, and these are targets and neighbours of the network like whole tokens.
 No two tokens therefore look alike to it. A token's log-likelihood is the sum of its pieces'.
 
-Training reads every token of the corpus. In each epoch every task starts from the shared weights
-and descends on its own partition, and Spark averages the changes by their number of tokens. A
-short warm-up on a bounded sample comes first, so that the tasks' hidden units mean the same.
+Training reads every token of the corpus. A hash of each document deals it to a round and to a lane
+of that round. Every lane starts from the shared weights and descends on its documents in hash
+order, and Spark averages the lanes' changes before the next round. The numbers of rounds and lanes
+follow from the number of ids alone, so files, partitions and cores have no bearing on the model. A
+short warm-up on a bounded sample comes first, so that the lanes' hidden units mean the same.
 
 Documents have `doc_id` and `text`. Odd input has these results:
 
@@ -19,6 +21,8 @@ Documents have `doc_id` and `text`. Odd input has these results:
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +34,26 @@ from kinemill.llm import texts
 from kinemill.llm.fitting import Adam, sample_excerpts
 from kinemill.llm.window_network import Weights, WindowNetwork
 from kinemill.llm.word_pieces import WordPieces, possible_pieces
-from kinemill.sources.storage import staged
+from kinemill.sources.storage import stage, staged
 
 # Byte kinds: 0 separates tokens, 1 is punctuation and 2 is a letter or digit.
 _KIND = (~texts.byte_set(texts.WHITE_SPACE)).astype(np.uint8) + texts.byte_set(texts.ALPHANUMERIC)
 _WARM_UP_BATCH, _BATCH = 2**12, 2**15
+_CHUNK_BYTES = 2**20
 _WARM_UP_RATE, _RATE = 0.02, 0.005
-# The changes are summed in slices of so many weights, and from so many tasks at a time.
-_SLICE_WEIGHTS = 2**13
-_TASKS_AT_ONCE = 256
-_CHANGES = "first long, tokens long, change binary"
+# The changes are summed in slices of so many weights, and from so many lanes at a time.
+_SLICE_WEIGHTS = 2**15
+_LANES_AT_ONCE = 256
+_CHANGES = "lane long, first long, tokens long, change binary"
 _TALLIES = "item binary, count long"
 
 
 @dataclass(frozen=True)
 class MaskedTraining:
-    """The size of the network, the passes over the corpus, and the bound on the warm-up sample."""
+    """The size of the network, the passes over the corpus, and the bound on the warm-up sample.
+
+    A lane descends on about `lane_ids` ids before its change is averaged with the others.
+    """
 
     vocabulary_size: int = 8192
     reach: int = 2
@@ -57,6 +65,12 @@ class MaskedTraining:
     warm_up_steps: int = 150
     seed: int = 42
     word_pieces: int = 4096
+    lane_ids: int = 2**20
+
+    def schedule(self, ids: int) -> tuple[int, int]:
+        """The rounds of an epoch, one more for each doubling of the corpus, and their lanes."""
+        turns = max(ceil(ids / self.lane_ids), 1)
+        return turns.bit_length(), ceil(turns / turns.bit_length())
 
 
 class MaskedModel:
@@ -71,9 +85,11 @@ class MaskedModel:
         self.vocabulary = pa.array(counts, pa.large_binary())
         self.pieces = WordPieces(piece_counts)
         self._reach = training.reach
-        uses = [piece_counts.get(piece, 0) for piece in self.pieces.values]
+        uses = [*counts.values(), *(piece_counts.get(piece, 0) for piece in self.pieces.values)]
+        self.corpus_ids = sum(uses)
+        self._id_type = np.min_scalar_type(len(uses))
         self.network = WindowNetwork.from_counts(
-            np.array([*counts.values(), *uses]),
+            np.array(uses),
             2 * training.reach,
             training.embedding_width,
             training.hidden_units,
@@ -85,37 +101,68 @@ class MaskedModel:
 
         def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
             tokens = _tokens(chunk)
-            contexts, targets, bounds = self._windows(tokens)
-            logs = np.zeros(len(targets))
-            for batch in _batches(len(targets)):
-                logs[batch] = self.network.log_probabilities(contexts[batch], targets[batch])
-            total = texts.segment_sums(logs, bounds)
+            total = self._log_likelihoods(*self._encode(tokens))
             return texts.record(n_tokens=np.diff(tokens.bounds), log_likelihood=total)
 
         return texts.map_texts(text, compute, "n_tokens long, log_likelihood double")
 
+    def encode(self, text: Column | str) -> Column:
+        """A text's `n_tokens`, and the `ids` of its tokens and pieces, packed as bytes."""
+
+        def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
+            ids, bounds = self._encode(tokens := _tokens(chunk))
+            packed = texts.pack(ids.astype(self._id_type), bounds * self._id_type.itemsize)
+            return texts.record(n_tokens=np.diff(tokens.bounds), ids=packed.cast(pa.binary()))
+
+        return texts.map_texts(text, compute, "n_tokens long, ids binary")
+
+    def score_encoded(self, ids: Column | str) -> Column:
+        """The log-likelihood of the `ids` that `encode` gave."""
+
+        @F.arrow_udf("double")
+        def total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield pa.array(self._log_likelihoods(*self._unpack(batch)))
+
+        # Otherwise the optimizer copies the call into every expression that reads its result.
+        return total.asNondeterministic()(ids)
+
     def warm_up(self, excerpts: pa.LargeStringArray, training: MaskedTraining) -> None:
         """Descend on random batches from a few texts."""
-        contexts, targets, _ = self._windows(_tokens(excerpts))
+        targets, bounds = self._encode(_tokens(excerpts))
+        contexts = self._neighbours(targets, bounds)
         optimizer, chance = Adam(self.network.weights), np.random.default_rng(training.seed)
         for _ in range(training.warm_up_steps if len(targets) else 0):
             batch = chance.integers(len(targets), size=_WARM_UP_BATCH)
             optimizer.step(self.network.gradients(contexts[batch], targets[batch]), _WARM_UP_RATE)
 
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How one pass over a partition changes the weights, in slices."""
+        """How one pass over a lane's encoded texts changes the weights, in slices."""
+        if (head := next(batches, None)) is None:
+            return
         before = self.network.weights
         network = WindowNetwork(Weights(*map(np.copy, before)), self.network.levels)
         optimizer, seen = Adam(network.weights), 0
-        for chunk in (chunk for batch in batches for chunk in texts.chunks(batch["text"])):
-            contexts, targets, _ = self._windows(_tokens(chunk))
+        for chunk in _regrouped(batch["ids"] for batch in chain([head], batches)):
+            targets, bounds = self._unpack(chunk)
+            contexts = self._neighbours(targets, bounds)
             seen += len(targets)
             for batch in _batches(len(targets)):
                 optimizer.step(network.gradients(contexts[batch], targets[batch]), _RATE)
         change = np.concatenate(network.weights, axis=None) - np.concatenate(before, axis=None)
         for first in range(0, len(change) if seen else 0, _SLICE_WEIGHTS):
-            part = change[first : first + _SLICE_WEIGHTS].tobytes()
-            yield pa.record_batch({"first": [first], "tokens": [seen], "change": [part]})
+            part = change[first : first + _SLICE_WEIGHTS]
+            yield _change(head["lane"][0].as_py(), first, seen, part)
+
+    def _log_likelihoods(self, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        contexts, logs = self._neighbours(targets, bounds), np.zeros(len(targets))
+        for batch in _batches(len(targets)):
+            logs[batch] = self.network.log_probabilities(contexts[batch], targets[batch])
+        return texts.segment_sums(logs, bounds)
+
+    def _unpack(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = texts.unpack(encoded.cast(pa.large_binary()))
+        return data.view(self._id_type).astype(np.int32), bounds // self._id_type.itemsize
 
     def _encode(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts' whole tokens and pieces, in order, and their bounds."""
@@ -128,46 +175,82 @@ class MaskedModel:
         ids[ids < 0] = pieces + len(self.vocabulary)
         return ids, texts.bounds_of(lengths)[tokens.bounds]
 
-    def _windows(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each id's neighbours within its text, the ids themselves, and their bounds."""
-        targets, bounds = self._encode(tokens)
+    def _neighbours(self, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each id's neighbours within its text."""
         places = np.arange(len(targets)) + self._reach * (texts.owners(bounds) + 1)
         beyond_edge = np.int32(len(self.vocabulary) + len(self.pieces.values))
         spaced = np.full(len(targets) + self._reach * len(bounds), beyond_edge)
         spaced[places] = targets
         shifts = [shift for shift in range(-self._reach, self._reach + 1) if shift]
-        return np.stack([spaced[places + shift] for shift in shifts], axis=1), targets, bounds
+        return np.stack([spaced[places + shift] for shift in shifts], axis=1)
 
 
 def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
     """Count the corpus, warm up, and train on all of it."""
-    corpus = docs.select(texts.whole_text("text").alias("text"))
-    model = MaskedModel(*_count(corpus, training), training)
-    bounds = training.warm_up_docs, training.excerpt_characters
-    model.warm_up(sample_excerpts(docs, *bounds, training.seed), training)
-    for _ in range(training.epochs):
-        _train_epoch(model, corpus)
-    return model
+    return _train(docs, training)[0]
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `log_likelihood` and the `perplexity` per token."""
-    scores = docs.select("doc_id", model.score("text").alias("score")).select("doc_id", "score.*")
+    scores = docs.select("doc_id", model.score("text").alias("score"))
+    return _with_perplexity(scores.select("doc_id", "score.*"))
+
+
+def score_corpus(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> DataFrame:
+    """`score_documents` under a model of these same documents, which are encoded only once."""
+    model, encoded = _train(docs, training)
+    total = model.score_encoded("ids").alias("log_likelihood")
+    return _with_perplexity(encoded.select("doc_id", "n_tokens", total))
+
+
+def _with_perplexity(scores: DataFrame) -> DataFrame:
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _train_epoch(model: MaskedModel, corpus: DataFrame) -> None:
-    changes = corpus.mapInArrow(model.descend, _CHANGES)
-    changes = changes.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_AT_ONCE))
-    for keys in (["first", "group"], ["first"]):
-        changes = changes.groupBy(keys).applyInArrow(_average, _CHANGES)
+def _train(docs: DataFrame, training: MaskedTraining) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the stored ids of all documents."""
+    corpus = docs.select(texts.whole_text("text").alias("text"))
+    model = MaskedModel(*_count(corpus, training), training)
+    bounds = training.warm_up_docs, training.excerpt_characters
+    model.warm_up(sample_excerpts(docs, *bounds, training.seed), training)
+
+    rounds, lanes = training.schedule(model.corpus_ids)
+    encoded = docs.select("doc_id", model.encode("text").alias("coded")).select("doc_id", "coded.*")
+    encoded = encoded.withColumn("ticket", F.xxhash64(F.lit(training.seed), "doc_id", "ids"))
+    encoded = stage(encoded.withColumn("round", F.pmod("ticket", F.lit(rounds))), "round")
+    lane = F.pmod(F.xxhash64("ticket"), F.lit(lanes)).cast("int").alias("lane")
+    for turn in range(training.epochs * rounds):
+        dealt = encoded.where(F.col("round") == turn % rounds).select(lane, "ticket", "ids")
+        dealt = dealt.repartitionById(lanes, "lane").sortWithinPartitions("ticket")
+        _apply_average(model.network.weights, dealt.mapInArrow(model.descend, _CHANGES), lanes)
+    return model, encoded
+
+
+def _apply_average(weights: Weights, changes: DataFrame, lanes: int) -> None:
+    """Add the average of the lanes' changes to the weights."""
+    while lanes > 1:
+        changes = changes.withColumn("group", F.expr(f"lane DIV {_LANES_AT_ONCE}"))
+        changes = changes.groupBy("first", "group").applyInArrow(_average, _CHANGES)
+        lanes = ceil(lanes / _LANES_AT_ONCE)
     slices = changes.toArrow().sort_by("first")["change"].to_pylist()
     change = np.frombuffer(b"".join(slices), np.float32)
-    for array in model.network.weights if slices else ():
+    for array in weights if slices else ():
         array += change[: array.size].reshape(array.shape)
         change = change[array.size :]
 
 
+def _regrouped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Encoded texts in chunks whose ends don't depend on how they were cut into batches."""
+    held, size = [], 0
+    for encoded in chain.from_iterable(batch.to_pylist() for batch in batches):
+        held.append(encoded)
+        size += len(encoded)
+        if size >= _CHUNK_BYTES:
+            yield pa.array(held, pa.large_binary())
+            held, size = [], 0
+    yield pa.array(held, pa.large_binary())
+
+
 def _tokens(chunk: pa.LargeStringArray) -> texts.Tokens:
     data, bounds = texts.unpack(pc.ascii_lower(chunk))
     return texts.split_runs(data, bounds, _KIND.take(data))
@@ -234,9 +317,15 @@ def _tallies(items: pa.Array, counts: pa.Array | np.ndarray) -> pa.RecordBatch:
 
 
 def _average(changes: pa.Table) -> pa.Table:
-    """One slice's changes from several tasks, weighted by their tokens."""
+    """One slice's changes from a group of lanes, weighted by their tokens, as if of one lane."""
+    changes = changes.sort_by("lane")
     tokens = changes["tokens"].to_numpy()
     parts = (np.frombuffer(change.as_buffer(), np.float32) for change in changes["change"])
     mean = sum(part * count for part, count in zip(parts, tokens, strict=True)) / tokens.sum()
-    change = mean.astype(np.float32).tobytes()
-    return pa.table({"first": changes["first"][:1], "tokens": [tokens.sum()], "change": [change]})
+    group, first = (changes[name][0].as_py() for name in ("group", "first"))
+    return pa.Table.from_batches([_change(group, first, tokens.sum(), mean)])
+
+
+def _change(lane: int, first: int, tokens: int, values: np.ndarray) -> pa.RecordBatch:
+    packed = values.astype(np.float32).tobytes()
+    return pa.RecordBatch.from_pylist([dict(lane=lane, first=first, tokens=tokens, change=packed)])

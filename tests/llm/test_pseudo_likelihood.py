@@ -5,17 +5,23 @@ import re
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kinemill.llm import jobs
-from kinemill.llm.pseudo_likelihood import MaskedTraining, score_documents, train_masked_model
+from kinemill.llm import jobs, pseudo_likelihood
+from kinemill.llm.pseudo_likelihood import (
+    MaskedTraining,
+    score_corpus,
+    score_documents,
+    train_masked_model,
+)
 from kinemill.llm.window_network import Weights, WindowNetwork
 from kinemill.llm.word_pieces import WordPieces
 from tests.comparing import records
-from tests.llm.made_up import odd_documents, rows_of, table
+from tests.llm.made_up import odd_documents, prose, rows_of, table
 
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+")
 BRIEF = MaskedTraining(vocabulary_size=40, warm_up_steps=10, epochs=0)
@@ -40,6 +46,23 @@ def perplexities(spark, model, texts):
     return np.array([row["perplexity"] for row in records(scores)])
 
 
+def by_plain_loops(network, ids):
+    """The sum of each id's log-probability, one id and one softmax at a time."""
+    weights, total = network.weights, 0.0
+    padded = [len(weights.embeddings) - 1] * 2 + ids + [len(weights.embeddings) - 1] * 2
+    for at, target in enumerate(ids):
+        neighbours = padded[at : at + 2] + padded[at + 3 : at + 5]
+        inputs = np.concatenate([weights.embeddings[other] for other in neighbours])
+        hidden = np.maximum(weights.hidden @ inputs + weights.hidden_bias, 0)
+        logits, parent = iter(weights.output @ hidden + weights.output_bias), range(padded[0])
+        for bounds in network.levels:
+            odds = {range(*ends): exp(next(logits)) for ends in pairwise(bounds)}
+            siblings = sum(value for node, value in odds.items() if node.start in parent)
+            parent = next(node for node in odds if target in node)
+            total += log(odds[parent] / siblings)
+    return total
+
+
 def test_probabilities_of_all_tokens_sum_to_one(network):
     logs = network.log_probabilities(np.tile([3, 100, 0, 57], (100, 1)), np.arange(100)[::-1])
     assert np.exp(logs).sum() == pytest.approx(1)
@@ -74,12 +97,10 @@ def test_a_score_sums_each_token_given_both_sides_of_its_own_text(spark):
     docs = table(spark, "documents", rows_of(texts)).coalesce(1)
     model = train_masked_model(docs, replace(BRIEF, vocabulary_size=4))
     assert model.vocabulary.to_pylist() == [b"a", b"b", b"c", b","]
-    zz, edge = 4 + model.pieces.values.index(b"zz "), 4 + len(model.pieces.values)
+    zz = 4 + model.pieces.values.index(b"zz ")
 
     def masked_in_turn(ids):
-        padded = [edge, edge, *ids, edge, edge]
-        windows = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(ids))]
-        return model.network.log_probabilities(np.array(windows), np.array(ids)).sum()
+        return by_plain_loops(model.network, ids)
 
     expected = [masked_in_turn(ids) for ids in ([1, 0, 2, 3, 0, zz, 1], [0], [2, 1])]
     found = [row["log_likelihood"] for row in records(score_documents(docs, model))]
@@ -91,6 +112,37 @@ def test_a_score_sums_each_token_given_both_sides_of_its_own_text(spark):
     assert unseen["log_likelihood"] == pytest.approx(masked_in_turn(ids), rel=1e-5)
 
 
+def test_partitions_change_no_score_and_every_token_is_trained_on(spark, configure, monkeypatch):
+    rows = rows_of([prose(200, seed) for seed in range(300)])
+    docs = table(spark, "documents", rows)
+    training, trained_on = MaskedTraining(warm_up_steps=10, lane_ids=9_000), []
+    apply_average = pseudo_likelihood._apply_average
+
+    def counted(weights, changes, lanes):
+        trained_on.append([row.tokens for row in changes.cache().where("first = 0").collect()])
+        apply_average(weights, changes, lanes)
+        changes.unpersist()
+
+    def scores(partitions):
+        found = records(score_corpus(docs.repartition(partitions), training))
+        return {row["doc_id"]: row["log_likelihood"] for row in found}
+
+    with_two = scores(2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(pseudo_likelihood, "_LANES_AT_ONCE", 2)
+    monkeypatch.setattr(pseudo_likelihood, "_apply_average", counted)
+    assert scores(16) == pytest.approx(with_two, rel=1e-4)
+    assert np.shape(trained_on) == (3, 3) and np.sum(trained_on) == 200 * 300
+
+
+def test_scoring_the_stored_ids_equals_scoring_the_texts(spark):
+    docs = table(spark, "documents", rows_of([counting(seed) for seed in range(20)] + ["rare"]))
+    training = replace(BRIEF, epochs=1)
+    expected = records(score_documents(docs, train_masked_model(docs, training)).orderBy("doc_id"))
+    found = records(score_corpus(docs, training).orderBy("doc_id"))
+    assert found == [pytest.approx(row, rel=1e-5) for row in expected]
+
+
 def test_words_outside_the_vocabulary_are_judged_by_spelling_and_neighbours(spark):
     # The sentence, its misspelling and its wrong word order are made up for the test.
     fluent = "the baker kneads the dough and the farmer ploughs the field"
