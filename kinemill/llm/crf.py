@@ -1,11 +1,14 @@
 """Forward-backward for linear-chain conditional random fields, over many sequences at once.
 
 The sequences are joined into one chain that forgets its label wherever a new one starts. The chain
-is cut into blocks of equal length, which advance side by side. A first pass reduces each block to
-the matrix that carries a message across it, and those give every block its exact incoming messages.
-One long text therefore takes no more array steps than many short ones.
+is cut into blocks of equal length, which advance side by side, each from a guess of its incoming
+message. A block is run again whenever the one before it hands on something else than it started
+from, until it is back on its earlier course. Chains soon forget where they began, so that mostly
+takes a few steps. One long text therefore needs no more array steps than many short ones, and the
+work per position grows only with the square of the number of labels.
 """
 
+from collections.abc import Callable, Iterator
 from math import isqrt
 from typing import NamedTuple
 
@@ -13,6 +16,8 @@ import numpy as np
 
 # No label's potential falls below this share of the best one's, so products can't all vanish.
 _FLOOR = 1e-12
+# Messages that differ by no more than so many rounding errors are the same.
+_ROUNDING_ERRORS = 32
 
 
 class Messages(NamedTuple):
@@ -36,37 +41,40 @@ def forward_backward(emissions: np.ndarray, moves: np.ndarray, starts: np.ndarra
 
     `starts` are the positions at which a sequence begins.
     """
-    labels, count = emissions.shape
-    length = isqrt(count // 4) + 1
-    blocks = count // length + 1
-    padded = np.ones((labels, blocks * length), emissions.dtype)
-    padded[:, :count] = emissions
-    emit = np.ascontiguousarray(padded.reshape(labels, blocks, length).transpose(2, 0, 1))
-    is_start = np.zeros(blocks * length, bool)
+    count = emissions.shape[1]
+    ((_, messages),) = in_stretches(lambda _: emissions, count, moves, starts, max(count, 1))
+    return messages
+
+
+def in_stretches(
+    emissions_at: Callable[[slice], np.ndarray],
+    count: int,
+    moves: np.ndarray,
+    starts: np.ndarray,
+    length: int,
+) -> Iterator[tuple[slice, Messages]]:
+    """`forward_backward` over `count` positions, of which only `length` are in memory at a time.
+
+    The emissions of all stretches but the first are asked for twice.
+    """
+    stretches = [slice(at, min(at + length, count)) for at in range(0, max(count, 1), length)]
+    is_start = np.zeros(count + 1, bool)
     is_start[starts] = is_start[[0, count]] = True
-    restarts = [np.flatnonzero(step) for step in is_start.reshape(blocks, length).T]
-
-    def carry(message: np.ndarray, matrix: np.ndarray, step: int) -> np.ndarray:
-        moved = matrix @ message
-        moved[..., restarts[step]] = message[..., restarts[step]].sum(axis=-2, keepdims=True)
-        return moved
-
-    across = np.repeat(np.eye(labels, dtype=emit.dtype)[:, :, None], blocks, axis=2)
-    for step in range(length):
-        across = carry(across, moves.T, step) * emit[step]
-        across /= across.sum(axis=(0, 1))
-    entering, leaving = np.ones((2, labels, blocks), emit.dtype)
-    for block in range(1, blocks):
-        entering[:, block] = _normalized(entering[:, block - 1] @ across[:, :, block - 1])
-        leaving[:, -block - 1] = _normalized(across[:, :, -block] @ leaving[:, -block])
-
-    forward, backward = np.empty_like(emit), np.empty_like(emit)
-    for step, mirrored in enumerate(reversed(range(length))):
-        entering = forward[step] = _normalized(carry(entering, moves.T, step) * emit[step])
-        backward[mirrored] = leaving
-        leaving = _normalized(carry(leaving * emit[mirrored], moves, mirrored))
-    flat = (side.transpose(1, 2, 0).reshape(labels, -1) for side in (forward, backward))
-    return Messages(*(side[:, :count] for side in flat))
+
+    def sweep_back(emissions: np.ndarray, stretch: slice, first: np.ndarray) -> np.ndarray:
+        ends = is_start[stretch.start : stretch.stop + 1]
+        return _sweep(emissions[:, ::-1], moves, ends[::-1], first)[:, ::-1]
+
+    entering = np.ones(len(moves), moves.dtype)
+    leaving = [entering]
+    for stretch in reversed(stretches[1:]):
+        leaving.append(sweep_back(emissions_at(stretch), stretch, leaving[-1])[:, 0].copy())
+    for stretch in stretches:
+        emissions = emissions_at(stretch)
+        before = _sweep(emissions, moves.T, is_start[stretch.start : stretch.stop + 1], entering)
+        after = sweep_back(emissions, stretch, leaving.pop())
+        entering = before[:, -1].copy()
+        yield stretch, Messages(before[:, :-1] * emissions, after[:, 1:])
 
 
 def expected_moves(
@@ -79,5 +87,45 @@ def expected_moves(
     return moves * ((before / (before * (moves @ after)).sum(axis=0)) @ after.T)
 
 
+def _sweep(
+    emissions: np.ndarray, matrix: np.ndarray, forgets: np.ndarray, first: np.ndarray
+) -> np.ndarray:
+    """The message that reaches each position, and the one after the last.
+
+    It is `first` at the first position, and all ones wherever the chain `forgets`.
+    """
+    labels, count = emissions.shape
+    length = isqrt(count // 16) + 1
+    blocks = count // length + 1
+    padded = np.pad(emissions, [(0, 0), (0, blocks * length - count)], constant_values=1)
+    emit = np.ascontiguousarray(padded.reshape(labels, blocks, length).transpose(2, 0, 1))
+    forgets = np.pad(forgets, (0, blocks * length - len(forgets))).reshape(blocks, length).T
+    tolerance = _ROUNDING_ERRORS * np.finfo(emit.dtype).eps
+
+    def differ(new: np.ndarray, old: np.ndarray) -> np.ndarray:
+        return (abs(new - old) > tolerance * new).any(axis=0)
+
+    reaching = np.zeros_like(emit)
+    running, message = np.arange(blocks), np.ones((labels, blocks), emit.dtype)
+    message[:, 0] = first
+    while len(running):
+        is_first_pass = len(running) == blocks
+        for step in range(length):
+            some = slice(None) if is_first_pass else running
+            message[:, forgets[step, some]] = 1
+            if not is_first_pass:
+                # A block that is back on its earlier course needs no further step.
+                is_off = differ(message, reaching[step][:, running])
+                some = running = running[is_off]
+                message = message[:, is_off]
+                if not len(running):
+                    break
+            reaching[step][:, some] = message
+            message = matrix @ _normalized(message * emit[step][:, some])
+        has_next = running + 1 < blocks
+        running, message = running[has_next] + 1, message[:, has_next]
+    return reaching.transpose(1, 2, 0).reshape(labels, -1)[:, : count + 1]
+
+
 def _normalized(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=0)

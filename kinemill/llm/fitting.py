@@ -1,6 +1,6 @@
 """What the small trained models share: a bounded sample to start from, and their optimizer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ class Adam:
         self._state = [(array, np.zeros_like(array), np.zeros_like(array)) for array in parameters]
         self._steps = 0
 
-    def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
+    def step(self, gradients: Iterable[np.ndarray], rate: float) -> None:
         """Move the parameters, in place, against their gradients."""
         self._steps += 1
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)

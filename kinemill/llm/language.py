@@ -9,13 +9,15 @@ with the highest mean, and that mean, the expected share of its words, is the sc
 Documents have `doc_id` and `text`, and `lang` to learn from. Odd input has these results:
 
 - A text that is null or has no letter is `und`, with score 0. So is every text if nothing could
-  be learned. Long texts are labelled whole. Ties go to the language that sorts first.
-- Every labelled language is learned, however many there are. Rows with a null `lang` teach nothing.
-  Repeated rows get equal results.
+  be learned, and the filter then raises an error instead of dropping all texts with letters.
+- Long texts are labelled whole, in bounded memory. Ties go to the language that sorts first.
+- Every labelled language is learned, and more than `max_languages` are an error. Rows with a null
+  `lang` teach nothing. Repeated rows get equal results.
 - No documents give no rows, and other columns never interfere, whatever their names.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
@@ -27,8 +29,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinemill.errors import NotEnoughDataError
 from kinemill.llm import characters, crf, texts
-from kinemill.llm.fitting import Adam, excerpt, may_be_drawn, sum_by_index
+from kinemill.llm.fitting import Adam, excerpt, may_be_drawn
 from kinemill.llm.tables import put_back, set_aside
 
 UNDETERMINED = "und"
@@ -38,6 +41,8 @@ _LONGEST_AFFIX = 4
 _LEXICON_WORDS = 500
 _FEATURE_BITS = 17
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# So many words times languages are labelled at a time.
+_CELLS_AT_ONCE = 2**21
 
 _SEQUENCES_PER_STEP = 96
 # With many languages a step takes more sequences, so that each is still seen often enough.
@@ -54,6 +59,7 @@ class LanguageTraining:
 
     The sample has an excerpt from each of at most `docs_per_language` documents of every language.
     If that would exceed `total_docs`, the languages share these equally, and each has at least one.
+    The model takes half a megabyte per language, which `max_languages` bounds.
     """
 
     docs_per_language: int = 500
@@ -61,6 +67,7 @@ class LanguageTraining:
     total_docs: int = 32_000
     steps: int = 120
     seed: int = 42
+    max_languages: int = 256
 
 
 class LanguageModel:
@@ -74,7 +81,7 @@ class LanguageModel:
         self._listed_in = np.zeros((len(self._lexicon) + 1, len(lexicons)), np.float32)
         for column, words in zip(self._listed_in.T, lexicons.values(), strict=True):
             column[:-1] = pc.is_in(self._lexicon, pa.array(words, pa.large_binary()))
-        self._spelling = np.zeros((2**_FEATURE_BITS, len(lexicons)), np.float32)
+        self._spelling = np.zeros((len(lexicons), 2**_FEATURE_BITS), np.float32)
         self._listing = np.zeros((len(lexicons), len(lexicons)), np.float32)
         self.transitions = np.zeros_like(self._listing)
 
@@ -84,7 +91,7 @@ class LanguageModel:
         classes = characters.character_classes()
         examples = _words_by_language(_sample(docs, training), classes)
         model = cls({lang: _commonest_words(some) for lang, some in examples.items()}, classes)
-        optimizer = Adam([model._spelling, model._listing, model.transitions])
+        optimizer = Adam([*model._spelling, model._listing, model.transitions])
         chance = np.random.default_rng(training.seed)
         for _ in range(training.steps if examples else 0):
             batch = _splice(list(examples.values()), chance)
@@ -96,8 +103,10 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages])
 
         def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
-            words, marginals = self._label(chunk)
-            sums = texts.segment_sums(marginals.T.astype(float), words.bounds)
+            words, sums = _words(chunk, self._classes), np.zeros((len(chunk), len(self.languages)))
+            for some, marginals in self._label(words):
+                bounds = words.bounds.clip(some.start, some.stop) - some.start
+                sums += texts.segment_sums(marginals.T.astype(float), bounds)
             shares = np.pad(sums / np.maximum(np.diff(words.bounds), 1)[:, None], [(0, 0), (1, 0)])
             # The digits beyond these depend on which texts share the chunk.
             shares = shares.round(4)
@@ -110,8 +119,10 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages])
 
         def compute(chunk: pa.LargeStringArray) -> pa.ListArray:
-            words, marginals = self._label(chunk)
-            labels = np.pad(marginals, [(1, 0), (0, 0)]).argmax(axis=0)
+            words = _words(chunk, self._classes)
+            labels = np.zeros(len(words.values), int)
+            for some, marginals in self._label(words):
+                labels[some] = marginals.argmax(axis=0) + 1
             cuts = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.bounds)
             text_starts = texts.bounds_of(pc.utf8_length(chunk).to_numpy())
             starts = words.starts - text_starts[texts.owners(words.bounds)]
@@ -122,15 +133,21 @@ class LanguageModel:
 
         return texts.map_texts(text, compute, "array<struct<lang: string, start: long, end: long>>")
 
-    def _label(self, chunk: pa.LargeStringArray) -> tuple[texts.Tokens, np.ndarray]:
-        """The words of some texts, and the probability of each language for each."""
-        words = _words(chunk, self._classes)
-        if not self.languages:
-            return words, np.zeros((0, len(words.values)))
-        different, index = texts.distinct(words.values)
-        emissions = crf.potentials(self._scores(*self._features(different))).take(index, axis=1)
-        messages = crf.forward_backward(emissions, np.exp(self.transitions), words.bounds)
-        return words, messages.marginals()
+    def word_scores(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """How well each language fits each lower-case word on its own, as a log-potential."""
+        return self._scores(*self._features(words))
+
+    def _label(self, words: texts.Tokens) -> Iterator[tuple[slice, np.ndarray]]:
+        """Stretches of the words, with the probability of each language for each word."""
+
+        def emissions_at(some: slice) -> np.ndarray:
+            different, index = texts.distinct(words.values[some])
+            return crf.potentials(self.word_scores(different)).take(index, axis=1)
+
+        if self.languages:
+            moves, length = np.exp(self.transitions), _CELLS_AT_ONCE // len(self.languages)
+            found = crf.in_stretches(emissions_at, len(words.values), moves, words.bounds, length)
+            yield from ((some, messages.marginals()) for some, messages in found)
 
     def _features(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs of word and hashed spelling feature, and each word's place in the lexicons."""
@@ -138,29 +155,34 @@ class LanguageModel:
         return *_spelling_features(words), self._listed_in[entries]
 
     def _scores(self, word: np.ndarray, feature: np.ndarray, listed: np.ndarray) -> np.ndarray:
-        by_spelling = sum_by_index(word, self._spelling.take(feature, axis=0), len(listed))
-        return np.ascontiguousarray((by_spelling + listed @ self._listing).T)
-
-    def _gradients(self, words: pa.Array, labels: np.ndarray, starts: np.ndarray) -> list:
-        """Expected less observed feature counts, per word, for the three sets of weights."""
+        scores = self._listing.T @ listed.T
+        for row, weights in zip(scores, self._spelling, strict=True):
+            row += np.bincount(word, weights.take(feature), len(listed))
+        return scores
+
+    def _gradients(
+        self, words: pa.Array, labels: np.ndarray, starts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Expected less observed feature counts, per word, for one set of weights at a time."""
         word, feature, listed = self._features(words)
         emissions = crf.potentials(self._scores(word, feature, listed))
         moves = np.exp(self.transitions)
         messages = crf.forward_backward(emissions, moves, starts)
         truth = np.eye(len(self.languages), dtype=np.float32)[labels]
-        errors = (messages.marginals().T - truth) / len(labels)
+        errors = (messages.marginals() - truth.T) / len(labels)
+        for row, weights in zip(errors, self._spelling, strict=True):
+            counts = np.bincount(feature, row.take(word), len(weights))
+            yield counts.astype(np.float32) + _WEIGHT_DECAY * weights
+        yield listed.T @ errors.T
         later = np.setdiff1d(np.arange(len(labels)), starts)
         expected = crf.expected_moves(messages, emissions, moves, starts)
-        by_spelling = sum_by_index(feature, errors[word], len(self._spelling))
-        return [
-            by_spelling + _WEIGHT_DECAY * self._spelling,
-            listed.T @ errors,
-            (expected - truth[later - 1].T @ truth[later]) / len(labels),
-        ]
+        yield (expected - truth[later - 1].T @ truth[later]) / len(labels)
 
 
 def filter_by_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents in which one language has at least `min_score` of the words."""
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise NotEnoughDataError("No text is labelled with a language, so all would be dropped")
     rows = docs.select(*set_aside(docs), model.identify("text").alias("found"))
     is_known = F.col("found.lang") != UNDETERMINED
     return rows.where(is_known & (F.col("found.score") >= min_score)).select(put_back(docs))
@@ -169,7 +191,9 @@ def filter_by_language(docs: DataFrame, model: LanguageModel, min_score: float =
 def _sample(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     ticket = F.xxhash64(F.lit(training.seed), "doc_id")
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().toArrow()
+    sizes = labelled.groupBy("lang").count().limit(training.max_languages + 1).toArrow()
+    if len(sizes) > training.max_languages:
+        raise ValueError(f"The labels name over {training.max_languages} languages (max_languages)")
     wanted = min(training.docs_per_language, max(training.total_docs // max(len(sizes), 1), 1))
     drawn = (
         labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
