@@ -6,12 +6,14 @@ to the accumulators from the largest magnitude down, for a block of queries at o
 
 What a vector can still gain or lose is at most the length of its unprocessed part times that of
 the query (Cauchy-Schwarz). A query stops as soon as this proves that only a few vectors can be
-among its best. Those possible members are then scored exactly.
+among its best, or reach a floor that it brings from other shards. Those possible members are then
+scored exactly.
 """
 
 from collections.abc import Iterator
+from io import BytesIO
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -43,38 +45,48 @@ class Matches(NamedTuple):
 class ImpactIndex:
     """The index of one shard of vectors."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._lengths = np.linalg.norm(vectors, axis=1)
-        dimensions, rows = vectors.T.nonzero()
-        values = vectors[rows, dimensions]
-        dropped = np.maximum(np.frexp(values)[1] - _IMPACT_BITS, 0)
-        magnitudes = abs(values) >> dropped << dropped
-        order = np.lexsort((values > 0, -magnitudes))
-        dimensions, rows, magnitudes = dimensions[order], rows[order], magnitudes[order]
-        impacts = np.sign(values[order]) * magnitudes
-
-        left = vectors.copy()
-        self.tiers = [Tier([], self._lengths)]
-        for tier in _runs(magnitudes):
-            dimension, impact, row = dimensions[tier], impacts[tier], rows[tier]
-            left[row, dimension] -= impact
-            parts = _runs(dimension, impact)
-            segments = [(dimension[at.start], int(impact[at.start]), row[at]) for at in parts]
-            self.tiers.append(Tier(segments, np.linalg.norm(left, axis=1)))
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Matches]:
-        """Each query's `k` best rows but those with its own id, ties going to the smaller id."""
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, **postings: np.ndarray) -> None:
+        self._ids, self._vectors = ids.astype(np.int64), vectors.astype(np.int64)
+        self._postings = postings = postings or _by_impact(self._vectors)
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        self.width = vectors.shape[1]
+        rows = np.split(postings["rows"].astype(np.intp), postings["starts"][1:])
+        segments = list(zip(postings["dimensions"].tolist(), postings["impacts"].tolist(), rows))
+        tiers = zip(_runs(abs(postings["impacts"])), postings["lengths_left"], strict=True)
+        self.tiers = [Tier([], self._lengths), *(Tier(segments[at], left) for at, left in tiers)]
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Self:
+        """The index that `to_bytes` stored."""
+        return cls(**np.load(BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The vectors and their sorted postings, each array in the narrowest type that holds it."""
+        arrays = {"ids": self._ids, "vectors": self._vectors} | self._postings
+        np.savez(stored := BytesIO(), **{name: _narrowed(array) for name, array in arrays.items()})
+        return stored.getvalue()
+
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> Iterator[Matches]:
+        """Each query's `k` best rows but those with its own id, ties going to the smaller id.
+
+        Rows that score below a query's floor may be left out.
+        """
+        floors = np.full(len(queries), np.iinfo(np.int64).min) if floors is None else floors
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             block = slice(first, first + _QUERIES_AT_ONCE)
-            yield from self._search_block(query_ids[block], queries[block], k)
+            yield from self._search_block(query_ids[block], queries[block], k, floors[block])
 
-    def _search_block(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[Matches]:
+    def _search_block(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[Matches]:
         lengths = np.linalg.norm(queries, axis=1)
         is_own = self._ids[:, None] == ids
         kind = _accumulator_type(np.outer(self._lengths, lengths).max(where=~is_own, initial=0))
         weights = np.ascontiguousarray(queries.T).astype(kind)
         scores = np.zeros(is_own.shape, kind)
+        floors = floors.clip(np.iinfo(kind).min, np.iinfo(kind).max).astype(kind)
         few, postings = max(2 * k, _RESCORED_SHARE * len(scores)), 0
         for tier in self.tiers:
             for dimension, impact, rows in tier.segments:
@@ -84,12 +96,12 @@ class ImpactIndex:
             is_last = tier is self.tiers[-1]
             if not is_last and tier.lengths_left.sum() > _HOPELESS_SHARE * self._lengths.sum():
                 continue
-            possible = _possible_members(scores, tier.lengths_left, lengths, is_own, k)
+            possible = _possible_members(scores, tier.lengths_left, lengths, is_own, k, floors)
             done = is_last | (np.count_nonzero(possible, axis=0) <= few)
             if not done.any():
                 continue
             yield self._rescore(ids[done], queries[done], possible[:, done], k, postings)
-            ids, queries, lengths = ids[~done], queries[~done], lengths[~done]
+            ids, queries, lengths, floors = (a[~done] for a in (ids, queries, lengths, floors))
             scores, weights, is_own = (a.compress(~done, axis=1) for a in (scores, weights, is_own))
             if not len(ids):
                 return
@@ -108,10 +120,46 @@ class ImpactIndex:
         return Matches(ids[query[best]], vec_ids[best], scores[best], np.full(best.sum(), postings))
 
 
+def _by_impact(vectors: np.ndarray) -> dict[str, np.ndarray]:
+    """The postings' `rows` by descending impact, their segments, and what each tier leaves."""
+    dimensions, rows = vectors.T.nonzero()
+    values = vectors[rows, dimensions]
+    dropped = np.maximum(np.frexp(values)[1] - _IMPACT_BITS, 0)
+    magnitudes = abs(values) >> dropped << dropped
+    order = np.lexsort((values > 0, -magnitudes))
+    dimensions, rows, magnitudes = dimensions[order], rows[order], magnitudes[order]
+    impacts = np.sign(values[order]) * magnitudes
+
+    left, lengths_left = vectors.copy(), []
+    for tier in _runs(magnitudes):
+        left[rows[tier], dimensions[tier]] -= impacts[tier]
+        lengths_left.append(np.linalg.norm(left, axis=1))
+    starts = np.array([segment.start for segment in _runs(dimensions, impacts)], np.int64)
+    return {
+        "rows": rows,
+        "starts": starts,
+        "dimensions": dimensions[starts],
+        "impacts": impacts[starts],
+        "lengths_left": np.array(lengths_left, np.float32),
+    }
+
+
+def _narrowed(array: np.ndarray) -> np.ndarray:
+    if array.dtype.kind != "i":
+        return array
+    largest = max(int(array.max(initial=0)), -int(array.min(initial=0)))
+    return array.astype(np.min_scalar_type(max(-largest - 1, np.iinfo(np.int64).min)))
+
+
 def _possible_members(
-    scores: np.ndarray, left: np.ndarray, lengths: np.ndarray, is_own: np.ndarray, k: int
+    scores: np.ndarray,
+    left: np.ndarray,
+    lengths: np.ndarray,
+    is_own: np.ndarray,
+    k: int,
+    floors: np.ndarray,
 ) -> np.ndarray:
-    """Which rows can still reach a score that `k` others are already sure of."""
+    """Which rows can still reach the floor, and a score that `k` others are already sure of."""
     if len(scores) < k:
         return ~is_own
     # The margins cover the rounding of the lengths and the truncation of their product.
@@ -123,7 +171,8 @@ def _possible_members(
     # The best of each group are different rows, so their k-th best is at most that of all rows.
     groups = min(len(sure), 8 * k)
     leaders = sure[: len(sure) // groups * groups].reshape(-1, groups, len(lengths)).max(axis=0)
-    return (scores + slack >= np.partition(leaders, -k, axis=0)[-k]) & ~is_own
+    needed = np.maximum(np.partition(leaders, -k, axis=0)[-k], floors)
+    return (scores + slack >= needed) & ~is_own
 
 
 def _accumulator_type(largest_score: float) -> type:

@@ -1,8 +1,10 @@
 """Exact top-k search by inner product, over shards that each have an impact-ordered index.
 
-The vectors are dealt into shards and the queries into lanes, both by id, so a crowd of equal
-vectors is spread like any others. A task searches one shard for one lane, and Spark merges the
-shards' best. Nothing is broadcast or collected, however many queries there are.
+The vectors are dealt into shards in turn, so a crowd of equal ones is spread like any others, and
+each shard's index is built and stored once. The queries pass over the stored indexes in lanes of a
+bounded size, which are broadcast. A lane visits the shards in waves that grow eightfold, and takes
+each query's k-th best so far into the next. Only what beats that leaves a task, about seven times
+k rows a query and wave, so the shuffle doesn't grow with queries times shards.
 
 Both sides have `vec_id` and an integer `vector`. Odd input has these results:
 
@@ -14,6 +16,9 @@ Both sides have `vec_id` and an integer `vector`. Odd input has these results:
 - No vectors or no queries give no rows, and other columns never interfere, whatever their names.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -23,8 +28,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinemill.llm.impact_index import ImpactIndex
+from kinemill.session import concurrently
+from kinemill.sources.storage import scratch_folder, stage
+from kinemill.sources.tables import small_table
 
-_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_MATCHES = "query_id long, vec_id long, score long"
+_RANKED = "query_id long, rank int, vec_id long, score long"
+_LANE_BYTES = 2**24
+_LANES_AT_ONCE = 4
 
 
 def quantize(embedding: Column | str, scale: float) -> Column:
@@ -37,40 +48,79 @@ def top_k(
     vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 8192, lane_rows: int = 4096
 ) -> DataFrame:
     """Each query's `k` best vectors, as `query_id`, `rank` from 1, `vec_id` and `score`."""
+    return search_index(stage(build_index(vectors, shard_rows), "wave"), queries, k, lane_rows)
+
+
+def build_index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
+    """One row per shard, with its `index` and `wave`. Store it partitioned by the latter."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if some := list(batches):
+            index = ImpactIndex(*_matrix(pa.Table.from_batches(some)))
+            yield pa.record_batch({"index": [index.to_bytes()]})
+
     shards = max(ceil(vectors.count() / shard_rows), 1)
-    lanes = max(ceil(queries.count() / lane_rows), 1)
-    vectors, queries = (side.select("vec_id", "vector").dropna() for side in (vectors, queries))
-    queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-
-    def dealt(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(shard: pa.Table, lane: pa.Table) -> pa.Table:
-        if not (shard.num_rows and lane.num_rows):
-            return _MATCHES.empty_table()
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, lane))
-        found = ImpactIndex(*_matrix(shard, width)).search(*_matrix(lane, width), k)
-        batches = [pa.record_batch([m.query_id, m.vec_id, m.score], _MATCHES) for m in found]
-        return pa.Table.from_batches(batches, _MATCHES)
-
-    vectors = vectors.select("*", dealt(shards).alias("shard"), every(lanes).alias("lane"))
-    queries = queries.select("*", every(shards).alias("shard"), dealt(lanes).alias("lane"))
-    # Both sides may come from one table, and a cogroup needs to tell their columns apart.
-    queries = queries.toDF(*queries.columns)
-    cells = vectors.groupBy("shard", "lane").cogroup(queries.groupBy("shard", "lane"))
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        cells.applyInArrow(search, "query_id long, vec_id long, score long")
-        .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
-
-
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    dealt = vectors.select("vec_id", "vector").dropna().repartition(shards)
+    octal_digits = F.length(F.conv(F.spark_partition_id(), 10, 8))
+    return dealt.mapInArrow(build, "index binary").withColumn("wave", octal_digits - 1)
+
+
+def search_index(index: DataFrame, queries: DataFrame, k: int, lane_rows: int = 4096) -> DataFrame:
+    """`top_k` over a stored result of `build_index`."""
+    spark, folder = index.sparkSession, scratch_folder(index.sparkSession)
+    queries = queries.select("vec_id", "vector").dropna().groupBy("vec_id")
+    queries = stage(queries.agg(F.max("vector").alias("vector")))
+    count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    (last_wave,) = index.agg(F.max("wave")).first()
+    if not count or last_wave is None:
+        return small_table(spark, [], _RANKED)
+    lanes = ceil(max(count / lane_rows, 8 * count * width / _LANE_BYTES))
+    # The ids are all different, so their hashes fill the lanes evenly.
+    queries = queries.withColumn("lane", F.pmod(F.xxhash64("vec_id"), F.lit(lanes)))
+    queries = stage(queries.repartition("lane"), "lane") if lanes > 1 else queries
+
+    def search_lane(lane: int) -> None:
+        ids, matrix = _matrix(queries.where(F.col("lane") == lane).toArrow().sort_by("vec_id"))
+        best = small_table(spark, [], _RANKED)
+        for wave in range(last_wave + 1):
+            best = _improved(best, index.where(F.col("wave") == wave), ids, matrix, k)
+            best = stage(best) if wave < last_wave else best
+        best.write.parquet(f"{folder}/lane={lane}")
+
+    for some in batched(range(lanes), _LANES_AT_ONCE):
+        concurrently(spark, *(partial(search_lane, lane) for lane in some))
+    return spark.read.schema(_RANKED).parquet(folder).drop("lane")
+
+
+def _improved(
+    best: DataFrame, shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int
+) -> DataFrame:
+    """The `best` matches of a lane, whose `ids` ascend, after it has searched further shards."""
+    last = best.where(F.col("rank") == k).toArrow()
+    floors, holders = np.full((2, len(ids)), np.iinfo(np.int64).min)
+    filled = np.searchsorted(ids, last["query_id"])
+    floors[filled], holders[filled] = last["score"], last["vec_id"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stored in (stored for batch in batches for stored in batch["index"]):
+            index = ImpactIndex.from_bytes(stored.as_py())
+            fitted = queries[:, : index.width]
+            fitted = np.pad(fitted, [(0, 0), (0, index.width - fitted.shape[1])])
+            for found in index.search(ids, fitted, k, floors):
+                own = np.searchsorted(ids, found.query_id)
+                wins_tie = (found.score == floors[own]) & (found.vec_id < holders[own])
+                matches = pa.record_batch(list(found[:3]), found._fields[:3])
+                yield matches.filter((found.score > floors[own]) | wins_tie)
+
+    found = shards.select("index").mapInArrow(search, _MATCHES).unionByName(best.drop("rank"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids, and the vectors padded to one width."""
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+    is_given = np.arange(lengths.max(initial=0)) < lengths[:, None]
+    matrix = np.zeros(is_given.shape, np.int64)
+    matrix[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
     return rows["vec_id"].to_numpy().astype(np.int64), matrix

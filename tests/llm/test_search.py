@@ -7,6 +7,7 @@ import pytest
 
 from kinemill.llm import jobs, jobs_sql, search
 from kinemill.llm.impact_index import ImpactIndex
+from kinemill.sources.storage import stage
 from kinemill.sources.tables import small_table
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import write_tables
@@ -70,6 +71,38 @@ def test_many_shards_and_lanes_change_nothing(spark):
     assert_same_rows(found, by_all_pairs(rows, rows[:40], 7))
 
 
+def test_a_stored_index_answers_alike_and_a_floor_ends_the_search_sooner():
+    vectors = np.random.default_rng(0).normal(0, 40, (3_000, 32)).astype(np.int64).clip(-128, 127)
+    ids = np.append(np.arange(2_999), np.iinfo(np.int64).min)
+    index = ImpactIndex(ids, vectors)
+    stored = ImpactIndex.from_bytes(index.to_bytes())
+    plain, again = (np.hstack(list(i.search(ids[:9], vectors[:9], 5))) for i in (index, stored))
+    assert (plain == again).all()
+
+    floors = np.array([plain[2, plain[0] == query].max() for query in range(9)])
+    floored = np.hstack(list(stored.search(ids[:9], vectors[:9], 5, floors)))
+    assert [floored[2, floored[0] == query].max() for query in range(9)] == floors.tolist()
+    assert floored[3].mean() < plain[3].mean()
+
+
+def test_later_waves_send_few_matches_however_many_shards_they_have(spark, monkeypatch):
+    vectors = np.random.default_rng(0).integers(-50, 50, (2_560, 8))
+    vectors[::3] = 0
+    table = small_table(spark, list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+    index, sent = stage(search.build_index(table, shard_rows=40), "wave"), []
+    map_in_arrow = type(index).mapInArrow
+
+    def counted(*arguments):
+        sent.append((matches := stage(map_in_arrow(*arguments))).count())
+        return matches
+
+    monkeypatch.setattr(type(index), "mapInArrow", counted)
+    found = search.search_index(index, table.where("vec_id < 30"), 5)
+    rows = list(enumerate(vectors.tolist()))
+    assert_same_rows(found, by_all_pairs(rows, rows[:30], 5))
+    assert sent[0] == 8 * 30 * 5 and sent[1] < 1.5 * sent[0]
+
+
 def test_odd_vectors(spark, tmp_path):
     usable = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (-20, []), (3, [1.0]), (4, [0.25, 1.0, 9.0])]
     usable += [(5, [1.0]), (5, [1.0])]
