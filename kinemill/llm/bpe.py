@@ -66,6 +66,18 @@ class BytePairCodec:
 
         return texts.map_texts(text, compute, "ids array<int>, decoded binary")
 
+    def checked_ids(self, text: Column | str) -> Column:
+        """A text's `ids`, and whether it `round_trips`. Repeats in a row are encoded only once."""
+        ids_of = self._encoder()
+
+        def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
+            ids = ids_of(chunk)
+            is_same = pc.equal(self._spell(ids), chunk.cast(pa.binary()))
+            return texts.record(ids=ids, round_trips=is_same)
+
+        once = texts.once_per_run(compute)
+        return texts.map_texts(text, once, "ids array<int>, round_trips boolean")
+
     def _encoder(self) -> Callable[[pa.LargeStringArray], pa.ListArray]:
         pretokenizer, cache = Pretokenizer(), MergeCache(self._merger)
 

@@ -20,6 +20,7 @@ Documents have `doc_id` and `source`. Odd input has these results:
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from kinemill.sources.storage import materialize, stage
 _WORD = r"[^\x20\x09-\x0D]+"
 # A mix too small to give the average source so many blocks is made of shorter ones.
 _MIN_BLOCKS_PER_SOURCE = 1024
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,18 @@ class MixSettings:
     seed: int = 42
 
 
+class _Plan(NamedTuple):
+    """A mix as far as the sizes of whole buckets decide it. Its tables count words, not blocks."""
+
+    # The documents, each in a bucket, and per bucket its source's totals and what precedes it.
+    rows: DataFrame
+    buckets: Lookup
+    quotas: Lookup
+    sources: int
+    blocks: int
+    block_words: int
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
@@ -117,9 +131,67 @@ def mix_sources(
     """The mix, as one row per span of words that a shard takes from a document.
 
     The columns are the document's `row`, `source`, `size` and `place` in its source's order; the
-    `source_size` and `target`; and the span's `shard`, `first_word` and `end_word`, exclusive. A
-    document that is left out has one row, with these last three null.
+    `source_size`, `target` and the `block_words` that were used; and the span's `shard`,
+    `first_word` and `end_word`, exclusive. A document that is left out has one row, with these
+    last three null.
+    """
+    plan = _apportion(docs, size, weights, settings)
+
+    def shard_near(word: Column, leeway: float) -> Column:
+        awarded_at = (F.floor(word / plan.block_words) + 0.5) / F.col("share") + leeway
+        within_mix = F.least(F.greatest(awarded_at, F.lit(0)), F.lit(plan.blocks))
+        return F.floor(within_mix / settings.shard_blocks)
+
+    # The turn at which a block is awarded is known to within half the number of sources. That
+    # makes the search for a document's quotas an equi-join with one shard, rarely more.
+    start, end, leeway = F.col("start"), F.col("start") + F.col("size"), plan.sources / 2 + 1
+    shards = F.sequence(shard_near(start, -leeway), shard_near(end, leeway))
+    first_word = F.greatest(start, "quota_start") - start
+    end_word = F.least(end, "quota_end") - start
+    rows = _placed(plan.rows, plan.buckets)
+    rows = rows.withColumn("start", F.explode_outer(_selected_starts(settings)))
+    rows = rows.withColumn("shard", F.explode_outer(F.when(start.isNotNull(), shards)))
+    return (
+        plan.quotas.join(rows, "left")
+        .withColumns({"first_word": first_word, "end_word": end_word})
+        .where("start IS NULL OR quota_start IS NOT NULL AND first_word < end_word")
+        .select(
+            F.struct(put_back(docs)).alias("row"),
+            *("source", "size", "place", "source_size", "target"),
+            F.lit(plan.block_words).alias("block_words"),
+            *("shard", "first_word", "end_word"),
+        )
+    )
+
+
+def whole_documents(
+    docs: DataFrame, size: Column, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """The mix without cut texts: a document's row for each time its middle word is taken.
+
+    A source's selection begins and ends in at most two of its buckets, and only their documents
+    are shuffled to be numbered. Those of any other bucket are all taken equally often.
     """
+    plan = _apportion(docs, size, weights, settings)
+    ring, taken, before = F.col("source_size"), F.col("source_taken"), F.col("words_before")
+
+    def repeated(rows: DataFrame, word: Column) -> DataFrame:
+        from_origin = F.pmod(word - F.col("origin"), F.greatest(ring, F.lit(1)))
+        laps = F.array(*(from_origin + lap * ring for lap in range(settings.max_epochs)))
+        laps = F.filter(laps, lambda at: at < taken)
+        return rows.where("size > 0").withColumn("lap", F.explode(laps)).select(put_back(docs))
+
+    ends = F.col("origin"), F.pmod(F.col("origin") + taken, F.greatest(ring, F.lit(1)))
+    is_cut = F.exists(F.array(*ends), lambda end: (before < end) & (end < before + F.col("words")))
+    keys, buckets = ["source", "bucket"], plan.buckets.table.where(taken > 0)
+    cut = Lookup(buckets.where(is_cut), keys)
+    uncut = Lookup(buckets.where(~is_cut).select(*keys, ring, taken, before, "origin"), keys)
+    numbered = _placed(cut.join(plan.rows, "semi"), cut)
+    middle = F.expr("offset + size DIV 2")
+    return repeated(uncut.join(plan.rows), before).union(repeated(numbered, middle))
+
+
+def _apportion(docs: DataFrame, size: Column, weights: DataFrame, settings: MixSettings) -> _Plan:
     rows = _bucketed(docs, size, settings)
     buckets = rows.groupBy("source", "bucket")
     buckets = stage(buckets.agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
@@ -144,36 +216,14 @@ def mix_sources(
     )
     quotas = Lookup(quotas, ["source", "shard"])
     taken = quotas.table.groupBy("source").agg(F.max("quota_end").alias("source_taken"))
-    rows = _placed(rows, buckets, join_on(sources, taken, ["source"], "left"))
-
-    def shard_near(word: Column, leeway: float) -> Column:
-        awarded_at = (F.floor(word / block) + 0.5) / F.col("share") + leeway
-        within_mix = F.least(F.greatest(awarded_at, F.lit(0)), F.lit(blocks))
-        return F.floor(within_mix / settings.shard_blocks)
-
-    # The turn at which a block is awarded is known to within half the number of sources. That
-    # makes the search for a document's quotas an equi-join with one shard, rarely more.
-    start, end, leeway = F.col("start"), F.col("start") + F.col("size"), count / 2 + 1
-    shards = F.sequence(shard_near(start, -leeway), shard_near(end, leeway))
-    first_word = F.greatest(start, "quota_start") - start
-    end_word = F.least(end, "quota_end") - start
-    rows = rows.withColumn("start", F.explode_outer(_selected_starts(block, settings)))
-    rows = rows.withColumn("shard", F.explode_outer(F.when(start.isNotNull(), shards)))
-    return (
-        quotas.join(rows, "left")
-        .withColumns({"first_word": first_word, "end_word": end_word})
-        .where("start IS NULL OR quota_start IS NOT NULL AND first_word < end_word")
-        .select(
-            F.struct(put_back(docs)).alias("row"),
-            *("source", "size", "place", "source_size", "target"),
-            *("shard", "first_word", "end_word"),
-        )
-    )
-
+    ring_blocks = F.greatest(F.floor(F.col("source_size") / block), F.lit(1))
+    origin = F.pmod(F.xxhash64(F.lit(settings.seed), "source"), ring_blocks) * block
+    sources = join_on(sources, taken, ["source"], "left").withColumn("origin", origin)
 
-def whole_documents(mix: DataFrame) -> DataFrame:
-    """The mix without cut texts: a document's row for each time its middle word is taken."""
-    return mix.where("size DIV 2 BETWEEN first_word AND end_word - 1").select("row.*")
+    in_source = Window.partitionBy("source").orderBy("bucket").rowsBetween(*_SO_FAR)
+    before = {f"{n}_before": F.sum(n).over(in_source) - F.col(n) for n in ("rows", "words")}
+    buckets = join_on(buckets.withColumns(before), sources, ["source"], "inner")
+    return _Plan(rows, Lookup(buckets, ["source", "bucket"]), quotas, count, blocks, block)
 
 
 def _bucketed(docs: DataFrame, size: Column, settings: MixSettings) -> DataFrame:
@@ -188,34 +238,23 @@ def _bucketed(docs: DataFrame, size: Column, settings: MixSettings) -> DataFrame
     return rows.withColumn("bucket", F.pmod("ticket", "buckets")).drop("buckets")
 
 
-def _placed(rows: DataFrame, buckets: DataFrame, sources: DataFrame) -> DataFrame:
+def _placed(rows: DataFrame, buckets: Lookup) -> DataFrame:
     """Add how many documents (`place`) and words (`offset`) precede each row in its source."""
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_source = Window.partitionBy("source").orderBy("bucket").rowsBetween(*so_far)
     in_bucket = Window.partitionBy("source", "bucket").orderBy("ticket", "size")
-    in_bucket = in_bucket.rowsBetween(*so_far)
-    before = buckets.select(
-        "source",
-        "bucket",
-        (F.sum("rows").over(in_source) - F.col("rows")).alias("rows_before"),
-        (F.sum("words").over(in_source) - F.col("words")).alias("words_before"),
-    )
-    before = Lookup(join_on(before, sources, ["source"], "inner"), ["source", "bucket"])
+    in_bucket = in_bucket.rowsBetween(*_SO_FAR)
     rows = rows.select(
         "*",
         (F.row_number().over(in_bucket) - 1).alias("place"),
         (F.sum("size").over(in_bucket) - F.col("size")).alias("offset"),
     )
-    return before.join(rows).withColumns(
+    return buckets.join(rows).withColumns(
         {"place": F.expr("place + rows_before"), "offset": F.expr("offset + words_before")}
     )
 
 
-def _selected_starts(block: int, settings: MixSettings) -> Column:
+def _selected_starts(settings: MixSettings) -> Column:
     """Where a document starts among its source's selected words, for each lap that reaches it."""
-    ring = F.col("source_size")
-    ring_blocks = F.greatest(F.floor(ring / block), F.lit(1))
-    origin = F.pmod(F.xxhash64(F.lit(settings.seed), "source"), ring_blocks) * block
-    starts = [F.col("offset") - origin + lap * ring for lap in range(settings.max_epochs + 1)]
+    first, ring = F.col("offset") - F.col("origin"), F.col("source_size")
+    starts = [first + lap * ring for lap in range(settings.max_epochs + 1)]
     size, taken = F.col("size"), F.col("source_taken")
     return F.filter(F.array(*starts), lambda at: (size > 0) & (at + size > 0) & (at < taken))

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +48,26 @@ def map_texts(
     return per_text.asNondeterministic()(whole_text(text))
 
 
+def once_per_run(
+    compute: Callable[[pa.LargeStringArray], pa.Array],
+) -> Callable[[pa.LargeStringArray], pa.Array]:
+    """Like `compute`, but a text equal to the one before, even in the last chunk, is skipped."""
+    last_text, last_result = pa.nulls(1, pa.large_string()), []
+
+    def skipping(chunk: pa.LargeStringArray) -> pa.Array:
+        nonlocal last_text, last_result
+        if not len(chunk):
+            return compute(chunk)
+        before = pa.concat_arrays([last_text, chunk[:-1]])
+        is_new = np.asarray(pc.not_equal(chunk, before).fill_null(True))
+        fresh = [compute(chunk.filter(is_new))] if is_new.any() else []
+        results = pa.concat_arrays(last_result + fresh).take(is_new.cumsum() + len(last_result) - 1)
+        last_text, last_result = chunk[-1:], [results[-1:]]
+        return results
+
+    return skipping
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     """Slices of about a megabyte. No text is cut, so a longer one makes a longer slice."""
     texts = texts.cast(pa.large_string())

@@ -2,16 +2,23 @@
 
 from collections import Counter
 from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kinemill.llm import jobs
+from kinemill.errors import NotEnoughDataError
+from kinemill.llm import jobs, texts
+from kinemill.llm.mixing import MixSettings
 from kinemill.llm.tables import read_corpus_table
 from kinemill.session import concurrently
 from kinemill.sources.storage import stage
 from tests.comparing import records
-from tests.llm.made_up import stored
+from tests.llm.made_up import prose, rows_of, stored, write_tables
+from tests.stopping import files_below
 
 JOBS = [
     jobs.quality_verdicts,
@@ -24,6 +31,8 @@ JOBS = [
     jobs.document_languages,
     jobs.nearest_vectors,
     jobs.document_likelihoods,
+    jobs.document_token_counts,
+    jobs.benchmark_matches,
     corpus_pipeline.run,
 ]
 
@@ -39,8 +48,6 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, supplied):
     known, good, unique, mixed, encoded = (Counter(r["doc_id"] for r in rows) for rows in results)
     assert known.keys() > good.keys() > unique.keys() > mixed.keys()
     assert len(known) >= 0.99 * len(original) and len(unique) >= 0.7 * len(original)
-    junk = {label["doc_id"] for label in stored(supplied, "labels") if label["quality"] == 0}
-    assert len(junk & good.keys()) <= 0.1 * len(junk)
     assert len({original[doc_id]["text"] for doc_id in unique}) == len(unique)
 
     def words(copies):
@@ -51,6 +58,46 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, supplied):
     assert encoded == mixed
     assert all(row["round_trips"] and row["n_tokens"] == len(row["ids"]) for row in results[-1])
 
+    in_order = sorted(results[-1], key=lambda row: (row["shard"], row["position"]))
+    assert len(list(groupby(row["source"] for row in in_order))) > 0.85 * len(in_order)
+
+
+def test_junk_leaves_a_source_that_has_enough_labels(spark, supplied):
+    docs = read_corpus_table(spark, supplied, "documents").withColumn("source", F.lit("web"))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, supplied)
+    good = {row.doc_id for row in kept.collect()}
+    junk = {label["doc_id"] for label in stored(supplied, "labels") if label["quality"] == 0}
+    assert len(junk & good) <= 0.1 * len(junk) and len(good) >= 0.8 * docs.count()
+
+
+def test_every_shard_has_each_source_in_proportion_to_its_tokens(spark, tmp_path):
+    rows = [prose(10, seed) for seed in range(900)]
+    rows = rows_of(rows[:600], source="large") + rows_of(rows[600:], 600, source="small")
+    docs = read_corpus_table(spark, write_tables(tmp_path, documents=rows), "documents")
+    settings, tokens = MixSettings(block_words=4, shard_blocks=1_000), Counter()
+    for row in (rows := corpus_pipeline.tokenize(spark, docs, str(tmp_path), settings).collect()):
+        tokens[row.shard, row.source] += row.n_tokens
+    total, longest = tokens.total(), max(row.n_tokens for row in rows)
+    assert total > 3 * 4_000
+    for source in ("large", "small"):
+        quota = 4_000 * sum(row.n_tokens for row in rows if row.source == source) / total
+        assert all(abs(tokens[at, source] - quota) <= longest + 4 for at in range(total // 4_000))
+
+
+def test_repeats_in_a_row_are_computed_once_even_across_chunks():
+    seen = []
+    lengths = texts.once_per_run(lambda new: seen.extend(new.to_pylist()) or pc.utf8_length(new))
+    chunks = [["", "", "ab"], ["ab"], [], ["ab", "c", "c", "ab"]]
+    found = [lengths(pa.array(chunk, pa.large_string())).to_pylist() for chunk in chunks]
+    assert found == [[len(text) for text in chunk] for chunk in chunks]
+    assert seen == ["", "ab", "c", "ab"]
+
+
+def test_a_corpus_without_language_labels_is_refused(spark, tmp_path):
+    unlabelled = write_tables(tmp_path, documents=rows_of([prose(50, 0)], lang=None))
+    with pytest.raises(NotEnoughDataError):
+        corpus_pipeline.run(spark, unlabelled)
+
 
 def test_every_stage_takes_odd_documents_on_its_own(spark, odd_corpus):
     docs = read_corpus_table(spark, odd_corpus, "documents")
@@ -70,8 +117,19 @@ def test_every_stage_takes_odd_documents_on_its_own(spark, odd_corpus):
     assert [row["round_trips"] for row in encoded] == [True] * len(originals)
 
 
-def test_odd_documents_pass_through_all_stages(spark, odd_corpus):
-    rows = corpus_pipeline.run(spark, odd_corpus).select("doc_id", "round_trips").collect()
+def test_odd_documents_pass_through_all_stages_across_a_stop(spark, odd_corpus, tmp_path):
+    def run():
+        tokens = corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+        return tokens.select("doc_id", "round_trips").collect()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(FileNotFoundError):
+        patch.setenv("TOKENIZER_DIR", str(tmp_path / "absent"))
+        run()
+    left, rows, written = files_below(tmp_path), run(), files_below(tmp_path)
+    assert any(path.parent.name == "source_mixing" for path in left)
+    assert left.items() < written.items()
+    assert any(path.parent.name == "shard=0" for path in written)
+    assert Counter(run()) == Counter(rows) and files_below(tmp_path) == written
     copies = Counter(row.doc_id for row in rows)
     assert all(row.round_trips for row in rows)
     assert copies.keys().isdisjoint(range(13))

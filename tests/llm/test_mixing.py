@@ -3,12 +3,14 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinemill.llm import jobs, mixing
 from kinemill.llm.mixing import MixSettings
+from kinemill.llm.sharding import in_shards
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING
 from kinemill.sources.tables import small_table
 from tests.comparing import assert_same_rows, records
@@ -95,11 +97,15 @@ def test_spans_fill_each_quota_and_repeat_no_word_early(spark, configure, capsys
         "capped": {2: 200},
     }
 
-    whole = mixing.whole_documents(mix)
+    whole = mixing.whole_documents(docs, mixing.word_count("text"), weights, settings)
+    mix.explain()
     whole.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
     assert whole.columns == docs.columns
-    copies = Counter(row.source for row in whole.collect())
+    taken = [span for span in spans if span["shard"] is not None]
+    middles = [span for span in taken if span["first_word"] <= span["size"] // 2 < span["end_word"]]
+    assert_same_rows(whole, [span["row"] for span in middles])
+    copies = Counter(span["source"] for span in middles)
     assert (copies["hot"], copies["capped"], copies["unweighted"]) == (322, 4, 0)
 
     configure(BROADCAST_BYTES_SETTING, 0)
@@ -111,3 +117,35 @@ def test_a_corpus_without_words_gives_nothing(spark):
     docs = table(spark, "documents", rows_of([None, " "]))
     mix = mixing.mix_sources(docs, F.lit(None), mixing.repeating_weights(docs, [1]))
     assert mix.select("size", "target", "shard").collect() == [(0, 0, None)] * 2
+
+
+def test_shards_follow_the_quotas_and_interleave_their_sources(spark, configure):
+    rows = rows_of([prose(seed % 9, seed) for seed in range(1_500)], source="hot") * 2
+    rows += rows_of([prose(6, seed) for seed in range(700)], 2_000, source=None)
+    rows += rows_of([None, *(prose(8, seed) for seed in range(100))], 3_000, source="rare")
+    rows += [{"doc_id": None, "text": text, "source": "rare"} for text in ("a b", "c d")]
+    docs = table(spark, "documents", rows).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    settings = MixSettings(block_words=4, shard_blocks=500)
+
+    def laid_out(docs):
+        placed = in_shards(docs, mixing.word_count("text"), settings)
+        return records(placed.select("doc_id", "text", "source", "shard", "position"))
+
+    def identities(rows):
+        return Counter((row["doc_id"], row["text"]) for row in rows)
+
+    placed, sizes, filled = laid_out(docs), Counter(), Counter()
+    assert identities(placed) == identities(rows)
+    assert placed == sorted(placed, key=lambda row: (row["shard"], row["position"]))
+    for row in placed:
+        size = max(len((row["text"] or "").split()), 1)
+        sizes[row["source"]] += size
+        filled[row["source"], row["shard"]] += size
+    quotas = awarded_one_by_one(sizes, round(sizes.total() / 4), 500)
+    assert filled.keys() == quotas.keys() and len(quotas) == 27
+    assert all(abs(filled[cell] - 4 * quota) <= 8 for cell, quota in quotas.items())
+
+    assert len(list(groupby(row["source"] for row in placed))) > len(placed) / 4
+    assert len({(row["doc_id"], row["shard"]) for row in placed}) > 0.9 * len(placed)
+    configure(BROADCAST_BYTES_SETTING, 0)
+    assert laid_out(docs.repartition(3)) == placed
