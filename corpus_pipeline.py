@@ -3,18 +3,27 @@
 Every stage takes (spark, docs, sf_dir), where `docs` is all that the stage before it kept and
 `sf_dir` is the data folder. All but the last return the columns of the documents, extra ones
 included. Null and letterless texts leave in the first stage, repeated rows in the third, and no
-documents give no rows. Each operator's module says what it makes of other odd input.
+documents give no rows. If there are texts but none is labelled with a language, the first stage
+raises `NotEnoughDataError` rather than drop them all. Each operator's module says what it makes of
+other odd input.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinemill.llm import jobs, mixing
 from kinemill.llm.language import LanguageModel, filter_by_language
 from kinemill.llm.quality import filter_by_quality
+from kinemill.llm.sharding import in_shards
 from kinemill.llm.simhash import drop_near_duplicates
 from kinemill.llm.tables import read_corpus_table, read_text_table
 from kinemill.session import tune
-from kinemill.sources.storage import stage
+from kinemill.sources.steps import Steps
+from kinemill.sources.storage import identity_of, resume_run
+from kinemill.sources.tables import table_files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,18 +47,27 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Give each document as many times as the mix takes it: not at all, once or twice."""
     tune(spark)
     weights = mixing.repeating_weights(docs, jobs.SOURCE_WEIGHTS)
-    return mixing.whole_documents(mixing.mix_sources(docs, mixing.word_count("text"), weights))
+    return mixing.whole_documents(docs, mixing.word_count("text"), weights)
+
 
+def tokenize(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    settings: mixing.MixSettings = mixing.MixSettings(),
+) -> DataFrame:
+    """Each row's token `ids` and whether they decode to its text, in the order of training.
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token `ids`, and whether they decode to exactly its text."""
+    That is by `shard` and `position`. Only now are the tokens known that shards have to share.
+    """
     tune(spark)
-    coded = jobs.multilingual_codec().round_trip("text").alias("coded")
-    return docs.select("doc_id", "source", "lang", "text", coded).selectExpr(
+    coded = jobs.multilingual_codec().checked_ids("text").alias("coded")
+    rows = docs.select("doc_id", "source", "lang", coded).selectExpr(
         *("doc_id", "source", "lang", "coded.ids"),
         "CAST(size(coded.ids) AS long) AS n_tokens",
-        "coded.decoded = CAST(coalesce(text, '') AS binary) AS round_trips",
+        "coded.round_trips",
     )
+    return in_shards(rows, F.col("n_tokens"), settings)
 
 
 STAGES = [
@@ -61,9 +79,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of a data folder, storing each result as Parquet.
+
+    The results lie below `output_dir`, by default a scratch folder, and the last has a folder per
+    shard. A stopped run goes on after its last complete stage.
+    """
+    inputs = (table_files(spark, sf_dir, name) for name in ("documents", "labels"))
+    identity = identity_of(*inputs, *(name for name, _ in STAGES))
+    folder = resume_run(spark, output_dir, identity, partial(_results, spark, sf_dir))
+    return _results(spark, sf_dir, folder)
+
+
+def _results(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """The last stage's rows, after running those stages that the folder still lacks."""
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+
+        def write(draft: str) -> dict:
+            rows = apply(spark, docs, sf_dir)
+            by_shard = ["shard"] if apply is tokenize else []
+            rows.write.partitionBy(by_shard).parquet(f"{draft}/{name}")
+            return rows.schema.jsonValue()
+
+        schema = StructType.fromJson(Steps(spark, folder).once(name, write))
+        docs = spark.read.schema(schema).parquet(f"{folder}/{name}")
     return docs
