@@ -1,110 +1,143 @@
-"""The wording by which licence families are recognized."""
+"""The names and sentences by which licence families are recognized."""
 
-# Per family: the customary short notices, and sentences of the licence that no other shares.
-TEMPLATES = {
-    "MIT": (
-        "Licensed under the MIT License.",
-        "Released under the MIT License.",
-        "Distributed under the terms of the MIT License.",
-        "The MIT License (MIT)",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "Licensed to the Apache Software Foundation (ASF) under one or more",
-    ),
-    "BSD": (
-        "Licensed under the BSD 3-Clause License.",
-        "Released under the BSD license.",
-        "Use of this source code is governed by a BSD-style license",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification",
+from itertools import product
+from typing import NamedTuple
+
+
+class Family(NamedTuple):
+    """A family's templates. Case, punctuation and the values of version numbers don't matter."""
+
+    # These must be there word for word. Short names have other meanings too.
+    names: tuple[str, ...] = ()
+    short_names: tuple[str, ...] = ()
+    # Sentences that state the licence without naming it, and may be reworded a little.
+    clauses: tuple[str, ...] = ()
+    # Words that only the licence's full text has, and the other families which that text names.
+    signatures: tuple[str, ...] = ()
+    cites: tuple[str, ...] = ()
+
+
+# How the elements of Creative Commons licences are spelt out.
+_ELEMENTS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+}
+
+
+def _usual_names(short: str) -> tuple[str, ...]:
+    forms = "{} License", "{} licensed", "{}-style license", "opensource.org/licenses/{}"
+    return tuple(form.format(short) for form in forms)
+
+
+def _gnu_names(short: str, *qualifiers: str) -> tuple[str, ...]:
+    forms = "GNU {} General Public License", "{} General Public License", "GNU {} Public License"
+    forms += "{} GNU General Public License", "GNU {} GPL", "{} GPL"
+    spelt = (form.format(qualifier) for form in forms for qualifier in qualifiers)
+    return short, f"GNU {short}", f"{short}v3", f"gnu.org/licenses/{short}", *spelt
+
+
+def _commons_names(*codes: str) -> tuple[str, ...]:
+    names = []
+    for code in codes:
+        names += [f"CC {code} 4.0", f"CC {code} 2.5", f"CC {code} license"]
+        names += [f"Creative Commons {code}", f"creativecommons.org/licenses/{code}"]
+        for spelt in map("-".join, product(*map(_ELEMENTS.get, code.split("-")))):
+            names += [f"Creative Commons {spelt}", f"CC {spelt}", f"{spelt} 4.0 International"]
+            names += [spelt, f"CC {code}"] if "-" in code else []
+    return tuple(dict.fromkeys(names))
+
+
+FAMILIES = {
+    "MIT": Family(
+        names=(*_usual_names("MIT"), "Expat License", "MIT/X11"),
+        short_names=("MIT", "Expat"),
+        clauses=("Permission is hereby granted, free of charge, to any person obtaining a copy",),
     ),
-    "ISC": (
-        "Licensed under the ISC License.",
-        "SPDX-License-Identifier: ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose",
+    "Apache": Family(
+        names=(
+            *_usual_names("Apache"),
+            *("Apache Software License", "Apache-2.0", "Apache 2 License", "apache.org/licenses"),
+            "License: Apache",
+        ),
+        short_names=("Apache 2", "Apache v2", "Apache version 2", "ASL 2.0"),
+        clauses=("Licensed to the Apache Software Foundation (ASF) under one or more",),
     ),
-    "GPL": (
-        "Licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by",
-        "Released under the GNU GPL.",
-        "SPDX-License-Identifier: GPL-3.0",
+    "BSD": Family(
+        names=(*_usual_names("BSD"), "BSD 3-Clause", "3-Clause BSD", "FreeBSD License", "0BSD"),
+        short_names=("BSD", "New BSD", "Simplified BSD"),
+        clauses=(
+            "Redistribution and use in source and binary forms, with or without modification",
+        ),
     ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "under the terms of the GNU Lesser General Public License as published by",
-        "Released under the GNU LGPL.",
-        "SPDX-License-Identifier: LGPL-3.0",
+    "ISC": Family(
+        names=_usual_names("ISC"),
+        short_names=("ISC",),
+        clauses=(
+            "Permission to use, copy, modify, and/or distribute this software for any purpose",
+        ),
     ),
-    "AGPL": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "under the terms of the GNU Affero General Public License as published by",
-        "Released under the GNU AGPL.",
-        "SPDX-License-Identifier: AGPL-3.0",
+    "GPL": Family(
+        names=_gnu_names("GPL", ""),
+        signatures=(
+            "The General Public License applies to the Free Software Foundation's",
+            "This General Public License applies to most of the Free Software",
+            "This License refers to version 3 of the GNU General Public License",
+        ),
+        cites=("LGPL", "AGPL"),
     ),
-    "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License",
-        "SPDX-License-Identifier: MPL-2.0",
+    "LGPL": Family(
+        names=_gnu_names("LGPL", "Lesser", "Library"),
+        signatures=(
+            "This license, the Library General Public License, applies to some",
+            "This license, the Lesser General Public License, applies to some",
+            "this License refers to version 3 of the GNU Lesser General Public License",
+        ),
+        cites=("GPL",),
     ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "Licensed under a Creative Commons Attribution 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-4.0",
+    "AGPL": Family(
+        names=_gnu_names("AGPL", "Affero"),
+        signatures=("This License refers to version 3 of the GNU Affero General Public License",),
+        cites=("GPL",),
     ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    "GFDL": Family(
+        names=("GNU Free Documentation License", "GFDL", "GNU FDL", "gnu.org/licenses/fdl"),
+        signatures=("The purpose of this License is to make a manual, textbook",),
+        cites=("GPL", "CC-BY-SA"),
     ),
-    "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0.",
-        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-ND-4.0",
+    "MPL": Family(
+        names=(*_usual_names("MPL"), "Mozilla Public License", "MPL-2.0", "mozilla.org/MPL"),
+        short_names=("MPL",),
+        signatures=("Secondary License means either",),
+        cites=("GPL", "LGPL", "AGPL"),
     ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    "EPL": Family(
+        names=("Eclipse Public License", "EPL-2.0", "eclipse.org/legal/epl"), short_names=("EPL",)
     ),
-    "public-domain": (
-        "This work is dedicated to the public domain.",
-        "Released under CC0 1.0 Universal.",
-        "This is free and unencumbered software released into the public domain.",
-        "SPDX-License-Identifier: CC0-1.0",
-        "SPDX-License-Identifier: Unlicense",
+    "CC-BY": Family(names=_commons_names("BY"), short_names=("CC BY",)),
+    "CC-BY-SA": Family(names=_commons_names("BY-SA")),
+    "CC-BY-ND": Family(names=_commons_names("BY-ND")),
+    "CC-BY-NC": Family(names=_commons_names("BY-NC", "BY-NC-SA", "BY-NC-ND")),
+    "public-domain": Family(
+        names=(
+            *("CC0", "CC0 1.0 Universal", "Creative Commons Zero", "Public Domain Dedication"),
+            *("Public Domain Mark", "creativecommons.org/publicdomain", "Unlicense"),
+        ),
+        short_names=("public domain",),
+        clauses=(
+            "dedicated to the public domain",
+            "released into the public domain",
+            "placed in the public domain",
+            "This work is in the public domain",
+        ),
     ),
-    "proprietary": (
-        "All rights reserved.",
-        "No part of this publication may be reproduced without prior written permission.",
-        "Unauthorized copying of this file is strictly prohibited.",
+    "proprietary": Family(
+        names=("All rights reserved", "proprietary and confidential", "License: Proprietary"),
+        clauses=(
+            "No part of this publication may be reproduced",
+            "may not be reproduced without prior written permission",
+            "Unauthorized copying of this file is strictly prohibited",
+        ),
     ),
 }
-
-# Sentences that borrow the notices' words without granting or reserving anything known.
-LOOK_ALIKES = (
-    "The prisoner was released under the terms of the agreement.",
-    "The bar is licensed under the laws of the state.",
-    "Licensed under the terms of a separate agreement.",
-    "Released under the usual license.",
-    "This work is not licensed under the MIT License.",
-    "SPDX-License-Identifier: NOASSERTION",
-    "She studied at MIT and has a license to teach.",
-    "The Apache server was updated to version 2.4.",
-    "The general public was not informed.",
-    "The gnu is a lesser known antelope.",
-    "The bill was published by the Commons.",
-    "All seats are reserved.",
-    "All people have equal rights.",
-    "Permission is granted to any person over 18.",
-    "The domain is public, and its use is free of charge.",
-    "Send the source code and a copy of this file, with me in cc, by 4.",
-)

@@ -1,15 +1,15 @@
 """Finding licence notices, paragraph by paragraph, with a trained classifier.
 
-A multinomial logistic regression reads which of the notices' words and word pairs a paragraph
-has. It learns the families from varied copies of their templates, and an `unknown` class from
-look-alike sentences and a bounded sample of the corpus. A temperature and a bias of the unknown
-class are then fitted to examples that training didn't see.
+A multinomial logistic regression reads the hashed words and word pairs of a paragraph, a sentence
+or a window of one at a time, so that a long paragraph can't drown its notice. It learns the
+families from their names in many wordings. It learns an `unknown` class from mere mentions,
+look-alikes and a bounded sample of the corpus. The odds of that class are calibrated (Platt, 1999)
+on wordings that a first fit never saw.
 
-Since a notice may be wrapped, paragraphs with no empty one between them are also classified
-together, as a passage. If a passage or any of its paragraphs looks like a notice, it is compared
-with the templates of all families. A notice is *confirmed* where the text holds most of a template,
-the classifier gives those words the same family, and no `not` leads up to them. A paragraph may
-have several notices.
+What the classifier flags is compared with the templates of all families. A notice is *confirmed*
+where the text has one of a family's names or most of one of its clauses, the classifier gives the
+words around them that same family, and nothing denies them. What the full text of one licence says
+of another is not confirmed. A paragraph may have several notices, and they may be wrapped.
 
 Documents have `doc_id` and `text`. Odd input has these results:
 
@@ -18,7 +18,7 @@ Documents have `doc_id` and `text`. Odd input has these results:
 - No documents give no rows, and other columns never interfere, whatever their names.
 """
 
-from bisect import bisect_left
+import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -30,21 +30,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinemill.llm import licence_wordings as wordings
 from kinemill.llm import texts
 from kinemill.llm.fitting import Adam, sample_excerpts, softmax, sum_by_index
-from kinemill.llm.licence_templates import LOOK_ALIKES, TEMPLATES
+from kinemill.llm.licence_matching import (
+    HASH_FACTOR,
+    Match,
+    Phrase,
+    Reading,
+    TemplateMatcher,
+    phrases,
+    read,
+)
+from kinemill.llm.licence_templates import FAMILIES, Family
 
 UNKNOWN = "unknown"
 
-_IN_WORD = texts.byte_set(texts.ALPHANUMERIC)
-_SPELLINGS = {b"licence": b"license", b"licenced": b"licensed"}
-_DENIAL = b"not"
-# Word ids below those of the vocabulary. All numbers are alike, so that versions don't matter.
-_OTHER_WORD, _NUMBER = 0, 1
-_HELD_OUT_SHARE = 0.25
-_WEIGHT_DECAY = 2e-5
-# A reworded notice may be so many times as long as its template.
-_STRETCH = 2
+# A long sentence is read in windows of twice so many words, which overlap by half.
+_STRIDE = 12
+# A window is compared with the templates unless it is at least this surely unknown.
+_SURELY_UNKNOWN = 0.9
+_WORDS_BEFORE, _WORDS_AFTER = 10, 5
+# Every so-manieth wording is kept from the first fit.
+_HELD_OUT_EVERY = 4
+_UNHEARD_WORD_SHARE = 0.1
+_LEAST_USES = 6
+_EXAMPLES_PER_STEP = 768
+_LEARNING_RATE, _WEIGHT_DECAY = 0.3, 2e-5
 _NOTICES = (
     "array<struct<paragraph: long, family: string, probability: double, similarity: double,"
     " confirmed: boolean>>"
@@ -57,248 +69,235 @@ class LicenceTraining:
 
     background_docs: int = 1000
     excerpt_characters: int = 2000
-    examples_per_family: int = 200
+    examples_per_family: int = 300
     steps: int = 150
     seed: int = 42
 
 
-class _Notice(NamedTuple):
-    """The place of a notice's first word, its class, and how well it fits that class."""
-
-    start: int
+class _Example(NamedTuple):
+    words: Phrase
     label: int
-    probability: float
-    similarity: float
+    is_held_out: bool
+
+
+class _Candidate(NamedTuple):
+    """A possible notice, and the words by which the classifier is to judge it."""
+
+    match: Match
+    context: Phrase
+    is_denied: bool = False
 
 
 class LicenceClassifier:
     """The weights of word n-grams for `unknown` and each family, and the families' templates."""
 
-    def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
-        self.classes = [UNKNOWN, *templates]
-        wording = pa.array([*chain(*templates.values()), *LOOK_ALIKES], pa.large_string())
-        known = sorted({_DENIAL, *_words(wording).values.to_pylist()})
-        id_of = {word: number for number, word in enumerate(known, _NUMBER + 1)}
-        id_of |= {variant: id_of[word] for variant, word in _SPELLINGS.items() if word in id_of}
-        self._denial = id_of[_DENIAL]
-        self._vocabulary = pa.array(id_of, pa.large_binary())
-        self._ids = np.array([*id_of.values(), _OTHER_WORD])
-        self._templates = [[], *(self._encode_each(some) for some in templates.values())]
-
-        # A word's feature is its id. Known pairs have the features after those, and others 0.
-        words = len(known) + _NUMBER + 1
-        pairs = sorted({pair for ids in self._encode_each(wording) for pair in pairwise(ids)})
-        self._pair_feature = np.zeros((words, words), np.int32)
-        self._pair_feature[tuple(zip(*pairs, strict=True))] = words + np.arange(len(pairs))
-        self._weights = np.zeros((words + len(pairs), len(self.classes)), np.float32)
-        self._bias = np.zeros(len(self.classes), np.float32)
+    def __init__(self, families: Mapping[str, Family] = FAMILIES) -> None:
+        self.classes = [UNKNOWN, *families]
+        self._families = list(families.values())
+        self._matcher = TemplateMatcher(families)
+        # The hashes of the n-grams that have a row of weights.
+        self.grams = pa.array([], pa.uint64())
+        self.weights = np.zeros((0, len(self.classes)), np.float32)
+        self.bias = np.zeros(len(self.classes), np.float32)
+        # The slope and offset that are applied to the log-odds of `unknown`.
+        self.calibration = np.array([1.0, 0.0])
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
-        templates: Mapping[str, Sequence[str]] = TEMPLATES,
+        families: Mapping[str, Family] = FAMILIES,
         training: LicenceTraining = LicenceTraining(),
     ) -> Self:
-        """Train on the templates and a bounded sample of `docs`, and calibrate."""
-        model = cls(templates)
-        chance = np.random.default_rng(training.seed)
-        excerpts = sample_excerpts(
-            docs, training.background_docs, training.excerpt_characters, training.seed
-        )
-        examples = list(model._examples(excerpts, training.examples_per_family, chance))
-        chance.shuffle(examples)
-        held_out = int(len(examples) * _HELD_OUT_SHARE)
-        model._train(examples[held_out:], training.steps)
-        model._calibrate(examples[:held_out])
+        """Train on the families' wordings and a bounded sample of `docs`, and calibrate."""
+        model, bounds = cls(families), (training.background_docs, training.excerpt_characters)
+        model.learn(sample_excerpts(docs, *bounds, training.seed), training)
         return model
 
+    def learn(self, excerpts: pa.LargeStringArray, training: LicenceTraining) -> None:
+        """Fit the weights, with some `excerpts` as ordinary text."""
+        chance = random.Random(training.seed)
+        examples = list(self._examples(read(excerpts), training.examples_per_family, chance))
+        chance.shuffle(examples)
+        self._train([example for example in examples if not example.is_held_out], training.steps)
+        self._calibrate([example for example in examples if example.is_held_out])
+        self._train(examples, training.steps)
+
     def probabilities(self, paragraphs: Sequence[str]) -> np.ndarray:
-        """For each of a few paragraphs, the probability of each of `classes`."""
-        return self._chances(*self._encode(pa.array(paragraphs, pa.large_string())))
-
-    def notices(
-        self, text: Column | str, paragraph_break: str = "\n", min_similarity: float = 0.75
-    ) -> Column:
-        """The notices of a text, each with the paragraph, numbered from 0, in which it starts."""
-        names = pa.array(self.classes)
-
-        def compute(chunk: pa.LargeStringArray) -> pa.ListArray:
-            paragraphs = pc.split_pattern(chunk, paragraph_break)
-            firsts = paragraphs.offsets.to_numpy()
-            ids, bounds = self._encode(paragraphs.flatten())
-            rows = np.reshape(sorted(self._find(ids, bounds, firsts, min_similarity)), (-1, 4))
-            starts, labels, probability, similarity = np.ascontiguousarray(rows.T)
-            found = np.searchsorted(bounds, starts, side="right") - 1
-            notices = texts.record(
-                paragraph=found - firsts[texts.owners(firsts)[found]],
-                family=names.take(labels.astype(int)),
-                probability=probability,
-                similarity=similarity,
-                confirmed=similarity >= min_similarity,
-            )
-            return pa.ListArray.from_arrays(np.searchsorted(found, firsts), notices)
-
-        return texts.map_texts(text, compute, _NOTICES)
-
-    def _find(
-        self, ids: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, min_similarity: float
-    ) -> Iterator[_Notice]:
-        """The notices in paragraphs with these `bounds`, of which `firsts` each start a text."""
-        chances = self._chances(ids, bounds)
-        labels = chances.argmax(axis=1)
-        cuts = np.union1d(firsts, np.flatnonzero(np.diff(bounds) == 0))
-        is_flagged = self._chances(ids, bounds[cuts]).argmax(axis=1) > 0
-        is_flagged |= texts.segment_sums(labels > 0, cuts) > 0
-        for first, last in zip(cuts[:-1][is_flagged], cuts[1:][is_flagged], strict=True):
-            start, end = bounds[first], bounds[last]
-            notices, is_taken = self._compare(ids[start:end], min_similarity)
-            yield from (notice._replace(start=start + notice.start) for notice in notices)
-            # A flagged paragraph in which no template was located is judged as a whole.
-            for at in first + np.flatnonzero(labels[first:last]):
-                own = is_taken[bounds[at] - start : bounds[at + 1] - start]
-                if len(own) and not own.any():
-                    similarity = self._similarity(ids[bounds[at] : bounds[at + 1]], labels[at])
-                    yield _Notice(bounds[at], labels[at], chances[at].max(), similarity)
-
-    def _compare(self, ids: np.ndarray, min_similarity: float) -> tuple[list[_Notice], np.ndarray]:
-        """The notices of a passage that match a template, and which of its words they take.
-
-        Related families share most of their wording, so the closest match takes its words first.
-        A further one counts only if a word pair is left to it, and its own words name its family.
-        """
-        notices, is_taken = [], np.zeros(len(ids), bool)
-        matches = list(self._matches(ids, min_similarity))
-        matches.sort(key=lambda match: (-match[0], np.ptp(match[2]) - len(match[2])))
-        for similarity, label, places in matches:
-            free = places[~is_taken[places] & ~is_taken[places + 1]]
-            if not len(free):
-                continue
-            words, own = np.union1d(places, places + 1), np.union1d(free, free + 1)
-            chances = self._chances_of(ids, words)
-            if chances.argmax() == label == self._chances_of(ids, own)[1:].argmax() + 1:
-                is_denied = self._denial in ids[np.setdiff1d(words[words > 0] - 1, words)]
-                notices.append(_Notice(own[0], label, chances[label], similarity * (not is_denied)))
-                is_taken[words] = True
-        return notices, is_taken
-
-    def _matches(
-        self, ids: np.ndarray, min_similarity: float
-    ) -> Iterator[tuple[float, int, np.ndarray]]:
-        """Share, class and places wherever enough of a template's word pairs lie close together."""
-        places_of: dict[tuple[int, int], list[int]] = {}
-        for at in np.flatnonzero(self._pair_feature[ids[:-1], ids[1:]]).tolist():
-            places_of.setdefault(tuple(ids[at : at + 2].tolist()), []).append(at)
-        for label, templates in enumerate(self._templates):
-            for template in templates:
-                wanted = set(pairwise(template.tolist()))
-                present = wanted & places_of.keys()
-                if len(present) / max(len(wanted), 1) < min_similarity:
-                    continue
-                hits = sorted((at, pair) for pair in present for at in places_of[pair])
-                for first, (start, _) in enumerate(hits):
-                    near = hits[first : bisect_left(hits, (start + _STRETCH * len(template),))]
-                    earliest = {pair: at for at, pair in reversed(near)}
-                    if (share := len(earliest) / len(wanted)) >= min_similarity:
-                        yield share, label, np.sort(list(earliest.values()))
-
-    def _chances(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return softmax(self._scores(*self._features(ids, bounds)), axis=1)
-
-    def _chances_of(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The probability of each class, by the words at some rising places alone."""
-        alone = np.full(np.ptp(places) + 1, _OTHER_WORD)
-        alone[places - places[0]] = ids[places]
-        return self._chances(alone, np.array([0, len(alone)]))[0]
-
-    def _encode(self, paragraphs: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        words = _words(paragraphs)
-        entries = pc.index_in(words.values, self._vocabulary).fill_null(len(self._vocabulary))
-        is_number = np.asarray(pc.ascii_is_decimal(words.values.view(pa.large_string())))
-        return np.where(is_number, _NUMBER, self._ids[entries.to_numpy()]), words.bounds
-
-    def _encode_each(self, paragraphs: Sequence[str]) -> list[np.ndarray]:
-        ids, bounds = self._encode(pa.array(paragraphs, pa.large_string()))
-        return [ids[start:end] for start, end in pairwise(bounds)]
-
-    def _features(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features that each paragraph has, and their bounds. Counting each once and leaving
-        length out keeps a notice visible inside a long paragraph."""
-        known = np.flatnonzero(ids)
-        owner = texts.owners(bounds)[known]
-        pairs = self._pair_feature[ids[known - 1], ids[known]] * (known > bounds[owner])
-        keys = np.concatenate([owner << 32 | ids[known], (owner << 32 | pairs)[pairs > 0]])
-        keys.sort()
+        """For each of a few paragraphs, the chances of `classes` in its most telling window."""
+        found = []
+        for paragraph in paragraphs:
+            reading = read(pa.array([paragraph], pa.large_string()))
+            windows = _windows(reading) if len(reading.words) else np.zeros((2, 1), int)
+            chances = self._chances(reading.words, *windows)
+            found.append(chances[chances[:, 0].argmin()])
+        return np.array(found)
+
+    def notices(self, text: Column | str, min_similarity: float = 0.75) -> Column:
+        """The notices of a text, each with the line, from 0, on which its template starts."""
+        return texts.map_texts(text, lambda chunk: self.find(chunk, min_similarity), _NOTICES)
+
+    def find(self, chunk: pa.LargeStringArray, min_similarity: float = 0.75) -> pa.ListArray:
+        """`notices`, for an array of texts."""
+        reading = read(chunk)
+        candidates = list(self._candidates(reading, min_similarity))
+        chances = self._chances(*_flattened([found.context for found in candidates]))
+        fields = np.reshape([(*found.match, found.is_denied) for found in candidates], (-1, 6))
+        starts, _, labels, _, is_signature, is_denied = fields.T.astype(int)
+        similarity = np.ascontiguousarray(fields[:, 3])
+        owner = np.searchsorted(reading.text_bounds, starts, side="right") - 1
+
+        confirmed = (similarity > 0) & (chances.argmax(axis=1) == labels) & (is_denied == 0)
+        in_full = np.zeros((len(chunk), len(self.classes)), bool)
+        np.logical_or.at(in_full, (owner, labels), confirmed & (is_signature > 0))
+        cites = [[name in family.cites for name in self.classes] for family in self._families]
+        only_cited = in_full[:, 1:] @ np.array(cites) & ~in_full
+        line = np.searchsorted(reading.line_starts, starts, side="right")
+        notices = texts.record(
+            paragraph=line - reading.lines_before[owner],
+            family=pa.array(self.classes).take(labels),
+            probability=chances[np.arange(len(labels)), labels].astype(float),
+            similarity=similarity,
+            confirmed=confirmed & ~only_cited[owner, labels],
+        )
+        return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(chunk) + 1)), notices)
+
+    def _candidates(self, reading: Reading, min_similarity: float) -> Iterator[_Candidate]:
+        """The templates around flagged windows, or else the window, if it speaks of licensing."""
+        starts, ends = _windows(reading)
+        chances = self._chances(reading.words, starts, ends)
+        flagged = np.flatnonzero(chances[:, 0] < _SURELY_UNKNOWN)
+        sentence = np.searchsorted(reading.sentence_bounds, starts[flagged], side="right") - 1
+        firsts = np.maximum(starts[flagged] - _STRIDE, reading.sentence_bounds[sentence])
+        lasts = np.minimum(ends[flagged] + _STRIDE, reading.sentence_bounds[sentence + 1])
+        opening = np.flatnonzero(firsts >= np.append(0, lasts[:-1]))
+        for run in map(slice, opening, [*opening[1:], len(flagged)]):
+            found = list(self._compare(reading, firsts[run][0], lasts[run][-1], min_similarity))
+            window = min(flagged[run], key=lambda at: chances[at, 0])
+            if not found and (label := chances[window].argmax()):
+                words = tuple(reading.words[starts[window] : ends[window]].tolist())
+                if not self._matcher.cues.isdisjoint(words):
+                    yield _Candidate(Match(starts[window], ends[window], label, 0.0), words)
+            yield from found
+
+    def _compare(
+        self, reading: Reading, first: int, last: int, min_similarity: float
+    ) -> Iterator[_Candidate]:
+        """The matches in a part of a sentence. Each is judged without other families' words."""
+        words = tuple(reading.words[first:last].tolist())
+        matches = self._matcher.matches(words, min_similarity)
+        label_at = {at: match.label for match in matches for at in range(match.start, match.end)}
+        pauses = reading.pauses[slice(*np.searchsorted(reading.pauses, [first, last]))] - first
+        pauses = np.array([0, *pauses, len(words)])
+        for match in matches:
+            start, end, label, *_ = match
+            near = range(max(start - _WORDS_BEFORE, 0), min(end + _WORDS_AFTER, len(words)))
+            context = tuple(words[at] for at in near if label_at.get(at, label) == label)
+            before = words[max(pauses[pauses.searchsorted(start, "right") - 1], near.start) : start]
+            after = words[end : min(pauses[pauses.searchsorted(end)], end + _STRIDE)]
+            placed = match._replace(start=first + start, end=first + end)
+            yield _Candidate(placed, context, self._matcher.is_denied(before, after))
+
+    def _chances(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        scores = self._scores(*self._features(words, starts, ends))
+        (slope, offset), odds = self.calibration, _unknown_odds(scores)
+        scores[:, 0] += (slope - 1) * odds + offset
+        return softmax(scores, axis=1)
+
+    def _features(
+        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the different known n-grams in each span of words, and their bounds."""
+        rows = pc.index_in(_grams(words), self.grams).fill_null(-1).to_numpy()
+        known = np.flatnonzero(rows >= 0)
+        firsts, lasts = np.searchsorted(known, [2 * starts, np.maximum(2 * ends - 1, 2 * starts)])
+        bounds = texts.bounds_of(lasts - firsts)
+        span = texts.owners(bounds)
+        places = known[np.arange(len(span)) + (firsts - bounds[:-1])[span]]
+        keys = np.sort(span << 32 | rows[places])
         keys = keys[np.diff(keys, prepend=-1) > 0]
-        return keys & 2**32 - 1, np.searchsorted(keys >> 32, np.arange(len(bounds)))
+        return keys & 2**32 - 1, np.searchsorted(keys >> 32, np.arange(len(starts) + 1))
 
     def _scores(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return texts.segment_sums(self._weights.take(features, axis=0), bounds) + self._bias
-
-    def _similarity(self, ids: np.ndarray, label: int) -> float:
-        """The largest share of a template's word pairs that a paragraph holds and doesn't deny."""
-        present = set(pairwise(ids.tolist()))
-        undenied = (t for t in self._templates[label] if (self._denial, t[0]) not in present)
-        wanted = (set(pairwise(template.tolist())) for template in undenied)
-        return max((len(pairs & present) / max(len(pairs), 1) for pairs in wanted), default=0.0)
+        return texts.segment_sums(self.weights.take(features, axis=0), bounds) + self.bias
 
     def _examples(
-        self, excerpts: pa.Array, per_family: int, chance: np.random.Generator
-    ) -> Iterator[tuple[np.ndarray, int]]:
-        """Word ids and class of varied notices, of look-alikes and of ordinary paragraphs."""
-        templates = list(chain(*self._templates))
-        ordinary = self._ordinary_paragraphs(excerpts, templates)
-        look_alikes = self._encode_each(LOOK_ALIKES)
-
-        def pick(choices: list[np.ndarray]) -> np.ndarray:
-            return choices[chance.integers(len(choices))]
-
-        def varied(ids: np.ndarray) -> np.ndarray:
-            ids = np.where(chance.random(len(ids)) < 0.03, _OTHER_WORD, ids)
-            is_embedded = chance.integers(2)
-            return np.concatenate([pick(ordinary), ids, pick(ordinary)]) if is_embedded else ids
-
-        for label in np.repeat(np.arange(1, len(self.classes)), per_family):
-            yield varied(pick(self._templates[label])), label
-            yield np.concatenate([pick(ordinary) for _ in range(chance.integers(1, 4))]), 0
-            jumbled = np.insert(ids := pick(templates), np.arange(len(ids)), _OTHER_WORD)
-            yield varied(pick(look_alikes) if chance.integers(2) else jumbled), 0
-
-    def _ordinary_paragraphs(self, excerpts: pa.Array, templates: list) -> list[np.ndarray]:
-        """The sampled paragraphs that hold at most half of every template, and an empty one."""
-        wanted = [set(pairwise(template.tolist())) for template in templates]
-        ordinary = [np.zeros(0, int)]
-        for ids in self._encode_each(pc.split_pattern(excerpts, "\n").flatten()):
-            present = set(pairwise(ids.tolist()))
-            if all(2 * len(pairs & present) <= len(pairs) for pairs in wanted):
-                ordinary.append(ids)
-        return ordinary
-
-    def _design(self, examples: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        paragraphs, labels = zip(*examples, strict=True)
-        bounds = texts.bounds_of([len(ids) for ids in paragraphs])
-        truth = np.eye(len(self.classes), dtype=np.float32)[list(labels)]
-        return *self._features(np.concatenate(paragraphs), bounds), truth
-
-    def _train(self, examples: list, steps: int) -> None:
-        features, bounds, truth = self._design(examples)
-        owner, optimizer = texts.owners(bounds), Adam([self._weights, self._bias])
-        for _ in range(steps):
+        self, corpus: Reading, per_family: int, chance: random.Random
+    ) -> Iterator[_Example]:
+        """Notices in varied wordings and surroundings, and somewhat more of what is none."""
+        sentences = [slice(*ends) for ends in zip(*_windows(corpus), strict=True)] or [slice(0)]
+        bare, versions = _frames(["{}"] * _HELD_OUT_EVERY), phrases(wordings.VERSIONS)
+        grants, mentions = _frames(wordings.GRANTS), _frames(wordings.MENTIONS)
+        meanings, look_alikes = _frames(wordings.OTHER_MEANINGS), _frames(wordings.LOOK_ALIKES)
+        fields, (neutral,) = _frames(wordings.FIELDS), phrases([wordings.NEUTRAL_WORDS])
+
+        def ordinary() -> Phrase:
+            if chance.random() < 0.5:
+                return tuple(chance.choices(neutral, k=_STRIDE))
+            words = tuple(corpus.words[chance.choice(sentences)].tolist())
+            matches = self._matcher.matches(words, 1)
+            return () if any(match.end - match.start > 1 for match in matches) else words
+
+        def varied(words: Phrase) -> Phrase:
+            return tuple(0 if chance.random() < _UNHEARD_WORD_SHARE else word for word in words)
+
+        def example(frames: list, core: Phrase, label: int) -> _Example:
+            before, after, is_held_out = chance.choice(frames)
+            around = ordinary()[: chance.randrange(_STRIDE)] if chance.random() < 0.6 else ()
+            cut = chance.randint(0, len(around))
+            # A mention that has lost its telling word would look like a notice.
+            framed = varied(before) + core + varied(after) if label else before + core + after
+            return _Example(around[:cut] + framed + around[cut:], label, is_held_out)
+
+        for label, family in enumerate(self._families, 1):
+            names, short_names = phrases(family.names), phrases(family.short_names)
+            sayings = phrases(family.clauses + family.signatures)
+            # Wordings, what stands in them, the class of that, and its share of `per_family`.
+            recipes = [
+                (grants, names, label, 0.7),
+                (bare, names, label, 0.6),
+                (grants, short_names, label, 0.5),
+                (fields, short_names or names, label, 0.15),
+                (bare, sayings, label, 0.2),
+                (mentions, names, 0, 0.15),
+                (meanings + 3 * bare, short_names, 0, 0.3),
+                (grants, [(0,)], 0, 0.05),
+                (look_alikes, [()], 0, 0.15),
+                (bare, [ordinary() for _ in range(per_family)], 0, 1.0),
+            ]
+            for frames, cores, truth, share in recipes:
+                endings = versions if frames is grants or cores is names else [()]
+                for _ in range(round(share * per_family) if cores else 0):
+                    yield example(frames, chance.choice(cores) + chance.choice(endings), truth)
+
+    def _design(self, examples: list[_Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        truth = np.eye(len(self.classes), dtype=np.float32)[[one.label for one in examples]]
+        return *self._features(*_flattened([one.words for one in examples])), truth
+
+    def _train(self, examples: list[_Example], steps: int) -> None:
+        """Start afresh, with a row of weights for each n-gram that recurs."""
+        words, *_ = _flattened([(*example.words, 0) for example in examples])
+        grams, counts = np.unique(_grams(words), return_counts=True)
+        self.grams = pa.array(grams[(counts >= _LEAST_USES) & (grams != 0)])
+        self.weights = np.zeros((len(self.grams), len(self.classes)), np.float32)
+        self.bias = np.zeros_like(self.bias)
+        parts = -(-len(examples) // _EXAMPLES_PER_STEP)
+        batches = [self._design(examples[first::parts]) for first in range(parts)]
+        optimizer = Adam([self.weights, self.bias])
+        for step in range(steps):
+            features, bounds, truth = batches[step % parts]
             errors = (softmax(self._scores(features, bounds), axis=1) - truth) / len(truth)
-            gradient = sum_by_index(features, errors.take(owner, axis=0), len(self._weights))
-            optimizer.step([gradient + _WEIGHT_DECAY * self._weights, errors.sum(axis=0)], 0.2)
+            gradient = sum_by_index(features, errors[texts.owners(bounds)], len(self.weights))
+            gradients = gradient + _WEIGHT_DECAY * self.weights, errors.sum(axis=0)
+            optimizer.step(gradients, _LEARNING_RATE * (1 - step / steps))
 
-    def _calibrate(self, examples: list) -> None:
-        """Scale the scores and shift that of `unknown`, to the least log loss on `examples`."""
+    def _calibrate(self, examples: list[_Example]) -> None:
         features, bounds, truth = self._design(examples)
-        scores, is_unknown = self._scores(features, bounds), np.arange(len(self.classes)) == 0
-        scale, shift = np.ones(1, np.float32), np.zeros(1, np.float32)
-        optimizer = Adam([scale, shift])
+        odds = _unknown_odds(self._scores(features, bounds))
+        inputs, optimizer = np.stack([odds, np.ones(len(odds))]), Adam([self.calibration])
         for _ in range(200):
-            errors = softmax(scale * scores + shift * is_unknown, axis=1) - truth
-            optimizer.step([(errors * scores).sum(), errors[:, 0].sum()], 0.02)
-        self._weights *= scale
-        self._bias = scale * self._bias + shift * is_unknown
+            errors = 0.5 + 0.5 * np.tanh(self.calibration @ inputs / 2) - truth[:, 0]
+            optimizer.step([inputs @ errors], 0.02)
 
 
 def scan_licences(docs: DataFrame, model: LicenceClassifier) -> DataFrame:
@@ -308,6 +307,37 @@ def scan_licences(docs: DataFrame, model: LicenceClassifier) -> DataFrame:
     return found.select("doc_id", confirmed.alias("licences"), "notices")
 
 
-def _words(paragraphs: pa.LargeStringArray) -> texts.Tokens:
-    data, bounds = texts.unpack(pc.ascii_lower(paragraphs))
-    return texts.split_runs(data, bounds, _IN_WORD.take(data))
+def _unknown_odds(scores: np.ndarray) -> np.ndarray:
+    """The log-odds of the first class against all others together."""
+    best = scores[:, 1:].max(axis=1)
+    return scores[:, 0] - best - np.log(np.exp(scores[:, 1:] - best[:, None]).sum(axis=1))
+
+
+def _windows(reading: Reading) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of windows that cover every sentence."""
+    sentences = reading.sentence_bounds
+    bounds = texts.bounds_of(np.maximum((np.diff(sentences) - 1) // _STRIDE, 1))
+    sentence = texts.owners(bounds)
+    starts = sentences[sentence] + _STRIDE * (np.arange(len(sentence)) - bounds[sentence])
+    return starts, np.minimum(starts + 2 * _STRIDE, sentences[sentence + 1])
+
+
+def _grams(words: np.ndarray) -> np.ndarray:
+    """The hash of each word, and between them that of each pair. 0 is a word never heard of."""
+    grams = np.zeros(2 * len(words), np.uint64)
+    grams[::2] = words
+    grams[1:-1:2] = (words[:-1] * HASH_FACTOR + words[1:]) * ((words[:-1] > 0) & (words[1:] > 0))
+    return grams
+
+
+def _flattened(some: list[Phrase]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all phrases, and where each starts and ends."""
+    bounds = texts.bounds_of([len(phrase) for phrase in some])
+    return np.fromiter(chain.from_iterable(some), np.uint64), bounds[:-1], bounds[1:]
+
+
+def _frames(lines: list[str]) -> list[tuple[Phrase, Phrase, bool]]:
+    """The words before and after each wording's name, and whether the wording is held out."""
+    before, _, after = zip(*(line.partition("{}") for line in lines), strict=True)
+    held_out = (at % _HELD_OUT_EVERY == 0 for at in range(len(lines)))
+    return list(zip(phrases(before), phrases(after), held_out, strict=True))

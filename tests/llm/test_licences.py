@@ -1,15 +1,19 @@
 """Licence notices in wordings that training never saw. All notices and holders are made up."""
 
-from itertools import permutations
+import re
+from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinemill.llm import jobs
-from kinemill.llm.licence_templates import TEMPLATES
+from kinemill.llm.licence_matching import HASH_FACTOR
+from kinemill.llm.licence_templates import FAMILIES
 from kinemill.llm.licences import LicenceClassifier, scan_licences
 from tests.comparing import records
-from tests.llm.made_up import prose, rows_of, stored, table
+from tests.llm.licence_samples import CUSTOMARY, DENIED, NO_NOTICES, NOTICES
+from tests.llm.made_up import ODD_TEXTS, prose, rows_of, stored, table
 
 REWORDED = {
     "This project is RELEASED UNDER THE MIT LICENCE, see the file COPYING.": "MIT",
@@ -50,6 +54,34 @@ def scanned(spark, model, texts):
     return records(scan_licences(docs.coalesce(1), model))
 
 
+def plain_words(text):
+    words = re.findall(r"[0-9]+|[^\0-@\[-`{-\xbf\u2000-\u2fff]+", text.encode().lower().decode())
+    words = ("1" if re.fullmatch("[0-9]+", word) and word != "0" else word for word in words)
+    return [re.sub("^licen[cs]es?$", "license", re.sub("gplv$", "gpl", word)) for word in words]
+
+
+def plain_chances(model, words):
+    """The calibrated probabilities for some words, by Python integers and a dictionary."""
+    factor, rows = int(HASH_FACTOR), dict(zip(model.grams.to_pylist(), model.weights))
+
+    def hashed(word):
+        terms = (byte * pow(factor, at % 64 + 1, 2**64) for at, byte in enumerate(word.encode()))
+        return (total := sum(terms) % 2**64) ^ total >> 32
+
+    hashes = list(map(hashed, words))
+    grams = {*hashes, *((one * factor + two) % 2**64 for one, two in pairwise(hashes))}
+    odds = np.exp(sum((rows[gram] for gram in grams if gram in rows), model.bias.astype(float)))
+    slope, offset = model.calibration
+    odds[0] = (odds[0] / odds[1:].sum()) ** slope * np.exp(offset) * odds[1:].sum()
+    return odds / odds.sum()
+
+
+def plain_paragraph_chances(model, paragraph):
+    sentences = filter(None, map(plain_words, re.split(r"[.!?][ \t-\r]", paragraph)))
+    windows = [s[at : at + 24] for s in sentences for at in range(0, max(len(s) - 12, 1), 12)]
+    return min((plain_chances(model, words) for words in windows or [[]]), key=lambda c: c[0])
+
+
 def test_the_notices_of_the_corpus_are_found_and_nothing_else(spark, any_corpus):
     expected = {
         row["doc_id"]: sorted(name for line, name in PLANTED.items() if line in (row["text"] or ""))
@@ -60,8 +92,8 @@ def test_the_notices_of_the_corpus_are_found_and_nothing_else(spark, any_corpus)
     assert {row["doc_id"]: row["licences"] for row in found} == expected
 
 
-def test_every_template_is_confirmed_as_its_own_family(spark, model):
-    family_of = {text: family for family, texts in TEMPLATES.items() for text in texts}
+def test_every_customary_notice_is_confirmed_as_its_own_family(spark, model):
+    family_of = {text: family for family, texts in CUSTOMARY.items() for text in texts}
     found = [row["licences"] for row in scanned(spark, model, list(family_of))]
     assert found == [[family] for family in family_of.values()]
 
@@ -121,3 +153,63 @@ def test_probabilities_are_confident_only_where_they_are_right(model):
     truth = [model.classes.index(name) for name in [*REWORDED.values(), "unknown", "unknown"]]
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
     assert -np.log(chances[range(len(truth)), truth]).mean() < 0.25
+
+
+def test_other_wordings_are_mostly_found_and_other_uses_of_the_names_mostly_not(spark, model):
+    family_of = {text: family for family, texts in NOTICES.items() for text in texts}
+    found = [row["licences"] for row in scanned(spark, model, [*family_of, *NO_NOTICES])]
+    right = sum(names == [family] for names, family in zip(found, family_of.values()))
+    assert right >= 0.9 * len(family_of)
+    assert right >= 0.93 * sum(map(len, found))
+
+
+def test_denied_notices_are_not_confirmed(spark, model):
+    assert [row["licences"] for row in scanned(spark, model, DENIED)] == [[]] * len(DENIED)
+    undenied = [
+        "You may not use this file except under the MIT License.",
+        "It is not finished, and is released under the MIT License.",
+        "No longer under the GPL but licensed under the MIT License.",
+    ]
+    assert [row["licences"] for row in scanned(spark, model, undenied)] == [["MIT"]] * 3
+
+
+def test_what_a_full_licence_says_of_another_is_not_a_notice(spark, model):
+    def full_text(family):
+        citation = "You may convey a copy under the terms of the GNU General Public License."
+        return f"{CUSTOMARY[family][1]} us.\n\n{FAMILIES[family].signatures[-1]}.\n\n{citation}\n"
+
+    texts = [full_text("LGPL"), full_text("AGPL"), full_text("LGPL") + full_text("GPL")]
+    found = [row["licences"] for row in scanned(spark, model, texts)]
+    assert found == [["LGPL"], ["AGPL"], ["GPL", "LGPL"]]
+
+
+def test_probabilities_match_a_plain_version(model):
+    paragraphs = [text for texts in NOTICES.values() for text in texts] + DENIED + NO_NOTICES
+    paragraphs += [f"{prose(words, 0)} License: MIT {prose(30, 1)}" for words in range(20, 30)]
+    paragraphs = [text.replace("\n", " ") for text in paragraphs + ODD_TEXTS[1:]]
+    expected = [plain_paragraph_chances(model, paragraph) for paragraph in paragraphs]
+    assert model.probabilities(paragraphs) == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_the_scan_matches_judging_each_name_on_its_own(spark, model):
+    wordings = ["Take it under {}", "Critics of the {} argue", "It is not under {}", "Photo, {}"]
+    cases = [
+        (wording.format(name), family)
+        for family, templates in FAMILIES.items()
+        for name in templates.names
+        for wording in wordings
+    ]
+    texts = [f"{prose(at % 50, at)}.\n{line}. {prose(5, at)}" for at, (line, _) in enumerate(cases)]
+    expected = []
+    for line, family in cases:
+        likeliest = model.classes[plain_chances(model, plain_words(line)).argmax()]
+        expected.append([family] if likeliest == family and " not " not in line else [])
+    assert [row["licences"] for row in scanned(spark, model, texts)] == expected
+    assert len(cases) / 3 < sum(map(len, expected)) < 2 * len(cases) / 3
+
+
+def test_a_tie_goes_to_unknown():
+    texts = pa.array(["Released under the MIT License."], pa.large_string())
+    ((notice,),) = LicenceClassifier().find(texts).to_pylist()
+    assert notice["probability"] == pytest.approx(1 / (len(FAMILIES) + 1))
+    assert not notice["confirmed"]
