@@ -38,7 +38,7 @@ from kinemill.sources.storage import stage, staged
 
 # Byte kinds: 0 separates tokens, 1 is punctuation and 2 is a letter or digit.
 _KIND = (~texts.byte_set(texts.WHITE_SPACE)).astype(np.uint8) + texts.byte_set(texts.ALPHANUMERIC)
-_WARM_UP_BATCH, _BATCH = 2**12, 2**15
+_WARM_UP_BATCH, _BATCH, _SCORED_AT_ONCE = 2**12, 2**15, 2**17
 _CHUNK_BYTES = 2**20
 _WARM_UP_RATE, _RATE = 0.02, 0.005
 # The changes are summed in slices of so many weights, and from so many lanes at a time.
@@ -148,7 +148,8 @@ class MaskedModel:
             contexts = self._neighbours(targets, bounds)
             seen += len(targets)
             for batch in _batches(len(targets)):
-                optimizer.step(network.gradients(contexts[batch], targets[batch]), _RATE)
+                some = contexts[batch].copy(), targets[batch].copy()
+                optimizer.step(network.gradients(*some), _RATE)
         change = np.concatenate(network.weights, axis=None) - np.concatenate(before, axis=None)
         for first in range(0, len(change) if seen else 0, _SLICE_WEIGHTS):
             part = change[first : first + _SLICE_WEIGHTS]
@@ -156,7 +157,8 @@ class MaskedModel:
 
     def _log_likelihoods(self, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         contexts, logs = self._neighbours(targets, bounds), np.zeros(len(targets))
-        for batch in _batches(len(targets)):
+        for first in range(0, len(targets), _SCORED_AT_ONCE):
+            batch = slice(first, first + _SCORED_AT_ONCE)
             logs[batch] = self.network.log_probabilities(contexts[batch], targets[batch])
         return texts.segment_sums(logs, bounds)
 

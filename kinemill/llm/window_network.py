@@ -6,7 +6,6 @@ normalized distribution at about the cube root of the cost of a flat one.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,11 @@ from kinemill.llm.texts import owners
 
 _TINY = np.finfo(np.float32).tiny
 # A batch passes through the network so many tokens at a time, which fit the processor's cache.
-_TILE = 2**13
+_TILE = 2**12
+# Matrices of so few rows are multiplied where they lie, without being copied into panels first.
+_BLOCK, _SOFTMAX_BLOCK = 2**7, 2**10
+# Sums of odds between this and its inverse are exact enough without a shift of the logits.
+_SAFE = np.float32(1e-18)
 
 
 class Weights(NamedTuple):
@@ -35,7 +38,15 @@ class WindowNetwork:
     def __init__(self, weights: Weights, levels: list[np.ndarray]) -> None:
         self.weights = weights
         self.levels = levels
-        self._node_of = [owners(bounds) for bounds in levels]
+        self._last_softmax = owners(levels[-2]).astype(np.uint16)
+        # Per level: the bounds of its softmaxes among the ids and among the rows of the output
+        # weights, and which choice leads to each id.
+        self._softmaxes, parents, first_row = [], levels[0][[0, -1]], 0
+        for bounds in levels:
+            children = np.searchsorted(bounds, parents)
+            choices = owners(bounds) - children[owners(parents)]
+            self._softmaxes.append((parents, first_row + children, choices))
+            parents, first_row = bounds, first_row + len(bounds) - 1
 
     @classmethod
     def from_counts(
@@ -69,8 +80,8 @@ class WindowNetwork:
         for tile in self._tiles(targets):
             _, hidden = self._forward(contexts.take(tile, axis=0))
             along_path = np.ones(len(tile))
-            for columns, _, odds, truth in self._choices(hidden, targets[tile]):
-                along_path[columns] *= odds.take(truth) / odds.sum(axis=0)
+            for columns, _, odds, totals, truth in self._choices(hidden, targets.take(tile)):
+                along_path[columns] *= odds.take(truth) / totals
             chances[tile] = along_path
         return np.log(np.maximum(chances, _TINY))
 
@@ -78,32 +89,33 @@ class WindowNetwork:
         """The gradient of the mean negative log-probability."""
         sums = Weights(*map(np.zeros_like, self.weights))
         for tile in self._tiles(targets):
-            self._add_gradients(sums, contexts.take(tile, axis=0), targets[tile])
+            self._add_gradients(sums, contexts.take(tile, axis=0), targets.take(tile))
         return Weights(*(array / len(targets) for array in sums))
 
     def _add_gradients(self, sums: Weights, contexts: np.ndarray, targets: np.ndarray) -> None:
         inputs, hidden = self._forward(contexts)
-        at_hidden = np.zeros_like(hidden)
-        for columns, rows, errors, truth in self._choices(hidden, targets):
-            errors *= 1 / errors.sum(axis=0)
+        at_hidden, ones = np.zeros_like(hidden), np.ones(len(targets), hidden.dtype)
+        for columns, rows, errors, totals, truth in self._choices(hidden, targets):
+            errors *= np.reciprocal(totals)
             errors.ravel()[truth] -= 1
-            sums.output[rows] += errors @ hidden[columns]
-            sums.output_bias[rows] += errors.sum(axis=1)
-            at_hidden[columns] += errors.T @ self.weights.output[rows]
+            sums.output[rows] += errors.dot(hidden[columns])
+            sums.output_bias[rows] += errors.dot(ones[columns])
+            at_hidden[columns] += errors.T.dot(self.weights.output[rows])
         at_hidden *= hidden > 0
-        sums.hidden[:] += at_hidden.T @ inputs
-        sums.hidden_bias[:] += np.ones(len(targets), hidden.dtype) @ at_hidden
-        at_inputs = (at_hidden @ self.weights.hidden).reshape(contexts.size, -1)
-        _add_rows(sums.embeddings, contexts.ravel().astype(np.intp), at_inputs)
+        sums.hidden[:] += (_blocks(at_hidden).mT @ _blocks(inputs)).sum(axis=0)
+        sums.hidden_bias[:] += ones @ at_hidden
+        at_inputs = (_blocks(at_hidden) @ self.weights.hidden).reshape(-1, sums.embeddings.shape[1])
+        _add_rows(sums.embeddings, contexts.ravel(), at_inputs[: contexts.size])
 
     def _tiles(self, targets: np.ndarray) -> list[np.ndarray]:
         """The indices of the targets, a few at a time, with those of every node lying together."""
-        order = np.argsort(self._node_of[-2].astype(np.uint16)[targets], kind="stable")
+        order = np.argsort(self._last_softmax.take(targets), kind="stable")
         return [order[first : first + _TILE] for first in range(0, len(order), _TILE)]
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.weights.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = inputs @ self.weights.hidden.T
+        hidden = _blocks(inputs) @ np.ascontiguousarray(self.weights.hidden.T)
+        hidden = hidden.reshape(-1, hidden.shape[-1])[: len(inputs)]
         hidden += self.weights.hidden_bias
         return inputs, np.maximum(hidden, 0, out=hidden)
 
@@ -111,24 +123,37 @@ class WindowNetwork:
         """Each softmax that targets in tree order pass through.
 
         Given are the targets it serves, its rows of the output weights, its odds by row and
-        target, and the flat index of the true choices among those.
+        target, their totals, and the flat index of the true choices among the odds.
         """
-        parents, first_row = self.levels[0][[0, -1]], 0
-        for bounds, node_of in zip(self.levels, self._node_of, strict=True):
-            nodes, children = node_of[targets], np.searchsorted(bounds, parents)
-            spans = np.searchsorted(nodes, children)
-            widths, parent = np.diff(spans), owners(spans)
-            origins = children[:-1] * widths + spans[:-1]
-            truth = nodes * widths[parent] - origins[parent] + np.arange(len(nodes))
-            families = np.column_stack([spans[:-1], spans[1:], children[:-1], children[1:]])
-            has_choice = (widths > 0) & (np.diff(children) > 1)
+        places = np.arange(_SOFTMAX_BLOCK)
+        for parents, first_rows, choices in self._softmaxes:
+            spans, chosen = np.searchsorted(targets, parents), choices.take(targets)
+            has_choice = (spans[1:] > spans[:-1]) & (first_rows[1:] > first_rows[:-1] + 1)
+            families = np.column_stack([spans[:-1], spans[1:], first_rows[:-1], first_rows[1:]])
             for start, end, first, last in families[has_choice].tolist():
-                columns, rows = slice(start, end), slice(first_row + first, first_row + last)
-                odds = self.weights.output[rows] @ hidden[columns].T
-                odds += self.weights.output_bias[rows, None]
-                odds -= odds.max(axis=0)
-                yield columns, rows, np.exp(odds, out=odds), truth[columns]
-            parents, first_row = bounds, first_row + len(bounds) - 1
+                for at in range(start, end, _SOFTMAX_BLOCK):
+                    columns, rows = slice(at, min(at + _SOFTMAX_BLOCK, end)), slice(first, last)
+                    odds, totals = self._odds(rows, hidden[columns])
+                    truth = chosen[columns] * len(totals) + places[: len(totals)]
+                    yield columns, rows, odds, totals, truth
+
+    def _odds(self, rows: slice, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logits = self.weights.output[rows].dot(hidden.T)
+        logits += self.weights.output_bias[rows, None]
+        with np.errstate(over="ignore"):
+            odds = np.exp(logits)
+            totals = odds.sum(axis=0)
+        if not _SAFE < totals.min() <= totals.max() < 1 / _SAFE:
+            odds = np.exp(logits - logits.max(axis=0))
+            totals = odds.sum(axis=0)
+        return odds, totals
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    """A stack of blocks of the rows, the last filled up with zeros."""
+    missing = -len(rows) % _BLOCK
+    padded = np.pad(rows, [(0, missing), (0, 0)]) if missing else rows
+    return padded.reshape(-1, _BLOCK, rows.shape[1])
 
 
 def _add_rows(sums: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
@@ -137,5 +162,5 @@ def _add_rows(sums: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
         # One complex addition does the work of two real ones.
         paired = np.result_type(sums, np.complex64)
         sums, rows = sums.view(paired), rows.view(paired)
-    for total, column in zip(sums.T, rows.T, strict=True):
-        np.add.at(total, index, column)
+    cells = np.arange(sums.size).reshape(sums.shape)
+    np.add.at(sums.ravel(), cells.take(index, axis=0).ravel(), rows.ravel())

@@ -63,7 +63,9 @@ def by_plain_loops(network, ids):
     return total
 
 
-def test_probabilities_of_all_tokens_sum_to_one(network):
+@pytest.mark.parametrize("shift", [0, 1_000, -1_000])
+def test_probabilities_of_all_tokens_sum_to_one(network, shift):
+    network.weights.output_bias[:] += shift
     logs = network.log_probabilities(np.tile([3, 100, 0, 57], (100, 1)), np.arange(100)[::-1])
     assert np.exp(logs).sum() == pytest.approx(1)
 
