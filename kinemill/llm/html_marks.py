@@ -32,7 +32,8 @@ _EVERYDAY_WORDS = frozenset(
     " search share sharing social sponsor widget".split()
 )
 # Words that name the article itself, a wrapper, or just some piece or place of a layout.
-_CONTENT_WORDS = frozenset("article articles content entry main page post posts story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("articles content main page posts".split())
 _WRAPPER_WORDS = frozenset("columns container grid layout row wrap wrapper".split())
 _LAYOUT_WORDS = frozenset(
     "area bar block body bottom box button buttons div form global icons inner item items left link"
@@ -57,8 +58,13 @@ class Mark(IntEnum):
     CERTAIN = 3
 
 
+def is_article(tag: str, classes: str) -> bool:
+    """Whether an element says that it is one article."""
+    return tag == "article" or not _ARTICLE_WORDS.isdisjoint(classes.lower().split())
+
+
 def mark_of(tag: str, attributes: dict[str, str], in_article: bool) -> Mark:
-    """The mark of an element, which may lie within an article or the main element."""
+    """The mark of an element, which may lie within an article or the page's main content."""
     if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
         return Mark.CERTAIN
     least = Mark.LIKELY if tag == "form" else Mark.NONE

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import xxhash
 
-from kinemill.llm.html_marks import Mark, mark_of
+from kinemill.llm.html_marks import Mark, is_article, mark_of
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -28,7 +28,8 @@ _LISTS = frozenset("ul ol dl".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr"
-    " q ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
+    " q ruby s samp select small span strike strong sub sup svg time tt u var wbr"
+    " circle defs g line optgroup option path polygon polyline rect use".split()
 )
 _IMPLIED = frozenset("html head body".split())
 _PROSE = "p pre blockquote h1 h2 h3 h4 h5 h6".split()
@@ -58,6 +59,7 @@ class Part:
     step: str
     key: int
     mark: Mark
+    in_article: bool
 
 
 class Block(NamedTuple):
@@ -111,7 +113,7 @@ def outline(html: str) -> Outline:
 
 class _Reader:
     def __init__(self, html: str) -> None:
-        self.parts = [Part(None, "body", "", "body", 0, Mark.NONE)]
+        self.parts = [Part(None, "body", "", "body", 0, Mark.NONE, False)]
         self.blocks: list[Block] = []
         self.anchors: list[int] = []
         self._stack = [_Element("", 0, False)]
@@ -183,7 +185,8 @@ class _Reader:
         # In a listing, names like `comment` tell the syntax.
         pairs = () if within("pre") or within("code") else _ATTRIBUTE.findall(attributes)
         named = {key.lower(): "".join(value) for key, *value in pairs}
-        mark = mark_of(tag, named, bool(within("article") or within("main")))
+        outer = self.parts[part]
+        mark = mark_of(tag, named, outer.in_article)
         if tag in _INLINE:
             return _Element(tag, part, is_muted or mark >= Mark.LIKELY)
         if is_muted:
@@ -191,8 +194,10 @@ class _Reader:
         if tag in CONTAINERS or tag in _LISTS or mark >= Mark.LIKELY:
             classes = named.get("class", "")
             step = _step(tag, named.get("id", ""), classes)
-            key = xxhash.xxh64_intdigest(step.encode(errors="replace"), self.parts[part].key) >> 1
-            self.parts.append(Part(part, tag, classes, step, key, mark))
+            key = xxhash.xxh64_intdigest(step.encode(errors="replace"), outer.key) >> 1
+            is_main = tag == "main" or named.get("role") in ("main", "article")
+            in_article = outer.in_article or is_main or is_article(tag, classes)
+            self.parts.append(Part(part, tag, classes, step, key, mark, in_article))
             part = len(self.parts) - 1
         return _Element(tag, part, False)
 

@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 from collections.abc import Collection
+from itertools import takewhile
 
 import xxhash
 
-from kinemill.llm.html_marks import Mark
+from kinemill.llm.html_marks import Mark, is_article
 from kinemill.llm.html_outline import CONTAINERS, Block, outline
 
 # A container gets this share of its inner containers' text, so that mere wrappers don't win.
@@ -48,13 +49,20 @@ class ScoredPage:
         self.scores = self._scored(weights)
 
     def best(self) -> int | None:
-        """The container with the highest score, the first if tied; None for a page without text."""
+        """The container with the highest score, the first if tied; None for a page without text.
+
+        A piece stands for the whole: the article around it, or else the containers around it that
+        have prose of their own.
+        """
         if not self.scores:
             return None
         outward = self._outline.outward(max(self.scores, key=self.scores.__getitem__))
-        # A piece of an article stands for the whole of it.
-        articles = (at for at in outward if self.parts[at].tag == "article" and at in self.scores)
-        return next(articles, outward[0])
+        piece, *around = outward = [at for at in outward if at in self.scores]
+        articles = [at for at in outward if is_article(self.parts[at].tag, self.parts[at].classes)]
+        if articles:
+            return min(articles, key=lambda at: self.parts[at].tag != "article")
+        with_prose = {block.part for block in self._outline.blocks if block.is_prose} - {0}
+        return [piece, *takewhile(with_prose.__contains__, around)][-1]
 
     def candidates(self) -> dict[int, int]:
         """The best container on each path that has text, by the path's key."""
@@ -77,7 +85,7 @@ class ScoredPage:
             if self.parts[at].parent in chosen and self.parts[at].mark < Mark.LIKELY:
                 chosen.add(at)
         blocks = [block for block in self._outline.blocks if block.part in chosen]
-        if any(self.parts[at].tag in _TAG_BONUS for at in self._outline.outward(index)):
+        if self.parts[index].in_article:
             return blocks
         # Nothing says where the article is, so links before its first words count as a menu. So
         # do those after its last words, if the container is the whole page.

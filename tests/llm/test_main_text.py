@@ -99,14 +99,16 @@ def test_a_name_around_the_article_does_not_remove_it(frame):
         ("<ul><li><a href=1>A paper</a><li>A book</ul>", "A paper\nA book"),
         ("<table><tr><td><a href=1>Tin</a><td class=share-price>7</table>", "Tin\n7"),
         ("<header><p>A lead</p><div>Its end.</div><time>May 1</time></header>", "A lead\nIts end."),
+        ("<p>An <svg><g><path d=m0/></g></svg> icon</p>", "An icon"),
         ("<p>Find <span class=search-term>this</span></p>", "Find this"),
         (f"<p>&#{'9' * 5_000};&#{'0' * 5_000}65;&#x{'f' * 5_000};", "\ufffdA\ufffd"),
     ],
     ids=count(),
 )
 def test_all_of_an_article_is_kept(html, text):
-    assert main_text(f"<article><p>{STORY}</p>{html}</article>").text == f"{STORY}\n{text}"
-    assert main_text(f"<article>{html}<p>{STORY}</p></article>").text == f"{text}\n{STORY}"
+    for opening in ("<article>", "<div class=post>", "<div role=main>"):
+        assert main_text(f"{opening}<p>{STORY}</p>{html}").text == f"{STORY}\n{text}"
+        assert main_text(f"{opening}{html}<p>{STORY}</p>").text == f"{text}\n{STORY}"
 
 
 @pytest.mark.parametrize(
@@ -130,6 +132,20 @@ def test_a_body_in_unnamed_siblings_is_kept_whole():
     assert main_text(f"<div id=a><div><p>Start</div><div>{STORY}</div>").text == f"Start\n{STORY}"
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<main><h2>Start</h2><div><p>{}</div><ul><li>End</ul></main>",
+        "<div class=text><p>Start</p><section><p>{}</section><section id=related-work><p>End",
+        "<div class=post><p>Start</p><table><tr><td>{}<td>End</table></div>",
+        "<div class=entry><div class=a>Start</div><div class=b><p>{}</div><div class=c><p>End",
+    ],
+    ids=count(),
+)
+def test_a_dominant_piece_brings_the_rest_of_its_article(frame):
+    assert main_text("<div>Top</div>" + frame.format(STORY)).text == f"Start\n{STORY}\nEnd"
+
+
 PIECES = """<div> </div> <article> </article> <main> <h1> </h1> <p> </p> <a> </a> <li> <td> <form>
     <header> <nav> </nav> <svg> <pre> <br> <!-- --> <script> <div <span class=ad id=comments hidden
     < > = " & &# &#x ; 0 55296 99999999999 word \0 \ud800""".split()
