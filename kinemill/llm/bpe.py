@@ -27,6 +27,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._merger = PairMerger(ranks)
         self._tokens = self._merger.tokens
+        self._id_type = np.min_scalar_type(len(self._tokens)).newbyteorder("<")
 
     @classmethod
     def from_file(cls, path: str) -> "BytePairCodec":
@@ -66,17 +67,36 @@ class BytePairCodec:
 
         return texts.map_texts(text, compute, "ids array<int>, decoded binary")
 
-    def checked_ids(self, text: Column | str) -> Column:
-        """A text's `ids`, and whether it `round_trips`. Repeats in a row are encoded only once."""
+    def encode_packed(self, text: Column | str) -> Column:
+        """A text's `ids` in as few bytes as they fit, `n_tokens`, and whether it `round_trips`.
+
+        That is the form in which to store or shuffle them. Repeats in a row are encoded only once.
+        """
         ids_of = self._encoder()
 
         def compute(chunk: pa.LargeStringArray) -> pa.StructArray:
             ids = ids_of(chunk)
             is_same = pc.equal(self._spell(ids), chunk.cast(pa.binary()))
-            return texts.record(ids=ids, round_trips=is_same)
+            bounds = ids.offsets.to_numpy().astype(np.int64)
+            narrow = ids.values.to_numpy().astype(self._id_type)
+            packed = texts.pack(narrow, bounds * narrow.itemsize).cast(pa.binary())
+            return texts.record(ids=packed, n_tokens=np.diff(bounds), round_trips=is_same)
 
         once = texts.once_per_run(compute)
-        return texts.map_texts(text, once, "ids array<int>, round_trips boolean")
+        return texts.map_texts(text, once, "ids binary, n_tokens long, round_trips boolean")
+
+    def unpack(self, ids: Column | str) -> Column:
+        """The ids that `encode_packed` gave, as an array."""
+        id_type = self._id_type
+
+        @F.arrow_udf("array<int>")
+        def widen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                data, bounds = texts.unpack(batch.cast(pa.large_binary()))
+                values = data.view(id_type).astype(np.int32)
+                yield pa.ListArray.from_arrays(bounds // id_type.itemsize, values)
+
+        return widen(ids)
 
     def _encoder(self) -> Callable[[pa.LargeStringArray], pa.ListArray]:
         pretokenizer, cache = Pretokenizer(), MergeCache(self._merger)

@@ -79,6 +79,9 @@ def test_every_shard_has_each_source_in_proportion_to_its_tokens(spark, tmp_path
         tokens[row.shard, row.source] += row.n_tokens
     total, longest = tokens.total(), max(row.n_tokens for row in rows)
     assert total > 3 * 4_000
+    plainly = docs.select("doc_id", jobs.multilingual_codec().encode("text").ids).collect()
+    assert {row.doc_id: row.ids for row in rows} == dict(plainly)
+    assert rows == sorted(rows, key=lambda row: (row.shard, row.position))
     for source in ("large", "small"):
         quota = 4_000 * sum(row.n_tokens for row in rows if row.source == source) / total
         assert all(abs(tokens[at, source] - quota) <= longest + 4 for at in range(total // 4_000))
