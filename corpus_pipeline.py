@@ -61,13 +61,9 @@ def tokenize(
     That is by `shard` and `position`. Only now are the tokens known that shards have to share.
     """
     tune(spark)
-    coded = jobs.multilingual_codec().checked_ids("text").alias("coded")
-    rows = docs.select("doc_id", "source", "lang", coded).selectExpr(
-        *("doc_id", "source", "lang", "coded.ids"),
-        "CAST(size(coded.ids) AS long) AS n_tokens",
-        "coded.round_trips",
-    )
-    return in_shards(rows, F.col("n_tokens"), settings)
+    codec, kept = jobs.multilingual_codec(), ("doc_id", "source", "lang")
+    rows = docs.select(*kept, codec.encode_packed("text").alias("coded")).select(*kept, "coded.*")
+    return in_shards(rows, F.col("n_tokens"), settings).withColumn("ids", codec.unpack("ids"))
 
 
 STAGES = [
