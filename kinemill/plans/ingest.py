@@ -6,7 +6,7 @@ from kinemill.errors import RejectedFilesError
 from kinemill.functions.numbers import is_finite
 from kinemill.functions.sql import columns
 from kinemill.plans.common import recordings, run_identity
-from kinemill.schema import CHANNELS, SAMPLE_SCHEMA
+from kinemill.schema import CHANNELS
 from kinemill.sources import uploads
 from kinemill.sources.recordings import (
     RecordingFolder,
@@ -23,9 +23,8 @@ from kinemill.sources.tables import read_table
 
 def store_samples(samples: DataFrame, folder: str) -> DataFrame:
     """Write parsed samples, extra columns included, as Parquet. Return the known columns."""
-    path = f"{folder}/imu_samples.parquet"
-    samples.write.parquet(path)
-    return samples.sparkSession.read.schema(SAMPLE_SCHEMA).parquet(path)
+    samples.write.parquet(f"{folder}/imu_samples.parquet")
+    return read_table(samples.sparkSession, folder, "imu_samples")
 
 
 def ingest_folder(
@@ -38,14 +37,14 @@ def ingest_folder(
     """
     source = RecordingFolder(spark, input_dir)
     try:
-        samples = source.load(strict)
+        with new_run(spark, output_dir) as folder:
+            source.store(f"{folder}/imu_samples.parquet", strict)
+            write_csv(source.rejected_files(), f"{folder}/rejected_files")
     except RejectedFilesError as error:
         with new_run(spark, output_dir and f"{output_dir}/stopped") as folder:
             write_csv(error.files, f"{folder}/rejected_files")
         raise
-    with new_run(spark, output_dir) as folder:
-        write_csv(source.rejected_files(), f"{folder}/rejected_files")
-        return store_samples(samples, folder)
+    return read_table(spark, folder, "imu_samples")
 
 
 def ingest_folder_leniently(

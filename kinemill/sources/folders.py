@@ -31,6 +31,9 @@ from kinemill.sources.storage import (
 WHOLE_FILE_BYTES_SETTING = "spark.kinemill.wholeFileBytes"
 _WHOLE_FILE_BYTES = 8 * 2**20
 _FILES_PER_WRITER = 256
+# One file per partition. Nobody reads a draft, so the tasks may commit their files themselves,
+# where Spark's driver would otherwise move every one in turn.
+_DRAFT_OPTIONS = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.algorithm.version": 2}
 _LEAVES_FOLDER = r"path IS NULL OR path RLIKE r'(\A|/)\.{0,2}(/|\z)'"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -152,5 +155,5 @@ def write_files(lines: DataFrame, folder: str, header: str | None = None) -> Non
     gathered = gathered.selectExpr("sha2(path, 256) AS file", "position", "line")
     ordered = gathered.sortWithinPartitions("file", "position").drop("position")
     with drafting(spark, folder) as unnamed:
-        ordered.write.option("maxRecordsPerFile", 0).partitionBy("file").text(unnamed, "none")
+        ordered.write.options(**_DRAFT_OPTIONS).partitionBy("file").text(unnamed, "none")
         file_names.give_names(names.selectExpr("'file=' || file", "path"), count, unnamed, folder)

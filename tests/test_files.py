@@ -5,8 +5,10 @@ import json
 import re
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kinemill.errors import DataWarning, MissingColumnsError
 from kinemill.operators.cleaning import clean
@@ -91,6 +93,19 @@ def test_ingest_keeps_extra_columns_and_reports_what_is_lacking(spark, inbox, tm
     assert rejected["b/100%.csv"] == "label"
 
 
+def test_ingest_writes_the_samples_once_and_a_stopped_one_keeps_none(spark, inbox, tmp_path):
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as spy:
+        RecordingFolder(spark, inbox).store(table := f"{tmp_path}/samples")
+    assert spy.call_count == 1
+    stored, loaded = spark.read.parquet(table), RecordingFolder(spark, inbox).load()
+    assert stored.dtypes == loaded.dtypes
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, loaded.collect()))
+    with pytest.raises(MissingColumnsError):
+        RecordingFolder(spark, inbox).store(f"{tmp_path}/stopped", strict=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["samples"]
+
+
 def test_strict_jobs_name_file_and_columns(spark, awkward, inbox, tmp_path):
     with pytest.raises(MissingColumnsError, match="3 of the files: b/100%.csv lacks label;"):
         ingest.ingest_folder(spark, inbox, str(tmp_path), strict=True)
