@@ -148,7 +148,7 @@ class MaskedModel:
             contexts = self._neighbours(targets, bounds)
             seen += len(targets)
             for batch in _batches(len(targets)):
-                some = contexts[batch].copy(), targets[batch].copy()
+                some = contexts.take(batch, axis=0), targets.take(batch)
                 optimizer.step(network.gradients(*some), _RATE)
         change = np.concatenate(network.weights, axis=None) - np.concatenate(before, axis=None)
         for first in range(0, len(change) if seen else 0, _SLICE_WEIGHTS):
@@ -164,7 +164,7 @@ class MaskedModel:
 
     def _unpack(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = texts.unpack(encoded.cast(pa.large_binary()))
-        return data.view(self._id_type).astype(np.int32), bounds // self._id_type.itemsize
+        return data.view(self._id_type), bounds // self._id_type.itemsize
 
     def _encode(self, tokens: texts.Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts' whole tokens and pieces, in order, and their bounds."""
@@ -179,12 +179,14 @@ class MaskedModel:
 
     def _neighbours(self, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each id's neighbours within its text."""
-        places = np.arange(len(targets)) + self._reach * (texts.owners(bounds) + 1)
-        beyond_edge = np.int32(len(self.vocabulary) + len(self.pieces.values))
-        spaced = np.full(len(targets) + self._reach * len(bounds), beyond_edge)
-        spaced[places] = targets
+        beyond_edge = len(self.vocabulary) + len(self.pieces.values)
         shifts = [shift for shift in range(-self._reach, self._reach + 1) if shift]
-        return np.stack([spaced[places + shift] for shift in shifts], axis=1)
+        contexts = np.empty((len(targets), len(shifts)), self._id_type)
+        for column, shift in enumerate(shifts):
+            contexts[:, column] = np.roll(targets, -shift)
+            at_edge = (bounds[:, None] + np.arange(*sorted((0, -shift)))).ravel()
+            contexts[at_edge[(at_edge >= 0) & (at_edge < len(targets))], column] = beyond_edge
+        return contexts
 
 
 def train_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
@@ -258,10 +260,10 @@ def _tokens(chunk: pa.LargeStringArray) -> texts.Tokens:
     return texts.split_runs(data, bounds, _KIND.take(data))
 
 
-def _batches(count: int) -> list[slice]:
-    """Slices that cover `count` tokens. They interleave, so that each draws on many texts."""
+def _batches(count: int) -> Iterator[np.ndarray]:
+    """Batches that cover `count` tokens. They interleave, so that each draws on many texts."""
     batches = -(-count // _BATCH)
-    return [slice(first, None, batches) for first in range(batches)]
+    return (np.arange(first, count, batches) for first in range(batches))
 
 
 def _count(

@@ -6,6 +6,7 @@ normalized distribution at about the cube root of the cost of a flat one.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,8 @@ _TINY = np.finfo(np.float32).tiny
 _TILE = 2**12
 # Matrices of so few rows are multiplied where they lie, without being copied into panels first.
 _BLOCK, _SOFTMAX_BLOCK = 2**7, 2**10
-# Sums of odds between this and its inverse are exact enough without a shift of the logits.
-_SAFE = np.float32(1e-18)
+# Logits nearer to 0 than this need no shift to keep their odds within range.
+_SAFE_LOGIT = 60
 
 
 class Weights(NamedTuple):
@@ -32,6 +33,19 @@ class Weights(NamedTuple):
     output_bias: np.ndarray
 
 
+class _Level(NamedTuple):
+    """The flat odds of all choices, and per target its true one's index and their total.
+
+    A block is some targets, the output rows of their softmax, and a view of their odds by row and
+    target. A softmax with a single choice has none.
+    """
+
+    odds: np.ndarray
+    truth: np.ndarray
+    totals: np.ndarray
+    blocks: list[tuple[slice, slice, np.ndarray]]
+
+
 class WindowNetwork:
     """Weights, and for each level of the output tree its nodes' bounds among the token ids."""
 
@@ -39,13 +53,13 @@ class WindowNetwork:
         self.weights = weights
         self.levels = levels
         self._last_softmax = owners(levels[-2]).astype(np.uint16)
-        # Per level: the bounds of its softmaxes among the ids and among the rows of the output
-        # weights, and which choice leads to each id.
+        # Per level: each id's softmax, their bounds among the rows of the output weights, and which
+        # choice leads to each id.
         self._softmaxes, parents, first_row = [], levels[0][[0, -1]], 0
         for bounds in levels:
             children = np.searchsorted(bounds, parents)
             choices = owners(bounds) - children[owners(parents)]
-            self._softmaxes.append((parents, first_row + children, choices))
+            self._softmaxes.append((owners(parents), first_row + children, choices))
             parents, first_row = bounds, first_row + len(bounds) - 1
 
     @classmethod
@@ -80,28 +94,34 @@ class WindowNetwork:
         for tile in self._tiles(targets):
             _, hidden = self._forward(contexts.take(tile, axis=0))
             along_path = np.ones(len(tile))
-            for columns, _, odds, totals, truth in self._choices(hidden, targets.take(tile)):
-                along_path[columns] *= odds.take(truth) / totals
+            with _short_buffers():
+                for odds, truth, totals, _ in self._choices(hidden, targets.take(tile)):
+                    along_path *= odds.take(truth) / totals
             chances[tile] = along_path
         return np.log(np.maximum(chances, _TINY))
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean negative log-probability."""
         sums = Weights(*map(np.zeros_like, self.weights))
-        for tile in self._tiles(targets):
-            self._add_gradients(sums, contexts.take(tile, axis=0), targets.take(tile))
-        return Weights(*(array / len(targets) for array in sums))
+        with _short_buffers():
+            for tile in self._tiles(targets):
+                self._add_gradients(sums, contexts.take(tile, axis=0), targets.take(tile))
+        for array in sums:
+            array *= 1 / len(targets)
+        return sums
 
     def _add_gradients(self, sums: Weights, contexts: np.ndarray, targets: np.ndarray) -> None:
         inputs, hidden = self._forward(contexts)
         at_hidden, ones = np.zeros_like(hidden), np.ones(len(targets), hidden.dtype)
-        for columns, rows, errors, totals, truth in self._choices(hidden, targets):
-            errors *= np.reciprocal(totals)
-            errors.ravel()[truth] -= 1
-            sums.output[rows] += errors.dot(hidden[columns])
-            sums.output_bias[rows] += errors.dot(ones[columns])
-            at_hidden[columns] += errors.T.dot(self.weights.output[rows])
-        at_hidden *= hidden > 0
+        for odds, truth, totals, blocks in self._choices(hidden, targets):
+            odds[truth] -= totals
+            shares = np.reciprocal(totals)
+            for columns, rows, errors in blocks:
+                sums.output_bias[rows] += errors.dot(shares[columns])
+                errors *= shares[columns]
+                sums.output[rows] += errors.dot(hidden[columns])
+                at_hidden[columns] += errors.T.dot(self.weights.output[rows])
+        at_hidden *= (hidden > 0).astype(hidden.dtype)
         sums.hidden[:] += (_blocks(at_hidden).mT @ _blocks(inputs)).sum(axis=0)
         sums.hidden_bias[:] += ones @ at_hidden
         at_inputs = (_blocks(at_hidden) @ self.weights.hidden).reshape(-1, sums.embeddings.shape[1])
@@ -115,38 +135,51 @@ class WindowNetwork:
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.weights.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = _blocks(inputs) @ np.ascontiguousarray(self.weights.hidden.T)
-        hidden = hidden.reshape(-1, hidden.shape[-1])[: len(inputs)]
-        hidden += self.weights.hidden_bias
-        return inputs, np.maximum(hidden, 0, out=hidden)
-
-    def _choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple]:
-        """Each softmax that targets in tree order pass through.
-
-        Given are the targets it serves, its rows of the output weights, its odds by row and
-        target, their totals, and the flat index of the true choices among the odds.
-        """
-        places = np.arange(_SOFTMAX_BLOCK)
-        for parents, first_rows, choices in self._softmaxes:
-            spans, chosen = np.searchsorted(targets, parents), choices.take(targets)
-            has_choice = (spans[1:] > spans[:-1]) & (first_rows[1:] > first_rows[:-1] + 1)
-            families = np.column_stack([spans[:-1], spans[1:], first_rows[:-1], first_rows[1:]])
-            for start, end, first, last in families[has_choice].tolist():
-                for at in range(start, end, _SOFTMAX_BLOCK):
-                    columns, rows = slice(at, min(at + _SOFTMAX_BLOCK, end)), slice(first, last)
-                    odds, totals = self._odds(rows, hidden[columns])
-                    truth = chosen[columns] * len(totals) + places[: len(totals)]
-                    yield columns, rows, odds, totals, truth
-
-    def _odds(self, rows: slice, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.weights.output[rows].dot(hidden.T)
-        logits += self.weights.output_bias[rows, None]
-        with np.errstate(over="ignore"):
-            odds = np.exp(logits)
-            totals = odds.sum(axis=0)
-        if not _SAFE < totals.min() <= totals.max() < 1 / _SAFE:
-            odds = np.exp(logits - logits.max(axis=0))
-            totals = odds.sum(axis=0)
-        return odds, totals
+        # Against whole blocks NumPy runs long vector loops, which it doesn't for a row or a scalar.
+        biases = np.tile(self.weights.hidden_bias, (_BLOCK, 1))
+        hidden += biases
+        np.maximum(hidden, np.zeros_like(biases), out=hidden)
+        return inputs, hidden.reshape(-1, hidden.shape[-1])[: len(inputs)]
+
+    def _choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Level]:
+        """Level by level, the softmaxes that targets in tree order pass through."""
+        output, biases = self.weights.output, self.weights.output_bias[:, None]
+        places = np.arange(len(targets))
+        for softmax_of, first_rows, choices in self._softmaxes:
+            softmax = softmax_of.take(targets)
+            is_cut = np.ones(len(targets) + 1, bool)
+            is_cut[1:-1] = softmax[1:] != softmax[:-1]
+            is_cut[::_SOFTMAX_BLOCK] = True
+            (cuts,) = is_cut.nonzero()
+            starts, widths, used = cuts[:-1], cuts[1:] - cuts[:-1], softmax[cuts[:-1]]
+            firsts, lasts = first_rows[used], first_rows[used + 1]
+            ends = (sizes := widths * (lasts - firsts)).cumsum()
+            truth = choices.take(targets) * widths.repeat(widths)
+            truth += (ends - sizes - starts).repeat(widths) + places
+
+            odds, blocks = np.zeros(ends[-1], hidden.dtype), []
+            layout = np.array([starts, cuts[1:], firsts, lasts, ends - sizes, ends]).T
+            for start, stop, first, last, begin, end in layout[sizes > widths].tolist():
+                block = odds[begin:end].reshape(last - first, -1)
+                output[first:last].dot(hidden[start:stop].T, out=block)
+                block += biases[first:last]
+                blocks.append((slice(start, stop), slice(first, last), block))
+            if not -_SAFE_LOGIT < odds.min() <= odds.max() < _SAFE_LOGIT:
+                for _, _, block in blocks:
+                    block -= block.max(axis=0)
+            np.exp(odds, out=odds)
+            totals = np.ones(len(targets), hidden.dtype)
+            for columns, _, block in blocks:
+                np.add.reduce(block, out=totals[columns])
+            yield _Level(odds, truth, totals, blocks)
+
+
+@contextmanager
+def _short_buffers() -> Iterator[None]:
+    """Stop NumPy from copying a broadcast operand into a buffer, which costs more than using it."""
+    with np.errstate():
+        np.setbufsize(_BLOCK)
+        yield
 
 
 def _blocks(rows: np.ndarray) -> np.ndarray:
