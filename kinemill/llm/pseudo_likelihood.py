@@ -21,7 +21,7 @@ Documents have `doc_id` and `text`. Odd input has these results:
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from math import ceil
 
 import numpy as np
@@ -34,7 +34,7 @@ from kinemill.llm import texts
 from kinemill.llm.fitting import Adam, sample_excerpts
 from kinemill.llm.window_network import Weights, WindowNetwork
 from kinemill.llm.word_pieces import WordPieces, possible_pieces
-from kinemill.sources.storage import stage, staged
+from kinemill.sources.storage import scratch_folder, staged
 
 # Byte kinds: 0 separates tokens, 1 is punctuation and 2 is a letter or digit.
 _KIND = (~texts.byte_set(texts.WHITE_SPACE)).astype(np.uint8) + texts.byte_set(texts.ALPHANUMERIC)
@@ -44,6 +44,8 @@ _WARM_UP_RATE, _RATE = 0.02, 0.005
 # The changes are summed in slices of so many weights, and from so many lanes at a time.
 _SLICE_WEIGHTS = 2**15
 _LANES_AT_ONCE = 256
+# A task adds up the token counts of so many batches before it hands them over.
+_TALLIES_AT_ONCE = 8
 _CHANGES = "lane long, first long, tokens long, change binary"
 _TALLIES = "item binary, count long"
 
@@ -142,14 +144,14 @@ class MaskedModel:
             return
         before = self.network.weights
         network = WindowNetwork(Weights(*map(np.copy, before)), self.network.levels)
-        optimizer, seen = Adam(network.weights), 0
+        optimizer, seen = Adam(_sliced(network.weights)), 0
         for chunk in _regrouped(batch["ids"] for batch in chain([head], batches)):
             targets, bounds = self._unpack(chunk)
             contexts = self._neighbours(targets, bounds)
             seen += len(targets)
             for batch in _batches(len(targets)):
                 some = contexts.take(batch, axis=0), targets.take(batch)
-                optimizer.step(network.gradients(*some), _RATE)
+                optimizer.step(_sliced(network.gradients(*some)), _RATE)
         change = np.concatenate(network.weights, axis=None) - np.concatenate(before, axis=None)
         for first in range(0, len(change) if seen else 0, _SLICE_WEIGHTS):
             part = change[first : first + _SLICE_WEIGHTS]
@@ -221,7 +223,7 @@ def _train(docs: DataFrame, training: MaskedTraining) -> tuple[MaskedModel, Data
     rounds, lanes = training.schedule(model.corpus_ids)
     encoded = docs.select("doc_id", model.encode("text").alias("coded")).select("doc_id", "coded.*")
     encoded = encoded.withColumn("ticket", F.xxhash64(F.lit(training.seed), "doc_id", "ids"))
-    encoded = stage(encoded.withColumn("round", F.pmod("ticket", F.lit(rounds))), "round")
+    encoded = _stored_by_round(encoded.withColumn("round", F.pmod("ticket", F.lit(rounds))))
     lane = F.pmod(F.xxhash64("ticket"), F.lit(lanes)).cast("int").alias("lane")
     for turn in range(training.epochs * rounds):
         dealt = encoded.where(F.col("round") == turn % rounds).select(lane, "ticket", "ids")
@@ -230,6 +232,24 @@ def _train(docs: DataFrame, training: MaskedTraining) -> tuple[MaskedModel, Data
     return model, encoded
 
 
+def _stored_by_round(encoded: DataFrame) -> DataFrame:
+    """The table in shared storage, written plainly: packed ids hardly compress."""
+    spark = encoded.sparkSession
+    folder = f"{scratch_folder(spark)}/encoded"
+    writer = encoded.write.option("parquet.enable.dictionary", False)
+    writer.parquet(folder, partitionBy="round", compression="none")
+    return spark.read.schema(encoded.schema).parquet(folder)
+
+
+def _sliced(weights: Weights) -> list[np.ndarray]:
+    """Views of the weights, each small enough to be updated within the processor's cache."""
+    return [
+        array.reshape(-1)[first : first + _SLICE_WEIGHTS]
+        for array in weights
+        for first in range(0, array.size, _SLICE_WEIGHTS)
+    ]
+
+
 def _apply_average(weights: Weights, changes: DataFrame, lanes: int) -> None:
     """Add the average of the lanes' changes to the weights."""
     while lanes > 1:
@@ -272,12 +292,14 @@ def _count(
     """The counts of the most frequent tokens, and of the pieces that all others are split into."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = texts.chunks(batch["text"])
-            tokens = pa.concat_arrays([_tokens(chunk).values for chunk in chunks])
-            yield _tallies(*tokens.value_counts().flatten())
-
-    with staged(corpus.sparkSession, _totals(corpus, tally)) as stored:
+        for some in batched(map(_token_tallies, batches), _TALLIES_AT_ONCE):
+            by_item = pa.Table.from_batches(some).group_by("item", use_threads=False)
+            for sums in by_item.aggregate([("count", "sum")]).to_batches():
+                yield _tallies(sums["item"], sums["count_sum"])
+
+    # Summing once more before the shuffle would cost much and find few equal tokens.
+    tallies = corpus.mapInArrow(tally, _TALLIES).repartition("item")
+    with staged(corpus.sparkSession, _totals(tallies)) as stored:
         whole = _most_frequent(stored, training.vocabulary_size)
         candidates = _count_pieces(stored, whole, possible_pieces)
         with staged(corpus.sparkSession, candidates) as possible:
@@ -298,11 +320,16 @@ def _count_pieces(counts: DataFrame, whole: dict[bytes, int], pieces_of: Callabl
             for found in pieces_of(tokens, others["count"].to_numpy()) if len(others) else ():
                 yield _tallies(*found)
 
-    return _totals(counts, tally)
+    return _totals(counts.mapInArrow(tally, _TALLIES))
+
+
+def _token_tallies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = pa.chunked_array([_tokens(chunk).values for chunk in texts.chunks(batch["text"])])
+    return _tallies(*tokens.value_counts().flatten())
 
 
-def _totals(table: DataFrame, tally: Callable) -> DataFrame:
-    return table.mapInArrow(tally, _TALLIES).groupBy("item").agg(F.sum("count").alias("count"))
+def _totals(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("item").agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:

@@ -144,7 +144,7 @@ class WindowNetwork:
     def _choices(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Level]:
         """Level by level, the softmaxes that targets in tree order pass through."""
         output, biases = self.weights.output, self.weights.output_bias[:, None]
-        places = np.arange(len(targets))
+        places, ones = np.arange(len(targets)), np.ones(len(output), hidden.dtype)
         for softmax_of, first_rows, choices in self._softmaxes:
             softmax = softmax_of.take(targets)
             is_cut = np.ones(len(targets) + 1, bool)
@@ -170,7 +170,7 @@ class WindowNetwork:
             np.exp(odds, out=odds)
             totals = np.ones(len(targets), hidden.dtype)
             for columns, _, block in blocks:
-                np.add.reduce(block, out=totals[columns])
+                ones[: len(block)].dot(block, out=totals[columns])
             yield _Level(odds, truth, totals, blocks)
 
 
@@ -195,5 +195,6 @@ def _add_rows(sums: np.ndarray, index: np.ndarray, rows: np.ndarray) -> None:
         # One complex addition does the work of two real ones.
         paired = np.result_type(sums, np.complex64)
         sums, rows = sums.view(paired), rows.view(paired)
-    cells = np.arange(sums.size).reshape(sums.shape)
-    np.add.at(sums.ravel(), cells.take(index, axis=0).ravel(), rows.ravel())
+    index = index.astype(np.intp)
+    for totals, values in zip(sums.T, rows.T, strict=True):
+        np.add.at(totals, index, values)
