@@ -6,14 +6,14 @@ Nothing is ever rewritten, and any Parquet reader can open such a table. Spark d
 the partitions; which rows are current is a matter of a join or a window, as in `newest`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinemill.sources.storage import drafting, exists, last_name, move, without_wildcards
+from kinemill.sources.storage import drafting, exists, last_name, move, names_in, without_wildcards
 from kinemill.sources.tables import small_table
 
 # The numbers of buckets that a batch may have. With n of them, they are numbered n to 2n - 1.
@@ -50,6 +50,11 @@ class BatchTable:
         """The highest batch so far, or -1."""
         return int((last_name(self._spark, self._root, "batch=*") or "=-1").partition("=")[2])
 
+    def first_mark(self, batch: int) -> int | None:
+        """The integer that all rows of a batch have as their first mark, if it has any rows."""
+        names = names_in(self._spark, self._folder(batch), f"{self._marks[0]}=*")
+        return next((int(name.partition("=")[2]) for name in names), None)
+
     def append(self, batch: int, rows: DataFrame, row_count: int = 0) -> None:
         """Add a batch of about `row_count` rows, whole or not at all. A retry changes nothing."""
         if self.holds(batch):
@@ -67,26 +72,28 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches, each with its `batch`."""
-        return self._scan(self._root).drop("bucket")
+        return self._scan([self._root]).drop("bucket")
 
-    def of_batch(self, batch: int) -> DataFrame:
-        """Like `read` for one batch, without listing the others."""
-        return self._scan(self._folder(batch)).drop("bucket")
+    def of_batch(self, *batches: int) -> DataFrame:
+        """Like `read` for one batch or several, without listing the others."""
+        return self._scan(map(self._folder, batches)).drop("bucket")
 
     def pruned_to(self, wanted: DataFrame) -> DataFrame:
         """Like `read`, for the buckets that may hold the keys of a materialized table.
 
-        If that has a `batch` column, only those batches are read. The rows of other keys that share
-        the buckets come along.
+        If that has a `batch` column, only those batches are listed, and if it has no rows, none is.
+        The rows of other keys that share the buckets come along.
         """
+        if not exists(self._spark, self._root):
+            return self.read()
         buckets = ", ".join(map(self._bucket, _FAN_OUTS))
         by = ["bucket", "batch"] if "batch" in wanted.columns else ["bucket"]
         places = wanted.selectExpr(*by[1:], f"explode(array({buckets})) AS bucket")
-        rows = self._scan(self._root)
-        if self.last_batch() >= 0:
-            for name, values in zip(by, places.agg(*map(F.collect_set, by)).first()):
-                rows = rows.where(f"{name} IN ({', '.join(map(str, values)) or 'NULL'})")
-        return rows.drop("bucket")
+        found = places.agg(*(F.collect_set(name).alias(name) for name in by)).first()
+        if not found.bucket:
+            return self.of_batch()
+        rows = self._scan(map(self._folder, found.batch) if "batch" in by else [self._root])
+        return rows.where(f"bucket IN ({', '.join(map(str, found.bucket))})").drop("bucket")
 
     def _bucket(self, fan_out: int) -> str:
         return f"int({fan_out} + pmod(xxhash64({self._key}), {fan_out}))"
@@ -94,11 +101,12 @@ class BatchTable:
     def _folder(self, batch: int) -> str:
         return f"{self._root}/batch={batch:09d}"
 
-    def _scan(self, folder: str) -> DataFrame:
-        if not exists(self._spark, folder):
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [without_wildcards(folder) for folder in folders if exists(self._spark, folder)]
+        if not paths:
             return small_table(self._spark, [], self._stored)
         reader = self._spark.read.schema(self._stored).option("basePath", self._root)
-        return reader.parquet(without_wildcards(folder)).select(*self._stored.names)
+        return reader.parquet(*paths).select(*self._stored.names)
 
 
 def newest(rows: DataFrame, *keys: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kinemill.functions.sql import columns, with_expressions
 from kinemill.operators.cleaning import without_nan
-from kinemill.operators.joins import Lookup
+from kinemill.operators.joins import Lookup, join_on
 from kinemill.operators.windows import LIVE, TICK_COUNT, cut_windows, one_array_per_reading
 from kinemill.schema import LIVE_SCHEMA, READINGS, doubles
 from kinemill.session import concurrently
@@ -156,10 +156,13 @@ class _Output:
 
     def _due_trials(self, readings: DataFrame, step: int) -> DataFrame:
         """The progress so far of the trials to be cut, and the `last_step` that cut each."""
+        recent = self._progress.of_batch(step - 1 if self._progress.holds(step - 1) else step - 2)
         # A waiting trial is cut again in every step, so the last one has all of them.
-        waiting = self._progress.of_batch(self._progress.last_batch()).where("is_waiting")
-        due = readings["trial_id", "event_time"].union(waiting.selectExpr("trial_id", "NULL"))
-        known = self._progress.pruned_to(due)
+        waiting = recent.where("is_waiting").selectExpr("trial_id", "NULL")
+        due = readings["trial_id", "event_time"].union(waiting)
+        # Only the trials that are new, or back after a pause, are looked for in earlier steps.
+        others = join_on(readings.select("trial_id").distinct(), recent, ["trial_id"], "left_anti")
+        known = recent.union(self._progress.pruned_to(others))
         starts_over = "coalesce(min(event_time) <= max_by(delivered_until, batch), false)"
         figures = columns(
             resume_at=f"IF({starts_over}, 0, coalesce(max_by(resume_at, batch), 0))",

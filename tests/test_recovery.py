@@ -26,7 +26,7 @@ from kinemill.sources.tables import read_table, table_files
 from kinemill.streaming.feeds import BATCH_BYTES_SETTING, read_feed, replay
 from kinemill.streaming.health import HealthMonitor, trial_health
 from kinemill.streaming.ingest import UploadIngest
-from kinemill.streaming.readings import ARRIVAL, IS_LATE, without_repeats
+from kinemill.streaming.readings import ARRIVAL, IS_LATE, ReadingLog, without_repeats
 from kinemill.streaming.refresh import FeatureStore
 from kinemill.streaming.windows import WindowStream
 from tests import made_up
@@ -296,3 +296,36 @@ def test_a_trial_starts_over_from_its_own_buckets_after_an_interrupted_close(
     job.close()
     everything = tables(live_samples=[*early, straggler])
     assert_same_rows(job.results(), ask(everything, live_sql.LIVE_WINDOWS))
+
+
+def test_a_batch_of_running_trials_lists_no_batch_but_the_one_before(spark, tables, tmp_path):
+    rows = made_up.live("a", 40, 0, step_s=30.0)
+    job, feed = WindowStream(spark, str(tmp_path), WindowShape(8, 4)), f"{tmp_path}/feed"
+
+    def deliver(rows):
+        read_table(spark, tables(live_samples=rows), "live_samples").write.parquet(feed, "append")
+        stream = read_feed(spark, feed, LIVE_SCHEMA)
+        job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+
+    deliver(rows[:15])
+    deliver(rows[14:30])
+    # A partition that fits no other, made up by the test, fails any listing of the first batch.
+    for table in ("readings", "windows/open", "windows/trials"):
+        (stray := tmp_path / table / "batch=000000000" / "stray=1").mkdir()
+        spoil([stray / "part.parquet"])
+    deliver(rows[29:])
+    job.close()
+    with pytest.raises(Exception, match="(?i)conflicting"):
+        job.results()
+    (stray / "part.parquet").unlink()
+    assert sorted(row.window_start_idx for row in job.results().collect()) == [*range(0, 33, 4)]
+
+
+def test_a_repeat_is_known_behind_older_empty_and_wholly_repeated_batches(spark, tmp_path):
+    log = ReadingLog(spark, str(tmp_path), "reading_id bigint, received_at timestamp")
+    seen = set()
+    for batch_no, span in enumerate([(50, 60), (-10, 10), (0, 0), (52, 55), (20, 30), (58, 70)]):
+        batch = spark.range(*span).selectExpr("id reading_id", "timestamp_seconds(id) received_at")
+        admitted = [row.reading_id for row in log.admit(batch, batch_no).readings.collect()]
+        assert sorted(admitted) == sorted(set(range(*span)) - seen)
+        seen.update(admitted)
