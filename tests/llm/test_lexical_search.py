@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 
 from kinemill.llm import jobs, jobs_sql
+from kinemill.llm.index_store import IndexStore
 from kinemill.llm.lexical_search import Ranking, search_documents, search_index
 from kinemill.llm.postings import build_index
 from kinemill.operators.joins import BROADCAST_BYTES_SETTING
+from kinemill.sources.batches import BatchTable
 from tests.comparing import assert_same_rows
 from tests.llm import made_up
 
@@ -99,3 +101,23 @@ def test_nothing_to_find_gives_no_rows(spark, tmp_path, text, asked):
     benchmark = [{"item_id": 1, "text": words} for words in asked]
     folder = made_up.write_tables(tmp_path, documents=made_up.rows_of(text), benchmark=benchmark)
     assert jobs.benchmark_matches(spark, folder).collect() == []
+
+
+def test_a_stored_index_grows_by_loads_and_ignores_a_stopped_one(spark, docs, items, tmp_path):
+    store, asked = IndexStore(spark, str(tmp_path)), made_up.table(spark, "benchmark", items)
+    first, second = (made_up.table(spark, "documents", docs[at::2]) for at in range(2))
+    assert store.search(asked, 5).collect() == []
+    store.add(first)
+    store.add(first.limit(0))
+    append = BatchTable.append
+
+    def only_the_postings(*arguments):
+        append(*arguments)
+        raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(BatchTable, "append", only_the_postings)
+        store.add(second)
+    store.add(second)
+    found = IndexStore(spark, str(tmp_path)).search(asked, 5)
+    assert_same_rows(found, list(brute_force(docs, items, 5)))
