@@ -78,6 +78,14 @@ def test_a_dominant_group_is_divided_whatever_its_clock(spark, configure, clock)
     assert seen.total() == 30_000
 
 
+def test_tasks_are_sized_by_rows_however_well_those_compress(spark):
+    rows = spark.range(3_000_000).selectExpr("id DIV 500 AS k", "id % 500 AS t")
+    numbered = number_rows(rows, ["k"], ["t"], "place").where("place = t")
+    tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 320_000
+
+
 def test_a_whole_table_can_be_numbered(spark, configure):
     configure(BLOCK_ROWS_SETTING, 100)
     rows = spark.range(2_000).selectExpr("id", "-id AS backwards")
