@@ -3,7 +3,7 @@
 import pytest
 
 from kinemill.operators import window_batches
-from kinemill.operators.feature_sets import DEGRADATION, VIBRATION
+from kinemill.operators.feature_sets import DEGRADATION, POSTURE_FILTERED, VIBRATION
 from kinemill.operators.features import packed_features, window_features
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING
 from kinemill.operators.windows import cut_windows
@@ -27,7 +27,7 @@ def small_batches(configure, monkeypatch):
     monkeypatch.setattr(window_batches, "_TICKS_AT_ONCE", 450)
 
 
-@pytest.mark.parametrize("recipe", [DEGRADATION, VIBRATION], ids=lambda r: r.name)
+@pytest.mark.parametrize("recipe", [POSTURE_FILTERED, DEGRADATION, VIBRATION], ids=lambda r: r.name)
 def test_features_equal_those_of_packed_windows(spark, awkward, small_batches, capsys, recipe):
     samples = recordings(spark, awkward)
     table = window_features(samples, recipe)
