@@ -21,12 +21,6 @@ from kinemill.sources.storage import new_run, run_once, scratch_folder
 from kinemill.sources.tables import read_table
 
 
-def store_samples(samples: DataFrame, folder: str) -> DataFrame:
-    """Write parsed samples, extra columns included, as Parquet. Return the known columns."""
-    samples.write.parquet(f"{folder}/imu_samples.parquet")
-    return read_table(samples.sparkSession, folder, "imu_samples")
-
-
 def ingest_folder(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -51,9 +45,10 @@ def ingest_folder_leniently(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load a nested folder of CSV files into one sample table, whatever their headers lack."""
-    samples = RecordingFolder(spark, input_dir).load_leniently()
+    source = RecordingFolder(spark, input_dir)
     with new_run(spark, output_dir) as folder:
-        return store_samples(samples, folder)
+        source.store_leniently(f"{folder}/imu_samples.parquet")
+    return read_table(spark, folder, "imu_samples")
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> str:
