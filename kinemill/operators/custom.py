@@ -3,10 +3,11 @@
 Where a feature can be written as an SQL aggregate, `cut_windows(...).aggregate(...)` is faster.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kinemill.functions.ragged import lengths_of, offsets_of
 from kinemill.functions.sql import with_expressions
-from kinemill.operators.windows import RECORDED, Timeline, cut_windows
+from kinemill.operators.window_batches import measure_windows
+from kinemill.operators.windows import RECORDED, Timeline
 from kinemill.schema import SAMPLE_COLUMNS, WINDOW_METADATA
 from kinemill.settings import WindowShape
 
@@ -71,8 +73,13 @@ def custom_features(
     calculation leaves it out.
     """
     inputs = list(inputs or (name for name in samples.columns if name in SAMPLE_COLUMNS))
-    windows = cut_windows(samples, shape, timeline).pack(inputs)
-    return _calculated(windows, calculate, outputs, sampling_hz, inputs)
+    results = _results_of(calculate, outputs, sampling_hz, inputs)
+
+    def measure(ticks: pa.RecordBatch, starts: np.ndarray) -> list[pa.Array]:
+        return [results(ticks, zip(starts, starts + shape.size))]
+
+    windows = measure_windows(samples, shape, timeline, inputs, measure, "ticks array<double>")
+    return _named(windows, outputs)
 
 
 def _calculated(
@@ -82,18 +89,35 @@ def _calculated(
     sampling_hz: float,
     inputs: Sequence[str],
 ) -> DataFrame:
+    results = _results_of(calculate, outputs, sampling_hz, inputs)
+
     @F.arrow_udf("array<double>")
     def calculated(windows: pa.Array) -> pa.Array:
         flat = windows.flatten()
         fields = {field.name: pc.struct_field(flat, field.name) for field in flat.type}
-        ticks = pa.table(fields).to_pandas().reindex(columns=inputs)
-        results = (
+        return results(pa.table(fields), pairwise(offsets_of(lengths_of(windows))))
+
+    return _named(windows.withColumn("ticks", calculated("ticks")), outputs)
+
+
+def _results_of(
+    calculate: Calculation, outputs: Sequence[str], sampling_hz: float, inputs: Sequence[str]
+) -> Callable[..., pa.Array]:
+    """The calculation for many windows, each a span of the rows of one table."""
+
+    def results(rows: pa.Table | pa.RecordBatch, spans: Iterable[tuple[int, int]]) -> pa.Array:
+        ticks = rows.to_pandas().reindex(columns=inputs)
+        found = (
             calculate(ticks.iloc[start:end].reset_index(drop=True), sampling_hz)
-            for start, end in pairwise(offsets_of(lengths_of(windows)))
+            for start, end in spans
         )
-        values = [[result.get(name) for name in outputs] for result in results]
+        values = [[result.get(name) for name in outputs] for result in found]
         return pa.array(values, pa.list_(pa.float64()))
 
-    windows = windows.withColumn("ticks", calculated("ticks"))
+    return results
+
+
+def _named(windows: DataFrame, outputs: Sequence[str]) -> DataFrame:
+    """A column for each of the results, which stand in place of `ticks`."""
     named = {name: f"ticks[{place}]" for place, name in enumerate(outputs)}
     return with_expressions(windows, named).drop("ticks")

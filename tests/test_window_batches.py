@@ -8,7 +8,8 @@ from kinemill.operators.features import packed_features, window_features
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING
 from kinemill.operators.windows import cut_windows
 from kinemill.plans.common import recordings
-from kinemill.settings import DEFAULTS
+from kinemill.plans.features import LIFT_RHYTHM
+from kinemill.settings import DEFAULTS, WindowShape
 from tests.comparing import assert_same_rows, records
 from tests.made_up import trial
 
@@ -40,3 +41,12 @@ def test_a_flat_signal_has_no_spread_at_all(spark, tables):
     steady = trial("t", 200, gyro_up_x=0.1, gyro_up_y=0.7, gyro_up_z=0.3)
     (window,) = records(window_features(recordings(spark, tables(imu_samples=steady)), DEGRADATION))
     assert (window["gyro_up_var"], window["upper_lower_gyro_corr"]) == (0, 0)
+
+
+@pytest.mark.parametrize("shape", [WindowShape(75, 38), WindowShape(6, 6)], ids=str)
+def test_a_calculation_sees_what_packed_windows_hold(spark, awkward, small_batches, capsys, shape):
+    samples = recordings(spark, awkward)
+    table = LIFT_RHYTHM.table(samples, shape, 50)
+    assert_no_sample_is_repeated(table, capsys)
+    windows = cut_windows(samples, shape).pack(LIFT_RHYTHM.inputs)
+    assert_same_rows(table, LIFT_RHYTHM.of_packed(windows, 50), tolerance=0)
