@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from kinemill.functions.ragged import lengths_of, offsets_of
 from kinemill.functions.sql import with_expressions
-from kinemill.operators.window_batches import measure_windows
+from kinemill.operators.window_batches import Measure, measure_shapes, measure_windows
 from kinemill.operators.windows import RECORDED, Timeline
-from kinemill.schema import SAMPLE_COLUMNS, WINDOW_METADATA
+from kinemill.schema import READINGS, SAMPLE_COLUMNS, WINDOW_METADATA
 from kinemill.settings import WindowShape
+from kinemill.sources.storage import stage
 
 Calculation = Callable[[pd.DataFrame, float], Mapping[str, float]]
 
+_RESULTS = "ticks array<double>"
+
 
 @dataclass(frozen=True)
 class CustomRecipe:
@@ -43,6 +46,11 @@ class CustomRecipe:
         """What tells this recipe from others, in this process and the next."""
         return self.name, tuple(self.outputs), tuple(self.inputs or ())
 
+    @property
+    def readings(self) -> tuple[str, ...]:
+        """The channels and angles that the calculation is shown."""
+        return tuple(name for name in READINGS if name in (self.inputs or READINGS))
+
     def table(
         self, samples: DataFrame, shape: WindowShape, hertz: float, timeline: Timeline = RECORDED
     ) -> DataFrame:
@@ -72,14 +80,39 @@ def custom_features(
     of the shuffle. An output replaces the metadata column of the same name, and is null where the
     calculation leaves it out.
     """
-    inputs = list(inputs or (name for name in samples.columns if name in SAMPLE_COLUMNS))
-    results = _results_of(calculate, outputs, sampling_hz, inputs)
+    inputs = _inputs_in(samples, inputs)
+    measure = _on_slices(_results_of(calculate, outputs, sampling_hz, inputs), shape)
+    return _named(measure_windows(samples, shape, timeline, inputs, measure, _RESULTS), outputs)
+
+
+def staged_tables(
+    samples: DataFrame,
+    tables: Sequence[tuple[CustomRecipe, WindowShape]],
+    sampling_hz: float,
+    timeline: Timeline = RECORDED,
+) -> list[DataFrame]:
+    """Compute and stage the `table` of several recipes, for which the samples are shuffled once."""
+    fields, measures = [], []
+    for recipe, shape in tables:
+        fields += (inputs := _inputs_in(samples, recipe.inputs))
+        results = _results_of(recipe.calculate, recipe.outputs, sampling_hz, inputs)
+        measures.append((shape, _on_slices(results, shape)))
+    windows = stage(measure_shapes(samples, measures, timeline, fields, _RESULTS))
+    return [
+        _named(windows.where(f"_shape = {number}").drop("_shape"), recipe.outputs)
+        for number, (recipe, _) in enumerate(tables)
+    ]
+
+
+def _inputs_in(samples: DataFrame, inputs: Sequence[str] | None) -> list[str]:
+    return list(inputs or (name for name in samples.columns if name in SAMPLE_COLUMNS))
+
 
+def _on_slices(results: Callable[..., pa.Array], shape: WindowShape) -> Measure:
     def measure(ticks: pa.RecordBatch, starts: np.ndarray) -> list[pa.Array]:
         return [results(ticks, zip(starts, starts + shape.size))]
 
-    windows = measure_windows(samples, shape, timeline, inputs, measure, "ticks array<double>")
-    return _named(windows, outputs)
+    return measure
 
 
 def _calculated(

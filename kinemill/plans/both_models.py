@@ -9,7 +9,7 @@ from kinemill.errors import NotEnoughDataError, warn
 from kinemill.models.baseline import BaselineModel
 from kinemill.models.custom import CustomModels
 from kinemill.models.posture import PostureModel
-from kinemill.operators.custom import CustomRecipe
+from kinemill.operators.custom import CustomRecipe, staged_tables
 from kinemill.operators.feature_sets import POSTURE_LEAN, VIBRATION, FeatureSet
 from kinemill.operators.features import window_features
 from kinemill.operators.scores import SCORE
@@ -73,17 +73,18 @@ def _fit_custom(
     folder: str,
 ) -> tuple[posture.Training, DataFrame]:
     """Store both feature tables and models in a folder. Return the training and the scores."""
-    samples = recordings(spark, data_dir)
-    hertz, timeline = settings.sampling_hz, shared_timeline(samples, settings)
+    tables = (
+        (posture_recipe, settings.posture_window()),
+        (degradation_recipe, settings.degradation_window()),
+    )
+    short, long = staged_tables(recordings(spark, data_dir), tables, settings.sampling_hz)
 
     def classifier() -> posture.Training:
-        features = posture_recipe.table(samples, settings.posture_window(), hertz, timeline)
-        dataset = training_set(saved(features, folder, "posture_features"))
+        dataset = training_set(saved(short, folder, "posture_features"))
         return posture.train(dataset, posture_recipe, settings, folder)
 
     def baseline() -> DataFrame:
-        features = degradation_recipe.table(samples, settings.degradation_window(), hertz, timeline)
-        features = saved(features, folder, "degradation_features")
+        features = saved(long, folder, "degradation_features")
         return degradation.fit_and_score(features, degradation_recipe, settings, folder)
 
     return tuple(concurrently(spark, classifier, baseline))

@@ -13,17 +13,18 @@ the batch operators, which spread even one dominant trial over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from kinemill.functions.sql import columns, with_expressions
 from kinemill.operators.cleaning import without_nan
 from kinemill.operators.joins import Lookup, join_on
 from kinemill.operators.windows import LIVE, TICK_COUNT, cut_windows, one_array_per_reading
-from kinemill.schema import LIVE_SCHEMA, READINGS, doubles
+from kinemill.schema import LIVE_SCHEMA, READINGS
 from kinemill.session import concurrently
 from kinemill.settings import WindowShape
 from kinemill.sources.batches import BatchTable
@@ -34,12 +35,12 @@ from kinemill.streaming.readings import IS_LATE, MAX_DELAY_US, Arrivals, Reading
 
 Finish = Callable[[DataFrame], DataFrame]
 
-_TICK_FIELDS = ("reading_id", "wearer", "event_time", *READINGS)
-_WINDOW_SCHEMA = f"""
+_TICK_FIELDS = ("reading_id", "wearer", "event_time")
+_WINDOW_SCHEMA = """
     trial_id string, window_start_idx bigint, subject_id string,
     window_start timestamp, window_end timestamp,
     ticks array<struct<sample_idx bigint, reading_id bigint, wearer string,
-                       event_time timestamp, {doubles(READINGS)}>>"""
+                       event_time timestamp{readings}>>"""
 # Where a trial's first open window starts, when its last delivered one ends, the step that first
 # saw it, whether this step cut it from the start, and whether a full window waits to be settled.
 _PROGRESS_SCHEMA = """
@@ -51,6 +52,7 @@ class WindowStream:
     """A streaming job that stores `finish(windows)` for every packed window exactly once.
 
     `finish` must keep `trial_id`. Its rows go to the Parquet table `<folder>/<name>/delivered`.
+    Naming the `readings` that the outputs use keeps the others out of every shuffle and table.
     """
 
     def __init__(
@@ -60,16 +62,19 @@ class WindowStream:
         shape: WindowShape,
         finish: Finish = one_array_per_reading,
         name: str = "windows",
+        readings: Sequence[str] = READINGS,
     ) -> None:
-        self._spark, self._folder = spark, folder
-        self._log = ReadingLog(spark, f"{folder}/readings", LIVE_SCHEMA, "trial_id")
+        self._spark, self._folder, self._readings = spark, folder, readings
+        unused = set(READINGS) - set(readings)
+        logged = StructType([it for it in StructType.fromDDL(LIVE_SCHEMA) if it.name not in unused])
+        self._log = ReadingLog(spark, f"{folder}/readings", logged.toDDL(), "trial_id")
         self._outputs: dict[str, _Output] = {}
         self.also(shape, finish, name)
 
     def also(self, shape: WindowShape, finish: Finish, name: str) -> WindowStream:
         """Cut further windows from the same readings. Call this before the job first starts."""
         folder = f"{self._folder}/{name}"
-        self._outputs[name] = _Output(self._spark, folder, shape, finish, self._log)
+        self._outputs[name] = _Output(self._spark, folder, shape, finish, self._log, self._readings)
         return self
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
@@ -102,12 +107,20 @@ class _Output:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, shape: WindowShape, finish: Finish, log: ReadingLog
+        self,
+        spark: SparkSession,
+        folder: str,
+        shape: WindowShape,
+        finish: Finish,
+        log: ReadingLog,
+        readings: Sequence[str],
     ) -> None:
         self._spark, self._shape, self._finish, self._log = spark, shape, finish, log
-        finished = finish(small_table(spark, [], _WINDOW_SCHEMA)).schema
+        self._fields = (*_TICK_FIELDS, *readings)
+        schema = _WINDOW_SCHEMA.format(readings="".join(f", {name} double" for name in readings))
+        finished = finish(small_table(spark, [], schema)).schema
         self._delivered = BatchTable(spark, f"{folder}/delivered", finished)
-        self._open = BatchTable(spark, f"{folder}/open", _WINDOW_SCHEMA, "trial_id")
+        self._open = BatchTable(spark, f"{folder}/open", schema, "trial_id")
         self._progress = BatchTable(spark, f"{folder}/trials", _PROGRESS_SCHEMA, "trial_id")
 
     def advance(self, arrivals: Arrivals) -> None:
@@ -116,7 +129,7 @@ class _Output:
             return
         if self._delivered.holds(step - 1) or self._open.holds(step - 1):
             self.close(arrivals.batch_no - 1)
-        readings = _on_time(arrivals.readings)
+        readings = self._on_time(arrivals.readings)
         trials = Lookup(self._due_trials(readings, step), ["trial_id"])
         trial_count, first_step = trials.table.selectExpr(
             "count(*)", "min(first_step) FILTER (WHERE starts_over)"
@@ -130,9 +143,9 @@ class _Output:
         if first_step is not None:
             anew = Lookup(trials.table.where("starts_over").select("trial_id"), ["trial_id"])
             history = self._log.table.pruned_to(anew.table).where(f"batch >= {first_step // 2}")
-            readings = anew.join(readings, "left_anti").union(_on_time(anew.join(history)))
+            readings = anew.join(readings, "left_anti").union(self._on_time(anew.join(history)))
 
-        cut = cut_windows(readings, self._shape, LIVE).pack(_TICK_FIELDS, keep_unfinished=True)
+        cut = cut_windows(readings, self._shape, LIVE).pack(self._fields, keep_unfinished=True)
         placed = dict(window_start_idx="window_start_idx + resume_at", subject_id="ticks[0].wearer")
         windows = with_expressions(trials.join(cut), placed).select(*self._open.columns)
         with staged(self._spark, windows) as windows:
@@ -197,7 +210,6 @@ class _Output:
         both = so_far.unionByName(advances, allowMissingColumns=True)
         self._progress.append(step, both.groupBy("trial_id").agg(*columns(figures)), trial_count)
 
-
-def _on_time(readings: DataFrame) -> DataFrame:
-    on_time = without_nan(readings.where(f"NOT ({IS_LATE})"))
-    return on_time.withColumnRenamed("subject_id", "wearer").select("trial_id", *_TICK_FIELDS)
+    def _on_time(self, readings: DataFrame) -> DataFrame:
+        on_time = without_nan(readings.where(f"NOT ({IS_LATE})"))
+        return on_time.withColumnRenamed("subject_id", "wearer").select("trial_id", *self._fields)

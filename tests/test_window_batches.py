@@ -2,7 +2,8 @@
 
 import pytest
 
-from kinemill.operators import window_batches
+from kinemill.operators import custom, window_batches
+from kinemill.operators.custom import CustomRecipe
 from kinemill.operators.feature_sets import DEGRADATION, POSTURE_FILTERED, VIBRATION
 from kinemill.operators.features import packed_features, window_features
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING
@@ -13,6 +14,8 @@ from kinemill.settings import DEFAULTS, WindowShape
 from tests.comparing import assert_same_rows, records
 from tests.made_up import trial
 
+SHORT, LONG = DEFAULTS.posture_window(), DEFAULTS.degradation_window()
+
 
 def assert_no_sample_is_repeated(table, capsys):
     table.explain()
@@ -50,3 +53,19 @@ def test_a_calculation_sees_what_packed_windows_hold(spark, awkward, small_batch
     assert_no_sample_is_repeated(table, capsys)
     windows = cut_windows(samples, shape).pack(LIFT_RHYTHM.inputs)
     assert_same_rows(table, LIFT_RHYTHM.of_packed(windows, 50), tolerance=0)
+
+
+def test_several_calculations_share_one_shuffle(spark, awkward, small_batches, monkeypatch, capsys):
+    def stage(table, stage=custom.stage):
+        table.explain()
+        return stage(table)
+
+    monkeypatch.setattr(custom, "stage", stage)
+    effort = CustomRecipe("effort", lambda rows, _: {"width": rows.shape[1]}, ["width"], ["rpe"])
+    samples, wanted = recordings(spark, awkward), [(LIFT_RHYTHM, SHORT), (effort, LONG)]
+    tables = custom.staged_tables(samples, wanted, 50)
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    for table, (recipe, shape) in zip(tables, wanted, strict=True):
+        alone = recipe.table(samples, shape, 50)
+        assert table.columns == alone.columns
+        assert_same_rows(table, alone, tolerance=0)
