@@ -4,7 +4,13 @@ import pytest
 
 from kinemill.operators import custom, window_batches
 from kinemill.operators.custom import CustomRecipe
-from kinemill.operators.feature_sets import DEGRADATION, POSTURE_FILTERED, VIBRATION
+from kinemill.operators.feature_sets import (
+    DEGRADATION,
+    POSTURE,
+    POSTURE_FILTERED,
+    POSTURE_LEAN,
+    VIBRATION,
+)
 from kinemill.operators.features import packed_features, window_features
 from kinemill.operators.ordering import BLOCK_ROWS_SETTING
 from kinemill.operators.windows import cut_windows
@@ -69,3 +75,12 @@ def test_several_calculations_share_one_shuffle(spark, awkward, small_batches, m
         alone = recipe.table(samples, shape, 50)
         assert table.columns == alone.columns
         assert_same_rows(table, alone, tolerance=0)
+
+
+@pytest.mark.parametrize("recipe", [POSTURE, POSTURE_LEAN], ids=lambda r: r.name)
+def test_slices_give_the_digits_of_sql_aggregates(spark, awkward, small_batches, capsys, recipe):
+    samples = recordings(spark, awkward)
+    table, aggregated = (window_features(samples, recipe, on_slices=it) for it in (True, False))
+    assert_no_sample_is_repeated(table, capsys)
+    assert table.dtypes == aggregated.dtypes
+    assert_same_rows(table, aggregated, tolerance=0)
