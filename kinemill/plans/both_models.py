@@ -161,8 +161,9 @@ def _lean_models(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     timeline = shared_timeline(samples, settings)
 
     def attempt(recipe: FeatureSet, fit: Callable[[DataFrame, Settings, str], object]) -> None:
+        features = window_features(samples, recipe, settings, timeline, on_slices=True)
         try:
-            fit(stage(window_features(samples, recipe, settings, timeline)), settings, folder)
+            fit(stage(features), settings, folder)
         except NotEnoughDataError as shortage:
             warn(f"The {recipe.name} model could not be fitted. {shortage}")
 
