@@ -84,3 +84,10 @@ def test_slices_give_the_digits_of_sql_aggregates(spark, awkward, small_batches,
     assert_no_sample_is_repeated(table, capsys)
     assert table.dtypes == aggregated.dtypes
     assert_same_rows(table, aggregated, tolerance=0)
+
+
+@pytest.mark.parametrize("recipe", [POSTURE, POSTURE_LEAN], ids=lambda r: r.name)
+def test_only_raw_readings_cross_to_python_for_posture(spark, awkward, capsys, recipe):
+    window_features(recordings(spark, awkward), recipe, on_slices=True).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "SQRT" not in plan and "acc_up_mag#" not in plan
