@@ -9,7 +9,7 @@ from kinemill.operators.joins import Lookup, join_on
 from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA, doubles
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.batches import BatchTable, newest
-from kinemill.sources.storage import materialize
+from kinemill.sources.storage import materialize, staged
 
 _WINDOW_SCHEMA = """
     trial_id string, window_start_idx bigint, subject_id string, label string, risk_label string,
@@ -31,6 +31,7 @@ class FeatureStore:
     def __init__(
         self, spark: SparkSession, folder: str, recipe: FeatureSet, settings: Settings = DEFAULTS
     ) -> None:
+        self._spark = spark
         self._recipe = recipe
         self._settings = settings
         self._samples = BatchTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, "trial_id")
@@ -49,11 +50,12 @@ class FeatureStore:
         compared = parts.union(self._stored_parts(parts)).groupBy(*parts.columns).count()
         changed = compared.where("count = 1").select("source_file").distinct()
         changed = Lookup(changed, ["source_file"])
-        parts = changed.join(parts, "left_semi")
-        (row_count,) = parts.selectExpr("sum(row_count)").first()
+        offered, parts = parts.count(), changed.join(parts, "left_semi")
+        part_count, row_count = parts.selectExpr("count(*)", "sum(row_count)").first()
         if row_count:
             load_no = self._samples.last_batch() + 1
-            self._samples.append(load_no, changed.join(samples, "left_semi"), row_count)
+            new = samples if part_count == offered else changed.join(samples, "left_semi")
+            self._samples.append(load_no, new, row_count)
             self._refresh(load_no, parts)
 
     def catch_up(self) -> None:
@@ -77,9 +79,13 @@ class FeatureStore:
         changes = materialize(parts.union(dropped.selectExpr(*_PART, "0L", "0L")))
         history = join_on(self._by_trial.pruned_to(changes), changes, ["trial_id"], "left_semi")
         needed = _current(history.union(changes.selectExpr("*", f"{load_no}L")))
-        needed = Lookup(needed.select(*_PART, "batch"), [*_PART, "batch"])
-        samples = needed.join(self._samples.pruned_to(needed.table), "left_semi").drop("batch")
-        self._features.append(load_no, window_features(samples, self._recipe, self._settings))
+        earlier = needed.where(f"batch < {load_no}").select(*_PART, "batch")
+        earlier = Lookup(earlier, [*_PART, "batch"])
+        continued = earlier.join(self._samples.pruned_to(earlier.table), "left_semi")
+        # Cutting windows scans its samples several times, and most in those buckets aren't needed.
+        with staged(self._spark, continued) as continued:
+            samples = self._samples.of_batch(load_no).union(continued).drop("batch")
+            self._features.append(load_no, window_features(samples, self._recipe, self._settings))
         part_count = changes.count()
         self._by_trial.append(load_no, changes, part_count)
         self._by_file.append(load_no, changes, part_count)
