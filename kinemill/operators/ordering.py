@@ -77,36 +77,55 @@ def number_in_blocks(
     return Division(rows, keys, order, lookahead).number(rows, name, previous)
 
 
+def tally_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **figures: str
+) -> DataFrame:
+    """The `count` of rows, and any further figures, for each value of `by` and each `_cut` point."""
+    cut = _cut_point(", ".join(order), _least_cell_rows(rows))
+    return rows.groupBy(*by, *columns(_cut=cut)).agg(*columns(figures, count="count(*)"))
+
+
 class Division:
     """Where the groups of a table are divided into blocks.
 
     Finding that out takes up to three narrow scans. It then serves any number of tables that have
-    the same rows, whatever their other columns.
+    the same rows, whatever their other columns. They may also lack whole groups.
+
+    A materialized `tally_rows` by the keys and the columns of a legend saves two of those scans,
+    and the one that lists the legend. The tables then have to share that legend.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookahead: int
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        lookahead: int,
+        tally: DataFrame | None = None,
     ) -> None:
-        self.lookahead = lookahead
+        self.lookahead, self._tally = lookahead, tally
         self._keys, self._sort_columns, self._order = keys, order, ", ".join(order)
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
-        self._census = (
-            rows.groupBy(*keys)
-            .count()
-            .selectExpr(
-                "coalesce(sum(count), 0) AS all_rows",
-                f"sum(count) FILTER (WHERE count > {block_rows}) AS large_rows",
-                "coalesce(max(count), 0) AS largest",
-            )
-            .first()
-        )
+        block_rows = _block_rows(rows)
+        sizes = rows.groupBy(*keys).count() if tally is None else _summed(tally, *keys)
+        self._census = sizes.selectExpr(
+            "coalesce(sum(count), 0) AS all_rows",
+            f"sum(count) FILTER (WHERE count > {block_rows}) AS large_rows",
+            "coalesce(max(count), 0) AS largest",
+        ).first()
         self._is_needed = self._census.largest > _TOLERATED_BLOCKS * block_rows
         if self._is_needed:
             fewest = self._census.large_rows // _MAX_CELLS + 1
-            self._cell_rows = max(block_rows // _CELLS_PER_BLOCK, fewest)
+            self._cell_rows = max(_least_cell_rows(rows), fewest)
             block_rows = max(block_rows, self._cell_rows * _CELLS_PER_BLOCK)
             self._cuts = materialize(self._cut_points(rows, block_rows))
-            self._routes = materialize(_blocks_of_cells(self._placed(rows), block_rows, lookahead))
+            in_cells = self._placed(rows).where("_group IS NOT NULL")
+            if tally is None:
+                cells = in_cells.groupBy("_group", "_cell").count()
+            else:
+                by = "_group", "_cell", *tally.drop("_cut", "count").columns
+                self._cell_tally = materialize(in_cells.groupBy(*by).count())
+                cells = _summed(self._cell_tally, "_group", "_cell")
+            self._routes = materialize(_blocks_of_cells(cells, block_rows, lookahead))
 
     def number(
         self,
@@ -138,23 +157,36 @@ class Division:
     ) -> tuple[DataFrame, Sequence[str], Sequence[str]]:
         """The shuffled rows, the columns that tell their blocks apart, and the order within one."""
         if self._is_needed:
-            blocks, partition = self._in_blocks(rows), [*self._keys, "block_start"]
+            blocks, partition = self._in_blocks(self._placed(rows)), [*self._keys, "block_start"]
         else:
             blocks, partition = with_expressions(rows, _WHOLE_GROUP), self._keys
         order = self._sort_columns
         if legend:
-            entries = blocks.select(*self._keys, *_WHOLE_GROUP, *legend).distinct()
+            listed = blocks if self._tally is None else self._tally_in_blocks()
+            entries = listed.select(*self._keys, *_WHOLE_GROUP, *legend).distinct()
             blocks = blocks.drop(legend[1]).unionByName(entries, allowMissingColumns=True)
             order = [f"{legend[1]} IS NOT NULL", *order]
 
         return shuffled_by(blocks, partition, self._census.all_rows), partition, order
 
+    def _tally_in_blocks(self) -> DataFrame:
+        """What the tally says of each block."""
+        if not self._is_needed:
+            return with_expressions(self._tally, _WHOLE_GROUP)
+        large = F.broadcast(self._cuts.select(*self._keys))
+        small = join_on(self._tally, large, self._keys, "left_anti")
+        return self._in_blocks(self._cell_tally.unionByName(small, allowMissingColumns=True))
+
     def _cut_points(self, rows: DataFrame, block_rows: int) -> DataFrame:
-        is_cut = f"pmod(xxhash64({self._order}), {self._cell_rows}) = 0"
+        if self._tally is None:
+            cut = _cut_point(self._order, self._cell_rows)
+            counts = rows.groupBy(*self._keys, *columns(_cut=cut)).count()
+        else:
+            # The tally has the cut points of the smallest cells. Larger ones keep a share of them.
+            is_kept = f"pmod(hash(_cut), {self._cell_rows}) < {_least_cell_rows(rows)}"
+            counts = with_expressions(self._tally, {"_cut": f"IF({is_kept}, _cut, NULL)"})
         return (
-            rows.groupBy(*self._keys, *columns(_cut=f"IF({is_cut}, struct({self._order}), NULL)"))
-            .count()
-            .groupBy(*self._keys)
+            counts.groupBy(*self._keys)
             .agg(*columns(_rows="sum(count)", _cuts="sort_array(collect_list(_cut))"))
             .where(f"_rows > {block_rows}")
             .selectExpr(*self._keys, "_cuts", "monotonically_increasing_id() AS _group")
@@ -165,17 +197,33 @@ class Division:
         expected_cuts = self._census.largest // self._cell_rows
         return _find_cells(with_cuts, f"struct({self._order})", expected_cuts)
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """The rows, once for each block that needs them."""
+    def _in_blocks(self, placed: DataFrame) -> DataFrame:
+        """The rows, once for each block that needs their cell."""
         whole_group = ", ".join(f"{value} AS {name}" for name, value in _WHOLE_GROUP.items())
         return (
-            self._placed(rows)
-            .join(F.broadcast(self._routes), ["_group", "_cell"], "left")
+            placed.join(F.broadcast(self._routes), ["_group", "_cell"], "left")
             .selectExpr("*", f"inline(coalesce(_blocks, array(struct({whole_group}))))")
             .drop("_group", "_cell", "_blocks")
         )
 
 
+def _block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+
+
+def _least_cell_rows(rows: DataFrame) -> int:
+    return max(_block_rows(rows) // _CELLS_PER_BLOCK, 1)
+
+
+def _cut_point(order: str, cell_rows: int) -> str:
+    """The sort key of about one in `cell_rows` rows, and null for the others."""
+    return f"IF(pmod(xxhash64({order}), {cell_rows}) = 0, struct({order}), NULL)"
+
+
+def _summed(tally: DataFrame, *keys: str) -> DataFrame:
+    return tally.groupBy(*keys).agg(*columns(count="sum(count)"))
+
+
 def _find_cells(rows: DataFrame, sort_key: str, expected_cuts: int) -> DataFrame:
     """Replace `_cuts` by `_cell`, the number of cut points at or before the row.
 
@@ -194,15 +242,12 @@ def _find_cells(rows: DataFrame, sort_key: str, expected_cuts: int) -> DataFrame
     return rows.selectExpr("* EXCEPT (_cuts, _key, _cell)", "explode(array(_cell)) AS _cell")
 
 
-def _blocks_of_cells(placed: DataFrame, block_rows: int, lookahead: int) -> DataFrame:
+def _blocks_of_cells(counts: DataFrame, block_rows: int, lookahead: int) -> DataFrame:
     """For each cell of a large group, `_blocks`: its own, and those that look ahead into it."""
     in_group = "PARTITION BY _group ORDER BY"
     in_block = f"OVER (PARTITION BY _group, start DIV {block_rows})"
     cells = (
-        placed.where("_group IS NOT NULL")
-        .groupBy("_group", "_cell")
-        .count()
-        .selectExpr("*", f"sum(count) OVER ({in_group} _cell) - count AS start")
+        counts.selectExpr("*", f"sum(count) OVER ({in_group} _cell) - count AS start")
         .selectExpr(
             "*",
             f"""struct(min(start) {in_block} AS block_start,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kinemill.functions.labels import main_phase, phase_code
 from kinemill.functions.sql import columns, identifier, with_expressions
-from kinemill.operators.ordering import Division, number_rows
+from kinemill.operators.ordering import Division, number_rows, tally_rows
 from kinemill.schema import ANNOTATIONS, READINGS, WINDOW_KEY
 from kinemill.settings import WindowShape
 
@@ -61,6 +61,20 @@ class Timeline:
         division = Division(self.with_instant(samples), ["trial_id"], self.order, lookahead)
         return replace(self, division=division)
 
+    def tally(self, samples: DataFrame, *by: str, **figures: str) -> DataFrame:
+        """Count the samples by trial, annotations (`_labels`) and cut point, for `tallied`.
+
+        A caller that has to scan them anyway can add its own keys and figures.
+        """
+        rows, legend = compacted(samples, self)
+        return tally_rows(rows, ["trial_id", *(legend or ()), *by], self.order, **figures)
+
+    def tallied(self, samples: DataFrame, shape: WindowShape, tally: DataFrame) -> "Timeline":
+        """Like `divided`, from the samples' materialized `tally`, which also gives their legends."""
+        rows, _ = compacted(samples, self)
+        division = Division(rows, ["trial_id"], self.order, shape.size - 1, tally)
+        return replace(self, division=division)
+
 
 # NaN sorts after every number, which puts samples without a timestamp last.
 RECORDED = Timeline(

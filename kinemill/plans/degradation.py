@@ -25,7 +25,7 @@ from kinemill.operators.features import window_features
 from kinemill.operators.joins import Lookup
 from kinemill.operators.scores import SCORE
 from kinemill.operators.splitting import TRAIN, VALIDATION
-from kinemill.operators.windows import cut_windows
+from kinemill.operators.windows import RECORDED, cut_windows
 from kinemill.plans.common import (
     Study,
     lean_recordings,
@@ -131,12 +131,24 @@ def _scores(
     return scored.select("session_phase", "rpe_weak_label", SCORE)
 
 
+def _baseline_candidates(samples: DataFrame, settings: Settings) -> DataFrame:
+    """The features of at least those trials in which a window may be clean and fresh."""
+    tally = materialize(RECORDED.tally(samples))
+    timeline = RECORDED.tallied(samples, DEGRADATION.window(settings), tally)
+    fresh = _in_phases(tally.select("trial_id", "_labels.*"), BASELINE_PHASE)
+    trials = Lookup(fresh.select("trial_id").distinct(), ["trial_id"])
+    # Only whole trials are left out, so no window shifts. A join by shuffle would save nothing.
+    if trials.is_small:
+        samples = trials.join(samples, "left_semi")
+    return window_features(samples, DEGRADATION, settings, timeline)
+
+
 def _store_and_load(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> BaselineModel:
     def fit(folder: str) -> None:
         samples = recordings(spark, data_dir, _COHORT_LABELS)
-        features = window_features(samples, DEGRADATION, settings)
+        features = _baseline_candidates(samples, settings)
         _fit(features, DEGRADATION, settings).save(spark, folder)
 
     identity = run_identity(spark, data_dir, DEGRADATION.name, settings)
