@@ -1,11 +1,13 @@
 """Keeping a stored feature table current as loads of recordings arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kinemill.functions.sql import columns
 from kinemill.operators.feature_sets import FeatureSet
 from kinemill.operators.features import window_features
 from kinemill.operators.joins import Lookup, join_on
+from kinemill.operators.windows import RECORDED
 from kinemill.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA, doubles
 from kinemill.settings import DEFAULTS, Settings
 from kinemill.sources.batches import BatchTable, newest
@@ -26,6 +28,8 @@ class FeatureStore:
     A new file can hold earlier timestamps and shift every window of a trial, so the trials that a
     load touches are redone as a whole. Their parts say in which loads their samples lie, and only
     their buckets of those loads are read. No other trial is recomputed or rewritten.
+
+    The scan that finds a load's parts also tallies it, so cutting its windows needn't count again.
     """
 
     def __init__(
@@ -46,36 +50,45 @@ class FeatureStore:
         A file that is stored already, with the same contents, is skipped.
         """
         self.catch_up()
-        parts = materialize(_parts(samples))
-        compared = parts.union(self._stored_parts(parts)).groupBy(*parts.columns).count()
+        tally, parts, stored = self._inspect(samples)
+        compared = parts.union(stored).groupBy(*parts.columns).count()
         changed = compared.where("count = 1").select("source_file").distinct()
         changed = Lookup(changed, ["source_file"])
-        offered, parts = parts.count(), changed.join(parts, "left_semi")
-        part_count, row_count = parts.selectExpr("count(*)", "sum(row_count)").first()
-        if row_count:
-            load_no = self._samples.last_batch() + 1
-            new = samples if part_count == offered else changed.join(samples, "left_semi")
-            self._samples.append(load_no, new, row_count)
-            self._refresh(load_no, parts)
+        new_parts = changed.join(parts, "left_semi")
+        part_count, row_count = new_parts.selectExpr("count(*)", "sum(row_count)").first()
+        if not row_count:
+            return
+        if part_count < parts.count():
+            offered = samples, tally, parts, stored
+            samples, tally, parts, stored = (changed.join(it, "left_semi") for it in offered)
+        load_no = self._samples.last_batch() + 1
+        self._samples.append(load_no, samples, row_count)
+        self._refresh(load_no, tally, parts, stored)
 
     def catch_up(self) -> None:
         """Bring the features up to the last stored load, should a stop have come in between."""
         if (load_no := self._samples.last_batch()) > self._by_file.last_batch():
-            self._refresh(load_no, materialize(_parts(self._samples.of_batch(load_no))))
+            self._refresh(load_no, *self._inspect(self._samples.of_batch(load_no)))
 
     def results(self) -> DataFrame:
         """The current feature table: each trial's rows from the last load that touched it."""
         latest = self._by_trial.read().groupBy("trial_id").agg(*columns(batch="max(batch)"))
         return Lookup(latest, latest.columns).join(self._features.read(), "left_semi").drop("batch")
 
+    def _inspect(self, samples: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The tally of a load, its parts, and the stored parts of its files, each computed once."""
+        tally = materialize(_tally(samples))
+        parts = materialize(_parts(tally))
+        return tally, parts, materialize(self._stored_parts(parts))
+
     def _stored_parts(self, files: DataFrame) -> DataFrame:
         """The parts that some files had after the last complete load."""
         history = join_on(self._by_file.pruned_to(files), files, ["source_file"], "left_semi")
         return _current(history).drop("batch")
 
-    def _refresh(self, load_no: int, parts: DataFrame) -> None:
+    def _refresh(self, load_no: int, tally: DataFrame, parts: DataFrame, stored: DataFrame) -> None:
         """Redo the trials of a stored load. It is complete once its parts are listed by file."""
-        dropped = join_on(self._stored_parts(parts), parts, _PART, "left_anti")
+        dropped = join_on(stored, parts, _PART, "left_anti")
         changes = materialize(parts.union(dropped.selectExpr(*_PART, "0L", "0L")))
         history = join_on(self._by_trial.pruned_to(changes), changes, ["trial_id"], "left_semi")
         needed = _current(history.union(changes.selectExpr("*", f"{load_no}L")))
@@ -85,7 +98,11 @@ class FeatureStore:
         # Cutting windows scans its samples several times, and most in those buckets aren't needed.
         with staged(self._spark, continued) as continued:
             samples = self._samples.of_batch(load_no).union(continued).drop("batch")
-            self._features.append(load_no, window_features(samples, self._recipe, self._settings))
+            tally = tally.drop("source_file", "digest").unionByName(RECORDED.tally(continued))
+            shape = self._recipe.window(self._settings)
+            timeline = RECORDED.tallied(samples, shape, materialize(tally))
+            features = window_features(samples, self._recipe, self._settings, timeline)
+            self._features.append(load_no, features)
         part_count = changes.count()
         self._by_trial.append(load_no, changes, part_count)
         self._by_file.append(load_no, changes, part_count)
@@ -95,8 +112,13 @@ def _current(parts: DataFrame) -> DataFrame:
     return newest(parts, *_PART).where("row_count > 0")
 
 
-def _parts(samples: DataFrame) -> DataFrame:
+def _tally(samples: DataFrame) -> DataFrame:
+    """The tally of samples as they will be stored, by file too, and with a digest of their rows."""
+    samples = samples.to(StructType.fromDDL(SAMPLE_SCHEMA))
     # The hash skips nulls, so it has to be told where they are.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in SAMPLE_COLUMNS)
-    figures = columns(row_count="count(*)", digest=f"bit_xor(xxhash64({cells}))")
-    return samples.groupBy(*_PART).agg(*figures)
+    return RECORDED.tally(samples, "source_file", digest=f"bit_xor(xxhash64({cells}))")
+
+
+def _parts(tally: DataFrame) -> DataFrame:
+    return tally.groupBy(*_PART).agg(*columns(row_count="sum(count)", digest="bit_xor(digest)"))

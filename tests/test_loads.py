@@ -1,14 +1,18 @@
 """How recordings are divided into loads, and how much of them a load goes through."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from kinemill.operators.feature_sets import DEGRADATION
+from kinemill.operators.ordering import BLOCK_ROWS_SETTING
 from kinemill.plans import features, features_sql
 from kinemill.plans.common import recordings
 from kinemill.streaming import refresh
 from kinemill.streaming.refresh import FeatureStore
 from tests.comparing import ask, assert_same_rows
 from tests.made_up import ticks, trial
+from tests.scanning import counting_reads
 
 
 @pytest.mark.parametrize(
@@ -45,3 +49,43 @@ def test_earlier_loads_are_not_scanned_again_to_cut_windows(spark, tables, tmp_p
     assert scanned[1] and not set(scanned[0]) & set(scanned[1])
     everything = tables(imu_samples=first + later)
     assert_same_rows(store.results(), ask(everything, features_sql.DEGRADATION_FEATURES))
+
+
+@pytest.mark.parametrize(("block_rows", "scans"), [(16_384, 1), (64, 2)], ids=["short", "long"])
+def test_a_stored_load_is_not_scanned_to_count_its_trials_and_labels(
+    spark, tables, tmp_path, configure, monkeypatch, block_rows, scans
+):
+    def counted(*batches):
+        rows, rows_read = counting_reads(of_batch(*batches))
+        counters.append(rows_read)
+        return rows
+
+    configure(BLOCK_ROWS_SETTING, block_rows)
+    kept = trial(None, 250, source_file=None, rpe=lambda at: at // 70 or None) + trial("same", 200)
+    outdated = trial("typo", 200, source_file="revised.csv")
+    new = [
+        *trial("fixed", 200, source_file="revised.csv", label=None),
+        *trial(None, ticks(170, 1), load_level=None, timestamp_ms=lambda at: at - 99.0),
+        *trial("twice", ticks(110, 2), timestamp_ms=None) * 2,
+    ]
+    store = FeatureStore(spark, str(tmp_path), DEGRADATION)
+    store.load(recordings(spark, tables(imu_samples=kept + outdated)))
+
+    counters, of_batch = [], store._samples.of_batch
+    monkeypatch.setattr(store._samples, "of_batch", counted)
+    monkeypatch.setattr(store, "_stored_parts", looked_up := Mock(wraps=store._stored_parts))
+    store.load(everything := recordings(spark, tables(imu_samples=kept + new)))
+    look_ups = looked_up.call_count
+    store.load(recordings(spark, tables()))
+
+    assert_same_rows(store.results(), refresh.window_features(everything, DEGRADATION))
+    assert (sum(it.value for it in counters), look_ups) == (scans * len(new), 1)
+
+
+def test_a_load_with_narrower_types_keeps_its_labels(spark, tables, tmp_path):
+    folder = tables(imu_samples=trial("a", 500, rpe=lambda at: at // 100))
+    samples = recordings(spark, folder)
+    narrower = {name: samples[name].cast("int") for name in ("rpe", "line_no")}
+    store = FeatureStore(spark, str(tmp_path), DEGRADATION)
+    store.load(samples.withColumns(narrower))
+    assert_same_rows(store.results(), ask(folder, features_sql.DEGRADATION_FEATURES))
